@@ -1,0 +1,42 @@
+"""Reads the input tables: a file or folder ``<table>.parquet`` for each of them under one data folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
+
+from flightlake.functions.numbers import nan_to_null
+from flightlake.schemas import TableSchema
+
+
+def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
+    """Scan a table with its declared schema. NaN is read as null."""
+    return _without_nan(spark.read.schema(schema.ddl).parquet(f"{data_dir}/{schema.name}.parquet"))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *schemas: TableSchema) -> list[DataFrame]:
+    return [read_table(spark, data_dir, schema) for schema in schemas]
+
+
+def stream_table(spark: SparkSession, data_dir: str, schema: TableSchema, files_per_batch: int) -> DataFrame:
+    """Follow a table as its files land, oldest first."""
+    # A stream accepts only a folder or a pattern; as a pattern, the name also matches a single file.
+    pattern = f"{data_dir}/{{{schema.name}.parquet}}"
+    reader = spark.readStream.schema(schema.ddl).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark passes over files stamped a week before the newest one, as backfilled files can be.
+    return _without_nan(reader.option("maxFileAge", "36500d").parquet(pattern))
+
+
+def _without_nan(rows: DataFrame) -> DataFrame:
+    cleaned = {}
+    for column in rows.schema:
+        if column.dataType == DoubleType():
+            cleaned[column.name] = nan_to_null(column.name)
+        elif isinstance(column.dataType, StructType):
+            struct = F.col(column.name)
+            for member in column.dataType:
+                if member.dataType == DoubleType():
+                    struct = struct.withField(member.name, nan_to_null(f"{column.name}.{member.name}"))
+            cleaned[column.name] = struct
+    return rows.withColumns(cleaned) if cleaned else rows

@@ -32,7 +32,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.array(*CAUSE_SHARES)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, tol=0.0, maxIter=1000, predictionCol="cluster").fit(points)
+        # The default solver fails when there are fewer distinct points than clusters.
+        means = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=1000, solver="row", predictionCol="cluster")
+        return means.fit(points)
 
     runs = concurrently(profiles.sparkSession, *(partial(fit, seed) for seed in range(_RESTARTS)))
     return min(runs, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions.geo import great_circle_km, position
-from flightlake.operators.constraints import screen
 from flightlake.operators.ids import assign_ids
+from flightlake.operators.relational import concat_batches
 from flightlake.operators.staging import materialize
 from flightlake.schemas import AIRPORTS, INT, LONG, RESPONSES, ROUTES, STRING, TableSchema
 from flightlake.sources.schedule_responses import parse_schedules
@@ -46,10 +46,13 @@ def store_routes(warehouse: Warehouse, data_dir: str, schedules: DataFrame) -> i
     """Append a route for each scheduled pair that has none, and quarantine pairs with an unknown airport."""
     pair = list(ROUTES.natural_key)
     routes = warehouse.working_copy(ROUTES, data_dir)
-    parents = {AIRPORTS: warehouse.current(AIRPORTS, data_dir)}
-    pairs = materialize(screen(schedules.select(pair).distinct(), ROUTES, parents, filled=pair))
-    warehouse.quarantine(ROUTES.name, pairs.where(F.isnotnull("rule")), pair)
-    new = pairs.where(F.isnull("rule")).select(pair).join(routes.read(), pair, "left_anti")
+    codes = warehouse.current(AIRPORTS, data_dir).select("iata_code")
+    known, unknown = materialize(schedules.select(pair).distinct()), []
+    for end in pair:
+        unknown.append(known.join(codes.toDF(end), end, "left_anti").withColumn("rule", F.lit(f"unknown:{end}")))
+        known = known.join(codes.toDF(end), end, "left_semi")
+    warehouse.quarantine(ROUTES.name, concat_batches(*unknown), pair)
+    new = known.join(routes.read(), pair, "left_anti")
     return routes.append(assign_ids(new, pair, after=routes.last_id()))
 
 

@@ -6,6 +6,8 @@ A fixed ``from_json`` schema would coerce those differences away; variants keep
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,75 +16,82 @@ from flightlake.functions import ColumnOrName
 _END_MARK = "flightlake:end-of-body"
 
 
-def parse_object(text: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one JSON object, otherwise null.
+def parse_framed(text: ColumnOrName) -> Column:
+    """Parse a text for :meth:`Json.framed`; null unless it is exactly one JSON object.
 
     Spark's parser stops after the first value, so the text is framed in an array with an end mark: anything
     that trails the object either breaks the array or displaces the mark.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def unframe(frame: Column) -> Column:
-        value = F.try_variant_get(frame, "$[0]", "variant")
-        return F.when((F.try_variant_get(frame, "$[1]", "string") == _END_MARK) & is_object(value), value)
-
-    return F.get(F.transform(F.array(framed), unframe), 0)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
+    def if_whole(frame: Column) -> Column:
+        return F.when((Json(frame, "$[1]").cast("string") == _END_MARK) & Json.framed(frame).is_object(), frame)
 
-def path(value: ColumnOrName, keys: str) -> Column:
-    """The variant under dotted ``keys``. An absent key gives SQL null, an explicit null a variant null."""
-    return F.try_variant_get(value, f"$.{keys}", "variant")
+    return F.get(F.transform(F.array(parsed), if_whole), 0)
 
 
-def is_missing(value: Column) -> Column:
-    """Whether the value is absent or an explicit null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
-def is_object(value: ColumnOrName) -> Column:
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+@dataclass(frozen=True, eq=False)
+class Json:
+    """A place in a variant column, such as ``Json("record")["Names.Name"]``.
 
+    Stepping down only lengthens the path, because taking a value out of a variant copies all of it. The
+    ``as_`` methods give null if the place holds a value of another type, or nothing.
+    """
 
-def as_array(value: ColumnOrName) -> Column:
-    """The elements of an array; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    variant: ColumnOrName
+    path: str = "$"
 
+    @classmethod
+    def framed(cls, variant: ColumnOrName) -> Json:
+        """The object in the result of :func:`parse_framed`."""
+        return cls(variant, "$[0]")
 
-def as_members(value: ColumnOrName) -> Column:
-    """The members of an object by key; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    def __getitem__(self, keys: str) -> Json:
+        return Json(self.variant, f"{self.path}.{keys}")
 
+    def cast(self, spark_type: str) -> Column:
+        """The value by Spark's lenient conversions, with null for the parts that do not convert."""
+        return F.try_variant_get(self.variant, self.path, spark_type)
 
-def as_string(value: ColumnOrName) -> Column:
-    """The text of a string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    def is_absent(self) -> Column:
+        return F.isnull(self.cast("variant"))
 
+    def is_null(self) -> Column:
+        """Whether the place holds an explicit null."""
+        return F.is_variant_null(self.cast("variant"))
 
-def as_code(value: ColumnOrName) -> Column:
-    """The text of a string or the digits of an integer; null for any other value."""
-    string_or_integer = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
-    return F.when(F.schema_of_variant(value).rlike(string_or_integer), F.try_variant_get(value, "$", "string"))
+    def is_object(self) -> Column:
+        return F.isnotnull(self.cast("struct<>"))
 
+    def as_array(self) -> Column:
+        return self.cast("array<variant>")
 
-def as_number(value: ColumnOrName) -> Column:
-    """A number as a double; null for any other value, a quoted number included."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)")
-    return F.when(is_number, F.try_variant_get(value, "$", "double"))
+    def as_string(self) -> Column:
+        return self._typed("STRING", "string")
 
+    def as_code(self) -> Column:
+        """The text of a string or the digits of an integer. Integers beyond 64 bits are parsed as decimals."""
+        return self._typed(r"STRING|BIGINT|DECIMAL\((19|[23]\d),0\)", "string")
 
-def as_int(value: ColumnOrName) -> Column:
-    """A 32-bit integer written without a fraction; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+    def as_number(self) -> Column:
+        return self._typed("BIGINT|DOUBLE|DECIMAL", "double")
 
+    def as_int(self) -> Column:
+        """A 32-bit integer written without a fraction."""
+        return self._typed("BIGINT", "int")
 
-def pluck(entries: ColumnOrName, key: str) -> Column:
-    """The string under ``key`` of each entry, in order, with null for entries that have none."""
-    return F.transform(entries, lambda entry: as_string(path(entry, key)))
+    def pluck(self, key: str) -> Column:
+        """The string under ``key`` of each entry of an array, in order, with null for entries that have none."""
+        return F.transform(self.cast(f"array<struct<`{key}`:variant>>"), lambda entry: Json(entry[key]).as_string())
 
+    def default_if_absent(self, keys: str, default: str) -> Column:
+        """The text under dotted ``keys``: ``default`` if a key is absent, but null if one holds a null."""
+        place, meets_null = self, F.lit(False)
+        for key in keys.split("."):
+            place = place[key]
+            meets_null |= place.is_null()
+        return F.when(~meets_null, F.coalesce(place.cast("string"), F.lit(default)))
 
-def default_if_absent(value: ColumnOrName, keys: str, default: str) -> Column:
-    """The text under dotted ``keys``: ``default`` if a key is absent, but null if one holds a null."""
-    steps = keys.split(".")
-    on_the_way = [path(value, ".".join(steps[: depth + 1])) for depth in range(len(steps))]
-    meets_null = F.array_contains(F.array(*map(F.is_variant_null, on_the_way)), True)
-    return F.when(~meets_null, F.coalesce(on_the_way[-1].try_cast("string"), F.lit(default)))
+    def _typed(self, variant_types: str, spark_type: str) -> Column:
+        matches = F.rlike(F.schema_of_variant(self.cast("variant")), F.lit(f"^(?:{variant_types})"))
+        return F.when(matches, self.cast(spark_type))

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flightlake.functions import ColumnOrName, as_column
+from flightlake.functions.text import empty_to_null
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
@@ -26,6 +27,14 @@ def to_int(value: ColumnOrName) -> Column:
     return as_column(value).try_cast("decimal(18,0)").try_cast("int")
 
 
+def extract_number(text: ColumnOrName, pattern: str, group: int) -> Column:
+    """A group of a pattern as a 64-bit integer, or null.
+
+    An unmatched group is made null first, because every failed ``try_cast`` costs a Java exception.
+    """
+    return empty_to_null(F.regexp_extract(text, pattern, group)).try_cast("bigint")
+
+
 def positive(value: ColumnOrName) -> Column:
     """Whether the value is above zero; false, not null, when it is unknown."""
     return F.coalesce(nan_to_null(value) > 0, F.lit(False))

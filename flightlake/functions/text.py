@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from flightlake.functions import ColumnOrName, as_column
 
+# The characters that Unicode classes as white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def is_filled(text: ColumnOrName) -> Column:
     """Whether the text is neither null nor empty. White space counts as content."""
@@ -20,7 +26,7 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def strip_text(text: ColumnOrName) -> Column:
     """Remove outer Unicode white space; ``trim`` would leave tabs, line breaks and no-break spaces."""
-    return F.regexp_replace(text, r"(?U)^\s++|(?<!\s)\s++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def paren_code(text: ColumnOrName) -> Column:

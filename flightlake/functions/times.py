@@ -13,6 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions import ColumnOrName, as_column
+from flightlake.functions.numbers import extract_number
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -20,12 +21,14 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 MINUTES_PER_DAY = DAY // MINUTE
 
-_HOURS_AND_MINUTES = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+# Groups: days, hours, minutes and seconds. Years and months have no fixed length and must be zero.
+_DURATION = r"^P(?=.*\d)(?:0Y)?(?:0M)?(?:(\d{1,9})D)?(?:T(?:(\d{1,9})H)?(?:(\d{1,9})M)?(?:(\d{1,9})(?:\.0+)?S)?)?\z"
 
 
 def is_time_of_day(text: ColumnOrName) -> Column:
     """Whether the text is ``HH:mm:ss`` from 00:00:00 to 23:59:59."""
-    return as_column(text).rlike(rf"^{_HOURS_AND_MINUTES}:[0-5][0-9]\z")
+    text = as_column(text)
+    return text.rlike(r"^\d\d:[0-5]\d:[0-5]\d\z") & (text < "24")
 
 
 def _two_digits(text: ColumnOrName, position: int) -> Column:
@@ -34,7 +37,7 @@ def _two_digits(text: ColumnOrName, position: int) -> Column:
 
 def clock_minutes(text: ColumnOrName) -> Column:
     """The minutes after midnight of a clock written exactly ``HH:mm``; otherwise null."""
-    is_clock = as_column(text).rlike(rf"^{_HOURS_AND_MINUTES}\z")
+    is_clock = as_column(text).rlike(r"^([01]\d|2[0-3]):[0-5]\d\z")
     return F.when(is_clock, _two_digits(text, 1) * 60 + _two_digits(text, 4))
 
 
@@ -93,6 +96,13 @@ def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / (MINUTE * MICROS)
 
 
+def duration_seconds(text: ColumnOrName) -> Column:
+    """An ISO 8601 duration such as ``PT1H5M``, in whole seconds; null for any other text."""
+    units = enumerate((DAY, HOUR, MINUTE, 1), 1)
+    parts = (F.zeroifnull(extract_number(text, _DURATION, group)) * unit for group, unit in units)
+    return F.when(as_column(text).rlike(_DURATION), sum(parts))
+
+
 def date_range(start: date, days: int) -> Column:
     """An array of ``days`` consecutive dates; empty unless ``days`` is positive."""
     offsets = F.slice(F.sequence(F.lit(0), F.lit(days)), 1, max(days, 0))

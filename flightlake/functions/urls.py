@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flightlake.functions import ColumnOrName
-from flightlake.functions.json_values import as_array, as_string, path
+from flightlake.functions.json_values import Json
+from flightlake.functions.numbers import extract_number
 from flightlake.functions.text import empty_to_null
 
 # Groups: everything up to the value of the first "offset" parameter, that value, and the rest.
@@ -15,7 +16,7 @@ _AROUND_OFFSET = r"(?s)^([^?#]*\?(?:[^#]*?&)??offset=)([^&#]*)(.*)"
 
 def url_offset(url: ColumnOrName) -> Column:
     """The first ``offset`` parameter as an integer, or null."""
-    return F.regexp_extract(url, _AROUND_OFFSET, 2).try_cast("bigint")
+    return extract_number(url, _AROUND_OFFSET, 2)
 
 
 def advance_offset(url: ColumnOrName, step: int) -> Column:
@@ -24,10 +25,11 @@ def advance_offset(url: ColumnOrName, step: int) -> Column:
     return F.concat(before, F.try_add(url_offset(url), F.lit(step)).cast("string"), after)
 
 
-def next_link(links: ColumnOrName) -> Column:
-    """The target of the first ``next`` entry in a variant array of links; null if there is none."""
-    following = F.filter(as_array(links), lambda link: as_string(path(link, "@Rel")) == "next")
-    return empty_to_null(as_string(path(F.get(following, 0), "@Href")))
+def next_link(links: Json) -> Column:
+    """The target of the first ``next`` entry in an array of links; null if there is none."""
+    entries = links.cast("array<struct<`@Rel`:string,`@Href`:variant>>")
+    following = F.get(F.filter(entries, lambda link: link["@Rel"] == "next"), 0)
+    return empty_to_null(Json(following["@Href"]).as_string())
 
 
 def request_path(*segments: ColumnOrName) -> Column:

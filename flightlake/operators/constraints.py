@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from flightlake.functions.numbers import is_number, to_int
 from flightlake.functions.text import is_filled
 from flightlake.functions.times import is_time_of_day
-from flightlake.operators.relational import all_present, concat_batches, join_summary
+from flightlake.operators.relational import all_present, concat_batches
+from flightlake.operators.skew import salted_join
 from flightlake.schemas import TableSchema
 
 Tables = Mapping[TableSchema, DataFrame]
 
+_INT_DIGITS = len(str(2**31))
+
 
 class ConstraintError(ValueError):
     """Data breaks a rule, and setting rows aside cannot repair it."""
@@ -95,7 +98,7 @@ def check_unique(rows: DataFrame, keys: Sequence[str], stored: DataFrame | None
         .where(F.col("copies") > 1)
     )
     return (
-        join_summary(incoming, repeated, keys)
+        salted_join(incoming, repeated.withColumn("matches", F.col("copies")), keys)
         .where(F.col("taken") | (F.col("id") != F.col("first_id")))
         .select("id", "first_id", "copies")
     )
@@ -128,9 +131,9 @@ def _column_rules(rows: DataFrame, schema: TableSchema) -> list[_Rule]:
         if field.time_of_day:
             rules.append(_Rule(name, "bad_time", ~is_time_of_day(name)))
         if field.type == "int" and given_type == "string":
-            numeric = is_number(name)
+            numeric, may_overflow = is_number(name), F.length(name) >= _INT_DIGITS
             rules.append(_Rule(name, "not_a_number", ~numeric))
-            rules.append(_Rule(name, "out_of_range", numeric & to_int(name).isNull()))
+            rules.append(_Rule(name, "out_of_range", may_overflow & numeric & F.isnull(to_int(name))))
     return rules
 
 

@@ -6,17 +6,20 @@ of them run until nothing changes: there is no limit on the length of a path.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.operators.relational import join_summary
+from flightlake.operators.skew import join_summary
 from flightlake.operators.staging import materialize, materialize_measured
 from flightlake.session import task_count
 
 _HOPS_PER_PASS = 4
-_RANK_STEPS_PER_PASS = 8
+_RANK_STEPS_PER_PASS = 6
 # Sums of the same lengths in another order differ by less than this, and are no improvement.
 _LENGTH_TOLERANCE = 1e-9
 
@@ -95,6 +98,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     edges. Both jumps are uniform, so the scores are proportional to the solution of
     ``visits = 1 + damping * inflow``, and no step needs a sum over all nodes. The errors of all scores add up
     to at most about ``tolerance``.
+
+    Cycles make plain iteration slow, so each pass starts from an extrapolation of the steps of the pass before,
+    for as long as that does better than plain iteration is sure to.
     """
     edges = materialize(edges)
     ends = F.stack(F.lit(2), "source", "weight", "target", F.col("weight") * 0).alias("node", "weight")
@@ -104,13 +110,38 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     )
     # A link without a share from each node to itself keeps the node listed and carries its previous value.
     links = materialize(moves.unionByName(nodes.selectExpr("node", "node AS target"), allowMissingColumns=True))
-    state = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
-    visits = (1 + F.coalesce(F.sum(F.col("visits") * F.col("share")), F.lit(0.0))).alias("visits")
-    previous = F.max(F.when(F.isnull("share"), F.col("visits"))).alias("previous")
+    state = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits0"))
+    last_change, extrapolating = math.inf, True
     while True:
-        for _ in range(_RANK_STEPS_PER_PASS):
-            state = state.join(links, "node").groupBy(F.col("target").alias("node")).agg(visits, previous)
-        change = F.sum(F.abs(F.col("visits") - F.col("previous")))
-        state, sums = materialize_measured(state, total=F.sum("visits"), change=change)
-        if not sums["total"] or sums["change"] / sums["total"] <= tolerance * (1 - damping):
-            return nodes.join(state, "node").select("node", "out_weight", (F.col("visits") / sums["total"]).alias("score"))
+        steps, sums = _rank_pass(state, links)
+        if not sums["total"] or sums["change"] <= tolerance * (1 - damping) * sums["total"]:
+            score = F.col(f"visits{_RANK_STEPS_PER_PASS}") / sums["total"]
+            return nodes.join(steps, "node").select("node", "out_weight", score.alias("score"))
+        extrapolating &= sums["change"] <= last_change * damping**_RANK_STEPS_PER_PASS
+        weights = _extrapolation_weights(sums["products"]) if extrapolating else {_RANK_STEPS_PER_PASS: 1.0}
+        start = sum(F.col(f"visits{step}") * weight for step, weight in weights.items())
+        state, last_change = steps.select("node", start.alias("visits0")), sums["change"]
+
+
+def _rank_pass(state: DataFrame, links: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """Take steps from ``visits0``, keeping each as a column, and measure how much they change."""
+    changes = []
+    for step in range(_RANK_STEPS_PER_PASS):
+        carried = (f"max(IF(share IS NULL, visits{n}, NULL)) AS visits{n}" for n in range(step + 1))
+        inflow = f"1 + coalesce(sum(visits{step} * share), 0) AS visits{step + 1}"
+        state = state.join(links, "node").groupBy(F.expr("target AS node")).agg(*map(F.expr, (*carried, inflow)))
+        changes.append(f"(visits{step + 1} - visits{step})")
+    return materialize_measured(
+        state,
+        total=F.sum(f"visits{_RANK_STEPS_PER_PASS}"),
+        change=F.expr(f"sum(abs{changes[-1]})"),
+        products=F.array(*(F.expr(f"sum({one} * {other})") for one in changes for other in changes)),
+    )
+
+
+def _extrapolation_weights(products: Sequence[float]) -> dict[int, float]:
+    """The weights, adding up to 1, under which the steps' changes cancel best (reduced rank extrapolation)."""
+    size = _RANK_STEPS_PER_PASS
+    gram = np.reshape(products, (size, size))
+    weights = np.linalg.solve(gram / gram.trace() + 1e-13 * np.eye(size), np.ones(size))
+    return dict(enumerate((weights / weights.sum()).tolist(), 1))

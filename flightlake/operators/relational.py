@@ -62,12 +62,3 @@ def _pick(
         *(value.alias(name) for name, value in aggregates.items()),
     )
     return picked.select(*(name if name in keys else f"_picked.{name}" for name in rows.columns), *aggregates)
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate over the same keys in such a way that hot keys can be split.
-
-    Spark would reuse the aggregate's shuffle for the join, and adaptive execution cannot split a partition
-    that also feeds an aggregate. Rebalancing the summary gives the join a shuffle of its own.
-    """
-    return rows.join(summary.hint("rebalance"), list(keys), how)

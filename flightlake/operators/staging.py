@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from flightlake.session import scratch_path, task_count
+from flightlake.session import scratch_path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,10 +33,8 @@ def spread(rows: DataFrame) -> DataFrame:
     Landed text compresses so well that one small file can hold a lot of parsing. A scan of many files is
     parallel already and is not shuffled.
     """
-    spark = rows.sparkSession
-    if rows.isStreaming or len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
-        return rows
-    return rows.repartition(task_count(spark))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

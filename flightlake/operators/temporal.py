@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.times import DAY, HOUR, ceil_second
-from flightlake.operators.relational import all_present, concat_batches, join_summary
+from flightlake.operators.relational import all_present, concat_batches
+from flightlake.operators.skew import salted_join
 from flightlake.operators.sliced_window import SlicedWindow
 
 _RANGE_SLICE_SECONDS = 12 * HOUR
@@ -24,8 +25,9 @@ def latest_as_of(
     """Find the latest event for each distinct ``key`` and instant ``at`` of ``probes``.
 
     ``order`` names the events' timestamp column and then the tie-breakers, of which the greatest wins. An
-    event counts from its timestamp on. Probe instants must be whole seconds. The result has ``key``, ``at``
-    and the event's other columns in the struct ``name``, which is null if no event precedes the probe.
+    event counts from its timestamp on. Probe instants must be whole seconds. The result has ``key``, ``at``,
+    the number of such probes as ``matches``, and the event's other columns in the struct ``name``, which is null
+    if no event precedes the probe.
     """
     stamp = order[0]
     event = F.struct(*order, *(column for column in events.columns if column not in (key, *order)))
@@ -36,20 +38,22 @@ def latest_as_of(
         .withColumn("_is_probe", F.lit(False))
     )
     questions = (
-        probes.select(key, F.unix_seconds(at).alias("_second"))
-        .distinct()
+        probes.groupBy(key, F.unix_seconds(at).alias("_second"))
+        .agg(F.count("*").alias("matches"))
+        # Always true, but it keeps the count in both reads of the window, which can then share this shuffle.
+        .where(F.col("matches") > 0)
         .withColumn("_is_probe", F.lit(True))
     )
     by_day = SlicedWindow([key], ["_second", "_is_probe"], F.floor(F.col("_second") / DAY))
     return (
         by_day.running_max(concat_batches(changes, questions), name, F.col("_event"))
         .where("_is_probe")
-        .select(key, F.timestamp_seconds("_second").alias(at), name)
+        .select(key, F.timestamp_seconds("_second").alias(at), "matches", name)
     )
 
 
 def with_range_totals(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], measures: Sequence[str]
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], measures: Sequence[str], spread_by: str = "id"
 ) -> DataFrame:
     """Add to each row the sums of the integer ``measures`` of the events with its keys in its time range.
 
@@ -69,8 +73,8 @@ def with_range_totals(
     )
     ends = F.stack(F.lit(2), F.col("first_second") - 1, F.lit(-1), F.col("last_second"), F.lit(1))
     readings = (
-        rows.select(*bounds)
-        .distinct()
+        rows.groupBy(*bounds)
+        .agg(F.count("*").alias("matches"))
         .withColumn("_slice", F.explode(F.sequence(slice_of("first_second"), slice_of("last_second"))))
         .select("*", ends.alias("second", "_sign"))
     )
@@ -84,6 +88,6 @@ def with_range_totals(
         .withColumns({measure: F.sum(measure).over(so_far) * F.col("_sign") for measure in measures})
         .where(F.isnotnull("_sign"))
         .groupBy(*bounds)
-        .agg(*(F.sum(measure).alias(measure) for measure in measures))
+        .agg(F.max("matches").alias("matches"), *(F.sum(measure).alias(measure) for measure in measures))
     )
-    return join_summary(rows, totals, bounds, "left").fillna(0, list(measures))
+    return salted_join(rows, totals, bounds, "left", spread_by).fillna(0, list(measures))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions.geo import position
-from flightlake.operators.relational import dedupe_first, join_summary
+from flightlake.operators.relational import dedupe_first
+from flightlake.operators.skew import salted_join
 from flightlake.operators.spatial import neighbours_within
 from flightlake.operators.staging import materialize
 from flightlake.operators.temporal import latest_as_of
@@ -34,6 +35,11 @@ ENRICHED_FLIGHTS = TableSchema(
     {"id": LONG, "origin": STRING, "departure_utc": TIMESTAMP, "doc_id": LONG, **WEATHER_READINGS},
     key=("id",),
 )
+ARRIVAL_WEATHER = TableSchema(
+    "arrival_weather",
+    {"id": LONG, "destination": STRING, "scheduled_arrival_utc": TIMESTAMP, "doc_id": LONG, **WEATHER_READINGS},
+    key=("id",),
+)
 
 
 def departures(flights: DataFrame, routes: DataFrame, airports: DataFrame) -> DataFrame:
@@ -42,17 +48,21 @@ def departures(flights: DataFrame, routes: DataFrame, airports: DataFrame) -> Da
     return located.withColumnRenamed("scheduled_departure_utc", "departure_utc")
 
 
-def enrich_with_weather(
-    rows: DataFrame, documents: DataFrame, airport: str = "origin", time: str = "departure_utc"
-) -> DataFrame:
-    """Add ``doc_id`` and the readings of the document in force at each row's ``airport`` and ``time``."""
+def weather_in_force(rows: DataFrame, documents: DataFrame, airport: str, time: str) -> DataFrame:
+    """For each distinct ``airport`` and ``time`` of the rows, ``doc_id`` and readings of the document in force."""
     events = documents.select(WEATHER_DOCS.columns).withColumnRenamed("airport", airport)
-    in_force = (
+    return (
         latest_as_of(rows, events, airport, time, ["timestamp", "doc_id"], "document")
-        .where(F.col(time) < F.col("document.valid_until"))
-        .select(airport, time, "document.doc_id", "document.weather.*")
+        .withColumn("document", F.when(F.col(time) < F.col("document.valid_until"), F.col("document")))
+        .select(airport, time, "matches", "document.doc_id", "document.weather.*")
     )
-    return rows.join(in_force, [airport, time], "left")
+
+
+def enrich_with_weather(
+    flights: DataFrame, documents: DataFrame, airport: str = "origin", time: str = "departure_utc"
+) -> DataFrame:
+    """Add ``doc_id`` and the readings of the document in force at each flight's ``airport`` and ``time``."""
+    return salted_join(flights, weather_in_force(flights, documents, airport, time), [airport, time], "left")
 
 
 def borrow_nearby_weather(
@@ -65,11 +75,13 @@ def borrow_nearby_weather(
     slot = ["origin", "departure_utc"]
     places = airports.select("iata_code", position("latitude", "longitude")).toDF("code", "position")
     neighbours = materialize(neighbours_within(places, radius_km).toDF("origin", "weather_airport", "distance_km"))
-    candidates = flights.select(slot).distinct().join(neighbours, "origin")
-    covered = enrich_with_weather(candidates, documents, "weather_airport").where(F.isnotnull("doc_id"))
+    slots = materialize(flights.groupBy(slot).agg(F.count("*").alias("matches")))
+    candidates = slots.join(neighbours, "origin")
+    weather = weather_in_force(candidates, documents, "weather_airport", "departure_utc")
+    covered = candidates.join(weather.where(F.isnotnull("doc_id")), ["weather_airport", "departure_utc"])
     found = ["weather_airport", "distance_km", "doc_id", "temperature", "visibility"]
     nearest = dedupe_first(covered.select(*slot, *found), slot, ["distance_km", "weather_airport"])
-    return join_summary(flights, nearest, slot, "left").select("id", *found)
+    return salted_join(flights, slots.join(nearest, slot, "left"), slot, "left").select("id", *found)
 
 
 def flights_with_weather(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,6 +97,21 @@ def enrich_flights_with_weather(spark: SparkSession, data_dir: str, warehouse_di
     return table.read()
 
 
+def enrich_flights_with_arrival_weather(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store every flight with the weather in force at its destination when it was due to arrive.
+
+    This explains holding and diversions after the fact. It is not known at departure, so it is no model input.
+    """
+    flights, routes, airports, documents = read_tables(spark, data_dir, FLIGHTS, ROUTES, AIRPORTS, WEATHER_DOCS)
+    arrivals = with_instants(flight_facts(flights), routes, airports, "scheduled_arrival")
+    enriched = enrich_with_weather(arrivals, documents, "destination", "scheduled_arrival_utc")
+    table = Warehouse(spark, warehouse_dir).table(ARRIVAL_WEATHER)
+    table.replace(enriched.select(ARRIVAL_WEATHER.columns))
+    return table.read()
+
+
 def enrich_with_nearby_weather(spark: SparkSession, data_dir: str, radius_km: float = 150.0) -> DataFrame:
     """Give the flights without weather of their own the weather of the nearest airport that has some."""
     uncovered = flights_with_weather(spark, data_dir).where(F.isnotnull("departure_utc") & F.isnull("doc_id"))

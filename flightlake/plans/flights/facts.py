@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.numbers import ratio
 from flightlake.functions.times import MINUTE, known_zone, to_instant, wall_seconds
+from flightlake.operators.relational import all_present
 
 LATE_MINUTES = 15
 LATE_SECONDS = LATE_MINUTES * MINUTE
@@ -49,6 +50,12 @@ def flight_facts(flights: DataFrame) -> DataFrame:
     )
 
 
+def newest_versions(facts: DataFrame, *columns: str) -> DataFrame:
+    """The key, ``id`` and chosen columns of the last delivered row of each flight that has a full key."""
+    newest = (F.max_by(column, "id").alias(column) for column in columns)
+    return facts.where(all_present(FLIGHT_KEY)).groupBy(FLIGHT_KEY).agg(F.max("id").alias("id"), *newest)
+
+
 def route_ends(routes: DataFrame) -> DataFrame:
     return routes.select("id", "departure_airport", "arrival_airport").toDF("route_id", "origin", "destination")
 
@@ -66,11 +73,11 @@ def airport_zones(airports: DataFrame) -> DataFrame:
 def with_instants(facts: DataFrame, routes: DataFrame, airports: DataFrame, *moments: str) -> DataFrame:
     """Add the route's airports and, as ``<moment>_utc``, each moment read in the zone of its airport."""
     local_to = {moment: "origin" if moment.endswith("departure") else "destination" for moment in moments}
-    zones, zoned_routes = airport_zones(airports), route_ends(routes)
+    # Routes and zones are joined one after the other: Spark knows the size of each, but not that of their join.
+    zones, zoned = airport_zones(airports), with_route(facts, routes)
     for end in sorted(set(local_to.values())):
-        zoned_routes = zoned_routes.join(zones.toDF(end, f"{end}_zone"), end, "left")
-    instants = {f"{moment}_utc": to_instant(moment, f"{end}_zone") for moment, end in local_to.items()}
-    return facts.join(zoned_routes, "route_id", "left").withColumns(instants)
+        zoned = zoned.join(zones.toDF(end, f"{end}_zone"), end, "left")
+    return zoned.withColumns({f"{moment}_utc": to_instant(moment, f"{end}_zone") for moment, end in local_to.items()})
 
 
 def arrival_totals() -> list[Column]:

@@ -10,12 +10,12 @@ from flightlake.operators.quantiles import exact_quantiles
 from flightlake.operators.relational import all_present
 from flightlake.operators.staging import materialize
 from flightlake.plans.flights.facts import (
-    FLIGHT_KEY,
     LATE_SECONDS,
     arrival_totals,
     flight_facts,
     late_share,
     mean_delay,
+    newest_versions,
     summed_totals,
     with_route,
 )
@@ -74,12 +74,7 @@ def traffic_by_countries(
 
 def track_record(flights: DataFrame, days: int) -> DataFrame:
     """For the newest version of each flight, how its flight number did on the ``days`` calendar days before."""
-    newest = (
-        flight_facts(flights)
-        .where(all_present(FLIGHT_KEY))
-        .groupBy(*FLIGHT_KEY)
-        .agg(F.max("id").alias("id"), F.max_by("arrival_delay_seconds", "id").alias("delay"))
-    )
+    newest = newest_versions(flight_facts(flights).withColumnRenamed("arrival_delay_seconds", "delay"), "delay")
     # A flight number now has one row per calendar day, however many versions the feed holds.
     before = Window.partitionBy("airline", "flight_number").orderBy(F.unix_date("flight_date")).rangeBetween(-days, -1)
     return newest.select(

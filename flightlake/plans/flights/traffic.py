@@ -65,6 +65,7 @@ def connection_risk(legs: DataFrame) -> DataFrame:
     last = F.col("scheduled_arrival") + LONGEST_CONNECTION
     last_missed = F.when(F.isnotnull("real_arrival"), F.least(last, F.col("real_arrival") + TRANSFER_TIME - 1))
     windows = legs.select(
+        "id",
         F.col("destination").alias("airport"),
         "airline",
         F.col("arrival_schedule_date").alias("arrival_date"),

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightlake.functions.json_values import as_code, path
 from flightlake.functions.text import is_filled
 from flightlake.operators.relational import dedupe_first, dedupe_last, filter_known_keys
 from flightlake.operators.staging import materialize
 from flightlake.plans.master_data.dimensions import build_airports
 from flightlake.schemas import AIRPORTS, CITIES, COUNTRIES, INT, LONG, RESPONSES, STRING, TIMESTAMP, TableSchema
-from flightlake.sources.master_pages import AIRPORT_PAGES, ARRIVAL_ORDER, unnest_pages
+from flightlake.sources.master_pages import AIRPORT_PAGES, ARRIVAL_ORDER, RECORD, unnest_pages
 from flightlake.sources.tables import read_table, read_tables
 from flightlake.sources.warehouse import Warehouse
 
@@ -80,7 +79,7 @@ def airports_with_unknown_city(spark: SparkSession, data_dir: str) -> DataFrame:
         "pos",
         "run_id",
         F.col("code").alias("iata_code"),
-        as_code(path("record", "CityCode")).alias("city_code"),
+        RECORD["CityCode"].as_code().alias("city_code"),
     )
     _, unmatched = filter_known_keys(records, cities, "city_code")
     reason = F.when(is_filled("city_code"), "unknown_city").otherwise("no_city")

@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.json_values import as_code, as_number, path
 from flightlake.operators.constraints import screen
 from flightlake.operators.staging import evaluate_once
 from flightlake.schemas import AIRCRAFTS, AIRLINES, AIRPORTS, CITIES, COUNTRIES
-from flightlake.sources.master_pages import ARRIVAL_ORDER
+from flightlake.sources.master_pages import ARRIVAL_ORDER, RECORD
 
 
 def build_countries(records: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def build_countries(records: DataFrame) -> DataFrame:
 
 
 def build_cities(records: DataFrame, countries: DataFrame) -> DataFrame:
-    rows = _rows(records, "city_code", "name", country_code=_text("CountryCode"))
+    rows = _rows(records, "city_code", "name", country_code=RECORD["CountryCode"].as_code())
     return screen(rows, CITIES, {COUNTRIES: countries}, filled=CITIES.columns)
 
 
@@ -30,12 +29,12 @@ def build_airports(records: DataFrame, cities: DataFrame, countries: DataFrame)
         records,
         "iata_code",
         "name",
-        city_code=_text("CityCode"),
-        country_code=_text("CountryCode"),
-        latitude=as_number(path("record", "Position.Coordinate.Latitude")),
-        longitude=as_number(path("record", "Position.Coordinate.Longitude")),
-        timezone=_text("TimeZoneId"),
-        utc_offset=_text("UtcOffset"),
+        city_code=RECORD["CityCode"].as_code(),
+        country_code=RECORD["CountryCode"].as_code(),
+        latitude=RECORD["Position.Coordinate.Latitude"].as_number(),
+        longitude=RECORD["Position.Coordinate.Longitude"].as_number(),
+        timezone=RECORD["TimeZoneId"].as_code(),
+        utc_offset=RECORD["UtcOffset"].as_code(),
         location_type=F.lit(None).cast("string"),
     )
     required = ["iata_code", "name", "city_code", "country_code"]
@@ -43,19 +42,15 @@ def build_airports(records: DataFrame, cities: DataFrame, countries: DataFrame)
 
 
 def build_airlines(records: DataFrame) -> DataFrame:
-    rows = _rows(records, "airline_code", "airline_name", airline_code_icao=_text("AirlineID_ICAO"))
+    rows = _rows(records, "airline_code", "airline_name", airline_code_icao=RECORD["AirlineID_ICAO"].as_code())
     return screen(rows, AIRLINES, filled=["airline_code", "airline_name"])
 
 
 def build_aircrafts(records: DataFrame) -> DataFrame:
-    rows = _rows(records, "aircraft_code", "model", airline_equip_code=_text("AirlineEquipCode"))
+    rows = _rows(records, "aircraft_code", "model", airline_equip_code=RECORD["AirlineEquipCode"].as_code())
     return screen(rows, AIRCRAFTS, filled=["aircraft_code", "model"])
 
 
-def _text(field: str) -> Column:
-    return as_code(path("record", field))
-
-
 def _rows(records: DataFrame, code_column: str, name_column: str, **others: Column) -> DataFrame:
     extracted = evaluate_once(records, **others) if others else records
     return extracted.select(

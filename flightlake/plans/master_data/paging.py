@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators.relational import join_summary
+from flightlake.operators.skew import join_summary
 from flightlake.operators.sliced_window import SlicedWindow
 from flightlake.operators.staging import materialize
 from flightlake.schemas import RESPONSES

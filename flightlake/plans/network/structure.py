@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.graphs import connected_components, page_rank, shortest_paths
-from flightlake.operators.relational import join_summary
+from flightlake.operators.skew import join_summary
 from flightlake.plans.flights.facts import flight_facts, route_ends
 from flightlake.plans.schedules.loads import with_direct_km
 from flightlake.schemas import AIRPORTS, FLIGHTS, ROUTES

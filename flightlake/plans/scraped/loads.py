@@ -10,18 +10,7 @@ from flightlake.operators.staging import materialize
 from flightlake.plans.flights.facts import flight_facts
 from flightlake.plans.scraped.rows import latest_scrapes, tracker_number, with_flight_date
 from flightlake.plans.summaries import update_summary
-from flightlake.schemas import (
-    BOOLEAN,
-    DATE,
-    FLIGHTS,
-    HISTORY_PAGES,
-    INT,
-    LONG,
-    STRING,
-    TIMESTAMP,
-    Split,
-    TableSchema,
-)
+from flightlake.schemas import BOOLEAN, DATE, FLIGHTS, HISTORY_PAGES, INT, LONG, STRING, TIMESTAMP, Split, TableSchema
 from flightlake.sources.history_pages import CELLS, extract_tables, flight_rows, has_all_cells, parse_flight_history
 from flightlake.sources.tables import read_table, read_tables
 from flightlake.sources.warehouse import Warehouse

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.functions.times import DAY, HOUR, MINUTE, clock_difference, clock_minutes, to_instant
+from flightlake.functions.times import DAY, HOUR, MINUTE, clock_difference, clock_minutes, to_instant, wall_timestamp
 from flightlake.operators.relational import all_present
 from flightlake.operators.sliced_window import SlicedWindow
 from flightlake.operators.staging import materialize
@@ -25,13 +25,18 @@ from flightlake.sources.tables import read_table
 AGREEMENT_MINUTES = 5
 
 
-def reconcile(scrapes: DataFrame, flights: DataFrame) -> DataFrame:
-    """Compare each scraped landing clock with the real arrival on the feed's newest row for that flight."""
-    feed = (
+def newest_feed_rows(flights: DataFrame) -> DataFrame:
+    """The ``flight_id`` and both arrival moments of the feed's newest row per tracker flight number and date."""
+    arrivals = (F.max_by(moment, "id").alias(moment) for moment in ("scheduled_arrival", "real_arrival"))
+    return (
         flight_facts(flights)
         .groupBy(tracker_number().alias("flight_number"), "flight_date")
-        .agg(F.max("id").alias("flight_id"), F.max_by("real_arrival", "id").alias("real_arrival"))
+        .agg(F.max("id").alias("flight_id"), *arrivals)
     )
+
+
+def reconcile(scrapes: DataFrame, flights: DataFrame) -> DataFrame:
+    """Compare each scraped landing clock with the real arrival on the feed's newest row for that flight."""
     difference = clock_difference(landing_clock(), F.floor(F.col("real_arrival") / MINUTE), lowest=-12 * 60)
     verdict = (
         F.when(F.isnull("flight_id"), "not_in_feed")
@@ -40,12 +45,33 @@ def reconcile(scrapes: DataFrame, flights: DataFrame) -> DataFrame:
         .otherwise("differ")
     )
     return (
-        scrapes.join(feed, SCRAPED_FLIGHT, "left")
+        scrapes.join(newest_feed_rows(flights), SCRAPED_FLIGHT, "left")
         .select(*SCRAPED_FLIGHT, "flight_id", difference.alias("difference_minutes"))
         .withColumn("verdict", verdict)
     )
 
 
+def recovered_arrivals(scrapes: DataFrame, flights: DataFrame) -> DataFrame:
+    """Real arrivals for the flights that lack one in the feed, from the tracker's landing clock.
+
+    Only pages that state the same scheduled arrival as the feed are trusted to describe the same leg.
+    """
+    same_schedule = F.pmod("scheduled_arrival", DAY) == clock_minutes("sta") * MINUTE
+    delay = F.col("arrival_delay")
+    return (
+        with_typed_columns(scrapes)
+        .join(newest_feed_rows(flights).where(F.isnull("real_arrival")), SCRAPED_FLIGHT)
+        .where(same_schedule & delay.isNotNull())
+        .select(
+            "flight_id",
+            "page_id",
+            wall_timestamp(F.col("scheduled_arrival") + delay * MINUTE).alias("real_arrival"),
+            "arrival_delay",
+            (delay >= LATE_MINUTES).alias("is_late"),
+        )
+    )
+
+
 def aircraft_legs(scrapes: DataFrame, airports: DataFrame) -> DataFrame:
     """The scraped flights with a registration and a scheduled ``departure``, in epoch seconds."""
     local_departure = F.unix_date("flight_date").cast("bigint") * DAY + clock_minutes("std") * MINUTE
@@ -113,6 +139,11 @@ def reconcile_scraped_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(latest_scrapes(_sightings(spark, data_dir)), read_table(spark, data_dir, FLIGHTS))
 
 
+def recover_missing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the flights whose arrival the feed never reported, using the landing times that were scraped."""
+    return recovered_arrivals(latest_scrapes(_sightings(spark, data_dir)), read_table(spark, data_dir, FLIGHTS))
+
+
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how a late arrival carries on through the following legs of the same aircraft."""
     legs = aircraft_legs(latest_scrapes(_sightings(spark, data_dir)), read_table(spark, data_dir, AIRPORTS))

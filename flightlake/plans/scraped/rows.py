@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.functions.numbers import extract_number
 from flightlake.functions.text import empty_to_null, strip_text
 from flightlake.functions.times import clock_difference, clock_minutes
 from flightlake.operators.relational import dedupe_last
@@ -37,15 +38,13 @@ def with_flight_date(rows: DataFrame) -> DataFrame:
 def with_typed_columns(rows: DataFrame) -> DataFrame:
     """Add the aircraft type and registration, the state, the flight time and both delays in minutes."""
     first_word = F.lower(F.regexp_extract("status", r"(?U)^\S*", 0))
-    hours, minutes = (
-        F.regexp_extract("flight_time", r"^([0-9]+):([0-5][0-9])\z", part).try_cast("int") for part in (1, 2)
-    )
+    hours, minutes = (extract_number("flight_time", r"^(\d{1,9}):([0-5]\d)\z", group) for group in (1, 2))
     return rows.withColumns(
         {
             "aircraft_code": empty_to_null(strip_text(F.substring_index("aircraft", "(", 1))),
             "registration": empty_to_null(F.regexp_extract("aircraft", r"\(([^)]*)\)", 1)),
             "state": F.when(first_word.isin(*STATES), first_word).otherwise("unknown"),
-            "flight_minutes": (hours.cast("bigint") * 60 + minutes).try_cast("int"),
+            "flight_minutes": (hours * 60 + minutes).try_cast("int"),
             "departure_delay": clock_difference(clock_minutes("atd"), clock_minutes("std"), EARLIEST_DELAY_MINUTES),
             "arrival_delay": clock_difference(landing_clock(), clock_minutes("sta"), EARLIEST_DELAY_MINUTES),
         }

@@ -27,12 +27,17 @@ CELLS = {
 }
 
 
+def tag_flight_number(pages: DataFrame) -> DataFrame:
+    """Upper-case the requested flight number, which every row of the page then carries."""
+    return pages.withColumn("flight_number", F.upper("flight_number"))
+
+
 def extract_tables(pages: DataFrame) -> DataFrame:
     """Each page once, with ``rows``, the cell texts of its history table, or null if it has none.
 
     Copies of a page are dropped after parsing, so the shuffle moves cells instead of markup.
     """
-    tagged = pages.select("page_id", F.upper("flight_number").alias("flight_number"), "fetched_at", "html")
+    tagged = tag_flight_number(pages).select("page_id", "flight_number", "fetched_at", "html")
     shape = "page_id bigint, flight_number string, fetched_at timestamp, rows array<array<string>>"
     return spread(tagged).mapInArrow(html_table.add_history_rows, shape).dropDuplicates(["page_id"])
 
@@ -42,7 +47,7 @@ def has_all_cells(cells: Column) -> Column:
 
 
 def flight_rows(tables: DataFrame) -> DataFrame:
-    """One row of text columns per complete table row, tagged with its page's upper-cased flight number.
+    """One row of text columns per complete table row.
 
     ``pos`` is the row's position on the page, counting the rows that are too short to be used.
     """

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.functions.json_values import as_array, as_code, as_members, as_string, is_object, path
+from flightlake.functions.json_values import Json
 from flightlake.functions.urls import advance_offset, next_link, url_offset
-from flightlake.operators.relational import join_summary
-from flightlake.operators.staging import evaluate_once
-from flightlake.sources.responses import NOT_FOUND, OK, TOO_MANY_REQUESTS, with_document
+from flightlake.operators.skew import join_summary
+from flightlake.operators.staging import evaluate_once, materialize
+from flightlake.sources.responses import DOCUMENT, NOT_FOUND, OK, TOO_MANY_REQUESTS, with_document
 
 PAGE_SIZE = 100
 MAX_RETRIES = 3
@@ -21,6 +21,8 @@ RUN = ("run_id", "endpoint")
 REQUEST_ORDER = ("seq", "response_id")
 ARRIVAL_ORDER = ("run_id", *REQUEST_ORDER, "pos")
 
+RECORD = Json("record")
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -32,8 +34,12 @@ class Endpoint:
     translated: bool
 
     @property
-    def link_path(self) -> str:
-        return f"{self.record_path.partition('.')[0]}.Meta.Link"
+    def listing(self) -> Json:
+        return DOCUMENT[self.record_path]
+
+    @property
+    def links(self) -> Json:
+        return DOCUMENT[self.record_path.partition(".")[0]]["Meta.Link"]
 
 
 # The five master-data endpoints, with the field names that the API uses.
@@ -45,13 +51,14 @@ AIRCRAFT_PAGES = Endpoint("aircraft", "AircraftResource.AircraftSummaries.Aircra
 ENDPOINTS = (COUNTRY_PAGES, CITY_PAGES, AIRPORT_PAGES, AIRLINE_PAGES, AIRCRAFT_PAGES)
 
 
-def localized_name(name: Column, translated: Column) -> Column:
+def localized_name(name: Json, translated: Column) -> Column:
     """Resolve a name: a lone one counts in any language, of several only the first English one.
 
     Where names are not ``translated``, a list of names is unexpected and gives null.
     """
-    english = F.filter(as_array(name), lambda entry: F.lower(as_string(path(entry, "@LanguageCode"))) == "en")
-    return as_code(path(F.coalesce(F.when(translated, F.get(english, 0)), name), "$"))
+    entries = name.cast("array<struct<`@LanguageCode`:string,`$`:variant>>")
+    english = F.get(F.filter(entries, lambda entry: F.lower(entry["@LanguageCode"]) == "en"), 0)
+    return F.coalesce(name["$"].as_code(), F.when(translated, Json(english["$"]).as_code()))
 
 
 def audit_pages(
@@ -67,7 +74,7 @@ def audit_pages(
     or ``failed``, and later responses are ``ignored``. Only ``page`` and ``last`` are ``accepted`` and have
     ``records``. ``lone_link`` marks links sent as an object, which may have ended the run too early.
     """
-    pages = _describe_pages(responses, endpoints)
+    pages = materialize(_describe_pages(responses, endpoints))
     status, position = F.col("status"), F.struct(*REQUEST_ORDER)
     outcome = (
         F.when(position > F.col("run_end"), "ignored")
@@ -103,14 +110,14 @@ def unnest_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS
         .where(F.isnull("run_end") | (F.struct(*REQUEST_ORDER) <= F.col("run_end")))
         .dropDuplicates(["response_id"])
     )
-    records = _with_records(in_time, endpoints).select(
-        *RUN, *REQUEST_ORDER, "fetched_at", F.posexplode("records").alias("pos", "record")
+    records = with_document(in_time).select(
+        *RUN, *REQUEST_ORDER, "fetched_at", F.posexplode(_by_endpoint(endpoints, _records)).alias("pos", "record")
     )
-    translated = _by_endpoint(endpoints, lambda endpoint: F.lit(endpoint.translated))
+    translated = F.col("endpoint").isin([endpoint.name for endpoint in endpoints if endpoint.translated])
     return evaluate_once(
         records,
-        code=as_code(_by_endpoint(endpoints, lambda endpoint: path("record", endpoint.code_field))),
-        name=localized_name(path("record", "Names.Name"), translated),
+        code=_by_endpoint(endpoints, lambda endpoint: RECORD[endpoint.code_field].as_code()),
+        name=localized_name(RECORD["Names.Name"], translated),
     )
 
 
@@ -122,26 +129,42 @@ def _by_endpoint(endpoints: Sequence[Endpoint], value: Callable[[Endpoint], Colu
     return F.coalesce(*(F.when(F.col("endpoint") == endpoint.name, value(endpoint)) for endpoint in endpoints))
 
 
-def _with_records(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """Add ``records``: an array's elements, the values of an object of objects, or a lone record."""
-    listing = _by_endpoint(endpoints, lambda endpoint: path("document", endpoint.record_path))
-    listing_text = _by_endpoint(endpoints, lambda endpoint: F.get_json_object("body", f"$.{endpoint.record_path}"))
-    members = F.col("members")
+def _records(endpoint: Endpoint) -> Column:
+    """A page's records: an array's elements, the values of an object of objects, or a lone record."""
+    listing = endpoint.listing
     # A variant sorts its keys, so their written order has to come from the text.
-    written_keys = F.array_intersect(F.json_object_keys(listing_text), F.map_keys(members))
-    keys = F.array_union(F.coalesce(written_keys, F.array()), F.map_keys(members))
-    records = (
-        F.when(members.isNull(), as_array("listing"))
-        .when(F.forall(F.map_values(members), is_object), F.transform(keys, lambda key: members[key]))
-        .otherwise(F.array("listing"))
+    written = F.array_distinct(F.json_object_keys(F.get_json_object("body", f"$.{endpoint.record_path}")))
+    members = F.array(listing.cast("map<string,variant>"))
+    in_order = F.flatten(F.transform(members, lambda by_key: F.transform(written, lambda key: by_key[key])))
+    return (
+        F.when(~listing.is_object(), listing.as_array())
+        .when(F.forall(_member_objects(listing), F.isnotnull), in_order)
+        .otherwise(F.array(listing.cast("variant")))
     )
-    listed = evaluate_once(with_document(responses), listing=listing, members=as_members(listing))
-    return evaluate_once(listed, records=records)
+
+
+def _record_count(endpoint: Endpoint) -> Column:
+    """The size of :func:`_records`, found without copying any record."""
+    listing = endpoint.listing
+    return (
+        F.when(~listing.is_object(), F.array_size(listing.cast("array<struct<>>")))
+        .when(F.forall(_member_objects(listing), F.isnotnull), F.array_size(_member_objects(listing)))
+        .otherwise(1)
+    )
+
+
+def _member_objects(listing: Json) -> Column:
+    """One entry per member of an object, null for the members that are not objects themselves."""
+    return F.map_values(listing.cast("map<string,struct<>>"))
 
 
 def _describe_pages(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     """Each response once, without its body, with the outcome that it has when looked at alone."""
-    links = _by_endpoint(endpoints, lambda endpoint: path("document", endpoint.link_path))
+    pages = evaluate_once(
+        with_document(_of_endpoints(responses, endpoints)),
+        records=_by_endpoint(endpoints, _record_count),
+        links=_by_endpoint(endpoints, lambda endpoint: endpoint.links.cast("variant")),
+    )
     status, has_records = F.col("status"), F.col("records") > 0
     outcome = (
         F.when(status == TOO_MANY_REQUESTS, "retry")
@@ -151,20 +174,9 @@ def _describe_pages(responses: DataFrame, endpoints: Sequence[Endpoint]) -> Data
         .when(status == OK, "empty")
         .otherwise("failed")
     )
-    return (
-        _with_records(_of_endpoints(responses, endpoints), endpoints)
-        .select(
-            *RUN,
-            *REQUEST_ORDER,
-            "url",
-            "status",
-            F.array_size("records").alias("records"),
-            next_link(links).alias("next_link"),
-            is_object(links).alias("lone_link"),
-        )
-        .distinct()
-        .withColumn("outcome", outcome)
-    )
+    described = evaluate_once(pages, next_link=next_link(Json("links")), lone_link=Json("links").is_object())
+    columns = [*RUN, *REQUEST_ORDER, "url", "status", "records", "next_link", "lone_link"]
+    return described.select(*columns, outcome.alias("outcome")).distinct()
 
 
 def _run_ends(pages: DataFrame, max_retries: int) -> DataFrame:

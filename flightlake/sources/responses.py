@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.json_values import parse_object
+from flightlake.functions.json_values import Json, parse_framed
 from flightlake.operators.staging import evaluate_once, spread
 
 OK = 200
 NOT_FOUND = 404
 TOO_MANY_REQUESTS = 429
 
+DOCUMENT = Json.framed("document")
+
 
 def successful(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where((F.col("endpoint") == endpoint) & (F.col("status") == OK))
 
 
 def with_document(responses: DataFrame) -> DataFrame:
-    """Add ``document``: the body as a variant, or null if it is not one whole JSON object.
+    """Add ``document``, the parsed body that :data:`DOCUMENT` reads; null unless it is one whole JSON object.
 
     A key written twice is legal JSON, and the last value counts. Spark rejects such a body unless a session
     setting allows it, so this turns the setting on.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return evaluate_once(spread(responses), document=parse_object("body"))
+    return evaluate_once(spread(responses), document=parse_framed("body"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.json_values import as_array, as_code, default_if_absent, is_object, path
+from flightlake.functions.json_values import Json
 from flightlake.operators.staging import evaluate_once
-from flightlake.sources.responses import successful, with_document
+from flightlake.sources.responses import DOCUMENT, successful, with_document
 
 # Operating days, Monday first, of an entry that names none.
 EVERY_DAY = "1111111"
@@ -19,8 +19,8 @@ def parse_schedules(responses: DataFrame) -> DataFrame:
     The airports and ``flight_date`` are the requested ones. Rejected rows keep their JSON as ``rejected_text``.
     Copies of a response are not removed here, because most callers aggregate them away.
     """
-    listing = path("document", "ScheduleResource.Schedule")
-    entries = F.coalesce(as_array(listing), F.when(is_object(listing), F.array(listing)))
+    listing, entry = DOCUMENT["ScheduleResource.Schedule"], Json("entry")
+    entries = F.when(listing.is_object(), F.array(listing.cast("variant"))).otherwise(listing.as_array())
     unreadable = F.isnull("document")
     exploded = with_document(successful(responses, "schedules")).select(
         "response_id",
@@ -30,23 +30,22 @@ def parse_schedules(responses: DataFrame) -> DataFrame:
         F.col("destination").alias("arrival_airport"),
         unreadable.alias("unreadable"),
         F.when(unreadable, F.col("body")).alias("body"),
-        entries.alias("entries"),
+        F.posexplode_outer(entries).alias("pos", "entry"),
     )
-    exploded = exploded.select("*", F.posexplode_outer("entries").alias("pos", "entry"))
     parsed = evaluate_once(
         exploded.where(F.col("unreadable") | F.isnotnull("pos")),
-        flight_number=as_code(path("entry", "Flight.MarketingCarrier.FlightNumber")),
-        airline_code=as_code(path("entry", "Flight.MarketingCarrier.AirlineID")),
+        flight_number=entry["Flight.MarketingCarrier.FlightNumber"].as_code(),
+        airline_code=entry["Flight.MarketingCarrier.AirlineID"].as_code(),
     )
     rule = (
         F.when(F.col("unreadable"), "unreadable:body")
-        .when(~is_object(path("entry", "Flight")), "not_a_single_flight")
+        .when(~entry["Flight"].is_object(), "not_a_single_flight")
         .when(F.isnull("flight_number"), "missing:flight_number")
         .when(F.isnull("airline_code"), "missing:airline_code")
     )
-    operating_days = default_if_absent("entry", "OperatingDays.DaysOfOperation", EVERY_DAY)
+    operating_days = entry.default_if_absent("OperatingDays.DaysOfOperation", EVERY_DAY)
     return (
         parsed.withColumns({"operating_days": operating_days, "rule": rule})
         .withColumn("rejected_text", F.when(F.isnotnull("rule"), F.coalesce(F.to_json("entry"), "body")))
-        .drop("unreadable", "body", "entries", "entry")
+        .drop("unreadable", "body", "entry")
     )

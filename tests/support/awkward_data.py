@@ -121,6 +121,7 @@ def _flights(dice: _Dice) -> list[dict]:
         departs, arrives, left, landed = (f"{moment:%F %T}" for moment in (departs, arrives, left, landed))
         row = flight(5 * number, departs, arrives, left=left, landed=landed) | {
             "route_id": 2 if hot else dice.rarely(2 * dice.randrange(59), 1),
+            "total_journey_duration": ["PT1H", "PT45M", "PT1H30M", "P1DT15M", "PT2700S", "PT", "1h"][number % 7],
             "route_sens": dice.rarely("OUT", "RETURN", chance=0.02),
             "marketing_carrier_airline_id": "ZZ" if hot else dice.rarely(dice.choice(["ZZ", "Y1"]), "zz", "Y", ""),
             "marketing_carrier_flight_number": "7" if hot else dice.rarely(str(dice.randrange(40)), "007", "7 ", ""),

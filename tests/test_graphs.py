@@ -30,7 +30,8 @@ def test_hub_scores_are_the_stationary_distribution(results):
 
 def test_page_rank_converges_with_cycles_and_dead_ends(spark):
     edges = [(n, (n + 1) % 5, 1) for n in range(5)] + [(5, 0, 3), (5, 6, 1), (7, 8, 1), (8, 7, 9), (9, 7, 1)]
-    assert as_tuples(page_rank(spark.createDataFrame(edges, ["source", "target", "weight"]))) == stationary_scores(edges)
+    ranks = page_rank(spark.createDataFrame(edges, ["source", "target", "weight"]))
+    assert as_tuples(ranks) == stationary_scores(edges)
 
 
 def test_shortest_paths_cross_a_long_chain_and_ignore_costly_shortcuts(spark):

@@ -68,7 +68,8 @@ def test_arrival_estimates_beat_the_departure_delay(trained, later_flights):
 
 def test_monthly_forecasts_beat_the_overall_rate(trained, sample_dir):
     forecasts = trained("forecast_monthly_delay_rate")
-    months = defined("newest_delay_stats", sample_dir).to_pandas().query("arr_flights > 0 and 0 <= arr_del15 <= arr_flights")
+    months = defined("newest_delay_stats", sample_dir).to_pandas()
+    months = months.query("arr_flights > 0 and 0 <= arr_del15 <= arr_flights")
     past = months[months.year < 2025]
 
     def error(forecast):
@@ -88,7 +89,8 @@ def test_every_airport_lies_nearest_to_its_own_centre(trained):
 
 def test_equal_profiles_share_a_cluster_when_there_are_few(spark):
     rows = [("A", 1.0, 0.0, 0.0, 0.0, 0.0), ("B", 1.0, 0.0, 0.0, 0.0, 0.0), ("C", 0.0, 0.0, 0.0, 0.0, 1.0)]
-    clusters = dict(as_tuples(cluster_profiles(spark.createDataFrame(rows, ["airport", *CAUSE_SHARES]), 4), "airport", "cluster"))
+    profiles = spark.createDataFrame(rows, ["airport", *CAUSE_SHARES])
+    clusters = dict(as_tuples(cluster_profiles(profiles, 4), "airport", "cluster"))
     assert clusters["A"] == clusters["B"] != clusters["C"]
 
 
@@ -109,7 +111,7 @@ def test_the_candidate_with_the_least_loss_is_selected(trained):
 
 def test_the_quality_figures_count_ties_as_half(spark):
     rows = [(0.1, False), (0.5, False), (0.5, True), (0.9, True), (0.3, None)]
-    scored = spark.createDataFrame([("m", *row) for row in rows], "model: string, late_probability: double, is_late: boolean")
+    scored = spark.createDataFrame([("m", *row) for row in rows], ["model", "late_probability", "is_late"])
     [figures] = as_tuples(classifier_quality(scored, ["model"]), "flights", "late_share", "auc", "log_loss")
     assert figures == pytest.approx((4, 0.5, 0.875, -np.log([0.9, 0.5]).mean()))
 
@@ -137,4 +139,4 @@ def test_streamed_scores_equal_those_of_the_saved_model(spark, awkward_dir, data
     streamed = stream_late_risk_scores(spark, data_dir, warehouse.root)
 
     examples = staged_examples(spark, awkward_dir).where(f"flight_date >= '{CUTOFF}'")
-    assert_same_rows(streamed, score_late_arrival(load_model(warehouse, MODEL_NAME), examples).drop("is_late"))
+    assert_same_rows(streamed, score_late_arrival(load_model(warehouse, MODEL_NAME), examples).select(streamed.columns))

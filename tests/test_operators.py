@@ -39,7 +39,7 @@ def test_ids_are_consecutive_and_do_not_depend_on_partitioning(spark):
 
 
 def test_deduplication_takes_whole_rows_nulls_included(spark):
-    rows = spark.createDataFrame([("k", 2, "x"), ("k", 1, None), ("k", 3, "a"), (None, 5, "n")], "key: string, n: int, v: string")
+    rows = spark.createDataFrame([("k", 2, "x"), ("k", 1, None), ("k", 3, "a"), (None, 5, "n")], ["key", "n", "v"])
     assert as_tuples(dedupe_first(rows, ["key"], ["n"])) == [(None, 5, "n"), ("k", 1, None)]
     assert as_tuples(dedupe_last(rows, ["key"], ["n"], copies=F.count("*"))) == [(None, 5, "n", 1), ("k", 3, "a", 3)]
 
@@ -156,4 +156,5 @@ def test_neighbours_are_found_across_the_pole_and_the_date_line(spark, dice):
         (lat_a, lon_a), (lat_b, lon_b) = np.radians([a[1:], b[1:]])
         return 6371 * np.arccos(np.sin(lat_a) * np.sin(lat_b) + np.cos(lat_a) * np.cos(lat_b) * np.cos(lon_a - lon_b))
 
-    assert as_tuples(found, "code", "neighbour") == [(a[0], b[0]) for a, b in permutations(places, 2) if km(a, b) <= 150]
+    expected = [(a[0], b[0]) for a, b in permutations(places, 2) if km(a, b) <= 150]
+    assert as_tuples(found, "code", "neighbour") == expected

@@ -57,7 +57,7 @@ def localized_name(name: Json, translated: Column) -> Column:
     Where names are not ``translated``, a list of names is unexpected and gives null.
     """
     entries = name.cast("array<struct<`@LanguageCode`:string,`$`:variant>>")
-    english = F.get(F.filter(entries, lambda entry: F.lower(entry["@LanguageCode"]) == "en"), 0)
+    english = F.get(F.filter(entries, lambda entry: entry["@LanguageCode"].rlike(r"(?i)^en\z")), 0)
     return F.coalesce(name["$"].as_code(), F.when(translated, Json(english["$"]).as_code()))
 
 

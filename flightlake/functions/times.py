@@ -128,8 +128,9 @@ def month_start(number: ColumnOrName) -> Column:
 def _zone_names() -> list[str]:
     java = SparkSession.active()._jvm.java
     listed = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
-    # The JVM resolves these three IANA names without listing them, and lists names that IANA has dropped.
-    return sorted({"EST", "HST", "MST", *(name for name in listed if not name.startswith("SystemV/"))})
+    # The JVM resolves a few IANA names without listing them, and lists some that IANA has dropped.
+    unlisted = {"EST", "GMT+0", "GMT-0", "HST", "MST"}
+    return sorted(unlisted | {name for name in listed if not name.startswith("SystemV/")})
 
 
 def known_zone(column: str) -> Column:

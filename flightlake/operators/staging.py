@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.session import scratch_path
+from flightlake.session import hadoop_location, scratch_path
+
+_staged: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("staged", default=None)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -15,9 +20,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the copy has a true size, from which Spark decides whether it may be broadcast.
     """
-    path = scratch_path(rows.sparkSession, "stage")
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if (staged := _staged.get()) is not None:
+        staged.append((spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -27,6 +35,23 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the copies that :func:`materialize` makes inside a block, or a decorated function, when it ends.
+
+    This is for work that ends in a write. DataFrames made inside can no longer be read afterwards.
+    """
+    staged: list[tuple[SparkSession, str]] = []
+    token = _staged.set(staged)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for spark, path in staged:
+            files, copy = hadoop_location(spark, path)
+            files.delete(copy, True)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer files than there are cores.
 

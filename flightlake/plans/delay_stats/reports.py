@@ -9,7 +9,7 @@ from flightlake.functions.numbers import ratio, total
 from flightlake.functions.times import month_number, month_start
 from flightlake.operators.relational import all_present
 from flightlake.schemas import DELAY_CAUSES, DELAY_STATS
-from flightlake.sources.tables import read_table
+from flightlake.sources.inputs import read_table
 
 CAUSE_MINUTES = [f"{cause}_delay" for cause in DELAY_CAUSES]
 CAUSE_SHARES = [f"{cause}_share" for cause in DELAY_CAUSES]

@@ -12,7 +12,7 @@ from flightlake.operators.staging import materialize
 from flightlake.plans.delay_stats.loads import RECORD, TRACED_DELAY_STATS
 from flightlake.schemas import DELAY_FILES, DELAY_STATS, LONG, TIMESTAMP
 from flightlake.sources.delay_csv import screen_records
-from flightlake.sources.tables import read_table
+from flightlake.sources.inputs import read_table
 from flightlake.sources.warehouse import Warehouse
 
 _KEY = list(DELAY_STATS.natural_key)

@@ -13,7 +13,7 @@ from flightlake.functions.geo import position
 from flightlake.operators.relational import dedupe_first
 from flightlake.operators.skew import salted_join
 from flightlake.operators.spatial import neighbours_within
-from flightlake.operators.staging import materialize
+from flightlake.operators.staging import materialize, temporary_stages
 from flightlake.operators.temporal import latest_as_of
 from flightlake.plans.flights.facts import flight_facts, with_instants
 from flightlake.schemas import (
@@ -27,9 +27,11 @@ from flightlake.schemas import (
     WEATHER_READINGS,
     TableSchema,
 )
-from flightlake.sources.tables import read_tables
+from flightlake.sources.inputs import read_tables
 from flightlake.sources.warehouse import Warehouse
 
+WEATHER_JOIN_TABLES = (FLIGHTS, ROUTES, AIRPORTS, WEATHER_DOCS)
+
 ENRICHED_FLIGHTS = TableSchema(
     "enriched_flights",
     {"id": LONG, "origin": STRING, "departure_utc": TIMESTAMP, "doc_id": LONG, **WEATHER_READINGS},
@@ -84,16 +86,17 @@ def borrow_nearby_weather(
     return salted_join(flights, slots.join(nearest, slot, "left"), slot, "left").select("id", *found)
 
 
-def flights_with_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All flights of a data folder with their facts and departure weather."""
-    flights, routes, airports, documents = read_tables(spark, source_dir, FLIGHTS, ROUTES, AIRPORTS, WEATHER_DOCS)
+def flights_with_weather(flights: DataFrame, routes: DataFrame, airports: DataFrame, documents: DataFrame) -> DataFrame:
+    """Flight facts with the weather at the scheduled departure, from the tables of :data:`WEATHER_JOIN_TABLES`."""
     return enrich_with_weather(departures(flights, routes, airports), documents)
 
 
 def enrich_flights_with_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every flight with the weather in force at its origin at its scheduled departure."""
     table = Warehouse(spark, warehouse_dir).table(ENRICHED_FLIGHTS)
-    table.replace(flights_with_weather(spark, data_dir).select(ENRICHED_FLIGHTS.columns))
+    with temporary_stages():
+        enriched = flights_with_weather(*read_tables(spark, data_dir, *WEATHER_JOIN_TABLES))
+        table.replace(enriched.select(ENRICHED_FLIGHTS.columns))
     return table.read()
 
 
@@ -104,16 +107,19 @@ def enrich_flights_with_arrival_weather(
 
     This explains holding and diversions after the fact. It is not known at departure, so it is no model input.
     """
-    flights, routes, airports, documents = read_tables(spark, data_dir, FLIGHTS, ROUTES, AIRPORTS, WEATHER_DOCS)
+    flights, routes, airports, documents = read_tables(spark, data_dir, *WEATHER_JOIN_TABLES)
     arrivals = with_instants(flight_facts(flights), routes, airports, "scheduled_arrival")
-    enriched = enrich_with_weather(arrivals, documents, "destination", "scheduled_arrival_utc")
     table = Warehouse(spark, warehouse_dir).table(ARRIVAL_WEATHER)
-    table.replace(enriched.select(ARRIVAL_WEATHER.columns))
+    with temporary_stages():
+        enriched = enrich_with_weather(arrivals, documents, "destination", "scheduled_arrival_utc")
+        table.replace(enriched.select(ARRIVAL_WEATHER.columns))
     return table.read()
 
 
 def enrich_with_nearby_weather(spark: SparkSession, data_dir: str, radius_km: float = 150.0) -> DataFrame:
     """Give the flights without weather of their own the weather of the nearest airport that has some."""
-    uncovered = flights_with_weather(spark, data_dir).where(F.isnotnull("departure_utc") & F.isnull("doc_id"))
+    flights, routes, airports, documents = read_tables(spark, data_dir, *WEATHER_JOIN_TABLES)
+    enriched = flights_with_weather(flights, routes, airports, documents)
+    uncovered = enriched.where(F.isnotnull("departure_utc") & F.isnull("doc_id"))
     uncovered = materialize(uncovered.select("id", "origin", "departure_utc"))
-    return borrow_nearby_weather(uncovered, *read_tables(spark, data_dir, AIRPORTS, WEATHER_DOCS), radius_km)
+    return borrow_nearby_weather(uncovered, airports, documents, radius_km)

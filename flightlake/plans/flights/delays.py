@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.times import MINUTE, minutes_between
 from flightlake.plans.flights.facts import MOMENTS, flight_facts, with_instants
 from flightlake.schemas import AIRPORTS, FLIGHTS, ROUTES
-from flightlake.sources.tables import read_table, read_tables
+from flightlake.sources.inputs import read_table, read_tables
 
 
 def flight_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from flightlake.plans.flights.facts import (
     with_route,
 )
 from flightlake.schemas import AIRPORTS, COUNTRIES, FLIGHTS, ROUTES
-from flightlake.sources.tables import read_table, read_tables
+from flightlake.sources.inputs import read_table, read_tables
 
 
 def punctuality_by_pair(flights: DataFrame, routes: DataFrame) -> DataFrame:

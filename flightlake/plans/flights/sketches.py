@@ -9,7 +9,7 @@ from flightlake.functions.times import MINUTE
 from flightlake.operators.relational import all_present
 from flightlake.plans.flights.facts import FLIGHT_KEY, flight_facts, with_route
 from flightlake.schemas import FLIGHTS, ROUTES
-from flightlake.sources.tables import read_table, read_tables
+from flightlake.sources.inputs import read_table, read_tables
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimate's rank is off by at most one in this many delays.

@@ -10,7 +10,7 @@ from flightlake.operators.relational import all_present
 from flightlake.plans.flights.facts import FLIGHT_KEY, MOMENTS, flight_facts
 from flightlake.plans.summaries import update_summary
 from flightlake.schemas import DATE, FLIGHTS, LONG, STRING, WALL_CLOCK, Split, TableSchema
-from flightlake.sources.tables import read_table
+from flightlake.sources.inputs import read_table
 from flightlake.sources.warehouse import Warehouse
 
 _KEY_FIELDS = {"airline": STRING, "flight_number": STRING, "flight_date": DATE}

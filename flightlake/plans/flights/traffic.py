@@ -15,7 +15,7 @@ from flightlake.operators.relational import all_present
 from flightlake.operators.temporal import with_range_totals
 from flightlake.plans.flights.facts import LATE_SECONDS, flight_facts, with_route
 from flightlake.schemas import FLIGHTS, ROUTES
-from flightlake.sources.tables import read_tables
+from flightlake.sources.inputs import read_tables
 
 CONGESTION_REACH = 30 * MINUTE
 RECENT_FROM, RECENT_UNTIL = 180 * MINUTE, 60 * MINUTE

@@ -31,7 +31,7 @@ from flightlake.schemas import (
     STRING,
     TableSchema,
 )
-from flightlake.sources.tables import read_table
+from flightlake.sources.inputs import read_table
 from flightlake.sources.warehouse import Warehouse
 
 REFRESH_LOG = TableSchema(

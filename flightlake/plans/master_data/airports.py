@@ -10,8 +10,8 @@ from flightlake.operators.relational import dedupe_first, dedupe_last, filter_kn
 from flightlake.operators.staging import materialize
 from flightlake.plans.master_data.dimensions import build_airports
 from flightlake.schemas import AIRPORTS, CITIES, COUNTRIES, INT, LONG, RESPONSES, STRING, TIMESTAMP, TableSchema
+from flightlake.sources.inputs import read_table, read_tables
 from flightlake.sources.master_pages import AIRPORT_PAGES, ARRIVAL_ORDER, RECORD, unnest_pages
-from flightlake.sources.tables import read_table, read_tables
 from flightlake.sources.warehouse import Warehouse
 
 TRACKED_COLUMNS = ["name", "city_code", "country_code", "latitude", "longitude", "timezone"]

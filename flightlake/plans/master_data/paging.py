@@ -9,8 +9,8 @@ from flightlake.operators.skew import join_summary
 from flightlake.operators.sliced_window import SlicedWindow
 from flightlake.operators.staging import materialize
 from flightlake.schemas import RESPONSES
+from flightlake.sources.inputs import read_table
 from flightlake.sources.master_pages import REQUEST_ORDER, RUN, audit_pages, unnest_pages
-from flightlake.sources.tables import read_table
 
 _REQUESTS_PER_SLICE = 10_000
 
@@ -38,8 +38,8 @@ def audit_reference_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_reference_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the accepted master-data pages into records, each with its code, name and JSON."""
-    records = unnest_pages(read_table(spark, data_dir, RESPONSES))
-    return records.select("response_id", "pos", *RUN, "seq", "code", "name", F.to_json("record").alias("record"))
+    records = unnest_pages(read_table(spark, data_dir, RESPONSES), as_text=True)
+    return records.select("response_id", "pos", *RUN, "seq", "code", "name", "record")
 
 
 def reference_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.relational import dedupe_first
-from flightlake.operators.staging import materialize
+from flightlake.operators.staging import materialize, temporary_stages
 from flightlake.plans.master_data import dimensions
 from flightlake.plans.steps import run_steps
 from flightlake.schemas import (
@@ -29,8 +29,8 @@ from flightlake.schemas import (
     TableSchema,
 )
 from flightlake.sources import master_pages
+from flightlake.sources.inputs import read_table
 from flightlake.sources.master_pages import ARRIVAL_ORDER, Endpoint, unnest_pages
-from flightlake.sources.tables import read_table
 from flightlake.sources.warehouse import Warehouse
 
 SYNC_REPORT = TableSchema(
@@ -126,6 +126,7 @@ def sync_reference_data(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return run_steps(warehouse.table(SYNC_REPORT), steps)
 
 
+@temporary_stages()
 def _sync_one(load: MasterLoad, warehouse: Warehouse, data_dir: str) -> DataFrame:
     records = unnest_pages(read_table(warehouse.spark, data_dir, RESPONSES), [load.endpoint])
     load.store(warehouse, data_dir, load.candidates(warehouse, data_dir, records))

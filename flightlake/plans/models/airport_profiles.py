@@ -13,7 +13,7 @@ from flightlake.operators.staging import materialize_measured
 from flightlake.plans.delay_stats.reports import CAUSE_SHARES, cause_shares
 from flightlake.schemas import DELAY_STATS
 from flightlake.session import concurrently
-from flightlake.sources.tables import read_table
+from flightlake.sources.inputs import read_table
 
 _RESTARTS = 4
 

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.times import MINUTE, minutes_between
 from flightlake.operators.staging import materialize
-from flightlake.plans.enrichment.weather_join import enrich_with_weather
+from flightlake.plans.enrichment.weather_join import WEATHER_JOIN_TABLES, enrich_with_weather
 from flightlake.plans.flights.facts import flight_facts, with_instants
 from flightlake.plans.models.late_arrival import CUTOFF
 from flightlake.plans.models.training import clamp, fit_linear, report_quality, save_model
-from flightlake.schemas import AIRPORTS, FLIGHTS, ROUTES, WEATHER_DOCS
-from flightlake.sources.tables import read_tables
+from flightlake.sources.inputs import read_tables
 from flightlake.sources.warehouse import Warehouse
 
 MODEL_NAME = "arrival_delay"
@@ -63,7 +62,7 @@ def predict_arrival_delay(
     The quality report compares the error with that of assuming that a flight arrives as late as it left.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    tables = read_tables(spark, data_dir, FLIGHTS, ROUTES, AIRPORTS, WEATHER_DOCS)
+    tables = read_tables(spark, data_dir, *WEATHER_JOIN_TABLES)
     examples = materialize(arrival_delay_examples(*tables))
     model = save_model(warehouse, MODEL_NAME, train_arrival_delay(examples, cutoff))
     predicted = (F.col("departure_delay") + F.col("prediction")).alias("predicted_delay")

@@ -11,7 +11,7 @@ from flightlake.operators.staging import materialize
 from flightlake.plans.delay_stats.reports import current_stats
 from flightlake.plans.models.training import fit_logistic, probability, report_quality, save_model
 from flightlake.schemas import DELAY_STATS
-from flightlake.sources.tables import read_table
+from flightlake.sources.inputs import read_table
 from flightlake.sources.warehouse import Warehouse
 
 MODEL_NAME = "monthly_delay_rate"

@@ -12,7 +12,7 @@ from flightlake.operators.staging import materialize, materialize_measured
 from flightlake.plans.flights.facts import flight_facts, with_instants
 from flightlake.plans.flights.traffic import SHORTEST_CONNECTION
 from flightlake.schemas import AIRPORTS, FLIGHTS, ROUTES
-from flightlake.sources.tables import read_tables
+from flightlake.sources.inputs import read_tables
 
 
 def scheduled_legs(flights: DataFrame, routes: DataFrame, airports: DataFrame) -> DataFrame:

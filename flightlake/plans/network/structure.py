@@ -10,7 +10,7 @@ from flightlake.operators.skew import join_summary
 from flightlake.plans.flights.facts import flight_facts, route_ends
 from flightlake.plans.schedules.loads import with_direct_km
 from flightlake.schemas import AIRPORTS, FLIGHTS, ROUTES
-from flightlake.sources.tables import read_table, read_tables
+from flightlake.sources.inputs import read_table, read_tables
 
 
 def route_links(routes: DataFrame) -> DataFrame:

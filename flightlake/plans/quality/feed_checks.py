@@ -18,7 +18,7 @@ from flightlake.plans.flights.facts import (
     with_route,
 )
 from flightlake.schemas import AIRPORTS, DELAY_STATS, FLIGHTS, ROUTES
-from flightlake.sources.tables import read_tables
+from flightlake.sources.inputs import read_tables
 
 
 def duration_conflicts(flights: DataFrame, routes: DataFrame, airports: DataFrame) -> DataFrame:

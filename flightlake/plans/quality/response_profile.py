@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from flightlake.operators.staging import spread
 from flightlake.plans.quality import json_shapes
 from flightlake.schemas import RESPONSES
+from flightlake.sources.inputs import read_table
 from flightlake.sources.responses import OK
-from flightlake.sources.tables import read_table
 
 # The helper travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(json_shapes)

@@ -20,7 +20,7 @@ from flightlake.schemas import (
     ROUTES,
     TableSchema,
 )
-from flightlake.sources.tables import read_table
+from flightlake.sources.inputs import read_table
 
 CHECKED_TABLES = (COUNTRIES, CITIES, AIRPORTS, AIRLINES, AIRCRAFTS, ROUTES, DELAY_STATS, FLIGHTS)
 

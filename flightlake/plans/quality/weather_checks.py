@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.schemas import RESPONSES, WEATHER_DOCS, WEATHER_READINGS
-from flightlake.sources.tables import read_table
+from flightlake.sources.inputs import read_table
 from flightlake.sources.warehouse import Warehouse
 from flightlake.sources.weather_responses import parse_weather, problem
 

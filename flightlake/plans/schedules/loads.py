@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from flightlake.functions.geo import great_circle_km, position
 from flightlake.operators.ids import assign_ids
 from flightlake.operators.relational import concat_batches
-from flightlake.operators.staging import materialize
+from flightlake.operators.staging import materialize, temporary_stages
 from flightlake.schemas import AIRPORTS, INT, LONG, RESPONSES, ROUTES, STRING, TableSchema
+from flightlake.sources.inputs import read_table
 from flightlake.sources.schedule_responses import parse_schedules
-from flightlake.sources.tables import read_table
 from flightlake.sources.warehouse import Warehouse
 
 ROUTE_SCHEDULES = TableSchema(
@@ -34,6 +34,7 @@ def offered_flights(responses: DataFrame) -> DataFrame:
     return parse_schedules(responses).where(F.isnull("rule"))
 
 
+@temporary_stages()
 def store_route_schedules(warehouse: Warehouse, responses: DataFrame) -> int:
     """Append the usable entries that are not stored yet and quarantine the others."""
     entries = materialize(parse_schedules(responses).distinct())
@@ -42,6 +43,7 @@ def store_route_schedules(warehouse: Warehouse, responses: DataFrame) -> int:
     return warehouse.table(ROUTE_SCHEDULES).append_new(usable)
 
 
+@temporary_stages()
 def store_routes(warehouse: Warehouse, data_dir: str, schedules: DataFrame) -> int:
     """Append a route for each scheduled pair that has none, and quarantine pairs with an unknown airport."""
     pair = list(ROUTES.natural_key)

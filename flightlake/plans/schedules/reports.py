@@ -9,7 +9,7 @@ from flightlake.operators.relational import all_present, dedupe_last
 from flightlake.plans.flights.facts import flight_facts
 from flightlake.plans.schedules.loads import offered_flights
 from flightlake.schemas import FLIGHTS, RESPONSES, ROUTES
-from flightlake.sources.tables import read_table, read_tables
+from flightlake.sources.inputs import read_table, read_tables
 
 
 def weekly_frequency(offers: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from flightlake.functions.times import date_range, iso_date
 from flightlake.functions.urls import request_path
 from flightlake.schemas import AIRPORTS, RESPONSES
 from flightlake.session import task_count
+from flightlake.sources.inputs import read_table
 from flightlake.sources.responses import NOT_FOUND, OK
-from flightlake.sources.tables import read_table
 from flightlake.sources.warehouse import Warehouse
 
 SWEEP_START = date(2025, 5, 28)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.relational import require_non_empty
-from flightlake.operators.staging import materialize
+from flightlake.operators.staging import materialize, temporary_stages
 from flightlake.plans.flights.facts import flight_facts
 from flightlake.plans.scraped.rows import latest_scrapes, tracker_number, with_flight_date
 from flightlake.plans.summaries import update_summary
 from flightlake.schemas import BOOLEAN, DATE, FLIGHTS, HISTORY_PAGES, INT, LONG, STRING, TIMESTAMP, Split, TableSchema
 from flightlake.sources.history_pages import CELLS, extract_tables, flight_rows, has_all_cells, parse_flight_history
-from flightlake.sources.tables import read_table, read_tables
+from flightlake.sources.inputs import read_table, read_tables
 from flightlake.sources.warehouse import Warehouse
 
 TRACKER_URL = "https://tracker.example/flights/"
@@ -62,6 +62,7 @@ def scrape_requests(flights: DataFrame, pages: DataFrame, base_url: str = TRACKE
     )
 
 
+@temporary_stages()
 def store_scraped_flights(warehouse: Warehouse, pages: DataFrame) -> int:
     """Append the rows of the pages that are not loaded yet.
 

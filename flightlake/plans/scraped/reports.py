@@ -20,7 +20,7 @@ from flightlake.plans.scraped.rows import (
 )
 from flightlake.schemas import AIRPORTS, FLIGHTS, HISTORY_PAGES
 from flightlake.sources.history_pages import parse_flight_history
-from flightlake.sources.tables import read_table
+from flightlake.sources.inputs import read_table
 
 AGREEMENT_MINUTES = 5
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.sources.warehouse import Table
+from flightlake.sources.table import Table
 
 Step = Callable[[str], DataFrame]
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from flightlake.sources.warehouse import Table
+from flightlake.sources.table import Table
 
 
 def update_summary(

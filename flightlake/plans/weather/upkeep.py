@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.times import utc_date
 from flightlake.schemas import DATE, LONG, WEATHER_DOCS, Split
+from flightlake.sources.inputs import read_table
 from flightlake.sources.json_lines import append_documents, read_documents
-from flightlake.sources.tables import read_table
 from flightlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

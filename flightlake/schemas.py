@@ -55,7 +55,7 @@ class TableSchema:
         return {name: field.parent for name, field in self.fields.items() if field.parent}
 
     def derive(self, name: str, split: Split | None = None, **added: Field) -> TableSchema:
-        """A table with the same rules and further columns."""
+        """A table with the same rules, its own ``split`` and further columns."""
         return replace(self, name=name, fields={**self.fields, **added}, split=split)
 
 
@@ -206,6 +206,7 @@ WEATHER_DOCS = TableSchema(
         "weather": Field("struct<temperature:double,wind_speed:double,visibility:int,conditions:array<string>>"),
     },
     key=("doc_id",),
+    split=Split("timestamp"),
 )
 
 DELAY_FILES = TableSchema(

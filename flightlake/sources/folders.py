@@ -15,6 +15,8 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import SparkSession
 
+from flightlake.session import hadoop_location
+
 Mode = Literal["append", "replace", "patch"]
 
 _MARKER = "_PUBLISHED"
@@ -34,8 +36,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
@@ -63,10 +64,13 @@ class VersionedFolder:
         yield path
         if self.latest() != previous:
             raise RuntimeError(f"Another job wrote to {self.path} in the meantime; run this one again.")
-        self._files.create(self._hadoop_path(f"{path}/{_MARKER}"), False).close()
+        files, marker = hadoop_location(self._spark, f"{path}/{_MARKER}")
+        files.create(marker, False).close()
 
     def glob(self, pattern: str) -> list[str]:
-        return [match.getPath().toString() for match in self._files.globStatus(self._hadoop_path(pattern)) or ()]
+        files, location = hadoop_location(self._spark, pattern)
+        return [match.getPath().toString() for match in files.globStatus(location) or ()]
 
     def make_folder(self, path: str) -> None:
-        self._files.mkdirs(self._hadoop_path(path))
+        files, location = hadoop_location(self._spark, path)
+        files.mkdirs(location)

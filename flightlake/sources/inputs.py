@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from flightlake.functions.numbers import nan_to_null
-from flightlake.schemas import TableSchema
+from flightlake.schemas import FLIGHT_HISTORY, FLIGHTS, TableSchema
+from flightlake.sources.table import Table
 
 
 def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
-    """Scan a table with its declared schema. NaN is read as null."""
+    """Scan a table with its declared schema. NaN is read as null.
+
+    ``data_dir`` may also be a warehouse, so that reports can run on the loaded tables. The flight history then
+    stands in for the flights feed.
+    """
+    loaded = Table(spark, data_dir, FLIGHT_HISTORY if schema is FLIGHTS else schema)
+    if loaded.exists():
+        return loaded.read().select(schema.columns)
     return _without_nan(spark.read.schema(schema.ddl).parquet(f"{data_dir}/{schema.name}.parquet"))
 
 

@@ -37,10 +37,17 @@ class Endpoint:
     def listing(self) -> Json:
         return DOCUMENT[self.record_path]
 
+    @property
+    def listing_text(self) -> Column:
+        return F.get_json_object("body", f"$.{self.record_path}")
+
     @property
     def links(self) -> Json:
         return DOCUMENT[self.record_path.partition(".")[0]]["Meta.Link"]
 
+    def cast_text(self, spark_type: str) -> Column:
+        return self.listing_text if spark_type == "string" else F.from_json(self.listing_text, spark_type)
+
 
 # The five master-data endpoints, with the field names that the API uses.
 COUNTRY_PAGES = Endpoint("countries", "CountryResource.Countries.Country", "CountryCode", True)
@@ -101,8 +108,11 @@ def audit_pages(
     )
 
 
-def unnest_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
-    """One row per record on the accepted pages: its arrival order, ``code``, ``name`` and variant ``record``."""
+def unnest_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS, as_text: bool = False) -> DataFrame:
+    """One row per record on the accepted pages: its arrival order, ``code``, ``name`` and the ``record`` itself.
+
+    The record is a variant or, with ``as_text``, JSON cut from the body, in which keys keep their order.
+    """
     run_ends = _run_ends(_describe_pages(responses, endpoints), MAX_RETRIES)
     answered = _of_endpoints(responses, endpoints).where(F.col("status") == OK)
     in_time = (
@@ -110,15 +120,23 @@ def unnest_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS
         .where(F.isnull("run_end") | (F.struct(*REQUEST_ORDER) <= F.col("run_end")))
         .dropDuplicates(["response_id"])
     )
-    records = with_document(in_time).select(
-        *RUN, *REQUEST_ORDER, "fetched_at", F.posexplode(_by_endpoint(endpoints, _records)).alias("pos", "record")
+    listed = _by_endpoint(endpoints, lambda endpoint: _records(endpoint, endpoint.listing.cast, "variant"))
+    texts = _by_endpoint(endpoints, lambda endpoint: _records(endpoint, endpoint.cast_text, "string"))
+    paired = F.arrays_zip(listed.alias("record"), (texts if as_text else F.array()).alias("text"))
+    records = (
+        with_document(in_time)
+        .select(*RUN, *REQUEST_ORDER, "fetched_at", F.posexplode(paired).alias("pos", "pair"))
+        .select(*RUN, *REQUEST_ORDER, "fetched_at", "pos", "pair.*")
     )
     translated = F.col("endpoint").isin([endpoint.name for endpoint in endpoints if endpoint.translated])
-    return evaluate_once(
+    named = evaluate_once(
         records,
         code=_by_endpoint(endpoints, lambda endpoint: RECORD[endpoint.code_field].as_code()),
         name=localized_name(RECORD["Names.Name"], translated),
     )
+    if as_text:
+        named = named.withColumn("record", F.when(RECORD.is_object(), F.col("text")).otherwise(F.to_json("record")))
+    return named.drop("text")
 
 
 def _of_endpoints(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
@@ -129,17 +147,19 @@ def _by_endpoint(endpoints: Sequence[Endpoint], value: Callable[[Endpoint], Colu
     return F.coalesce(*(F.when(F.col("endpoint") == endpoint.name, value(endpoint)) for endpoint in endpoints))
 
 
-def _records(endpoint: Endpoint) -> Column:
+def _records(endpoint: Endpoint, cast: Callable[[str], Column], record_type: str) -> Column:
     """A page's records: an array's elements, the values of an object of objects, or a lone record."""
-    listing = endpoint.listing
-    # A variant sorts its keys, so their written order has to come from the text.
-    written = F.array_distinct(F.json_object_keys(F.get_json_object("body", f"$.{endpoint.record_path}")))
-    members = F.array(listing.cast("map<string,variant>"))
-    in_order = F.flatten(F.transform(members, lambda by_key: F.transform(written, lambda key: by_key[key])))
+
+    def in_written_order(members: Column) -> Column:
+        # A variant sorts its keys, so their order has to come from the text.
+        keys = F.array_intersect(F.json_object_keys(endpoint.listing_text), F.map_keys(members))
+        return F.transform(keys, lambda key: members[key])
+
+    members = F.get(F.transform(F.array(cast(f"map<string,{record_type}>")), in_written_order), 0)
     return (
-        F.when(~listing.is_object(), listing.as_array())
-        .when(F.forall(_member_objects(listing), F.isnotnull), in_order)
-        .otherwise(F.array(listing.cast("variant")))
+        F.when(~endpoint.listing.is_object(), cast(f"array<{record_type}>"))
+        .when(F.forall(_member_objects(endpoint.listing), F.isnotnull), members)
+        .otherwise(F.array(cast(record_type)))
     )
 
 

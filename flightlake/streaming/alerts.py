@@ -15,7 +15,8 @@ from flightlake.functions.times import HOUR, add_minutes, time_slot
 from flightlake.operators.staging import materialize
 from flightlake.plans.enrichment.weather_impact import LOW_VISIBILITY_METRES
 from flightlake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, WEATHER_DOCS, Split, TableSchema
-from flightlake.sources.warehouse import Table, Warehouse
+from flightlake.sources.table import Table
+from flightlake.sources.warehouse import Warehouse
 from flightlake.sources.weather_responses import VALID_MINUTES
 from flightlake.streaming.runner import FILES_PER_BATCH, StreamJob
 from flightlake.streaming.weather import placed_documents

@@ -20,8 +20,9 @@ from flightlake.operators.relational import concat_batches
 from flightlake.operators.staging import materialize
 from flightlake.plans.enrichment.weather_join import ENRICHED_FLIGHTS, departures, enrich_with_weather
 from flightlake.schemas import AIRPORTS, DATE, FLIGHTS, ROUTES, WEATHER_DOCS, Split, TableSchema
-from flightlake.sources.tables import read_tables
-from flightlake.sources.warehouse import UNDATED, Warehouse
+from flightlake.sources.inputs import read_tables
+from flightlake.sources.table import UNDATED
+from flightlake.sources.warehouse import Warehouse
 from flightlake.streaming.runner import FILES_PER_BATCH, StreamJob
 from flightlake.streaming.weather import placed_documents
 

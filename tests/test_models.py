@@ -10,15 +10,17 @@ from flightlake.plans.delay_stats.reports import CAUSE_SHARES
 from flightlake.plans.models.airport_profiles import cluster_profiles
 from flightlake.plans.models.late_arrival import (
     CUTOFF,
+    EXAMPLE_TABLES,
     FACTORS,
     MODEL_NAME,
+    late_arrival_examples,
     predict_late_arrival,
     score_late_arrival,
-    staged_examples,
 )
 from flightlake.plans.models.selection import CANDIDATES
 from flightlake.plans.models.training import classifier_quality, load_model
 from flightlake.schemas import AIRPORTS, DELAY_STATS, FLIGHTS, ROUTES, WEATHER_DOCS
+from flightlake.sources.inputs import read_tables
 from flightlake.streaming.flights import stream_late_risk_scores
 from tests.support.comparing import as_tuples, assert_same_rows, defined
 from tests.support.faults import stopped_while_writing
@@ -138,5 +140,6 @@ def test_streamed_scores_equal_those_of_the_saved_model(spark, awkward_dir, data
     land(data_dir, FLIGHTS, flights[-100:])
     streamed = stream_late_risk_scores(spark, data_dir, warehouse.root)
 
-    examples = staged_examples(spark, awkward_dir).where(f"flight_date >= '{CUTOFF}'")
+    examples = late_arrival_examples(*read_tables(spark, awkward_dir, *EXAMPLE_TABLES))
+    examples = examples.where(f"flight_date >= '{CUTOFF}'")
     assert_same_rows(streamed, score_late_arrival(load_model(warehouse, MODEL_NAME), examples).select(streamed.columns))

@@ -13,8 +13,8 @@ from flightlake.plans.flights.history import cluster_flight_history
 from flightlake.plans.schedules.requests import airport_pairs
 from flightlake.plans.weather.upkeep import DEFAULT_CLOCK, unexpired
 from flightlake.schemas import RESPONSES, WEATHER_DOCS
+from flightlake.sources.inputs import read_table
 from flightlake.sources.schedule_responses import parse_schedules
-from flightlake.sources.tables import read_table
 from flightlake.sources.weather_responses import parse_weather, weather_documents
 from tests.support.comparing import as_tuples, assert_same_rows
 from tests.support.faults import session_with

@@ -1,18 +1,22 @@
 """Tables, layouts and the database sink."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightlake import session
+from flightlake.operators.staging import materialize, temporary_stages
 from flightlake.plans.weather.upkeep import WEATHER_HISTORY, compact_weather_history, export_weather_documents
 from flightlake.schemas import DATE, LONG, STRING, WEATHER_DOCS, Split, TableSchema
 from flightlake.sources.database import DatabaseTable, embedded_database_url
-from flightlake.sources.warehouse import UNDATED, Warehouse
+from flightlake.sources.table import UNDATED
+from flightlake.sources.warehouse import Warehouse
 from tests.support.comparing import as_tuples
 from tests.support.faults import stopped_while_writing
 from tests.support.tables import document, write_table
@@ -59,6 +63,25 @@ def test_a_period_can_be_replaced_by_nothing(table, notes):
     assert as_tuples(table.read(), "id") == [(2,)]
 
 
+def test_obsolete_writes_can_be_deleted(table, notes):
+    table.replace(notes((5, MONDAY, "soon replaced")), [str(MONDAY)])
+    replaced = table.folder.latest().path
+    table.replace(notes(), [str(MONDAY)])
+    table.append(notes((6, TUESDAY, "f")))
+    assert table.obsolete_paths() == [replaced]
+    shutil.rmtree(replaced)
+    assert as_tuples(table.read(), "id") == [(2,), (3,), (6,)]
+
+
+def test_only_the_copies_staged_inside_a_block_are_removed(spark):
+    before = materialize(spark.range(3))
+    with temporary_stages():
+        inside = [Path(urlparse(file).path) for file in materialize(before).inputFiles()]
+        assert inside and all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.count() == 3
+
+
 def test_a_failed_check_keeps_the_old_rows(table, notes):
     def refuse(rows):
         raise ValueError(f"refused {rows.count()}")

@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has min/max statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams never drop late rows and so never evict state, which should therefore not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # The JVM's case mapping is enough for flight numbers; ICU's takes seconds to load in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column makes wide plans several times slower to build.

@@ -113,10 +113,11 @@ def unnest_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS
 
     The record is a variant or, with ``as_text``, JSON cut from the body, in which keys keep their order.
     """
-    run_ends = _run_ends(_describe_pages(responses, endpoints), MAX_RETRIES)
-    answered = _of_endpoints(responses, endpoints).where(F.col("status") == OK)
+    run_ends = materialize(_run_ends(_describe_pages(responses, endpoints), MAX_RETRIES))
     in_time = (
-        join_summary(answered.select(*RUN, *REQUEST_ORDER, "fetched_at", "body"), run_ends, RUN, "left")
+        _of_endpoints(responses, endpoints)
+        .where(F.col("status") == OK)
+        .join(run_ends, list(RUN), "left")
         .where(F.isnull("run_end") | (F.struct(*REQUEST_ORDER) <= F.col("run_end")))
         .dropDuplicates(["response_id"])
     )

@@ -120,8 +120,9 @@ class Table:
         writer = rows.observe(observation, F.count("*").alias("rows")).write
         with self.folder.new_version(mode, label) as path:
             writer.parquet(path, partitionBy="period" if self.schema.split else None)
-            for emptied in set(periods) - (self._parts(path).keys() if periods else set()):
-                self.folder.make_folder(f"{path}/period={emptied}")
+            # A replaced period without rows still needs its folder, to hide the rows that it had.
+            for period in periods:
+                self.folder.make_folder(f"{path}/period={period}")
             if check:
                 check(self._scan_version(path))
         count = observation.get["rows"]

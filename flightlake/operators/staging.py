@@ -47,19 +47,21 @@ def temporary_stages() -> Iterator[None]:
         yield
     finally:
         _staged.reset(token)
+        # Each path is a folder with a random name that this block created; the shared folder itself stays.
         for spark, path in staged:
             files, copy = hadoop_location(spark, path)
             files.delete(copy, True)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer files than there are cores.
+    """Give every core a share of a stream's batch, or of a scan that has fewer files than there are cores.
 
     Landed text compresses so well that one small file can hold a lot of parsing. A scan of many files is
     parallel already and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    # The Python method would fetch every file name from the JVM, one call at a time.
+    return rows if rows.isStreaming or len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -76,7 +76,9 @@ def borrow_nearby_weather(
     """
     slot = ["origin", "departure_utc"]
     places = airports.select("iata_code", position("latitude", "longitude")).toDF("code", "position")
-    neighbours = materialize(neighbours_within(places, radius_km).toDF("origin", "weather_airport", "distance_km"))
+    reporting = documents.select(F.col("airport").alias("neighbour")).distinct()
+    neighbours = neighbours_within(places, radius_km).join(reporting, "neighbour", "left_semi")
+    neighbours = materialize(neighbours.withColumnsRenamed({"code": "origin", "neighbour": "weather_airport"}))
     slots = materialize(flights.groupBy(slot).agg(F.count("*").alias("matches")))
     candidates = slots.join(neighbours, "origin")
     weather = weather_in_force(candidates, documents, "weather_airport", "departure_utc")

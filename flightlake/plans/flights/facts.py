@@ -9,6 +9,7 @@ from flightlake.functions.numbers import ratio
 from flightlake.functions.times import MINUTE, known_zone, to_instant, wall_seconds
 from flightlake.operators.relational import all_present
 
+# The delay from which a flight counts as late, as in the monthly statistics.
 LATE_MINUTES = 15
 LATE_SECONDS = LATE_MINUTES * MINUTE
 

@@ -17,6 +17,7 @@ from flightlake.plans.flights.facts import LATE_SECONDS, flight_facts, with_rout
 from flightlake.schemas import FLIGHTS, ROUTES
 from flightlake.sources.inputs import read_tables
 
+# All in seconds.
 CONGESTION_REACH = 30 * MINUTE
 RECENT_FROM, RECENT_UNTIL = 180 * MINUTE, 60 * MINUTE
 SHORTEST_CONNECTION, LONGEST_CONNECTION = 45 * MINUTE, 180 * MINUTE

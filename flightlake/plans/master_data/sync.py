@@ -106,24 +106,29 @@ def sync_reference_data(spark: SparkSession, data_dir: str, warehouse_dir: str |
     ``appended``. A stopped run resumes with the table it was loading and ends with the same report.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    records = materialize(unnest_pages(read_table(spark, data_dir, RESPONSES)))
-
-    def load_and_report(load: MasterLoad, label: str) -> DataFrame:
-        candidates = load.candidates(warehouse, data_dir, records)
-        appended = load.store(warehouse, data_dir, candidates, label)
-        valid_code = F.when(F.isnull("rule"), F.col(load.schema.key[0]))
-        return candidates.agg(
-            F.lit(load.schema.name).alias("table_name"),
-            F.count("*").alias("records"),
-            F.count("rule").alias("dropped"),
-            (F.count(valid_code) - F.count_distinct(valid_code)).alias("repeated"),
-            (F.count_distinct(valid_code) - appended).alias("already_stored"),
-            F.lit(appended).alias("appended"),
-            F.lit(warehouse.table(load.schema).read().count()).alias("total_rows"),
-        )
-
-    steps = {schema.name: partial(load_and_report, load) for schema, load in LOADS.items()}
-    return run_steps(warehouse.table(SYNC_REPORT), steps)
+    with temporary_stages():
+        records = materialize(unnest_pages(read_table(spark, data_dir, RESPONSES)))
+        steps = {
+            schema.name: partial(_load_and_report, load, warehouse, data_dir, records) for schema, load in LOADS.items()
+        }
+        return run_steps(warehouse.table(SYNC_REPORT), steps)
+
+
+def _load_and_report(
+    load: MasterLoad, warehouse: Warehouse, data_dir: str, records: DataFrame, label: str
+) -> DataFrame:
+    candidates = load.candidates(warehouse, data_dir, records)
+    appended = load.store(warehouse, data_dir, candidates, label)
+    valid_code = F.when(F.isnull("rule"), F.col(load.schema.key[0]))
+    return candidates.agg(
+        F.lit(load.schema.name).alias("table_name"),
+        F.count("*").alias("records"),
+        F.count("rule").alias("dropped"),
+        (F.count(valid_code) - F.count_distinct(valid_code)).alias("repeated"),
+        (F.count_distinct(valid_code) - appended).alias("already_stored"),
+        F.lit(appended).alias("appended"),
+        F.lit(warehouse.table(load.schema).read().count()).alias("total_rows"),
+    )
 
 
 @temporary_stages()

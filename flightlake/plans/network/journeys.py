@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightlake.functions import ColumnOrName, as_column
 from flightlake.functions.times import DAY
 from flightlake.operators.relational import concat_batches
-from flightlake.operators.staging import materialize, materialize_measured
+from flightlake.operators.staging import evaluate_once, materialize, materialize_measured
 from flightlake.plans.flights.facts import flight_facts, with_instants
 from flightlake.plans.flights.traffic import SHORTEST_CONNECTION
 from flightlake.schemas import AIRPORTS, FLIGHTS, ROUTES
@@ -18,10 +18,12 @@ from flightlake.sources.inputs import read_tables
 def scheduled_legs(flights: DataFrame, routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Per airport pair and ``departure``, the earliest ``arrival`` (epoch seconds) and the number of ``flights``."""
     timed = with_instants(flight_facts(flights), routes, airports, "scheduled_departure", "scheduled_arrival")
+    seconds = {moment: F.unix_seconds(f"scheduled_{moment}_utc") for moment in ("departure", "arrival")}
     return (
-        timed.where(F.col("scheduled_arrival_utc") > F.col("scheduled_departure_utc"))
-        .groupBy("origin", "destination", F.unix_seconds("scheduled_departure_utc").alias("departure"))
-        .agg(F.min(F.unix_seconds("scheduled_arrival_utc")).alias("arrival"), F.count("*").alias("flights"))
+        evaluate_once(timed, **seconds)
+        .where(F.col("arrival") > F.col("departure"))
+        .groupBy("origin", "destination", "departure")
+        .agg(F.min("arrival").alias("arrival"), F.count("*").alias("flights"))
     )
 
 

@@ -42,9 +42,11 @@ def profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 values, bodies, first, last = profile.get(key, (0, 0, fetched, fetched))
                 profile[key] = (values + count, bodies + 1, min(first, fetched), max(last, fetched))
         if profile:
-            columns = zip(*(key + figures for key, figures in profile.items()))
+            endpoints, paths, *others = zip(*(key + figures for key, figures in profile.items()))
+            # A JSON escape can spell half of a surrogate pair, which is not valid text.
+            printable = [path.encode(errors="replace").decode() for path in paths]
             names = ["endpoint", "path", "json_type", "occurrences", "responses", "first", "last"]
-            yield pa.record_batch([pa.array(column) for column in columns], names)
+            yield pa.record_batch([pa.array(column) for column in (endpoints, printable, *others)], names)
 
 
 def _reject_constant(name: str) -> None:

@@ -16,6 +16,7 @@ from flightlake.sources.inputs import read_table
 from flightlake.sources.responses import NOT_FOUND, OK
 from flightlake.sources.warehouse import Warehouse
 
+# The week that a sweep covers unless it is told otherwise.
 SWEEP_START = date(2025, 5, 28)
 SWEEP_DAYS = 7
 

@@ -16,7 +16,9 @@ from flightlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# How long a document stays in the live table after its timestamp.
 RETENTION_SECONDS = 5400
+# Jobs never read the system clock, so that a run can be repeated; a scheduler passes its own as ``as_of``.
 DEFAULT_CLOCK = datetime(2025, 5, 20, tzinfo=UTC)
 
 LIVE_WEATHER = WEATHER_DOCS.derive("live_weather")

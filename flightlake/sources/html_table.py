@@ -1,7 +1,8 @@
 """Finds the cells of a flight history table in HTML. This runs inside tasks, on Arrow batches of pages.
 
-Spark's XML functions reject ordinary HTML. The scanner reads attributes only on ``table`` and ``tr`` tags and
-stops at the end of the wanted table body, which makes it several times faster than a general parser.
+Spark's XML functions reject ordinary HTML. The scanner takes an ordinary cell as a single token, reads attributes
+only on ``table`` and ``tr`` tags and stops at the end of the wanted table body, which makes it several times faster
+than a general parser.
 """
 
 from __future__ import annotations
@@ -17,10 +18,13 @@ TABLE_ID = "tbl-datatable"
 ROW_CLASS = "data-row"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_INLINE_TAG = re.compile(rf"</?(?:a|b|br|i|img|span)(?=[\s/>]){_ATTRIBUTES}>", re.IGNORECASE | re.ASCII)
+# In order: a cell with only text and inline tags, a comment, a script or style sheet, any other tag, a declaration.
 _MARKUP = re.compile(
     rf"""<(?:
-        !--.*?(?:-->|\Z)
-      | (script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>|\Z)
+        td(?=[\s/>]){_ATTRIBUTES}>(?P<cell>(?:[^<]++|{_INLINE_TAG.pattern})*+)</td>
+      | !--.*?(?:-->|\Z)
+      | (?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>|\Z)
       | (?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
       | [!?][^>]*+(?:>|\Z)
     )""",
@@ -63,12 +67,17 @@ def _body_rows(html: str, start: int, tags: Iterator[re.Match]) -> list[list[str
             for cell in open_cells:
                 cell.append(unescape(html[start:tag_start]))
         start = tag_end
-        match _name(tag):
+        whole_cell = tag["cell"]
+        match "td" if whole_cell is not None else _name(tag):
             case "td":
                 del open_cells[inner_tables:]
                 open_cells.append([])
                 for row in open_rows:
                     row.append(open_cells[-1])
+                if whole_cell is not None:
+                    for cell in open_cells:
+                        cell.extend(map(unescape, _INLINE_TAG.split(whole_cell)))
+                    open_cells.pop()
             case "/td":
                 del open_cells[inner_tables:]
             case "tr":

@@ -14,6 +14,7 @@ from flightlake.operators.skew import join_summary
 from flightlake.operators.staging import evaluate_once, materialize
 from flightlake.sources.responses import DOCUMENT, NOT_FOUND, OK, TOO_MANY_REQUESTS, with_document
 
+# How the collector pages: records per request, and how often it repeats a throttled request.
 PAGE_SIZE = 100
 MAX_RETRIES = 3
 

@@ -21,6 +21,7 @@ from flightlake.sources.weather_responses import VALID_MINUTES
 from flightlake.streaming.runner import FILES_PER_BATCH, StreamJob
 from flightlake.streaming.weather import placed_documents
 
+# Besides low visibility, these make a report severe: wind in m/s, and conditions.
 STRONG_WIND = 15.0
 SEVERE_CONDITIONS = ["Thunderstorm", "Snow"]
 

@@ -20,6 +20,7 @@ from flightlake.schemas import (
     Split,
     TableSchema,
 )
+from flightlake.sources.responses import successful
 from flightlake.sources.warehouse import Warehouse
 from flightlake.streaming.runner import FILES_PER_BATCH, StreamJob
 
@@ -86,7 +87,8 @@ def stream_weather_ingest(
 ) -> DataFrame:
     """Turn weather polls into documents as they land, each response once, and return the documents."""
     job = StreamJob("weather_ingest", Warehouse(spark, warehouse_dir), data_dir, files_per_batch, interval)
-    job.run(job.follow(RESPONSES), lambda responses, _label: store_weather(job.warehouse, responses))
+    polls = successful(job.follow(RESPONSES), "weather")
+    job.run(polls, lambda responses, _label: store_weather(job.warehouse, responses))
     return ingested_documents(job.warehouse)
 
 

@@ -4,40 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from flightlake.cli import find_jobs
 from flightlake.session import build_session
 from flightlake.sources.warehouse import Warehouse
 from tests.support.awkward_data import write_awkward_tables
-
-JOBS = find_jobs()
-
-
-class JobResults:
-    """Runs each job at most once on a data folder. Small jobs mostly wait, so several can run side by side."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, pool: ThreadPoolExecutor):
-        self.data_dir = data_dir
-        self._spark = spark
-        self._pool = pool
-        self._started: dict[str, Future] = {}
-
-    def start(self, *names: str) -> None:
-        for name in names:
-            if name not in self._started:
-                self._started[name] = self._pool.submit(self._run, name)
-
-    def __getitem__(self, name: str) -> pa.Table:
-        self.start(name)
-        return self._started[name].result()
-
-    def _run(self, name: str) -> pa.Table:
-        return JOBS[name](self._spark, self.data_dir).toArrow()
+from tests.support.job_results import JobResults
 
 
 @pytest.fixture(scope="session")

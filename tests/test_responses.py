@@ -100,7 +100,7 @@ def test_weather_defaults_and_repeated_keys(spark):
 
 
 def test_the_shape_profile_follows_any_depth_and_takes_the_last_of_a_repeated_key(spark):
-    bodies = ['{"a": 1, "a": [[true, null]], "": {"b.c": "x"}}', '{"a": NaN}', "[1]"]
+    bodies = ['{"a": 1, "a": [[true, null]], "": {"b.c": "x"}}', '{"a": NaN}', "[1]", r'{"z\ud800": 1}']
     profile = shape_profile(frame(spark, RESPONSES, [response(n, "x", body) for n, body in enumerate(bodies)] * 2))
     assert as_tuples(profile, "path", "json_type", "occurrences") == [
         ("", "object", 1),
@@ -109,6 +109,7 @@ def test_the_shape_profile_follows_any_depth_and_takes_the_last_of_a_repeated_ke
         ("a[]", "array", 1),
         ("a[][]", "boolean", 1),
         ("a[][]", "null", 1),
+        ("z?", "number", 1),
     ]
 
 

@@ -141,3 +141,16 @@ def test_the_database_gets_each_row_once_across_batch_boundaries(spark):
     rows = spark.range(10_001).withColumn("text", F.when(F.col("id") > 0, " é "))
     assert [table.append_new(rows.where(F.col("id") < size)) for size in (0, 5000, 10_001)] == [0, 5000, 5001]
     assert as_tuples(table.read()) == as_tuples(rows)
+
+
+def test_a_task_retried_after_its_commit_doubles_no_row(spark, monkeypatch):
+    table, rows = DatabaseTable(spark, embedded_database_url(spark), "notes"), spark.range(100)
+
+    def commit_part_then_retry(self, missing):
+        monkeypatch.undo()
+        self._insert(missing.where("id < 10"))
+        self._insert(missing)
+
+    monkeypatch.setattr(DatabaseTable, "_insert_missing", commit_part_then_retry)
+    assert table.append_new(rows) == 100
+    assert as_tuples(table.read()) == as_tuples(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlake.session import task_count
 
-_BUCKETS_PER_TASK = 4
+_BUCKETS_PER_TASK = 16
 
 
 def assign_ids(rows: DataFrame, identity: Sequence[str], after: int = 0, column: str = "id") -> DataFrame:

@@ -16,7 +16,7 @@ from flightlake.schemas import RESPONSES, WEATHER_DOCS
 from flightlake.sources.inputs import read_table
 from flightlake.sources.schedule_responses import parse_schedules
 from flightlake.sources.weather_responses import parse_weather, weather_documents
-from tests.support.comparing import as_tuples, assert_same_rows
+from tests.support.comparing import as_tuples, assert_same_rows, defined
 from tests.support.faults import session_with
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -44,6 +44,14 @@ def test_a_salted_join_shares_a_hot_key_between_tasks(spark, hot_key):
     assert largest_share(joined) < 0.25
 
 
+@pytest.mark.parametrize(
+    "job", ["build_delay_features", "connections_at_risk", "check_unique_keys", "weather_temperature_outliers"]
+)
+def test_results_are_the_same_with_salted_keys_and_without_broadcasts(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr("flightlake.operators.skew.MIN_HOT_ROWS", 1)
+    assert_same_rows(find_jobs()[job](session_with(spark, NO_BROADCAST), awkward_dir), defined(job, awkward_dir))
+
+
 def test_adaptive_execution_can_split_a_hot_key_joined_to_its_summary(spark):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -9,7 +9,7 @@ from flightlake.operators.constraints import conform
 from flightlake.operators.ids import assign_ids
 from flightlake.operators.relational import all_present, concat_batches, dedupe_last
 from flightlake.operators.staging import materialize
-from flightlake.plans.delay_stats.loads import RECORD, TRACED_DELAY_STATS
+from flightlake.plans.delay_stats.loads import RECORD, TRACED_DELAY_STATS, close_files, revise_historical_flights
 from flightlake.schemas import DELAY_FILES, DELAY_STATS, LONG, TIMESTAMP
 from flightlake.sources.delay_csv import screen_records
 from flightlake.sources.inputs import read_table
@@ -34,12 +34,13 @@ def newest_revisions(candidates: DataFrame) -> DataFrame:
 def merge_delay_revisions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the delay files into the statistics, leaving only the newest row per month, carrier and airport.
 
-    Rows without a full key are quarantined. The table is replaced in one step.
+    Rows without a full key are quarantined. The table is replaced in one step, and the historical table follows it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    stored = warehouse.current(TRACED_DELAY_STATS, data_dir)
-    accepted = screen_records(read_table(spark, data_dir, DELAY_FILES)).where(F.isnull("rule"))
-    candidates = concat_batches(materialize(conform(accepted.drop("line", "rule"), _CANDIDATES)), stored)
+    stats, stored = warehouse.table(TRACED_DELAY_STATS), warehouse.current(TRACED_DELAY_STATS, data_dir)
+    files = read_table(spark, data_dir, DELAY_FILES)
+    records = materialize(screen_records(files))
+    candidates = concat_batches(conform(records.where(F.isnull("rule")).drop("line", "rule"), _CANDIDATES), stored)
 
     keyless = candidates.where(~all_present(_KEY)).withColumn("rule", F.lit("missing:key"))
     warehouse.quarantine("delay_revisions", keyless, ["id", *RECORD])
@@ -47,6 +48,9 @@ def merge_delay_revisions(spark: SparkSession, data_dir: str, warehouse_dir: str
     merged = materialize(newest_revisions(candidates.where(all_present(_KEY))))
     last_id = stored.agg(F.max("id")).first()[0] or 0
     numbered = merged.where(F.isnotnull("id")).unionByName(assign_ids(merged.where(F.isnull("id")), _KEY, last_id))
-    warehouse.table(TRACED_DELAY_STATS).replace(numbered.select(TRACED_DELAY_STATS.columns))
+    stats.replace(numbered.select(TRACED_DELAY_STATS.columns))
+    close_files(warehouse, files, records)
+    revise_historical_flights(warehouse, stats.read())
+
     measures = ["arr_flights", "arr_del15", "arr_cancelled", "arr_diverted", "arr_delay"]
     return merged.select(*_KEY, *measures, "versions", "action")

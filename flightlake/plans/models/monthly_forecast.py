@@ -49,7 +49,7 @@ def train_monthly_rate(months: DataFrame) -> PipelineModel:
 def forecast_monthly_delay_rate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_year: int = 2025
 ) -> DataFrame:
-    """Forecast each reported month from ``first_year`` on, using only earlier years.
+    """Forecast each carrier and airport's monthly share of late arrivals from the years before ``first_year``.
 
     The quality report compares the error, weighted by flights, with that of always forecasting the past rate.
     """

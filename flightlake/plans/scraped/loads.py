@@ -94,7 +94,7 @@ def dated_sightings(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 def plan_scrape_requests(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, base_url: str = TRACKER_URL
 ) -> DataFrame:
-    """Publish the history page of every flight number in the feed, with when it was last scraped."""
+    """Publish the URL to scrape for every flight number in the feed, with when it was last scraped."""
     requests = scrape_requests(*read_tables(spark, data_dir, FLIGHTS, HISTORY_PAGES), base_url)
     return Warehouse(spark, warehouse_dir).hand_over("scrape_requests", requests)
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 from flightlake import cli
@@ -14,6 +16,11 @@ def test_every_job_is_listed_with_its_purpose():
     assert all(name in listing for name in jobs)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.find_jobs() if f"- `{name}`" not in readme] == []
+
+
 def test_options_reach_the_job_with_their_types(spark, data_dir, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     documents = [document(1, "AAA", "2025-06-02 10:30:00", None), document(2, "AAA", "2025-06-02 10:30:01", None)]

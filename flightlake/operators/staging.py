@@ -6,12 +6,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.session import hadoop_location, scratch_path
 
+_SMALL_BYTES_PER_CORE = 16 * 2**20
+
 _staged: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("staged", default=None)
 
 
@@ -54,14 +57,19 @@ def temporary_stages() -> Iterator[None]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a stream's batch, or of a scan that has fewer files than there are cores.
+    """Give every core a share of a stream's batch, or of a scan of only a few small files.
 
-    Landed text compresses so well that one small file can hold a lot of parsing. A scan of many files is
-    parallel already and is not shuffled.
+    This is for rows that take much more work than their size suggests, such as well-compressed text that is yet
+    to be parsed. Any larger scan is parallel already and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    # The Python method would fetch every file name from the JVM, one call at a time.
-    return rows if rows.isStreaming or len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # Counting through the Python method would fetch every file name from the JVM, one call at a time.
+    if rows.isStreaming or len(rows._jdf.inputFiles()) >= cores:
+        return rows
+    locations = (hadoop_location(spark, unquote(uri)) for uri in rows.inputFiles())
+    size = sum(files.getFileStatus(location).getLen() for files, location in locations)
+    return rows.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions.times import MINUTE, minutes_between
-from flightlake.operators.staging import materialize
+from flightlake.operators.staging import materialize, spread
 from flightlake.plans.enrichment.weather_join import WEATHER_JOIN_TABLES, enrich_with_weather
 from flightlake.plans.flights.facts import flight_facts, with_instants
 from flightlake.plans.models.late_arrival import CUTOFF
@@ -28,11 +28,11 @@ def arrival_delay_examples(
     flights: DataFrame, routes: DataFrame, airports: DataFrame, documents: DataFrame
 ) -> DataFrame:
     """The departed flights with both delays in minutes and the model's inputs, weather at take-off included."""
-    departed = flight_facts(flights).where(F.isnotnull("departure_delay_seconds"))
-    timed = with_instants(departed, routes, airports, "scheduled_departure", "real_departure", "scheduled_arrival")
+    facts = flight_facts(spread(flights))
+    timed = with_instants(facts, routes, airports, "scheduled_departure", "real_departure", "scheduled_arrival")
     departure_delay = F.col("departure_delay_seconds") / MINUTE
     block_minutes = minutes_between("scheduled_departure_utc", "scheduled_arrival_utc")
-    return enrich_with_weather(timed, documents, time="real_departure_utc").select(
+    examples = enrich_with_weather(timed, documents, time="real_departure_utc").select(
         "id",
         "flight_date",
         departure_delay.alias("departure_delay"),
@@ -44,6 +44,7 @@ def arrival_delay_examples(
         clamp(F.col("wind_speed") / 10, 0.0, 3.0).alias("wind"),
         clamp(1 - F.col("visibility") / 10_000, 0.0, 1.0).alias("haze"),
     )
+    return materialize(examples).where(F.isnotnull("departure_delay"))
 
 
 def train_arrival_delay(examples: DataFrame, cutoff: date) -> PipelineModel:
@@ -62,8 +63,7 @@ def predict_arrival_delay(
     The quality report compares the error with that of assuming that a flight arrives as late as it left.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    tables = read_tables(spark, data_dir, *WEATHER_JOIN_TABLES)
-    examples = materialize(arrival_delay_examples(*tables))
+    examples = arrival_delay_examples(*read_tables(spark, data_dir, *WEATHER_JOIN_TABLES))
     model = save_model(warehouse, MODEL_NAME, train_arrival_delay(examples, cutoff))
     predicted = (F.col("departure_delay") + F.col("prediction")).alias("predicted_delay")
     estimates = model.transform(examples.where(F.col("flight_date") >= cutoff)).select(

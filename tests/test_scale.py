@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flightlake.cli import find_jobs
 from flightlake.operators.skew import join_summary, salted_join
+from flightlake.operators.staging import spread
 from flightlake.plans.flights.history import cluster_flight_history
 from flightlake.plans.schedules.requests import airport_pairs
 from flightlake.plans.weather.upkeep import DEFAULT_CLOCK, unexpired
@@ -64,6 +65,20 @@ def test_adaptive_execution_can_split_a_hot_key_joined_to_its_summary(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_only_a_scan_of_few_small_files_is_shuffled_for_parallelism(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    few, many = str(tmp_path / "100% few"), str(tmp_path / "many")
+    spark.range(0, 1000, 1, 1).write.parquet(few)
+    spark.range(0, 1000, 1, cores).write.parquet(many)
+
+    def is_shuffled(path):
+        return "Exchange" in plan_of(spread(spark.read.parquet(path)))
+
+    assert (is_shuffled(few), is_shuffled(many)) == (cores > 1, False)
+    monkeypatch.setattr("flightlake.operators.staging._SMALL_BYTES_PER_CORE", 1)
+    assert not is_shuffled(few)
+
+
 def test_airport_pairs_are_shared_evenly_without_a_cross_join(spark):
     pairs = airport_pairs(spark.range(0, 400, 1, 1).select(F.col("id").cast("string").alias("iata_code")))
     assert pairs.distinct().count() == pairs.count() == 400 * 399

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flightlake.session import build_session
+from flightlake.sources.folders import VersionedFolder
 from flightlake.sources.warehouse import Warehouse
 from tests.support.awkward_data import write_awkward_tables
+from tests.support.faults import stoppable_version
 from tests.support.job_results import JobResults
 
 
@@ -24,12 +26,22 @@ def spark(tmp_path_factory) -> SparkSession:
         # An unusual zone shows up any code that relies on the session being in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
+        # On tiny tables, compiling code and listing folders take longer than the work itself.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedFolder, "new_version", stoppable_version)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -60,11 +72,11 @@ def awkward(spark, awkward_dir, pool) -> JobResults:
 
 
 @pytest.fixture(params=["awkward", "sample"])
-def results(request) -> JobResults:
+def results(request, awkward, sample) -> JobResults:
     """Job results on each data set in turn. The jobs in a module's ``USED_JOBS`` are started ahead."""
-    chosen = request.getfixturevalue(request.param)
-    chosen.start(*request.module.USED_JOBS)
-    return chosen
+    awkward.start(*request.module.USED_JOBS)
+    sample.start(*request.module.USED_JOBS)
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

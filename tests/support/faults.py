@@ -9,26 +9,35 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flightlake.sources.folders import VersionedFolder
+from flightlake.sources.warehouse import Warehouse
+
+_new_version = VersionedFolder.new_version
+# The folders at which a job is to stop, and whether it still publishes its write there.
+_stops: dict[str, bool] = {}
 
 
 @contextmanager
-def stopped_while_writing(table_name: str, published: bool = False) -> Iterator[None]:
-    """Expect the block to be stopped once it has written that table's files, before or after it publishes them."""
-    publishing = VersionedFolder.new_version
-
-    @contextmanager
-    def failing(folder: VersionedFolder, *arguments: str) -> Iterator[str]:
-        stops = folder.path.endswith(f"warehouse/{table_name}")
-        with publishing(folder, *arguments) as path:
-            yield path
-            if stops and not published:
-                raise RuntimeError("stopped by the test")
-        if stops:
+def stoppable_version(folder: VersionedFolder, *arguments: str) -> Iterator[str]:
+    """Stands in for ``VersionedFolder.new_version`` throughout the tests."""
+    published = _stops.get(folder.path)
+    with _new_version(folder, *arguments) as path:
+        yield path
+        if published is False:
             raise RuntimeError("stopped by the test")
+    if published:
+        raise RuntimeError("stopped by the test")
+
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(VersionedFolder, "new_version", failing)
-        yield
+@contextmanager
+def stopped_while_writing(warehouse: Warehouse, table_name: str, published: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped once it has written that table's files, before or after it publishes them."""
+    path = warehouse.folder(table_name).path
+    _stops[path] = published
+    try:
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+    finally:
+        del _stops[path]
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -135,7 +135,7 @@ def test_streamed_scores_equal_those_of_the_saved_model(spark, awkward_dir, data
         write_table(data_dir, schema, stored_rows(awkward_dir, schema))
     flights = sorted(stored_rows(awkward_dir, FLIGHTS), key=lambda row: str(row["departure_schedule_date"]))
     land(data_dir, FLIGHTS, flights[:-100])
-    with stopped_while_writing("late_risk_scores", published=True):
+    with stopped_while_writing(warehouse, "late_risk_scores", published=True):
         stream_late_risk_scores(spark, data_dir, warehouse.root)
     land(data_dir, FLIGHTS, flights[-100:])
     streamed = stream_late_risk_scores(spark, data_dir, warehouse.root)

@@ -14,6 +14,7 @@ from flightlake.schemas import (
     ROUTES,
     WEATHER_DOCS,
 )
+from flightlake.sources.warehouse import Warehouse
 from flightlake.streaming.alerts import stream_severe_weather_alerts
 from flightlake.streaming.delay_files import stream_delay_files
 from flightlake.streaming.flight_weather import FLIGHT_WEATHER, stream_flight_weather
@@ -35,24 +36,35 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_two_stops_give_the_result_of_one_batch(spark, awkward, data_dir, warehouse, name):
-    job, (followed, last_table) = find_jobs()[name], STREAMS[name]
-    awkward.start(name)
+def run_in_two_batches_with_two_stops(spark, name, source_dir, landing_dir):
+    job, (followed, last_table), warehouse = find_jobs()[name], STREAMS[name], Warehouse(spark)
     for schema in (ROUTES, AIRPORTS):
-        write_table(data_dir, schema, stored_rows(awkward.data_dir, schema))
+        write_table(landing_dir, schema, stored_rows(source_dir, schema))
 
     def land_half(half):
         for schema in followed:
-            land(data_dir, schema, stored_rows(awkward.data_dir, schema)[half::2])
+            land(landing_dir, schema, stored_rows(source_dir, schema)[half::2])
 
     land_half(0)
-    with stopped_while_writing(last_table):
-        job(spark, data_dir, warehouse.root)
-    with stopped_while_writing(last_table, published=True):
-        job(spark, data_dir, warehouse.root)
+    for published in (False, True):
+        with stopped_while_writing(warehouse, last_table, published):
+            job(spark, landing_dir, warehouse.root)
     land_half(1)
-    assert_same_rows(job(spark, data_dir, warehouse.root), awkward[name])
+    return job(spark, landing_dir, warehouse.root)
+
+
+@pytest.fixture(scope="module")
+def interrupted(spark, awkward_dir, pool, tmp_path_factory):
+    def start(name):
+        landing_dir = str(tmp_path_factory.mktemp(name))
+        return pool.submit(run_in_two_batches_with_two_stops, spark, name, awkward_dir, landing_dir)
+
+    return {name: start(name) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_batches_and_two_stops_give_the_result_of_one_batch(interrupted, awkward, name):
+    assert_same_rows(interrupted[name].result(), awkward[name])
 
 
 def test_ids_continue_across_batches_and_historical_rows_point_to_stored_ones(spark, data_dir, warehouse):

@@ -36,8 +36,8 @@ def table(warehouse, notes):
     return warehouse.table(NOTES).create(notes(*FIRST_NOTES))
 
 
-def test_a_stopped_write_leaves_no_trace(table, notes):
-    with stopped_while_writing("notes"):
+def test_a_stopped_write_leaves_no_trace(warehouse, table, notes):
+    with stopped_while_writing(warehouse, "notes"):
         table.append(notes((4, MONDAY, "lost")))
     assert as_tuples(table.read()) == FIRST_NOTES
     assert table.append_new(notes((1, MONDAY, "again"), (3, None, "again"), (4, MONDAY, "d"))) == 1

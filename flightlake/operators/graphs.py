@@ -19,6 +19,7 @@ from flightlake.operators.staging import materialize, materialize_measured
 from flightlake.session import task_count
 
 _HOPS_PER_PASS = 4
+_EDGES_PER_TASK = 500
 _RANK_STEPS_PER_PASS = 6
 # Sums of the same lengths in another order differ by less than this, and are no improvement.
 _LENGTH_TOLERANCE = 1e-9
@@ -35,9 +36,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     edges, sizes = materialize_measured(edges, edges=F.count("*"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     paths = nodes.withColumns({"target": F.col("source"), "length": F.lit(0.0), "improved": F.lit(True)})
-    first_hop = edges
+    spark, first_hop = edges.sparkSession, edges
+    tasks = max(spark.sparkContext.defaultParallelism, min(sizes["edges"] // _EDGES_PER_TASK, task_count(spark)))
     while True:
-        paths = paths.repartition(task_count(edges.sparkSession), "source")
+        paths = paths.repartition(tasks, "source")
         for onward in [first_hop] + [edges] * (_HOPS_PER_PASS - 1):
             paths = _extend(paths, onward)
         paths, progress = materialize_measured(paths, improved=F.count_if("improved"))

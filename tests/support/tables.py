@@ -44,10 +44,12 @@ def write_table(data_dir: Path | str, schema: TableSchema, rows: list[dict]) ->
 
 
 def land(data_dir: Path | str, schema: TableSchema, rows: list[dict]) -> None:
-    """Add one more file to a table that is a landing folder."""
+    """Add one more file to a table that is a landing folder. A running stream never sees half of it."""
     folder = Path(data_dir) / f"{schema.name}.parquet"
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(schema, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def stored_rows(data_dir: Path | str, schema: TableSchema) -> list[dict]:

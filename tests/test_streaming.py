@@ -1,5 +1,7 @@
 """Streams give the same tables however their input is cut into batches, and wherever they are stopped."""
 
+import time
+
 import pytest
 
 from flightlake.cli import find_jobs
@@ -18,6 +20,7 @@ from flightlake.sources.warehouse import Warehouse
 from flightlake.streaming.alerts import stream_severe_weather_alerts
 from flightlake.streaming.delay_files import stream_delay_files
 from flightlake.streaming.flight_weather import FLIGHT_WEATHER, stream_flight_weather
+from flightlake.streaming.weather import LATEST_WEATHER, stream_latest_weather
 from tests.support.comparing import as_tuples, assert_same_rows
 from tests.support.faults import stopped_while_writing
 from tests.support.tables import document, flight, land, stored_rows, utc, write_table
@@ -102,3 +105,24 @@ def test_a_late_document_revises_only_the_days_that_it_bears_on(spark, data_dir,
     # This one expires at once, but from then on it hides the long-lived one.
     assert documents_after(2, "AAA", "2025-05-12 10:00", "2025-05-12 10:01") == [(10, 1), (15, None), (25, None)]
     assert warehouse.table(FLIGHT_WEATHER).paths(["2025-05-10", "2025-05-25"]) == unaffected
+
+
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, data_dir, warehouse, pool):
+    session, latest = spark.newSession(), warehouse.table(LATEST_WEATHER)
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while len(latest.folder.versions()) < count:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    land(data_dir, WEATHER_DOCS, [document(1, "AAA", "2025-06-02", None)])
+    running = pool.submit(stream_latest_weather, session, data_dir, warehouse.root, interval="1 second")
+    try:
+        wait_for_batches(1)
+        land(data_dir, WEATHER_DOCS, [document(2, "AAA", "2025-06-01", None)])
+        wait_for_batches(2)
+    finally:
+        for query in session.streams.active:
+            query.stop()
+    assert as_tuples(running.result(), "doc_id", "documents") == [(1, 2)]

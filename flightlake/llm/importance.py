@@ -25,7 +25,9 @@ _BYTE_KINDS = np.array(
     np.uint8,
 )
 _DITTO = np.uint64(1)
-# Added to a slot's target count and to its expectation, so that slots with little evidence weigh nothing.
+# A slot's target count is drawn this many standard deviations towards what the raw model expects, and both get the
+# prior count, so that slots with little evidence weigh nothing.
+_CHANCE_DEVIATIONS = 2.0
 _PRIOR_COUNT = 20.0
 _SORTABLE_ROWS = 10_000
 _QUANTILE_ERROR = 0.001
@@ -72,8 +74,10 @@ def importance_weights(docs: DataFrame, targets: DataFrame, slots: int = 2**16)
     marked = texts.join(lookup_table(targets.select("doc_id", F.lit(True).alias("is_target"))), "doc_id", "left")
     sums = map_partitions(marked, count, "slot long, raw long, target long").groupBy("slot").sum("raw", "target")
     used, raw, target = (column.to_numpy() for column in sums.toArrow().columns)
-    ratios = np.zeros(slots)
-    ratios[used] = np.log((target + _PRIOR_COUNT) / (raw * (target.sum() / max(raw.sum(), 1)) + _PRIOR_COUNT))
+    expected, ratios = raw * (target.sum() / max(raw.sum(), 1)), np.zeros(slots)
+    by_chance = _CHANCE_DEVIATIONS * np.sqrt(expected)
+    excess = target - np.clip(target, expected - by_chance, expected + by_chance)
+    ratios[used] = np.log1p(excess / (expected + _PRIOR_COUNT))
     log_ratios = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def weigh(block: pa.RecordBatch) -> Columns:

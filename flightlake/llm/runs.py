@@ -33,18 +33,29 @@ def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> in
     return max(math.ceil(total_bytes / bucket_bytes), task_count(spark))
 
 
-def outboxes(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
-    """Gather runs until there are enough to compress well after they are dealt to the buckets."""
+def outboxes(tables: Iterable[pa.Table], within_document: bool) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Gather runs until they will compress well even when dealt to the buckets, and :func:`set_copies_aside`."""
     waiting: list[pa.Table] = []
+
+    def emptied() -> tuple[pa.Table, pa.Table]:
+        gathered = pa.concat_tables(waiting).combine_chunks()
+        waiting.clear()
+        return set_copies_aside(gathered, within_document)
+
     size = 0
     for table in filter(len, tables):
         waiting.append(table)
-        size += table.nbytes
-        if size >= _OUTBOX_BYTES:
-            full, waiting, size = pa.concat_tables(waiting).combine_chunks(), [], 0
-            yield full
+        if (size := size + table.nbytes) >= _OUTBOX_BYTES:
+            size = 0
+            yield emptied()
     if waiting:
-        yield pa.concat_tables(waiting).combine_chunks()
+        yield emptied()
+
+
+def texts_of(runs: pa.Table) -> pa.Array:
+    """The ``text`` column as one array, without a copy if it is one already."""
+    column = runs["text"]
+    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
 
 
 def earliest(classes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -63,7 +74,7 @@ def set_copies_aside(runs: pa.Table, within_document: bool) -> tuple[pa.Table, p
     Done before the shuffle, this leaves one run per outbox of a passage, however often it was copied.
     """
     doc_ids = runs["doc_id"].to_numpy()
-    classes = runs["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+    classes = texts_of(runs).dictionary_encode().indices.to_numpy()
     first = earliest(classes, doc_ids, runs["start"].to_numpy())
     is_copy = first != np.arange(len(runs)) if within_document else doc_ids[first] != doc_ids
     return runs.filter(~is_copy), runs.filter(is_copy)
@@ -73,7 +84,7 @@ def pack(runs: pa.Table, buckets: np.ndarray) -> Columns:
     """One compressed row for each bucket that gets any of the runs."""
     order = np.argsort(buckets, kind="stable")
     runs, buckets = runs.take(order), buckets[order]
-    data, bounds = string_bytes(runs["text"].combine_chunks())
+    data, bounds = string_bytes(texts_of(runs))
     numbers = np.stack([*(column.to_numpy() for column in runs.columns[:-1]), np.diff(bounds)], axis=1, dtype="<i8")
     firsts = np.flatnonzero(is_first := changes(buckets))
     # Steps between ids, and bytes of equal significance side by side, are mostly runs of zeros.

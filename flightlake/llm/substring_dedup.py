@@ -98,8 +98,8 @@ def _super_kmers(block: pa.RecordBatch, window: int, hot: np.ndarray) -> pa.Tabl
 
 
 def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int, hot: Broadcast) -> Iterator[Columns]:
-    for outbox in runs.outboxes(_super_kmers(block, window, hot.value) for block in text_blocks(batches)):
-        pending, copies = runs.set_copies_aside(outbox, within_document=False)
+    tables = (_super_kmers(block, window, hot.value) for block in text_blocks(batches))
+    for pending, copies in runs.outboxes(tables, within_document=False):
         targets = (arrays.mix(pending["key"].to_numpy()) % np.uint64(buckets)).astype(np.int64)
         yield runs.pack(pending.drop_columns("key"), targets)
         yield runs.pack_settled(copies.drop_columns("key"), buckets)
@@ -108,7 +108,7 @@ def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int, hot: Bro
 def _repeats_in_bucket(parcels: pa.Table, window: int) -> Columns:
     pending, settled = runs.unpack(parcels, ["doc_id", "start", "length"])
     pending, copies = runs.set_copies_aside(pending, within_document=False)
-    data, _ = arrays.string_bytes(pending["text"].combine_chunks())
+    data, _ = arrays.string_bytes(runs.texts_of(pending))
     words = arrays.strings_between(data, np.concatenate([[0], np.flatnonzero(data == ord(" ")) + 1]))
     codes = words.dictionary_encode().indices.to_numpy()
     lengths = pending["length"].to_numpy()

@@ -143,10 +143,10 @@ def _anchored_runs(batch: pa.RecordBatch, length: int) -> Iterator[pa.Table]:
 
 def _send(batches: Iterator[pa.RecordBatch], splitters: Broadcast) -> Iterator[Columns]:
     cuts: Splitters = splitters.value
-    for outbox in runs.outboxes(table for batch in batches for table in _anchored_runs(batch, cuts.length)):
-        pending, copies = runs.set_copies_aside(outbox, within_document=True)
+    tables = (table for batch in batches for table in _anchored_runs(batch, cuts.length))
+    for pending, copies in runs.outboxes(tables, within_document=True):
         yield runs.pack_settled(copies, len(cuts.keys) + 1)
-        data, bounds = arrays.string_bytes(pending["text"].combine_chunks())
+        data, bounds = arrays.string_bytes(runs.texts_of(pending))
         leading = sliding_window_view(data, LEADING_BYTES)[bounds[:-1] + pending["anchor"].to_numpy()]
         buckets = cuts.buckets_of(leading)
         in_one_bucket = buckets == cuts.buckets_of(leading, "right")
@@ -185,7 +185,7 @@ def _repeats_in_bucket(parcels: pa.Table, splitters: Broadcast) -> Columns:
 
 def _repeated_windows(pending: pa.Table, length: int) -> Iterator[Columns]:
     """Sort the anchors' suffixes, and then the suffixes at those windows that end within a shared prefix."""
-    data, bounds = arrays.string_bytes(pending["text"].combine_chunks())
+    data, bounds = arrays.string_bytes(runs.texts_of(pending))
     view = eight_byte_view(data)
     doc_ids, starts, anchors = (pending[name].to_numpy() for name in ("doc_id", "start", "anchor"))
     _, shared = multikey_quicksort(view, bounds[:-1] + anchors, bounds[1:])

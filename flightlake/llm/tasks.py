@@ -62,7 +62,12 @@ def map_partitions(
     """``mapInArrow`` for a function that yields columns by name."""
     ship_library(rows.sparkSession)
     fields = _arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in function(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, fields) for columns in function(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -70,13 +75,24 @@ def map_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], s
     return map_partitions(rows, lambda batches: map(function, text_blocks(batches)), schema)
 
 
-def map_groups(
-    rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str
-) -> DataFrame:
+def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """``applyInArrow`` for groups whose size the caller has bounded."""
     ship_library(rows.sparkSession)
     fields = _arrow_schema(schema)
-    return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(_batch(function(group), fields)), schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = pa.table(_batch(function(group), fields))
+        if group.nbytes > BLOCK_BYTES:
+            _release_memory()
+        return result
+
+    return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and an idle one would otherwise keep all that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _arrow_schema(schema: str) -> pa.Schema:

@@ -1,41 +1,71 @@
-"""Connected components of links between documents."""
+"""Connected components of links between documents, with one shuffle per pass.
+
+This is the UniStar operation of Kim, Han and Park, "UniCon" (2022). Every document has a hashed home part. A part
+unites what its links connect, then links each document to the least one of its own home, and only those to the least
+of all. So even the root of a giant component has no more links than there are parts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.llm.tasks import Columns, map_partitions
-from flightlake.operators.graphs import connected_components
-from flightlake.operators.staging import materialize_measured
+from flightlake.llm import arrays
+from flightlake.llm.corpus import file_per_core
+from flightlake.llm.tasks import Columns, map_groups
+from flightlake.operators.staging import Passes
+from flightlake.session import task_count
 
 LINKS = "source long, target long"
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_PART = 500_000
+
+_RELINKED = f"{LINKS}, homes array<long>, component long, changed boolean"
 
 
 def link_components(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component``, the least id that it reaches, for every end of a link.
+    """``doc_id`` and ``component``, the least id that it reaches, for every document that reaches a lesser one."""
+    passes = Passes()
+    links, sizes = passes.materialize(file_per_core(links), links=F.count("*"))
+    parts = max(sizes["links"] // LINKS_PER_PART, task_count(links.sparkSession))
+    # The first parts are nobody's home. They are even shares, which take apart a document with very many links.
+    dealt = links.withColumn("part", -1 - F.pmod(F.xxhash64("source", "target"), sizes["links"] // LINKS_PER_PART + 1))
+    while True:
+        relinked = map_groups(dealt, ["part"], partial(_relink, parts=parts), _RELINKED)
+        links, progress = passes.materialize(file_per_core(relinked), changed=F.count_if("changed"))
+        if not progress["changed"]:
+            return links.where(F.isnotnull("component")).select(F.col("source").alias("doc_id"), "component")
+        dealt = links.select("source", "target", F.explode(F.array_distinct("homes")).alias("part"))
+
 
-    Each task first contracts its even share of the links into stars, which leaves few passes for the joins.
-    """
-    links, sizes = materialize_measured(links, links=F.count("*"))
-    shares = links.repartitionByRange(sizes["links"] // LINKS_PER_TASK + 1, "target", "source")
-    return connected_components(map_partitions(shares, _contract, LINKS), []).withColumnRenamed("node", "doc_id")
+def _relink(part: pa.Table, parts: int) -> Columns:
+    nodes, ends = np.unique(np.concatenate([part["source"].to_numpy(), part["target"].to_numpy()]), return_inverse=True)
+    ends, own, number = ends.reshape(2, -1), np.arange(len(nodes)), part["part"][0].as_py()
+    roots = _least_reachable(ends, len(nodes))
+    homes = (arrays.mix(nodes.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    _, firsts, groups = np.unique(roots * parts + homes, return_index=True, return_inverse=True)
+    sources = own[roots != own]
+    targets = np.where(firsts[groups] == own, roots, firsts[groups])[sources]
+    given = np.unique(ends[0] * len(nodes) + ends[1])
+    is_stable = number >= 0 and np.array_equal(given, sources * len(nodes) + targets)
+    both_homes = np.stack([homes[sources], homes[targets]], axis=1)
+    return {
+        "source": nodes[sources],
+        "target": nodes[targets],
+        "homes": pa.LargeListArray.from_arrays(2 * np.arange(len(sources) + 1), both_homes.ravel()),
+        "component": pa.array(nodes[roots[sources]], mask=homes[sources] != number),
+        "changed": np.full(len(sources), not is_stable),
+    }
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    pairs = [np.stack([batch["source"].to_numpy(), batch["target"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+def _least_reachable(ends: np.ndarray, count: int) -> np.ndarray:
+    roots = np.arange(count)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(roots, above := roots[roots]):
             roots = above
         ends = roots[ends]
-    yield {"source": nodes, "target": nodes[roots]}
+    return roots

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.operators.skew import salted_join
 from flightlake.operators.staging import materialize_measured, spread
 
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -41,16 +42,37 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def file_per_core(rows: DataFrame) -> DataFrame:
+    """Prepare a narrow summary for staging. Straight from a wide shuffle, it would be a tiny file per partition."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Stage a join's smaller side, of numbers and strings, and have it broadcast if its measured size allows that.
+    """Stage a join's smaller side, and have it broadcast if its measured size allows that, or else shuffled."""
+    staged, is_small = _stage_and_weigh(rows)
+    return F.broadcast(staged) if is_small else staged
+
 
-    A larger one is joined by a shuffle.
+def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
+    """Join documents' rows to a table that has each ``key`` once, with its number of rows as ``matches``.
+
+    That table is broadcast if its measured size allows it. Otherwise the keys with many rows are salted.
     """
-    strings = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
-    staged, size = materialize_measured(rows, bytes=F.sum(sum(strings, F.lit(8 * len(rows.columns) + 8))))
-    return F.broadcast(staged) if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES else staged
+    staged, is_small = _stage_and_weigh(counted)
+    if is_small:
+        return rows.join(F.broadcast(staged.drop("matches")), key)
+    return salted_join(rows, staged, [key], spread_by="doc_id")
 
 
 def uniform_hash(*values: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random, but is the same whenever a task is run again."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2**52
+
+
+def _stage_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Stage rows of numbers, strings and lists of numbers, and tell whether they are few enough to broadcast."""
+    strings = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lists = [8 * F.array_size(name).cast("long") for name, kind in rows.dtypes if kind.startswith("array")]
+    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in strings + lists), F.lit(8 * len(rows.columns) + 8))
+    staged, size = materialize_measured(file_per_core(rows), bytes=F.sum(row_bytes))
+    return staged, (size["bytes"] or 0) <= MAX_BROADCAST_BYTES

@@ -27,15 +27,14 @@ from pyspark.sql import functions as F
 
 from flightlake.llm import arrays
 from flightlake.llm.components import LINKS, link_components
-from flightlake.llm.corpus import document_texts, lookup_table
+from flightlake.llm.corpus import document_texts, join_counted, lookup_table
 from flightlake.llm.sketching import band_keys, fast_sketches, shingle_sets
 from flightlake.llm.tasks import Columns, map_blocks, map_groups
-from flightlake.operators.skew import salted_join
 from flightlake.operators.staging import materialize, materialize_measured
 
 TILE_SHINGLES = 100_000
 
-# Leaders are tried again only while a member of a bucket would otherwise meet more documents than this.
+# Buckets are thinned, and leaders tried again, only while tiles would cost more comparisons per member than this.
 _AFFORDABLE_COMPARISONS = 256
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
@@ -70,13 +69,11 @@ def find_near_duplicates(
     worded = sketches.where("size > 0")
 
     originals = worded.groupBy("digest").agg(F.min("doc_id").alias("target"), F.count("*").alias("matches"))
-    copies = salted_join(worded.select("doc_id", "digest"), originals.where("matches > 1"), ["digest"], "inner", "doc_id")
+    copies = join_counted(worded.select("doc_id", "digest"), originals.where("matches > 1"), "digest")
     copies = lookup_table(copies.where("doc_id != target").select("doc_id", "target"))
-    members = worded.join(copies, "doc_id", "left_anti").select(
-        F.explode("buckets").alias("bucket"), "doc_id", "size", F.col("doc_id").alias("component")
-    )
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("matches")).where("matches > 1")
-    members = materialize(salted_join(members, crowded, ["bucket"], spread_by="doc_id"))
+    members = worded.join(copies, "doc_id", "left_anti").select(F.explode("buckets").alias("bucket"), "doc_id", "size")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("matches"), _leader("doc_id", 0))
+    members = materialize(join_counted(members, buckets.where("matches > 1"), "bucket"))
 
     candidates = texts.join(lookup_table(members.select("doc_id").distinct()), "doc_id", "left_semi")
     sets = materialize(map_blocks(candidates, partial(_sets, size=shingle_words), "doc_id long, shingles array<long>"))
@@ -93,42 +90,40 @@ def find_near_duplicates(
 def _connect(members: DataFrame, sets: DataFrame, links: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The components under the given links and all links within buckets."""
     comparisons_before = math.inf
-    for attempt in itertools.count():
-        components = lookup_table(link_components(links.union(_links_to_leaders(members, sets, jaccard, attempt))))
+    for attempt in itertools.count(1):
+        components = lookup_table(link_components(links.union(_links_to_leaders(members, sets, jaccard, attempt - 1))))
         links = components.toDF("source", "target")
         members = members.drop("component").join(components, "doc_id", "left")
-        members, comparisons = _unsettled(members.withColumn("component", F.coalesce("component", "doc_id")))
-        if comparisons:
-            members, comparisons = _unsettled(_able_to_link(members, sets, jaccard))
+        members, comparisons = _unsettled(members.withColumn("component", F.coalesce("component", "doc_id")), attempt)
+        if comparisons > _AFFORDABLE_COMPARISONS:
+            members, comparisons = _unsettled(_able_to_link(members, sets, jaccard), attempt)
         if not comparisons:
             return components
         if comparisons <= _AFFORDABLE_COMPARISONS or comparisons > comparisons_before / 2:
-            return link_components(links.union(_links_in_tiles(members, sets, jaccard)))
+            return lookup_table(link_components(links.union(_links_in_tiles(members, sets, jaccard))))
         comparisons_before = comparisons
 
 
-def _links_to_leaders(members: DataFrame, sets: DataFrame, jaccard: _Jaccard, attempt: int) -> DataFrame:
-    """Compare each document with the first, in an order that changes by attempt, of all that share a bucket with it."""
+def _leader(column: str, attempt: int) -> Column:
+    """An aggregate: the first of some documents, in an order that changes with each attempt."""
+    return F.min_by(column, F.xxhash64(column, F.lit(attempt))).alias("leader")
 
-    def first(column: str) -> Column:
-        return F.min_by(column, F.xxhash64(column, F.lit(attempt))).alias("leader")
 
-    members = members.select("bucket", "doc_id")
-    leaders = members.groupBy("bucket").agg(first("doc_id"), F.count("*").alias("matches"))
-    led = salted_join(members, leaders, ["bucket"], spread_by="doc_id").where("doc_id != leader")
-    pairs = lookup_table(led.groupBy("doc_id").agg(first("leader")))
+def _links_to_leaders(members: DataFrame, sets: DataFrame, jaccard: _Jaccard, attempt: int) -> DataFrame:
+    """Compare each document with the first of its buckets' leaders."""
+    pairs = lookup_table(members.where("doc_id != leader").groupBy("doc_id").agg(_leader("leader", attempt)))
     followers = lookup_table(pairs.groupBy("leader").agg(F.count("*").alias("matches")))
     leading = sets.toDF("leader", "others").join(followers, "leader")
-    compared = salted_join(sets.join(pairs, "doc_id"), leading, ["leader"], spread_by="doc_id")
-    sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("shingles", "others"), "shingles", "others"))
+    compared = join_counted(sets.join(pairs, "doc_id"), leading, "leader")
+    sizes = (F.size(part).cast("long") for part in (F.array_intersect("shingles", "others"), "shingles", "others"))
     return compared.where(jaccard.is_reached(*sizes)).select("doc_id", "leader")
 
 
-def _unsettled(members: DataFrame) -> tuple[DataFrame, float]:
+def _unsettled(members: DataFrame, attempt: int) -> tuple[DataFrame, float]:
     """The members of buckets with several components, and how many outsiders a member meets on average.
 
     Each row gains facts about its bucket: its ``main`` component, the shingles in ``all`` its documents and in those
-    ``outside`` that component, the ``smallest`` set's size, and a ``signature`` of who is in it.
+    ``outside`` that component, the ``smallest`` set's size, a ``signature`` of who is in it, and its ``leader``.
     """
     members = members.select("bucket", "doc_id", "size", "component")
     parts = members.groupBy("bucket", "component").agg(
@@ -136,17 +131,19 @@ def _unsettled(members: DataFrame) -> tuple[DataFrame, float]:
         F.sum("size").alias("shingles"),
         F.min("size").alias("smallest"),
         F.bit_xor(F.xxhash64("doc_id")).alias("signature"),
+        _leader("doc_id", attempt),
     )
     buckets = parts.groupBy("bucket").agg(
         F.sum("members").alias("matches"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
-        F.max_by("component", "shingles").alias("main"),
+        F.max_by("component", F.struct("shingles", "component")).alias("main"),
         F.sum("shingles").alias("all"),
         (F.sum("shingles") - F.max("shingles")).alias("outside"),
         F.min("smallest").alias("smallest"),
         F.bit_xor("signature").alias("signature"),
+        _leader("leader", attempt),
     )
-    mixed = salted_join(members, buckets.where("outsiders > 0"), ["bucket"], spread_by="doc_id")
+    mixed = join_counted(members, buckets.where("outsiders > 0"), "bucket")
     mixed, work = materialize_measured(mixed, comparisons=F.avg("outsiders"))
     return mixed, work["comparisons"] or 0
 
@@ -158,7 +155,7 @@ def _able_to_link(members: DataFrame, sets: DataFrame, jaccard: _Jaccard) -> Dat
     spread = shingles.groupBy("shingle").agg(
         (F.min("component") < F.max("component")).alias("is_common"), F.count("*").alias("matches")
     )
-    common = salted_join(shingles.drop("component"), spread.where("is_common"), ["shingle"], spread_by="doc_id")
+    common = join_counted(shingles, spread.where("is_common").drop("is_common"), "shingle")
     overlaps = lookup_table(common.groupBy("doc_id").agg(F.count("*").alias("overlap")))
     at_best = jaccard.is_reached(F.col("overlap"), F.col("size"), F.greatest("overlap", "smallest"))
     return members.join(overlaps, "doc_id").where(at_best)
@@ -166,16 +163,15 @@ def _able_to_link(members: DataFrame, sets: DataFrame, jaccard: _Jaccard) -> Dat
 
 def _links_in_tiles(members: DataFrame, sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Lay each bucket out as a grid with the outsiders along its rows and all members along its columns."""
-    # The same documents often share several bands, of which one will do.
-    distinct = lookup_table(members.groupBy("signature").agg(F.min("bucket").alias("bucket")).select("bucket"))
     rows, columns = F.ceil(F.col("outside") / TILE_SHINGLES), F.ceil(F.col("all") / TILE_SHINGLES)
     row, column = F.pmod(F.xxhash64("doc_id"), rows), F.pmod(F.xxhash64("doc_id"), columns)
     down = F.sequence(column, rows * columns - 1, columns)
     across = F.sequence(row * columns, (row + 1) * columns - 1)
     own_tiles = F.when(F.col("component") == F.col("main"), down).otherwise(F.array_union(down, across))
-    placed = members.join(distinct, "bucket").select("bucket", F.explode(own_tiles).alias("tile"), "doc_id", "component")
-    needed = sets.join(lookup_table(members.select("doc_id").distinct()), "doc_id", "left_semi")
-    return map_groups(placed.join(needed, "doc_id"), ["bucket", "tile"], partial(_link_tile, jaccard=jaccard), LINKS)
+    # The same documents often share several bands, of which one will do.
+    placed = members.select("signature", F.explode(own_tiles).alias("tile"), "doc_id", "component").distinct()
+    tiles = sets.join(lookup_table(placed), "doc_id")
+    return map_groups(tiles, ["signature", "tile"], partial(_link_tile, jaccard=jaccard), LINKS)
 
 
 def _link_tile(tile: pa.Table, jaccard: _Jaccard) -> Columns:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm.arrays import bounds_of, changes, string_bytes, strings_between
+from flightlake.llm.corpus import file_per_core
 from flightlake.llm.tasks import Columns
 from flightlake.operators.staging import materialize
 from flightlake.session import task_count
@@ -142,7 +143,7 @@ def merge_spans(*parts: Columns) -> Columns:
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Add to each text the list of its ``spans``, of which it has at most one per window."""
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(materialize(lists), "doc_id", "left")
+    return texts.join(materialize(file_per_core(lists)), "doc_id", "left")
 
 
 def merged_span_lists(lists: pa.ListArray) -> list[list[tuple[int, int]]]:

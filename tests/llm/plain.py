@@ -98,7 +98,7 @@ def near_duplicate_groups(corpus: Corpus) -> list[dict]:
         shingles = {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
         sizes[doc_id] = len(shingles)
         overlaps = Counter(other for shingle in shingles for other in holders[shingle])
-        links += [(other, doc_id) for other, n in overlaps.items() if 100 * n >= 75 * (len(shingles) + sizes[other] - n)]
+        links += [(other, doc_id) for other, n in overlaps.items() if 4 * n >= 3 * (sizes[doc_id] + sizes[other] - n)]
         for shingle in shingles:
             holders[shingle].append(doc_id)
     return [

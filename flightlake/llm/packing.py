@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from flightlake.llm import arrays
 from flightlake.llm.corpus import document_texts, uniform_hash
-from flightlake.llm.tasks import Columns, map_groups, ship_library, text_blocks
+from flightlake.llm.tasks import Columns, map_groups, text_blocks
 from flightlake.llm.tokenizing import TOKEN_TYPE, tokenizer_for
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 _SAMPLES_PER_RANGE = 16
 _MAX_RANGES = 2**17
+# The more text is tokenized at once, the fewer of its words are distinct.
+_TOKENIZED_BYTES = 6 * 2**20
 # A sequence's id is its range's number in the high bits, and in the low ones less than the range's bytes.
 _RANGE_SHIFT = 44
 
@@ -112,18 +114,17 @@ def _with_id_ranges(texts: DataFrame, range_bytes: float) -> DataFrame:
     passed = np.cumsum(np.maximum(sizes / bytes_per_sample, 1)) // _SAMPLES_PER_RANGE
     firsts = texts.sparkSession.sparkContext.broadcast(ids[arrays.changes(passed)][1:])
 
-    def with_range(batch: pa.RecordBatch) -> pa.RecordBatch:
-        numbers = np.searchsorted(firsts.value, batch["doc_id"].to_numpy(), "right")
-        return batch.append_column("range", pa.array(numbers, pa.int64()))
+    @F.arrow_udf("long")
+    def range_of(doc_ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(firsts.value, doc_ids.to_numpy(), "right"))
 
-    ship_library(texts.sparkSession)
-    return texts.mapInArrow(lambda batches: map(with_range, batches), "doc_id long, text string, size int, range long")
+    return texts.withColumn("range", range_of("doc_id"))
 
 
 def _pack_stretch(stretch: pa.Table, definition: Broadcast, length: int, end_id: int, costs: CutCosts) -> Columns:
     stretch, tokenizer = stretch.sort_by("doc_id"), tokenizer_for(definition.value)
     tokens, ends_sentence, counts = [], [], []
-    for block in text_blocks(stretch.to_batches()):
+    for block in text_blocks(stretch.combine_chunks().to_batches(), _TOKENIZED_BYTES):
         ids, bounds = tokenizer.encode(block["text"])
         tokens.append(np.insert(ids, bounds[1:], end_id))
         ends_sentence.append(np.insert(tokenizer.sentence_ends(ids), bounds[1:], True))

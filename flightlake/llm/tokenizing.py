@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import operator
+import os
 import re
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +67,7 @@ class WordwiseTokenizer:
         is_bound[_safe_breaks(data)] = is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound)
         words = arrays.strings_between(data, word_bounds).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
         ids, bounds = arrays.string_bytes(encoded.take(words.indices))
         return ids.view(TOKEN_TYPE), bounds[np.searchsorted(word_bounds, text_bounds)] // TOKEN_TYPE.itemsize
 
@@ -75,31 +78,33 @@ class WordwiseTokenizer:
         ends[stops[self._opens[ids[stops + 1]]]] = True
         return ends
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
         known = self._known
         # The words met first are the most frequent, so the latest make room.
         while len(known) > _MAX_KNOWN_WORDS:
             for _ in range(_MAX_KNOWN_WORDS // 4):
                 known.popitem()
-        encoded = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            found = self._tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, TOKEN_TYPE)
-            cuts = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), arrays.bounds_of(list(map(len, new))))
-            packed, cuts = ids.tobytes(), (cuts * TOKEN_TYPE.itemsize).tolist()
-            for place, word, start, end in zip(places, new, cuts, cuts[1:]):
-                encoded[place] = packed[start:end]
-                if len(word) <= _MAX_KNOWN_WORD_BYTES:
-                    known[word] = encoded[place]
+        encoded = np.fromiter(map(known.get, words), object, len(words))
+        missing = np.flatnonzero(np.fromiter(map(operator.not_, encoded), bool, len(words)))
+        for places in np.array_split(missing, len(missing) // _WORDS_PER_CALL + 1):
+            encoded[places] = self._encode_new(words[places].tolist())
         return pa.array(encoded, pa.large_binary())
 
+    def _encode_new(self, words: list[bytes]) -> np.ndarray:
+        texts, sizes = list(map(bytes.decode, words)), np.fromiter(map(len, words), np.int64, len(words))
+        [found] = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, TOKEN_TYPE)
+        cuts = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), arrays.bounds_of(sizes))
+        encoded = arrays.strings_between(ids.view(np.uint8), cuts * TOKEN_TYPE.itemsize).to_numpy(zero_copy_only=False)
+        self._known.update(compress(zip(words, encoded), (sizes <= _MAX_KNOWN_WORD_BYTES).tolist()))
+        return encoded
+
 
 @lru_cache(maxsize=1)
 def tokenizer_for(definition: str) -> WordwiseTokenizer:
     """The tokenizer of a JSON definition. A worker keeps it, and the words that it knows, from task to task."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordwiseTokenizer(definition)
 
 

@@ -72,7 +72,8 @@ def train_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has over {MAX_LANGUAGES} values, which cannot all be languages.")
     languages = [row.lang for row in sizes]
-    numbered = labelled.withColumn("language", F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1)
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    numbered = labelled.withColumn("language", number)
     available = F.get(F.lit([row["count"] for row in sizes]).cast("array<long>"), F.col("language").cast("int"))
     sample = numbered.where(uniform_hash("doc_id") * available < docs_per_language).select("language", "text")
 

@@ -18,9 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.llm.corpus import document_texts, lookup_table, one_row_per_id
+from flightlake.llm.corpus import document_texts, file_per_core, join_counted, lookup_table, one_row_per_id
 from flightlake.llm.tasks import Columns, map_blocks, ship_library
-from flightlake.operators.skew import salted_join
 from flightlake.operators.staging import materialize
 
 LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
@@ -81,7 +80,7 @@ def scan_secrets(
     )
     is_copied = (F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories)
     verdict = F.when(is_copied, EXAMPLE).when(F.col("is_random"), LIVE).otherwise(PLACEHOLDER)
-    judged = salted_join(candidates, ownership, ["fingerprint"], spread_by="doc_id").withColumn("verdict", verdict)
+    judged = join_counted(candidates, ownership, "fingerprint").withColumn("verdict", verdict)
     reported = judged.where((F.col("kind") != OPAQUE.kind) | (F.col("verdict") == LIVE))
     place = ["doc_id", "kind", "start", "value_start", "end"]
     return reported.select(*place, "fingerprint", "n_owners", "n_repositories", "verdict")
@@ -103,7 +102,7 @@ def mask_secrets(
 
     ship_library(docs.sparkSession)
     spans = F.array_sort(F.collect_list(F.array("value_start", "end"))).alias("spans")
-    lists = materialize(findings.groupBy("doc_id").agg(spans))
+    lists = materialize(file_per_core(findings.groupBy("doc_id").agg(spans)))
     affected = lookup_table(lists.select("doc_id"))
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     edited = F.col("row").withField("text", masked(F.make_valid_utf8("row.text"), "spans")).alias("row")

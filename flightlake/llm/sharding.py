@@ -16,8 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.llm.corpus import lookup_table, one_row_per_id
-from flightlake.operators.skew import salted_join
+from flightlake.llm.corpus import file_per_core, join_counted, lookup_table, one_row_per_id
 from flightlake.operators.staging import materialize, materialize_measured
 
 MAX_SHARDS = 1024
@@ -32,7 +31,7 @@ def links_within_groups(rows: DataFrame, key: str) -> DataFrame:
     """Link each ``doc_id`` to the least one with the same ``key``: a star per group instead of all its pairs."""
     rows = rows.select("doc_id", F.col(key).alias("group")).dropna()
     centres = rows.groupBy("group").agg(F.min("doc_id").alias("target"), F.count("*").alias("matches"))
-    linked = salted_join(rows, centres.where("matches > 1"), ["group"], spread_by="doc_id")
+    linked = join_counted(rows, centres.where("matches > 1"), "group")
     return linked.where("doc_id != target").select(F.col("doc_id").alias("source"), "target")
 
 
@@ -52,7 +51,7 @@ def shard_linked_documents(docs: DataFrame, links: DataFrame, shards: int = 16,
     sized = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"))
     cell = F.pmod(F.xxhash64("doc_id"), _CELLS_PER_SHARD * shards).cast("int")
     ends = links.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("doc_id", "other"))
-    ends = materialize(ends.where("doc_id != other").distinct())
+    ends = materialize(file_per_core(ends.where("doc_id != other").distinct()))
     degrees = lookup_table(ends.groupBy("doc_id").agg(F.count("*").alias("degree")))
     nodes = one_row_per_id(sized, content="size").join(degrees, "doc_id", "left").withColumn("cell", cell)
     nodes, totals = materialize_measured(nodes, size=F.sum("size"))
@@ -93,7 +92,8 @@ def _salted_edges(ends: DataFrame, degrees: DataFrame) -> DataFrame:
 def _propagate(nodes: DataFrame, edges: DataFrame, loads: np.ndarray, capacity: int) -> tuple[DataFrame, np.ndarray]:
     best, least_cut, idle = (nodes, loads), math.inf, 0
     for number in itertools.count():
-        wishes, sums = materialize_measured(_wishes(nodes, edges, len(loads), number), cut=F.sum("cut"))
+        wishes = file_per_core(_wishes(nodes, edges, len(loads), number))
+        wishes, sums = materialize_measured(wishes, cut=F.sum("cut"))
         cut = sums["cut"] or 0
         best, least_cut, idle = ((nodes, loads), cut, 0) if cut < least_cut else (best, least_cut, idle + 1)
         if not cut or idle == 2:
@@ -101,8 +101,8 @@ def _propagate(nodes: DataFrame, edges: DataFrame, loads: np.ndarray, capacity:
         flows = wishes.where("priority IS NOT NULL").groupBy("wanted", "priority").agg(F.sum("size").alias("size"))
         ordered = flows.toArrow().sort_by([("priority", "descending")])
         thresholds, loads = grant_moves(zip(*ordered.to_pydict().values()), loads, capacity)
-        moves = F.col("priority") >= _entry(thresholds, "wanted")
-        nodes = wishes.withColumn("shard", F.when(moves, F.col("wanted")).otherwise(F.col("shard"))).select(nodes.columns)
+        granted = F.when(F.col("priority") >= _entry(thresholds, "wanted"), F.col("wanted"))
+        nodes = wishes.withColumn("shard", F.coalesce(granted, "shard")).select(nodes.columns)
 
 
 def _wishes(nodes: DataFrame, edges: DataFrame, shards: int, number: int) -> DataFrame:
@@ -110,8 +110,8 @@ def _wishes(nodes: DataFrame, edges: DataFrame, shards: int, number: int) -> Dat
     telling = nodes.select("doc_id", "shard", "degree", F.explode(F.sequence(F.lit(0), _salts() - 1)).alias("salt"))
     tallies = edges.join(telling, ["doc_id", "salt"]).groupBy("other", F.col("shard").alias("wanted"))
     tallies = tallies.agg(F.count("*").alias("votes"), F.max(_standing()).alias("standing"))
-    lists = tallies.groupBy(F.col("other").alias("doc_id"))
-    voted = nodes.join(lists.agg(F.collect_list(F.struct("votes", "standing", "wanted")).alias("tallies")), "doc_id", "left")
+    per_shard = F.collect_list(F.struct("votes", "standing", "wanted")).alias("tallies")
+    voted = nodes.join(tallies.groupBy(F.col("other").alias("doc_id")).agg(per_shard), "doc_id", "left")
 
     def votes(tallies: Column) -> Column:
         return F.aggregate(tallies["votes"], F.lit(0).cast("long"), lambda total, more: total + more)
@@ -124,7 +124,7 @@ def _wishes(nodes: DataFrame, edges: DataFrame, shards: int, number: int) -> Dat
     slices = max(_MOVE_CELLS // shards**2, 1)
     level = F.least(F.floor(F.log2("gain")), F.lit(_GAIN_LEVELS - 1))
     priority = (level * slices + F.pmod(F.xxhash64("doc_id", F.lit(number)), slices)) * shards + F.col("shard")
-    wishes = voted.select(*nodes.columns, votes(away).alias("cut"), choice["wanted"].alias("wanted"), gain.alias("gain"))
+    wishes = voted.withColumns({"cut": votes(away), "wanted": choice["wanted"], "gain": gain}).drop("tallies")
     return wishes.withColumn("priority", F.when(F.col("gain") > 0, priority))
 
 
@@ -133,7 +133,7 @@ def _standing() -> Column:
     return F.shiftleft(F.least("degree", F.lit(2**22)), 40) + F.shiftrightunsigned(F.xxhash64("doc_id"), 24)
 
 
-def grant_moves(flows: Iterable[tuple[int, int, int]], loads: np.ndarray, capacity: int) -> tuple[list[int], np.ndarray]:
+def grant_moves(flows: Iterable[Sequence[int]], loads: np.ndarray, capacity: int) -> tuple[list[int], np.ndarray]:
     """The least priority that each shard admits, and the loads afterwards.
 
     ``flows`` are ``(wanted shard, priority, size)`` by falling priority, whose remainder by the number of shards is

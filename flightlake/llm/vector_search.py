@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.llm import arrays
-from flightlake.llm.corpus import one_row_per_id, uniform_hash
+from flightlake.llm.corpus import file_per_core, lookup_table, one_row_per_id, uniform_hash
 from flightlake.llm.tasks import Columns, map_partitions
 from flightlake.operators.staging import materialize, materialize_measured
 
@@ -34,6 +34,7 @@ _MATRIX_ENTRIES = 2**20
 # Bounds are computed in floating point and widened by this share of the squared norms involved.
 _ROUNDING_MARGIN = 1e-6
 _NO_SCORE = np.iinfo(np.int64).min + 1
+_ROUTES = "query_id long, query array<long>, block long, floor long, cells array<long>"
 _SCORES = "query_id long, vec_id long, score long"
 
 
@@ -125,15 +126,15 @@ def search_top_k(
 
     def visit(visitors: DataFrame, at_home: bool) -> DataFrame:
         route = partial(_route, cells=index.cells, at_home=at_home)
-        routed = map_partitions(visitors, route, "query_id long, query array<long>, block long, floor long, cells array<long>")
+        routed = map_partitions(file_per_core(visitors), route, _ROUTES)
         visits = materialize(routed).withColumn("cell", F.explode("cells")).drop("cells")
-        blocks = materialize(visits.select("cell", "block").distinct())
+        blocks = lookup_table(visits.select("cell", "block").distinct())
         both = index.rows.join(blocks, "cell").groupBy("cell", "block").cogroup(visits.groupBy("cell", "block"))
         return both.applyInArrow(lambda cell, guests: scan(cell, guests), _SCORES)
 
-    nearby = materialize(visit(queries.withColumn("floor", F.lit(int(_NO_SCORE))), at_home=True))
+    nearby = materialize(file_per_core(visit(queries.withColumn("floor", F.lit(_NO_SCORE)), at_home=True)))
     floors = nearby.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    floored = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(int(_NO_SCORE))))
+    floored = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
     ranked = nearby.union(visit(floored, at_home=False)).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

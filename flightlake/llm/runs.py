@@ -7,7 +7,7 @@ A run is one string that holds consecutive windows of a document. Tables of runs
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from flightlake.llm.arrays import bounds_of, changes, string_bytes, strings_between
 from flightlake.llm.corpus import file_per_core
-from flightlake.llm.tasks import Columns
+from flightlake.llm.tasks import Columns, map_groups, map_partitions
 from flightlake.operators.staging import materialize
 from flightlake.session import task_count
 
-PARCELS = "bucket long, runs long, numbers binary, texts binary"
-SPANS = "doc_id long, start long, end long"
 SPAN_LIST = "array<struct<start: long, end: long>>"
 
+_PARCELS = "bucket long, runs long, numbers binary, texts binary"
+_SPANS = "doc_id long, start long, end long"
 _OUTBOX_BYTES = 16 * 2**20
 # Longer than any text, so that positions of many documents can be laid on one axis.
 _DOCUMENT_STRIDE = 2**32
@@ -34,6 +34,19 @@ def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> in
     return max(math.ceil(total_bytes / bucket_bytes), task_count(spark))
 
 
+def exchange(
+    texts: DataFrame,
+    send: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
+    judge: Callable[[pa.Table], Columns],
+) -> DataFrame:
+    """Add to each text the ``spans`` that ``judge`` finds in the buckets to which ``send`` has addressed parcels."""
+    # Which runs meet in an outbox depends on the order of rows, and a task that is run again must send the same.
+    parcels = map_partitions(texts.sortWithinPartitions("doc_id"), send, _PARCELS)
+    spans = map_groups(parcels, ["bucket"], judge, _SPANS)
+    lists = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return texts.join(materialize(file_per_core(lists)), "doc_id", "left")
+
+
 def outboxes(tables: Iterable[pa.Table], within_document: bool) -> Iterator[tuple[pa.Table, pa.Table]]:
     """Gather runs until they will compress well even when dealt to the buckets, and :func:`set_copies_aside`."""
     waiting: list[pa.Table] = []
@@ -140,14 +153,8 @@ def merge_spans(*parts: Columns) -> Columns:
     return {"doc_id": distinct[numbers], "start": starts, "end": ends % _DOCUMENT_STRIDE}
 
 
-def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add to each text the list of its ``spans``, of which it has at most one per window."""
-    lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(materialize(file_per_core(lists)), "doc_id", "left")
-
-
 def merged_span_lists(lists: pa.ListArray) -> list[list[tuple[int, int]]]:
-    """The maximal spans of each document of a block from :func:`with_spans`."""
+    """The maximal spans of each document of a block from :func:`exchange`."""
     starts, ends = (field.to_numpy() for field in lists.flatten().flatten())
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
     merged = merge_spans({"doc_id": rows, "start": starts, "end": ends})

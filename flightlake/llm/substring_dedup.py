@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flightlake.llm import arrays, runs
 from flightlake.llm.corpus import document_texts, text_bytes, uniform_hash
-from flightlake.llm.tasks import Columns, map_blocks, map_groups, map_partitions, text_blocks
+from flightlake.llm.tasks import Columns, map_blocks, text_blocks
 
 _MINIMISER_WORDS = 3
 _TEXT_BYTES_PER_RUN = 40
@@ -47,10 +47,10 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13, bucket_bytes: int
     total = text_bytes(texts)
     buckets = runs.bucket_count(spark, total, bucket_bytes)
     hot = spark.sparkContext.broadcast(_hot_minimisers(texts, window, total / buckets))
-    parcels = map_partitions(texts, partial(_send, window=window, buckets=buckets, hot=hot), runs.PARCELS)
-    repeats = map_groups(parcels, ["bucket"], partial(_repeats_in_bucket, window=window), runs.SPANS)
+    send = partial(_send, window=window, buckets=buckets, hot=hot)
+    judged = runs.exchange(texts, send, partial(_repeats_in_bucket, window=window))
     schema = f"doc_id long, n_words long, n_removed long, removed {runs.SPAN_LIST}, kept string"
-    return map_blocks(runs.with_spans(texts, repeats), _cut_words, schema)
+    return map_blocks(judged, _cut_words, schema)
 
 
 def _minimisers(word_hashes: np.ndarray, window: int) -> np.ndarray:

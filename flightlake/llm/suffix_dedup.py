@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from flightlake.llm import arrays, runs
 from flightlake.llm.corpus import document_texts, text_bytes
 from flightlake.llm.multikey_sort import eight_byte_view, multikey_quicksort
-from flightlake.llm.tasks import Columns, map_blocks, map_groups, map_partitions
+from flightlake.llm.tasks import Columns, map_blocks
 
 LEADING_BYTES = 16
 
@@ -68,10 +68,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_bytes: int
     total = text_bytes(texts)
     splitters = sample_splitters(texts, length, total, runs.bucket_count(spark, total, bucket_bytes))
     shared = spark.sparkContext.broadcast(splitters)
-    parcels = map_partitions(texts, partial(_send, splitters=shared), runs.PARCELS)
-    repeats = map_groups(parcels, ["bucket"], partial(_repeats_in_bucket, splitters=shared), runs.SPANS)
+    judged = runs.exchange(texts, partial(_send, splitters=shared), partial(_repeats_in_bucket, splitters=shared))
     schema = f"doc_id long, n_bytes long, n_removed long, removed {runs.SPAN_LIST}, kept binary"
-    return map_blocks(runs.with_spans(texts, repeats), _cut_bytes, schema)
+    return map_blocks(judged, _cut_bytes, schema)
 
 
 def sample_splitters(texts: DataFrame, length: int, total_bytes: int, buckets: int) -> Splitters:

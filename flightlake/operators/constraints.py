@@ -134,7 +134,7 @@ def _column_rules(rows: DataFrame, schema: TableSchema) -> list[_Rule]:
             numeric, may_overflow = is_number(name), F.length(name) >= _INT_DIGITS
             rules.append(_Rule(name, "not_a_number", ~numeric))
             rules.append(_Rule(name, "out_of_range", may_overflow & numeric & F.isnull(to_int(name))))
-    return rules
+    return sorted(rules, key=lambda rule: rule.name == "bad_time")
 
 
 def _match_parents(rows: DataFrame, schema: TableSchema, parents: Tables) -> tuple[DataFrame, list[_Rule]]:

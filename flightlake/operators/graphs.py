@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.operators.skew import join_summary
-from flightlake.operators.staging import materialize, materialize_measured
+from flightlake.operators.staging import Passes, materialize, materialize_measured
 from flightlake.session import task_count
 
 _HOPS_PER_PASS = 4
@@ -36,13 +36,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     edges, sizes = materialize_measured(edges, edges=F.count("*"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     paths = nodes.withColumns({"target": F.col("source"), "length": F.lit(0.0), "improved": F.lit(True)})
-    spark, first_hop = edges.sparkSession, edges
+    spark, first_hop, passes = edges.sparkSession, edges, Passes()
     tasks = max(spark.sparkContext.defaultParallelism, min(sizes["edges"] // _EDGES_PER_TASK, task_count(spark)))
     while True:
         paths = paths.repartition(tasks, "source")
         for onward in [first_hop] + [edges] * (_HOPS_PER_PASS - 1):
             paths = _extend(paths, onward)
-        paths, progress = materialize_measured(paths, improved=F.count_if("improved"))
+        paths, progress = passes.materialize(paths, improved=F.count_if("improved"))
         if not progress["improved"]:
             return paths.drop("improved")
         first_hop = paths if progress["improved"] <= sizes["edges"] else edges
@@ -84,12 +84,13 @@ def connected_components(edges: DataFrame, graph_keys: Sequence[str]) -> DataFra
         degrees = both_ways(links).groupBy(*node_key).agg(F.count("*").alias("degree"), F.min("other").alias("least"))
         return degrees.where((F.col("degree") > 1) & (F.col("least") < F.col("node"))).isEmpty()
 
-    links = materialize(downward(edges, "source", "target"))
+    passes = Passes()
+    links, _ = passes.materialize(downward(edges, "source", "target"))
     while not all_stars(links):
         larger_neighbours = with_least(both_ways(links)).where(F.col("other") > F.col("node"))
         smaller_neighbours = with_least(downward(larger_neighbours, "other", "least"))
         moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-        links = materialize(downward(smaller_neighbours.withColumn("moved", moved), "moved", "least"))
+        links, _ = passes.materialize(downward(smaller_neighbours.withColumn("moved", moved), "moved", "least"))
     return both_ways(links).groupBy(*node_key).agg(F.min(F.least("node", "other")).alias("component"))
 
 
@@ -113,9 +114,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     # A link without a share from each node to itself keeps the node listed and carries its previous value.
     links = materialize(moves.unionByName(nodes.selectExpr("node", "node AS target"), allowMissingColumns=True))
     state = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits0"))
-    last_change, extrapolating = math.inf, True
+    last_change, extrapolating, passes = math.inf, True, Passes()
     while True:
-        steps, sums = _rank_pass(state, links)
+        steps, sums = _rank_pass(state, links, passes)
         if not sums["total"] or sums["change"] <= tolerance * (1 - damping) * sums["total"]:
             score = F.col(f"visits{_RANK_STEPS_PER_PASS}") / sums["total"]
             return nodes.join(steps, "node").select("node", "out_weight", score.alias("score"))
@@ -125,7 +126,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         state, last_change = steps.select("node", start.alias("visits0")), sums["change"]
 
 
-def _rank_pass(state: DataFrame, links: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+def _rank_pass(state: DataFrame, links: DataFrame, passes: Passes) -> tuple[DataFrame, dict[str, Any]]:
     """Take steps from ``visits0``, keeping each as a column, and measure how much they change."""
     changes = []
     for step in range(_RANK_STEPS_PER_PASS):
@@ -133,7 +134,7 @@ def _rank_pass(state: DataFrame, links: DataFrame) -> tuple[DataFrame, dict[str,
         inflow = f"1 + coalesce(sum(visits{step} * share), 0) AS visits{step + 1}"
         state = state.join(links, "node").groupBy(F.expr("target AS node")).agg(*map(F.expr, (*carried, inflow)))
         changes.append(f"(visits{step + 1} - visits{step})")
-    return materialize_measured(
+    return passes.materialize(
         state,
         total=F.sum(f"visits{_RANK_STEPS_PER_PASS}"),
         change=F.expr(f"sum(abs{changes[-1]})"),

@@ -1,4 +1,4 @@
-"""Consecutive surrogate ids without a global sort."""
+"""Consecutive surrogate ids without passing the rows through one task."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlake.operators.staging import materialize
 from flightlake.session import task_count
 
 _BUCKETS_PER_TASK = 16
+# Spark's increasing ids hold a row's partition above this many bits, and its position there below.
+_POSITION_BITS = 33
 
 
 def assign_ids(rows: DataFrame, identity: Sequence[str], after: int = 0, column: str = "id") -> DataFrame:
@@ -23,8 +26,23 @@ def assign_ids(rows: DataFrame, identity: Sequence[str], after: int = 0, column:
     """
     buckets = _BUCKETS_PER_TASK * task_count(rows.sparkSession)
     bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*identity), buckets).cast("int"))
-    sizes = dict(bucketed.groupBy("_bucket").count().collect())
-    offsets = list(accumulate((sizes.get(bucket, 0) for bucket in range(buckets)), initial=after))
-    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), "_bucket")
     within_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(*identity))
-    return bucketed.withColumn(column, offset + within_bucket).drop("_bucket")
+    return bucketed.withColumn(column, _bucket_offset(bucketed, after) + within_bucket).drop("_bucket")
+
+
+def assign_ids_in_order(rows: DataFrame, order: Sequence[str], after: int = 0, column: str = "id") -> DataFrame:
+    """Number the rows consecutively from ``after + 1`` by ascending ``order``, columns that tell them apart.
+
+    The rows are sorted into even ranges and staged with their positions. Only the ranges' sizes are collected.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ranged.withColumn(column, F.monotonically_increasing_id()))
+    placed = placed.withColumn("_bucket", F.shiftright(column, _POSITION_BITS).cast("int"))
+    position = F.col(column) % 2**_POSITION_BITS + 1
+    return placed.withColumn(column, _bucket_offset(placed, after) + position).drop("_bucket")
+
+
+def _bucket_offset(bucketed: DataFrame, after: int) -> Column:
+    sizes = dict(bucketed.groupBy("_bucket").count().collect())
+    offsets = list(accumulate((sizes.get(bucket, 0) for bucket in range(max(sizes, default=0))), initial=after))
+    return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), "_bucket")

@@ -23,19 +23,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the copy has a true size, from which Spark decides whether it may be broadcast.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    if (staged := _staged.get()) is not None:
-        staged.append((spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stage(rows, scratch_path(rows.sparkSession, "stage"))
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate aggregates over the rows during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    return Passes().materialize(rows, **measures)
+
+
+class Passes:
+    """Stages the successive states of an iteration, and removes each once the next is written."""
+
+    def __init__(self) -> None:
+        self._previous: str | None = None
+
+    def materialize(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_measured`. The DataFrame of the call before can no longer be read afterwards."""
+        spark, observation = rows.sparkSession, Observation()
+        if measures:
+            rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+        stored = _stage(rows, path := scratch_path(spark, "stage"))
+        if self._previous:
+            _remove_stage(spark, self._previous)
+        self._previous = path
+        return stored, observation.get if measures else {}
 
 
 @contextmanager
@@ -50,10 +61,8 @@ def temporary_stages() -> Iterator[None]:
         yield
     finally:
         _staged.reset(token)
-        # Each path is a folder with a random name that this block created; the shared folder itself stays.
         for spark, path in staged:
-            files, copy = hadoop_location(spark, path)
-            files.delete(copy, True)
+            _remove_stage(spark, path)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -78,3 +87,16 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Added by a projection, their expressions would be copied into every filter pushed below it.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def _stage(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    if (staged := _staged.get()) is not None:
+        staged.append((rows.sparkSession, path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_stage(spark: SparkSession, path: str) -> None:
+    """Remove a folder with a random name that this module has just made; the shared folder itself stays."""
+    files, copy = hadoop_location(spark, path)
+    files.delete(copy, True)

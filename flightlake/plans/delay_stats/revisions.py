@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.constraints import conform
-from flightlake.operators.ids import assign_ids
+from flightlake.operators.ids import assign_ids_in_order
 from flightlake.operators.relational import all_present, concat_batches, dedupe_last
 from flightlake.operators.staging import materialize
-from flightlake.plans.delay_stats.loads import RECORD, TRACED_DELAY_STATS, close_files, revise_historical_flights
-from flightlake.schemas import DELAY_FILES, DELAY_STATS, LONG, TIMESTAMP
+from flightlake.plans.delay_stats.loads import (
+    DELIVERY_ORDER,
+    RECORD,
+    TRACED_DELAY_STATS,
+    close_files,
+    revise_historical_flights,
+    store_historical_flights,
+)
+from flightlake.schemas import DELAY_FILES, DELAY_STATS, HISTORICAL_FLIGHTS, LONG, TIMESTAMP
 from flightlake.sources.delay_csv import screen_records
 from flightlake.sources.inputs import read_table
 from flightlake.sources.warehouse import Warehouse
@@ -46,11 +53,30 @@ def merge_delay_revisions(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse.quarantine("delay_revisions", keyless, ["id", *RECORD])
 
     merged = materialize(newest_revisions(candidates.where(all_present(_KEY))))
-    last_id = stored.agg(F.max("id")).first()[0] or 0
-    numbered = merged.where(F.isnotnull("id")).unionByName(assign_ids(merged.where(F.isnull("id")), _KEY, last_id))
-    stats.replace(numbered.select(TRACED_DELAY_STATS.columns))
+    last_id = stats.last_id() if stats.exists() else stored.agg(F.max("id")).first()[0] or 0
+    inserted = assign_ids_in_order(merged.where(F.isnull("id")), DELIVERY_ORDER, last_id)
+    stats.replace(merged.where(F.isnotnull("id")).unionByName(inserted).select(TRACED_DELAY_STATS.columns))
     close_files(warehouse, files, records)
     revise_historical_flights(warehouse, stats.read())
 
     measures = ["arr_flights", "arr_del15", "arr_cancelled", "arr_diverted", "arr_delay"]
     return merged.select(*_KEY, *measures, "versions", "action")
+
+
+def propagate_delay_revisions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge the delay files, carry the revisions into the historical table, and list what that did to each row."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    history = warehouse.table(HISTORICAL_FLIGHTS)
+    if not history.exists():
+        store_historical_flights(warehouse, warehouse.current(DELAY_STATS, data_dir))
+    link, values = "bts_flight_history_id", ["delay_minutes", "is_delayed"]
+    old_values = [f"old_{name}" for name in values]
+    before = history.read().select(link, "id", *values).toDF(link, "old_id", *old_values)
+    merge_delay_revisions(spark, data_dir, warehouse.root)
+    action = (
+        F.when(F.isnull("id"), "deleted")
+        .when(F.isnull("old_id"), "inserted")
+        .when(F.struct(*old_values) != F.struct(*values), "updated")
+        .otherwise("unchanged")
+    )
+    return before.join(history.read(), link, "full").select(link, action.alias("action"), *old_values, *values)

@@ -95,9 +95,10 @@ def flights_with_weather(flights: DataFrame, routes: DataFrame, airports: DataFr
 
 def enrich_flights_with_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every flight with the weather in force at its origin at its scheduled departure."""
-    table = Warehouse(spark, warehouse_dir).table(ENRICHED_FLIGHTS)
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = warehouse.table(ENRICHED_FLIGHTS)
     with temporary_stages():
-        enriched = flights_with_weather(*read_tables(spark, data_dir, *WEATHER_JOIN_TABLES))
+        enriched = flights_with_weather(*warehouse.current_tables(data_dir, *WEATHER_JOIN_TABLES))
         table.replace(enriched.select(ENRICHED_FLIGHTS.columns))
     return table.read()
 
@@ -109,9 +110,10 @@ def enrich_flights_with_arrival_weather(
 
     This explains holding and diversions after the fact. It is not known at departure, so it is no model input.
     """
-    flights, routes, airports, documents = read_tables(spark, data_dir, *WEATHER_JOIN_TABLES)
+    warehouse = Warehouse(spark, warehouse_dir)
+    flights, routes, airports, documents = warehouse.current_tables(data_dir, *WEATHER_JOIN_TABLES)
     arrivals = with_instants(flight_facts(flights), routes, airports, "scheduled_arrival")
-    table = Warehouse(spark, warehouse_dir).table(ARRIVAL_WEATHER)
+    table = warehouse.table(ARRIVAL_WEATHER)
     with temporary_stages():
         enriched = enrich_with_weather(arrivals, documents, "destination", "scheduled_arrival_utc")
         table.replace(enriched.select(ARRIVAL_WEATHER.columns))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.times import MINUTE
 from flightlake.operators.relational import all_present
+from flightlake.operators.staging import materialize_measured
 from flightlake.plans.flights.facts import FLIGHT_KEY, flight_facts, with_route
 from flightlake.schemas import FLIGHTS, ROUTES
 from flightlake.sources.inputs import read_table, read_tables
@@ -17,8 +18,6 @@ PERCENTILE_ACCURACY = 1000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 REGISTER_BITS = 14
 TRAILING_DAYS = 28
-# This many counters keep the error of a frequent item's count below 0.025% of all rows.
-TRACKED_ITEMS = 10_000
 
 
 def delay_percentiles(flights: DataFrame, routes: DataFrame) -> DataFrame:
@@ -51,18 +50,14 @@ def distinct_services(flights: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def frequent_late_routes(flights: DataFrame, share: float) -> DataFrame:
-    """The airline and route combinations estimated to have at least ``share`` of all late arrivals."""
+    """The airline and route combinations that have at least ``share`` of all late arrivals.
+
+    Counts merge in parallel, which top-k sketches do not, and they leave no error at all.
+    """
     late = flight_facts(flights).where(all_present(["airline", "route_id"]) & F.col("is_late"))
-    item = F.concat_ws(":", "route_id", "airline")
-    frequent = F.call_function("approx_top_k", item, F.lit(TRACKED_ITEMS), F.lit(TRACKED_ITEMS))
-    parts = F.split("item", ":", 2)
-    return (
-        late.agg(frequent.alias("frequent"), F.count("*").alias("all_late"))
-        .select("all_late", F.inline("frequent"))
-        .where(F.col("count") >= share * F.col("all_late"))
-        .select(parts[1], parts[0].cast("bigint"), "count")
-        .toDF("airline", "route_id", "late_flights")
-    )
+    counts = late.groupBy("airline", "route_id").agg(F.count("*").alias("late_flights"))
+    counts, totals = materialize_measured(counts, late=F.sum("late_flights"))
+    return counts.where(F.col("late_flights") >= share * (totals["late"] or 0))
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

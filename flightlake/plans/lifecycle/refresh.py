@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from flightlake.plans.delay_stats.loads import store_delay_files, store_historic
 from flightlake.plans.enrichment.features import DELAY_FEATURES, store_delay_features
 from flightlake.plans.flights.history import store_flight_history
 from flightlake.plans.lifecycle.setup import ensure_tables
-from flightlake.plans.master_data.sync import LOADS, sync_reference_data
+from flightlake.plans.master_data.sync import LOADS, store_master_data
 from flightlake.plans.schedules.loads import ROUTE_SCHEDULES, store_route_schedules, store_routes
 from flightlake.plans.scraped.loads import SCRAPED_FLIGHTS, store_scraped_flights
 from flightlake.plans.steps import Step, run_steps
@@ -56,25 +57,32 @@ def refresh_all_tables(spark: SparkSession, data_dir: str, warehouse_dir: str |
     def stored(schema: TableSchema) -> DataFrame:
         return warehouse.table(schema).read()
 
-    loads: dict[TableSchema, Callable[[], int]] = {
-        ROUTE_SCHEDULES: lambda: store_route_schedules(warehouse, landed(RESPONSES)),
-        ROUTES: lambda: store_routes(warehouse, data_dir, stored(ROUTE_SCHEDULES)),
-        DELAY_STATS: lambda: store_delay_files(warehouse, landed(DELAY_FILES)),
-        HISTORICAL_FLIGHTS: lambda: store_historical_flights(warehouse, stored(DELAY_STATS)),
-        TRACED_WEATHER_DOCS: lambda: store_weather(warehouse, landed(RESPONSES)),
-        SCRAPED_FLIGHTS: lambda: store_scraped_flights(warehouse, landed(HISTORY_PAGES)),
-        FLIGHT_HISTORY: lambda: store_flight_history(warehouse, data_dir, landed(FLIGHTS)),
-        DELAY_FEATURES: lambda: store_delay_features(warehouse, data_dir, stored(FLIGHT_HISTORY)),
+    loads: dict[TableSchema, Callable[[str], int]] = {
+        ROUTE_SCHEDULES: lambda label: store_route_schedules(warehouse, landed(RESPONSES), label),
+        ROUTES: lambda label: store_routes(warehouse, data_dir, stored(ROUTE_SCHEDULES), label),
+        DELAY_STATS: lambda label: store_delay_files(warehouse, landed(DELAY_FILES), label),
+        HISTORICAL_FLIGHTS: lambda label: store_historical_flights(warehouse, stored(DELAY_STATS), label),
+        TRACED_WEATHER_DOCS: lambda label: store_weather(warehouse, landed(RESPONSES), label),
+        SCRAPED_FLIGHTS: lambda label: store_scraped_flights(warehouse, landed(HISTORY_PAGES), label),
+        FLIGHT_HISTORY: lambda label: store_flight_history(warehouse, data_dir, landed(FLIGHTS), label),
+        DELAY_FEATURES: lambda label: store_delay_features(warehouse, data_dir, stored(FLIGHT_HISTORY), label),
     }
 
-    def master_data(_label: str) -> DataFrame:
-        report = sync_reference_data(spark, data_dir, warehouse.root)
-        return report.select("table_name", F.col("appended").alias("rows_written"))
+    def master_data(label: str) -> DataFrame:
+        return store_master_data(warehouse, data_dir, label).selectExpr("table_name", "appended AS rows_written")
 
     def reported(schema: TableSchema) -> Step:
-        return lambda _label: spark.sql(
-            "SELECT :name AS table_name, :written AS rows_written", {"name": schema.name, "written": loads[schema]()}
-        )
+        def step(label: str) -> DataFrame:
+            # More input may have landed since a stopped attempt published its rows, so each attempt has a label of
+            # its own. Loads skip what is stored, and the attempts' rows add up.
+            attempts = (f"{label}.{number}" for number in count(1))
+            published = list(takewhile(bool, map(warehouse.folder(schema.name).find, attempts)))
+            written = sum(version.notes["written"] for version in published)
+            if not published or schema is not DELAY_FEATURES:
+                written += loads[schema](f"{label}.{len(published) + 1}")
+            return spark.sql("SELECT ? AS table_name, ? AS rows_written", [schema.name, written])
+
+        return step
 
     steps = {"master_data": master_data, **{schema.name: reported(schema) for schema in loads}}
     run_steps(warehouse.table(REFRESH_LOG), steps)

@@ -105,13 +105,15 @@ def sync_reference_data(spark: SparkSession, data_dir: str, warehouse_dir: str |
     A record is ``dropped`` by a rule, ``repeated`` after the first of its code, ``already_stored`` or
     ``appended``. A stopped run resumes with the table it was loading and ends with the same report.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    with temporary_stages():
-        records = materialize(unnest_pages(read_table(spark, data_dir, RESPONSES)))
-        steps = {
-            schema.name: partial(_load_and_report, load, warehouse, data_dir, records) for schema, load in LOADS.items()
-        }
-        return run_steps(warehouse.table(SYNC_REPORT), steps)
+    return store_master_data(Warehouse(spark, warehouse_dir), data_dir)
+
+
+@temporary_stages()
+def store_master_data(warehouse: Warehouse, data_dir: str, label: str = "") -> DataFrame:
+    """Run the five loads as resumable steps, and return their report."""
+    records = materialize(unnest_pages(read_table(warehouse.spark, data_dir, RESPONSES)))
+    steps = {schema.name: partial(_load_and_report, LOADS[schema], warehouse, data_dir, records) for schema in LOADS}
+    return run_steps(warehouse.table(SYNC_REPORT), steps, label)
 
 
 def _load_and_report(

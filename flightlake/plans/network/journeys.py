@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightlake.functions import ColumnOrName, as_column
 from flightlake.functions.times import DAY
 from flightlake.operators.relational import concat_batches
-from flightlake.operators.staging import evaluate_once, materialize, materialize_measured
+from flightlake.operators.staging import Passes, evaluate_once, materialize
 from flightlake.plans.flights.facts import flight_facts, with_instants
 from flightlake.plans.flights.traffic import SHORTEST_CONNECTION
 from flightlake.schemas import AIRPORTS, FLIGHTS, ROUTES
@@ -59,14 +59,14 @@ def earliest_arrivals(legs: DataFrame, hub: str | None) -> DataFrame:
 
     Each pass continues only the journeys that the pass before improved, until none improves.
     """
-    boards = materialize(departure_boards(legs))
+    boards, passes = materialize(departure_boards(legs)), Passes()
     best = (
         legs.where(F.col("origin") == hub)
         .groupBy(_day("departure").alias("start_day"), "destination")
         .agg(F.min("arrival").alias("arrival"), F.lit(True).alias("improved"))
     )
     while True:
-        best, progress = materialize_measured(best, improved=F.count_if("improved"))
+        best, progress = passes.materialize(best, improved=F.count_if("improved"))
         if not progress["improved"]:
             break
         best = _take_one_more_leg(best, boards)

@@ -26,10 +26,11 @@ def validate_weather(documents: DataFrame) -> DataFrame:
 
 def validate_weather_documents(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sort the stored documents into a valid and an invalid folder, and list what is wrong with the latter."""
-    checked = validate_weather(read_table(spark, data_dir, WEATHER_DOCS))
+    warehouse = Warehouse(spark, warehouse_dir)
+    checked = validate_weather(warehouse.current(WEATHER_DOCS, data_dir))
     verdict = F.when(F.size("problems") == 0, "valid").otherwise("invalid")
     checked = checked.withColumn("verdict", verdict)
-    with Warehouse(spark, warehouse_dir).folder("validated_weather").new_version() as path:
+    with warehouse.folder("validated_weather").new_version() as path:
         checked.write.parquet(path, partitionBy="verdict")
     stored = spark.read.schema(checked.schema).parquet(path)
     return stored.where(F.col("verdict") == "invalid").select("doc_id", F.inline("problems"))

@@ -35,16 +35,18 @@ def offered_flights(responses: DataFrame) -> DataFrame:
 
 
 @temporary_stages()
-def store_route_schedules(warehouse: Warehouse, responses: DataFrame) -> int:
-    """Append the usable entries that are not stored yet and quarantine the others."""
+def store_route_schedules(warehouse: Warehouse, responses: DataFrame, label: str = "") -> int:
+    """Append the usable entries of the responses that have none stored yet, and quarantine the others."""
+    table = warehouse.table(ROUTE_SCHEDULES)
+    if table.exists():
+        responses = responses.join(table.read(), "response_id", "left_anti")
     entries = materialize(parse_schedules(responses).distinct())
     warehouse.quarantine(ROUTE_SCHEDULES.name, entries.where(F.isnotnull("rule")), ROUTE_SCHEDULES.key)
-    usable = entries.where(F.isnull("rule")).select(ROUTE_SCHEDULES.columns)
-    return warehouse.table(ROUTE_SCHEDULES).append_new(usable)
+    return table.append(entries.where(F.isnull("rule")).select(ROUTE_SCHEDULES.columns), label)
 
 
 @temporary_stages()
-def store_routes(warehouse: Warehouse, data_dir: str, schedules: DataFrame) -> int:
+def store_routes(warehouse: Warehouse, data_dir: str, schedules: DataFrame, label: str = "") -> int:
     """Append a route for each scheduled pair that has none, and quarantine pairs with an unknown airport."""
     pair = list(ROUTES.natural_key)
     routes = warehouse.working_copy(ROUTES, data_dir)
@@ -55,7 +57,7 @@ def store_routes(warehouse: Warehouse, data_dir: str, schedules: DataFrame) -> i
         known = known.join(codes.toDF(end), end, "left_semi")
     warehouse.quarantine(ROUTES.name, concat_batches(*unknown), pair)
     new = known.join(routes.read(), pair, "left_anti")
-    return routes.append(assign_ids(new, pair, after=routes.last_id()))
+    return routes.append(assign_ids(new, pair, after=routes.last_id()), label)
 
 
 def with_direct_km(rows: DataFrame, airports: DataFrame, start: str, end: str) -> DataFrame:

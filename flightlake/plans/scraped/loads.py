@@ -63,7 +63,7 @@ def scrape_requests(flights: DataFrame, pages: DataFrame, base_url: str = TRACKE
 
 
 @temporary_stages()
-def store_scraped_flights(warehouse: Warehouse, pages: DataFrame) -> int:
+def store_scraped_flights(warehouse: Warehouse, pages: DataFrame, label: str = "") -> int:
     """Append the rows of the pages that are not loaded yet.
 
     ``scraped_pages`` then records for each page whether it had the table and how many rows were too short.
@@ -71,7 +71,7 @@ def store_scraped_flights(warehouse: Warehouse, pages: DataFrame) -> int:
     """
     loaded_pages = warehouse.table(SCRAPED_PAGES)
     tables = materialize(extract_tables(pages.join(loaded_pages.read(), "page_id", "left_anti")))
-    written = warehouse.table(SCRAPED_FLIGHTS).append_new(flight_rows(tables))
+    written = warehouse.table(SCRAPED_FLIGHTS).append_new(flight_rows(tables), label)
     complete = F.array_size(F.filter("rows", has_all_cells))
     counts = tables.select(
         "page_id",

@@ -7,22 +7,24 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.operators.relational import concat_batches
 from flightlake.sources.table import Table
 
 Step = Callable[[str], DataFrame]
 
 
-def run_steps(journal: Table, steps: Mapping[str, Step]) -> DataFrame:
+def run_steps(journal: Table, steps: Mapping[str, Step], label: str = "") -> DataFrame:
     """Run the steps in order and return the reports of this run, which ``journal`` keeps under ``run``.
 
     A step gets a label for its writes, the same one after a restart, and returns its report. If the latest run
-    did not reach its last step, it is resumed and its finished steps are passed over.
+    did not reach its last step, it is resumed and its finished steps are passed over. A run that is itself a step
+    of another passes on its ``label``, and is then not repeated even if it had finished.
     """
-    last_step = list(steps)[-1]
-    finished = {version.label for version in journal.folder.versions()}
-    run = 1 + sum(label.endswith(f".{last_step}") for label in finished)
-    for name, step in steps.items():
-        label = f"{journal.schema.name}.run{run}.{name}"
-        if label not in finished:
-            journal.append(step(label).withColumn("run", F.lit(run)), label)
-    return journal.read().where(F.col("run") == run).drop("run")
+    run = journal.note("finished_runs", 0) + 1
+    prefix = label or f"{journal.schema.name}.run{run}"
+    labels = [f"{prefix}.{name}" for name in steps]
+    for own_label, step in zip(labels, steps.values()):
+        if not journal.folder.find(own_label):
+            notes = {"finished_runs": run} if own_label == labels[-1] else None
+            journal.append(step(own_label).withColumn("run", F.lit(run)), own_label, notes)
+    return concat_batches(*map(journal.written, labels)).drop("run")

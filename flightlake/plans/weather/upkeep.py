@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.times import utc_date
 from flightlake.schemas import DATE, LONG, WEATHER_DOCS, Split
-from flightlake.sources.inputs import read_table
 from flightlake.sources.json_lines import append_documents, read_documents
+from flightlake.sources.table import Table
 from flightlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,10 +50,13 @@ def expire_weather(
 
     The history is left intact, because past flights are joined to past weather.
     """
-    history = read_table(spark, data_dir, WEATHER_DOCS)
-    live = Warehouse(spark, warehouse_dir).table(LIVE_WEATHER)
-    kept = live.replace(unexpired(history, as_of, ttl_seconds))
-    log.info("%d weather documents had expired at %s", history.count() - kept, as_of.isoformat())
+    warehouse = Warehouse(spark, warehouse_dir)
+    first_day = (as_of - timedelta(seconds=ttl_seconds)).astimezone(UTC).date()
+    recent = warehouse.current(WEATHER_DOCS, data_dir, (first_day, date.max))
+    live = warehouse.table(LIVE_WEATHER)
+    kept = live.replace(unexpired(recent, as_of, ttl_seconds))
+    loaded = next(filter(Table.exists, (Table(spark, root, WEATHER_DOCS) for root in (warehouse.root, data_dir))), None)
+    log.info("%d weather documents had expired at %s", (loaded or recent).count() - kept, as_of.isoformat())
     return live.read().drop("weather")
 
 
@@ -61,8 +64,8 @@ def compact_weather_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Store the weather history by UTC day without its copies; with ``day``, rewrite only that day."""
-    documents = read_table(spark, data_dir, WEATHER_DOCS)
-    history = Warehouse(spark, warehouse_dir).table(WEATHER_HISTORY)
+    warehouse = Warehouse(spark, warehouse_dir)
+    documents, history = warehouse.current(WEATHER_DOCS, data_dir, day and (day, day)), warehouse.table(WEATHER_HISTORY)
     if day:
         whole_day = (datetime.combine(day, moment, UTC) for moment in (time.min, time.max))
         documents = documents.where(F.col("timestamp").between(*whole_day))
@@ -72,8 +75,9 @@ def compact_weather_history(
 
 def export_weather_documents(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the documents as nested JSON Lines for a document store, and return them as read back."""
-    with Warehouse(spark, warehouse_dir).folder("weather_export").new_version() as path:
-        append_documents(read_table(spark, data_dir, WEATHER_DOCS), path)
+    warehouse = Warehouse(spark, warehouse_dir)
+    with warehouse.folder("weather_export").new_version() as path:
+        append_documents(warehouse.current(WEATHER_DOCS, data_dir), path)
     return read_documents(spark, path, WEATHER_DOCS).select(
         "doc_id", "airport", "timestamp", "valid_until", F.isnotnull("weather").alias("has_weather"), "weather.*"
     )

@@ -49,6 +49,11 @@ class TableSchema:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {field.type}" for name, field in self.fields.items())
 
+    @property
+    def serial(self) -> str | None:
+        """The key's column, if the key is one number."""
+        return self.key[0] if [self.fields[name].type for name in self.key] == ["bigint"] else None
+
     @property
     def parents(self) -> dict[str, TableSchema]:
         """The table that each foreign-key column points to."""
@@ -194,7 +199,9 @@ FLIGHTS = TableSchema(
     ),
 )
 
-FLIGHT_HISTORY = FLIGHTS.derive("flight_history", delay_on_departure=INTERVAL, delay_on_arrival=INTERVAL)
+FLIGHT_HISTORY = FLIGHTS.derive(
+    "flight_history", Split("departure_schedule_date"), delay_on_departure=INTERVAL, delay_on_arrival=INTERVAL
+)
 
 WEATHER_DOCS = TableSchema(
     "weather_docs",

@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from flightlake.functions.numbers import nan_to_null
 from flightlake.schemas import FLIGHT_HISTORY, FLIGHTS, TableSchema
+from flightlake.session import hadoop_location
 from flightlake.sources.table import Table
 
 
-def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
+def has_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> bool:
+    files, location = hadoop_location(spark, f"{data_dir}/{schema.name}.parquet")
+    return files.exists(location) or Table(spark, data_dir, schema).exists()
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, schema: TableSchema, days: tuple[date, date] | None = None
+) -> DataFrame:
     """Scan a table with its declared schema. NaN is read as null.
 
     ``data_dir`` may also be a warehouse, so that reports can run on the loaded tables. The flight history then
-    stands in for the flights feed.
+    stands in for the flights feed, and of a table split by day, only the first to last of ``days`` are opened.
     """
     loaded = Table(spark, data_dir, FLIGHT_HISTORY if schema is FLIGHTS else schema)
     if loaded.exists():
-        return loaded.read().select(schema.columns)
+        return loaded.read(days and loaded.periods(*days)).select(schema.columns)
     return _without_nan(spark.read.schema(schema.ddl).parquet(f"{data_dir}/{schema.name}.parquet"))
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
+from functools import cache
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.times import utc_date
 from flightlake.operators.constraints import conform
 from flightlake.schemas import TableSchema
-from flightlake.sources.folders import Mode, VersionedFolder
+from flightlake.sources.folders import Mode, Notes, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +30,8 @@ class Table:
 
     A write with a ``label`` happens at most once, which makes replaying a batch harmless. A split table can be
     read and replaced by *period*: the ISO date on which a day or month starts, or :data:`UNDATED`.
+
+    Each write notes which write last touched each period, so reading a period visits only that period's writes.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: TableSchema):
@@ -37,41 +42,62 @@ class Table:
     def exists(self) -> bool:
         return self.folder.latest() is not None
 
-    def create(self, rows: DataFrame | None = None) -> Table:
+    def create(self, rows: DataFrame | None = None, notes: Notes | None = None) -> Table:
         """Create the table, empty or with ``rows``, unless it exists."""
         if not self.exists():
-            self.append(self._scan([]) if rows is None else rows)
+            self.append(self._scan([]) if rows is None else rows, notes=notes)
         return self
 
-    def paths(self, periods: Periods | None = None) -> list[str]:
-        """The folders that hold the current rows."""
-        current = self._current()
-        return [path for period in current if periods is None or period in periods for path in current[period]]
+    def note(self, name: str, default: Any = None) -> Any:
+        """What the latest write to leave a note of that name said."""
+        latest = self.folder.latest()
+        return latest.notes.get(name, default) if latest else default
+
+    def paths(self, periods: Periods | None = None, after: int = 0) -> list[str]:
+        """The folders that hold the current rows, or those that the writes with a number above ``after`` added."""
+
+        @cache
+        def heads_before(number: int) -> dict[str, str]:
+            version = self.folder.as_of(number - 1)
+            return version.notes["heads"] if version else {}
+
+        found = []
+        for period, name in sorted(self.note("heads", {}).items()):
+            while name and (periods is None or period in periods):
+                number, mode, _ = name.split("-", 2)
+                if int(number) <= after:
+                    break
+                found.append(self._part(f"{self.folder.path}/{name}", period))
+                name = mode == "append" and heads_before(int(number)).get(period)
+        return found
 
     def obsolete_paths(self) -> list[str]:
         """The finished writes of which no row is current. They can be deleted once nobody reads them any more."""
-        current = set(self.paths())
-        superseded = self.folder.versions()[:-1]
-        return [version.path for version in superseded if current.isdisjoint(self._parts(version.path).values())]
+        current = {path.partition("/period=")[0] for path in self.paths()}
+        return [version.path for version in self.folder.versions()[:-1] if version.path not in current]
 
-    def read(self, periods: Periods | None = None) -> DataFrame:
-        """The rows as they are now; later writes do not change the result."""
-        return self._scan(self.paths(periods))
+    def read(self, periods: Periods | None = None, after: int = 0) -> DataFrame:
+        """The rows in :meth:`paths` as they are now; later writes do not change the result."""
+        return self._scan(self.paths(periods, after))
 
     def written(self, label: str = "") -> DataFrame:
         """The rows of the write with that label, or of the latest write."""
         return self._scan_version((self.folder.find(label) if label else self.folder.latest()).path)
 
-    def last_id(self, column: str = "id") -> int:
-        """The id after which new ones start. Ids only grow, so the latest write with rows holds it."""
-        for version in reversed(self.folder.versions()):
-            greatest = self._scan_version(version.path).agg(F.max(column)).first()[0]
-            if greatest is not None:
-                return greatest
-        return 0
+    def count(self) -> int:
+        """The number of rows, which needs no scan unless single periods have been replaced."""
+        noted = self.note("rows", 0)
+        return self.read().count() if noted is None else noted
+
+    def last_id(self) -> int:
+        """The greatest id that the table has ever held or reserved, after which new ones start."""
+        return self.note("last_id") or 0
 
-    def periods(self) -> set[str]:
-        return set(self._current())
+    def periods(self, first: date = date.min, last: date = date.max) -> set[str]:
+        """The periods that have rows and start from ``first`` to ``last``, and any that is no plain date."""
+        stored = set(self.note("heads", {}))
+        dated = {period for period in stored if str(date.min) <= period <= str(date.max)}
+        return {period for period in dated if str(first) <= period <= str(last)} | (stored - dated)
 
     def period(self) -> Column:
         """The period that a row belongs to."""
@@ -86,20 +112,25 @@ class Table:
             return None
         return {period for (period,) in rows.select(self.period()).distinct().collect()}
 
-    def append(self, rows: DataFrame, label: str = "") -> int:
-        return self._write(rows, "append", label)
+    def append(self, rows: DataFrame, label: str = "", notes: Notes | None = None) -> int:
+        return self._write(rows, "append", label, notes=notes)
 
-    def append_new(self, rows: DataFrame, label: str = "") -> int:
+    def append_new(self, rows: DataFrame, label: str = "", notes: Notes | None = None) -> int:
         """Append the rows whose key is not stored yet, looking only at the periods that they fall into."""
         if self.exists():
             rows = rows.join(self.read(self.periods_of(rows)), list(self.schema.key), "left_anti")
-        return self.append(rows, label)
+        return self.append(rows, label, notes)
 
     def replace(
-        self, rows: DataFrame, periods: Periods | None = None, label: str = "", check: Check | None = None
+        self,
+        rows: DataFrame,
+        periods: Periods | None = None,
+        label: str = "",
+        check: Check | None = None,
+        notes: Notes | None = None,
     ) -> int:
         """Replace the whole table, or only ``periods``. If ``check`` rejects the new rows, the old ones stay."""
-        return self._write(rows, "replace" if periods is None else "patch", label, periods or (), check)
+        return self._write(rows, "replace" if periods is None else "patch", label, periods or (), check, notes)
 
     def upsert(self, rows: DataFrame, label: str = "") -> int:
         """Store the rows in place of those with the same key, rewriting only the periods they fall into."""
@@ -108,47 +139,53 @@ class Table:
         return self.replace(others.unionByName(rows), periods, label)
 
     def _write(
-        self, rows: DataFrame, mode: Mode, label: str, periods: Periods = (), check: Check | None = None
+        self,
+        rows: DataFrame,
+        mode: Mode,
+        label: str,
+        periods: Periods = (),
+        check: Check | None = None,
+        notes: Notes | None = None,
     ) -> int:
-        if label and self.folder.find(label):
-            return self.written(label).count()
+        if label and (done := self.folder.find(label)):
+            return done.notes["written"]
         rows = conform(rows, self.schema)
         if self.schema.split:
             # Rebalancing gives a quiet period one file and shares a busy one between tasks.
             rows = rows.withColumn("period", self.period()).hint("rebalance", "period")
-        observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows")).write
-        with self.folder.new_version(mode, label) as path:
+        observation, notes = Observation(), dict(notes or {})
+        greatest_id = F.max(self.schema.serial or F.lit(None).cast("bigint")).alias("greatest_id")
+        writer = rows.observe(observation, F.count("*").alias("rows"), greatest_id).write
+        with self.folder.new_version(mode, label, notes) as path:
             writer.parquet(path, partitionBy="period" if self.schema.split else None)
-            # A replaced period without rows still needs its folder, to hide the rows that it had.
-            for period in periods:
-                self.folder.make_folder(f"{path}/period={period}")
             if check:
                 check(self._scan_version(path))
-        count = observation.get["rows"]
-        log.info("%s: wrote %d rows to %s", self.schema.name, count, path)
-        return count
-
-    def _parts(self, version_path: str) -> dict[str, str]:
-        if not self.schema.split:
-            return {UNDATED: version_path}
-        return {path.rpartition("=")[2]: path for path in self.folder.glob(f"{version_path}/period=*")}
-
-    def _current(self) -> dict[str, list[str]]:
-        current: dict[str, list[str]] = {}
-        replaced: set[str] = set()
-        for version in reversed(self.folder.versions()):
-            parts = self._parts(version.path)
-            for period in sorted(parts.keys() - replaced):
-                current.setdefault(period, []).append(parts[period])
-            if version.mode == "replace":
-                break
-            if version.mode == "patch":
-                replaced.update(parts)
-        return current
+            notes.update(self._contents_after(path, mode, periods, **observation.get) | notes)
+        log.info("%s: wrote %d rows to %s", self.schema.name, notes["written"], path)
+        return notes["written"]
+
+    def _contents_after(
+        self, path: str, mode: Mode, replaced: Periods, rows: int, greatest_id: int | None
+    ) -> dict[str, Any]:
+        latest = self.folder.latest()
+        before = latest.notes if latest else {"heads": {}, "rows": 0, "last_id": None}
+        heads = {} if mode == "replace" else {p: name for p, name in before["heads"].items() if p not in replaced}
+        added_to = {"append": before["rows"], "replace": 0, "patch": None}[mode]
+        return {
+            "heads": heads | dict.fromkeys(self._periods_in(path) if rows else (), path.rpartition("/")[2]),
+            "written": rows,
+            "rows": None if added_to is None else added_to + rows,
+            "last_id": max({greatest_id, before["last_id"]} - {None}, default=None),
+        }
+
+    def _periods_in(self, version_path: str) -> list[str]:
+        return self.folder.subfolders(version_path, "period=") if self.schema.split else [UNDATED]
+
+    def _part(self, version_path: str, period: str) -> str:
+        return f"{version_path}/period={period}" if self.schema.split else version_path
 
     def _scan_version(self, version_path: str) -> DataFrame:
-        return self._scan(list(self._parts(version_path).values()))
+        return self._scan([self._part(version_path, period) for period in self._periods_in(version_path)])
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if paths:

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.operators.constraints import ConstraintError
 from flightlake.schemas import STRING, TableSchema
 from flightlake.session import scratch_path
 from flightlake.sources.folders import VersionedFolder
-from flightlake.sources.inputs import read_table
+from flightlake.sources.inputs import has_table, read_table
 from flightlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# The label of the write that copies an input table into the warehouse.
+SEED = "seed"
+
 
 class Warehouse:
     """A root folder for tables, quarantines, exports and stream checkpoints.
@@ -34,14 +39,45 @@ class Warehouse:
         return Table(self.spark, self.root, schema)
 
     def working_copy(self, schema: TableSchema, data_dir: str) -> Table:
-        """The warehouse's copy of an input table, made on first use. The input is never changed."""
+        """The warehouse's copy of an input table, made or completed on first use. The input is never changed."""
         table = self.table(schema)
-        return table if table.exists() else table.create(read_table(self.spark, data_dir, schema))
-
-    def current(self, schema: TableSchema, data_dir: str) -> DataFrame:
-        """A table as earlier jobs left it: its working copy if there is one, otherwise the input."""
+        if not table.exists():
+            table.append(read_table(self.spark, data_dir, schema), SEED)
+        elif (reserved := table.note("reserved")) is not None and self._has_input(schema, data_dir):
+            stored = read_table(self.spark, data_dir, schema)
+            if table.count() and not stored.where(F.col(schema.serial) > reserved).isEmpty():
+                raise ConstraintError(
+                    f"{schema.name} in {data_dir} has ids above {reserved}, from where {self.root} has numbered "
+                    "rows of its own. Load both into a new warehouse."
+                )
+            table.append(stored, SEED, {"reserved": None})
+        return table
+
+    def continuation(self, schema: TableSchema, data_dir: str) -> Table:
+        """The table for a load that adds to an input table but needs none of its rows.
+
+        If it is new, it starts empty with the input's ids reserved, so that :meth:`working_copy` can add their rows.
+        """
         table = self.table(schema)
-        return table.read() if table.exists() else read_table(self.spark, data_dir, schema)
+        if table.exists():
+            return table
+        reserved = 0
+        if self._has_input(schema, data_dir):
+            reserved = read_table(self.spark, data_dir, schema).agg(F.max(schema.serial)).first()[0] or 0
+        return table.create(notes={"reserved": reserved, "last_id": reserved})
+
+    def current(self, schema: TableSchema, data_dir: str, days: tuple[date, date] | None = None) -> DataFrame:
+        """A table as earlier jobs left it: its working copy if there is one, otherwise the input.
+
+        Every job that has a warehouse reads stored tables this way. ``days`` are those of :func:`read_table`.
+        """
+        if not self.table(schema).exists():
+            return read_table(self.spark, data_dir, schema, days)
+        table = self.working_copy(schema, data_dir)
+        return table.read(days and table.periods(*days))
+
+    def current_tables(self, data_dir: str, *schemas: TableSchema) -> list[DataFrame]:
+        return [self.current(schema, data_dir) for schema in schemas]
 
     def quarantined(self, load: str) -> Table:
         """What a load has set aside: each row's key, the rule it broke and the row itself as JSON."""
@@ -60,3 +96,6 @@ class Warehouse:
             rows.write.parquet(path)
         log.info("%s: published %s", name, path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _has_input(self, schema: TableSchema, data_dir: str) -> bool:
+        return data_dir.rstrip("/") != self.root and has_table(self.spark, data_dir, schema)

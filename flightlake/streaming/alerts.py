@@ -36,7 +36,7 @@ WEATHER_ALERTS = TableSchema(
         "max_wind_speed": DOUBLE,
     },
     key=("airport", "alert_start"),
-    split=Split("alert_start", "month"),
+    split=Split("alert_start"),
 )
 
 
@@ -69,16 +69,20 @@ def merge_overlapping(alerts: DataFrame) -> DataFrame:
 
 
 def update_alerts(alerts: Table, reports: DataFrame, label: str) -> None:
-    """Merge severe reports into the months that hold them or an alert that they may extend."""
+    """Merge severe reports into the days that hold them or an alert that they may extend.
+
+    Each write notes from when to when each day's alerts last, so no other day is opened.
+    """
     new = materialize(_pooled(reports.withColumn("pool", time_slot("alert_start", HOUR))))
-    spans = new.groupBy("airport").agg(F.min("alert_start").alias("first"), F.max("alert_end").alias("last"))
-    reached = (
-        alerts.read()
-        .join(spans, "airport")
-        .where((F.col("alert_start") < F.col("last")) & (F.col("alert_end") > F.col("first")))
-    )
-    months = alerts.periods_of(new.unionByName(reached.select(new.columns)))
-    alerts.replace(merge_overlapping(alerts.read(months).unionByName(new)), months, label)
+    stored_spans, new_spans = alerts.note("spans", {}), _spans(alerts, new)
+    days = set(new_spans) | {
+        day
+        for day, (start, end) in stored_spans.items()
+        if any(start <= last and first <= end for first, last in new_spans.values())
+    }
+    merged = materialize(merge_overlapping(alerts.read(days).unionByName(new)))
+    spans = {day: span for day, span in stored_spans.items() if day not in days} | _spans(alerts, merged)
+    alerts.replace(merged, days, label, notes={"spans": spans})
 
 
 def stream_severe_weather_alerts(
@@ -95,6 +99,11 @@ def stream_severe_weather_alerts(
     return alerts.read()
 
 
+def _spans(table: Table, alerts: DataFrame) -> dict[str, list[int]]:
+    spans = alerts.groupBy(table.period()).agg(F.min(F.unix_seconds("alert_start")), F.max(F.unix_seconds("alert_end")))
+    return {day: span for day, *span in spans.collect()}
+
+
 def _pooled(alerts: DataFrame) -> DataFrame:
     return (
         alerts.groupBy("airport", "pool")

@@ -47,5 +47,6 @@ def stream_delay_files(
 ) -> DataFrame:
     """Carry each landing delay file into the statistics and the historical table once, and report per file."""
     job = StreamJob(DELAY_FILES.name, Warehouse(spark, warehouse_dir), data_dir, files_per_batch, interval)
+    job.warehouse.continuation(TRACED_DELAY_STATS, data_dir)
     job.run(job.follow(DELAY_FILES), partial(load_and_derive, job.warehouse))
     return file_report(job.warehouse)

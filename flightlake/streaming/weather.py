@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.functions.numbers import ratio
 from flightlake.operators.relational import all_present, dedupe_last
 from flightlake.operators.staging import materialize
-from flightlake.plans.weather.ingest import ingested_documents, store_weather
+from flightlake.plans.weather.ingest import TRACED_WEATHER_DOCS, ingested_documents, store_weather
 from flightlake.schemas import (
     DOUBLE,
     INT,
@@ -21,6 +24,7 @@ from flightlake.schemas import (
     TableSchema,
 )
 from flightlake.sources.responses import successful
+from flightlake.sources.table import Table
 from flightlake.sources.warehouse import Warehouse
 from flightlake.streaming.runner import FILES_PER_BATCH, StreamJob
 
@@ -45,9 +49,11 @@ HOURLY_WEATHER = TableSchema(
         "mean_temperature": DOUBLE,
         "max_wind_speed": DOUBLE,
         "min_visibility": INT,
+        "temperatures": LONG,
+        "temperature_sum": DOUBLE,
     },
     key=("airport", "hour_start"),
-    split=Split("hour_start", "month"),
+    split=Split("hour_start"),
 )
 
 
@@ -63,21 +69,36 @@ def latest_weather(documents: DataFrame) -> DataFrame:
 
 
 def hourly_weather(documents: DataFrame) -> DataFrame:
-    """Aggregates per airport and UTC hour. Works on a stream or a table."""
+    """Aggregates per airport and UTC hour, with the sum and count that let :func:`merge_hours` combine them."""
+    singles = placed_documents(documents).select(
+        "airport",
+        F.window("timestamp", "1 hour")["start"].alias("hour_start"),
+        F.lit(1).alias("documents"),
+        F.col("weather.wind_speed").alias("max_wind_speed"),
+        F.col("weather.visibility").alias("min_visibility"),
+        F.isnotnull("weather.temperature").cast("int").alias("temperatures"),
+        F.col("weather.temperature").alias("temperature_sum"),
+    )
+    return merge_hours(singles)
+
+
+def merge_hours(hours: DataFrame) -> DataFrame:
+    """One row per airport and hour from any number of partial ones."""
+    sums = (F.sum(name).alias(name) for name in ("documents", "temperatures", "temperature_sum"))
     return (
-        placed_documents(documents)
-        .groupBy("airport", F.window("timestamp", "1 hour"))
-        .agg(
-            F.count("*").alias("documents"),
-            F.avg("weather.temperature").alias("mean_temperature"),
-            F.max("weather.wind_speed").alias("max_wind_speed"),
-            F.min("weather.visibility").alias("min_visibility"),
-        )
-        .withColumn("hour_start", F.col("window.start"))
-        .select(HOURLY_WEATHER.columns)
+        hours.groupBy(*HOURLY_WEATHER.key)
+        .agg(*sums, F.max("max_wind_speed").alias("max_wind_speed"), F.min("min_visibility").alias("min_visibility"))
+        .withColumn("mean_temperature", ratio("temperature_sum", "temperatures"))
     )
 
 
+def update_hourly_weather(table: Table, documents: DataFrame, label: str) -> None:
+    """Add a batch to the days that it touches. The table is the only state, so none builds up in the stream."""
+    new = materialize(hourly_weather(documents))
+    days = table.periods_of(new)
+    table.replace(merge_hours(table.read(days).unionByName(new)), days, label)
+
+
 def stream_weather_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -88,7 +109,8 @@ def stream_weather_ingest(
     """Turn weather polls into documents as they land, each response once, and return the documents."""
     job = StreamJob("weather_ingest", Warehouse(spark, warehouse_dir), data_dir, files_per_batch, interval)
     polls = successful(job.follow(RESPONSES), "weather")
-    job.run(polls, lambda responses, _label: store_weather(job.warehouse, responses))
+    job.warehouse.continuation(TRACED_WEATHER_DOCS, data_dir)
+    job.run(polls, partial(store_weather, job.warehouse))
     return ingested_documents(job.warehouse)
 
 
@@ -101,7 +123,10 @@ def stream_latest_weather(
 ) -> DataFrame:
     """Keep a table of each airport's newest weather; a late, older document never replaces a newer one."""
     job = StreamJob(LATEST_WEATHER.name, Warehouse(spark, warehouse_dir), data_dir, files_per_batch, interval)
-    return _upsert_updates(job, latest_weather(job.follow(WEATHER_DOCS)), LATEST_WEATHER)
+    table, updates = job.warehouse.table(LATEST_WEATHER), latest_weather(job.follow(WEATHER_DOCS))
+    # Every action on a batch would update the state store again, so the changed rows are staged once.
+    job.run(updates, lambda changed, label: table.upsert(materialize(changed), label), output_mode="update")
+    return table.read()
 
 
 def stream_weather_hourly(
@@ -113,11 +138,6 @@ def stream_weather_hourly(
 ) -> DataFrame:
     """Keep hourly weather aggregates per airport, correcting an hour whenever a late document arrives."""
     job = StreamJob(HOURLY_WEATHER.name, Warehouse(spark, warehouse_dir), data_dir, files_per_batch, interval)
-    return _upsert_updates(job, hourly_weather(job.follow(WEATHER_DOCS)), HOURLY_WEATHER)
-
-
-def _upsert_updates(job: StreamJob, aggregate: DataFrame, schema: TableSchema) -> DataFrame:
-    table = job.warehouse.table(schema)
-    # Every action on a batch would update the state store again, so the changed rows are staged once.
-    job.run(aggregate, lambda changed, label: table.upsert(materialize(changed), label), output_mode="update")
-    return table.read()
+    table = job.warehouse.table(HOURLY_WEATHER)
+    job.run(job.follow(WEATHER_DOCS), partial(update_hourly_weather, table))
+    return table.read().drop("temperatures", "temperature_sum")

@@ -1,4 +1,4 @@
-"""Stops a job at a chosen write, and changes session settings for the length of a test."""
+"""Stops a job at a chosen write, watches what it reads, and changes session settings for the length of a test."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.sources.folders import VersionedFolder
+from flightlake.sources.table import Table
 from flightlake.sources.warehouse import Warehouse
 
 _new_version = VersionedFolder.new_version
@@ -40,6 +41,21 @@ def stopped_while_writing(warehouse: Warehouse, table_name: str, published: bool
         del _stops[path]
 
 
+@contextmanager
+def opened_periods(warehouse: Warehouse, table_name: str) -> Iterator[set[str]]:
+    """Collect the periods that the block scans of a split table, or the writes that it scans of another."""
+    opened, scan, root = set(), Table._scan, warehouse.folder(table_name).path
+
+    def watched(table: Table, paths: list[str]) -> DataFrame:
+        if table.folder.path == root:
+            opened.update(path.rpartition("/")[2].removeprefix("period=") for path in paths)
+        return scan(table, paths)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_scan", watched)
+        yield opened
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session of its own, so that the settings do not reach other tests."""
     session = spark.newSession()

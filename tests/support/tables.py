@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.schemas import WEATHER_DOCS, WEATHER_READINGS, TableSchema
+from flightlake.plans.quality.table_checks import CHECKED_TABLES
+from flightlake.schemas import DELAY_FILES, HISTORY_PAGES, RESPONSES, WEATHER_DOCS, WEATHER_READINGS, TableSchema
+from flightlake.sources.master_pages import ENDPOINTS
 
 _TYPES = {
     "array<string>": pa.list_(pa.string()),
@@ -43,6 +45,14 @@ def write_table(data_dir: Path | str, schema: TableSchema, rows: list[dict]) ->
     pq.write_table(arrow_table(schema, rows), Path(data_dir) / f"{schema.name}.parquet")
 
 
+def write_inputs(data_dir: Path | str, **tables: list[dict]) -> str:
+    """Store all input tables: those given by name, and the others empty."""
+    for schema in (*CHECKED_TABLES, WEATHER_DOCS, DELAY_FILES, RESPONSES, HISTORY_PAGES):
+        write_table(data_dir, schema, tables.pop(schema.name, []))
+    assert not tables
+    return str(data_dir)
+
+
 def land(data_dir: Path | str, schema: TableSchema, rows: list[dict]) -> None:
     """Add one more file to a table that is a landing folder. A running stream never sees half of it."""
     folder = Path(data_dir) / f"{schema.name}.parquet"
@@ -75,6 +85,28 @@ def response(response_id: int, endpoint: str, body: object, **columns: object) -
     }
 
 
+def master_page(response_id: int, endpoint: str, *records: dict, more: bool = False, **columns: object) -> dict:
+    """A page of master data, the last of its run unless there is ``more``. Records are named "N" by default."""
+    resource, listing, entry = next(own for own in ENDPOINTS if own.name == endpoint).record_path.split(".")
+    named = [{"Names": {"Name": {"$": "N"}}} | record for record in records]
+    links = [{"@Rel": "next", "@Href": "https://api.example/next"}] * more
+    return response(response_id, endpoint, {resource: {listing: {entry: named}, "Meta": {"Link": links}}}, **columns)
+
+
+def poll(response_id: int, temperature: object, **body: object) -> dict:
+    """A weather response for the airport AAA."""
+    readings = {"main": {"temp": temperature}, "wind": {"speed": 1}, "weather": []}
+    return response(response_id, "weather", readings | body, airport="AAA")
+
+
+def schedule(response_id: int, origin: str, destination: str, *numbers: str, days: str = "1111111") -> dict:
+    """A response that offers these flights of the airline ZZ on 28 May 2025."""
+    carriers = ({"MarketingCarrier": {"AirlineID": "ZZ", "FlightNumber": number}} for number in numbers)
+    entries = [{"Flight": carrier, "OperatingDays": {"DaysOfOperation": days}} for carrier in carriers]
+    asked = {"origin": origin, "destination": destination, "flight_date": date(2025, 5, 28)}
+    return response(response_id, "schedules", {"ScheduleResource": {"Schedule": entries}}, **asked)
+
+
 def document(doc_id: int, airport: str, start: str, end: str | None, **readings: object) -> dict:
     """A weather document that is valid from ``start`` to ``end``, both in UTC."""
     return {
@@ -100,3 +132,29 @@ def flight(flight_id: int, departs: str | None = None, arrives: str | None = Non
             day, time = moment.split(" ", 1)
             row |= {f"{prefix}_date": datetime.fromisoformat(day).date(), f"{prefix}_time": time}
     return row | columns
+
+
+def page(page_id: int, flight_number: str, due: str, status: str, day: str = "28 May 2025") -> dict:
+    """A scraped page with one row. Pages with greater ids were fetched later."""
+    cells = ["", "", day, "", "", "", "", "", "", due, "", status]
+    return {
+        "page_id": page_id,
+        "flight_number": flight_number,
+        "fetched_at": utc(f"2025-06-01 00:{page_id:02d}"),
+        "html": f"<table id=tbl-datatable><tbody><tr class=data-row><td>{'<td>'.join(cells)}</table>",
+    }
+
+
+def delay_file(file_id: int, fetched: str, *lines: str) -> dict:
+    """A CSV file whose lines hold year, month, carrier, airport, arr_del15 and arr_delay."""
+    content = "\n".join(["year,month,carrier,airport,arr_del15,arr_delay", *lines]).encode()
+    return {"file_id": file_id, "file_name": "delays.csv", "fetched_at": utc(fetched), "content": content}
+
+
+def statistic(stat_id: int, month: int | None = 1, **columns: object) -> dict:
+    return {"id": stat_id, "year": 2025, "month": month, "carrier": "ZZ", "airport": "AAA", **columns}
+
+
+def route(route_id: int, origin: str | None, destination: str | None) -> dict:
+    ends = {"departure_airport": origin, "arrival_airport": destination}
+    return {"id": route_id, **ends, "distance": 0, "important": True}

@@ -17,13 +17,13 @@ from flightlake.schemas import (
     WEATHER_DOCS,
 )
 from flightlake.sources.warehouse import Warehouse
-from flightlake.streaming.alerts import stream_severe_weather_alerts
+from flightlake.streaming.alerts import WEATHER_ALERTS, severe_reports, stream_severe_weather_alerts, update_alerts
 from flightlake.streaming.delay_files import stream_delay_files
 from flightlake.streaming.flight_weather import FLIGHT_WEATHER, stream_flight_weather
-from flightlake.streaming.weather import LATEST_WEATHER, stream_latest_weather
+from flightlake.streaming.weather import HOURLY_WEATHER, LATEST_WEATHER, stream_latest_weather, update_hourly_weather
 from tests.support.comparing import as_tuples, assert_same_rows
-from tests.support.faults import stopped_while_writing
-from tests.support.tables import document, flight, land, stored_rows, utc, write_table
+from tests.support.faults import opened_periods, stopped_while_writing
+from tests.support.tables import document, flight, frame, land, stored_rows, utc, write_table
 
 # Each stream with the tables that it follows and the last table that it writes in a batch.
 STREAMS = {
@@ -126,3 +126,38 @@ def test_a_stream_with_an_interval_keeps_picking_up_files(spark, data_dir, wareh
         for query in session.streams.active:
             query.stop()
     assert as_tuples(running.result(), "doc_id", "documents") == [(1, 2)]
+
+
+def test_a_long_lived_document_widens_no_other_work(spark, data_dir, warehouse):
+    write_table(data_dir, AIRPORTS, [{"iata_code": code, "timezone": "UTC"} for code in ("AAA", "BBB")])
+    write_table(data_dir, ROUTES, [{"id": 1, "departure_airport": "AAA"}, {"id": 2, "departure_airport": "BBB"}])
+    feed = [flight(day + route, f"2025-05-{day} 10:00:00", route_id=route) for day in (10, 20) for route in (1, 2)]
+    land(data_dir, FLIGHTS, feed)
+    long_lived = document(1, "AAA", "2025-01-01", "2026-01-01")
+    land(data_dir, WEATHER_DOCS, [long_lived, document(2, "BBB", "2025-03-01", None)])
+    stream_flight_weather(spark, data_dir, warehouse.root)
+
+    land(data_dir, WEATHER_DOCS, [document(3, "BBB", "2025-05-10 09:00", "2025-05-10 10:30")])
+    with opened_periods(warehouse, "flight_weather_documents") as opened:
+        joined = stream_flight_weather(spark, data_dir, warehouse.root)
+    assert as_tuples(joined, "id", "doc_id") == [(11, 1), (12, 3), (21, 1), (22, None)]
+    assert opened == {"2025-05-10"}
+    assert as_tuples(warehouse.table(FLIGHT_WEATHER).written(), "id") == [(11,), (12,)]
+
+
+@pytest.mark.parametrize(
+    ("schema", "update"),
+    [
+        (HOURLY_WEATHER, update_hourly_weather),
+        (WEATHER_ALERTS, lambda table, documents, label: update_alerts(table, severe_reports(documents), label)),
+    ],
+)
+def test_a_batch_opens_only_the_days_that_it_can_change(spark, warehouse, schema, update):
+    def batch(*days):
+        return frame(spark, WEATHER_DOCS, [document(n, "AAA", f"2025-05-{n} 10:00", None, visibility=1) for n in days])
+
+    update(warehouse.table(schema), batch(10, 11, 12), "first")
+    with opened_periods(warehouse, schema.name) as opened:
+        update(warehouse.table(schema), batch(11), "second")
+    assert opened == {"2025-05-11"}
+    assert as_tuples(warehouse.table(schema).read(), "documents") == [(1,), (1,), (2,)]

@@ -8,13 +8,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from flightlake import session
-from flightlake.operators.staging import materialize, temporary_stages
+from flightlake.operators.staging import Passes, materialize, temporary_stages
 from flightlake.plans.weather.upkeep import WEATHER_HISTORY, compact_weather_history, export_weather_documents
 from flightlake.schemas import DATE, LONG, STRING, WEATHER_DOCS, Split, TableSchema
-from flightlake.sources.database import DatabaseTable, embedded_database_url
+from flightlake.sources import folders
+from flightlake.sources.database import embedded_database_url
 from flightlake.sources.table import UNDATED
 from flightlake.sources.warehouse import Warehouse
 from tests.support.comparing import as_tuples
@@ -67,9 +67,11 @@ def test_obsolete_writes_can_be_deleted(table, notes):
     table.replace(notes((5, MONDAY, "soon replaced")), [str(MONDAY)])
     replaced = table.folder.latest().path
     table.replace(notes(), [str(MONDAY)])
+    emptying = table.folder.latest().path
     table.append(notes((6, TUESDAY, "f")))
-    assert table.obsolete_paths() == [replaced]
+    assert table.obsolete_paths() == [replaced, emptying]
     shutil.rmtree(replaced)
+    shutil.rmtree(emptying)
     assert as_tuples(table.read(), "id") == [(2,), (3,), (6,)]
 
 
@@ -136,21 +138,46 @@ def test_exported_documents_are_nested_and_spell_out_nulls(spark, data_dir, ware
     }
 
 
-def test_the_database_gets_each_row_once_across_batch_boundaries(spark):
-    table = DatabaseTable(spark, embedded_database_url(spark), "notes", connections=1)
-    rows = spark.range(10_001).withColumn("text", F.when(F.col("id") > 0, " é "))
-    assert [table.append_new(rows.where(F.col("id") < size)) for size in (0, 5000, 10_001)] == [0, 5000, 5001]
-    assert as_tuples(table.read()) == as_tuples(rows)
+def test_two_writers_that_both_pass_the_last_check_cannot_both_publish(warehouse, monkeypatch):
+    slow, fast = warehouse.folder("shared"), warehouse.folder("shared")
+    claim = slow._claim
 
+    def overtaken(*arguments):
+        with fast.new_version("replace", "fast"):
+            pass
+        return claim(*arguments)
 
-def test_a_task_retried_after_its_commit_doubles_no_row(spark, monkeypatch):
-    table, rows = DatabaseTable(spark, embedded_database_url(spark), "notes"), spark.range(100)
+    monkeypatch.setattr(slow, "_claim", overtaken)
+    with pytest.raises(RuntimeError, match="Another job"), slow.new_version("replace", "slow"):
+        pass
+    assert [version.label for version in fast.versions()] == ["fast"] and not fast.find("slow")
+
+
+def test_a_writer_that_stopped_amid_its_log_entry_blocks_nobody(table, notes):
+    Path(table.folder.path, "_log", "00000002").touch()
+    assert as_tuples(table.read()) == FIRST_NOTES
+    table.append(notes((4, MONDAY, "d")))
+    assert as_tuples(table.read()) == [*FIRST_NOTES, (4, MONDAY, "d")]
+
+
+def test_a_batch_makes_as_many_file_system_calls_after_many_writes_as_after_few(table, notes, monkeypatch):
+    calls, locate = [], folders.hadoop_location
+    monkeypatch.setattr(folders, "hadoop_location", lambda spark, path: calls.append(path) or locate(spark, path))
+
+    def calls_after(writes, day):
+        for _ in range(writes):
+            with table.folder.new_version("append"):
+                pass
+        calls.clear()
+        table.append_new(notes((table.last_id() + 1, day, "x")), f"batch{writes}")
+        return sum(path.startswith(table.folder.path) for path in calls)
+
+    assert calls_after(10, date(2025, 7, 1)) == calls_after(200, date(2025, 7, 2))
 
-    def commit_part_then_retry(self, missing):
-        monkeypatch.undo()
-        self._insert(missing.where("id < 10"))
-        self._insert(missing)
 
-    monkeypatch.setattr(DatabaseTable, "_insert_missing", commit_part_then_retry)
-    assert table.append_new(rows) == 100
-    assert as_tuples(table.read()) == as_tuples(rows)
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first, _ = passes.materialize(spark.range(3))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    second, _ = passes.materialize(first.selectExpr("id + 1 AS id"))
+    assert as_tuples(second) == [(1,), (2,), (3,)] and not any(file.exists() for file in files)

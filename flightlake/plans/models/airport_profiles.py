@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.staging import materialize_measured
 from flightlake.plans.delay_stats.reports import CAUSE_SHARES, cause_shares
+from flightlake.plans.models.training import MAX_ITERATIONS, require_convergence
 from flightlake.schemas import DELAY_STATS
 from flightlake.session import concurrently
 from flightlake.sources.inputs import read_table
@@ -33,8 +34,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
     def fit(seed: int) -> KMeansModel:
         # The default solver fails when there are fewer distinct points than clusters.
-        means = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=1000, solver="row", predictionCol="cluster")
-        return means.fit(points)
+        means = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster")
+        model = means.fit(points)
+        require_convergence(model.summary.numIter)
+        return model
 
     runs = concurrently(profiles.sparkSession, *(partial(fit, seed) for seed in range(_RESTARTS)))
     return min(runs, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -14,7 +14,6 @@ from flightlake.plans.enrichment.weather_join import WEATHER_JOIN_TABLES, enrich
 from flightlake.plans.flights.facts import flight_facts, with_instants
 from flightlake.plans.models.late_arrival import CUTOFF
 from flightlake.plans.models.training import clamp, fit_linear, report_quality, save_model
-from flightlake.sources.inputs import read_tables
 from flightlake.sources.warehouse import Warehouse
 
 MODEL_NAME = "arrival_delay"
@@ -63,7 +62,7 @@ def predict_arrival_delay(
     The quality report compares the error with that of assuming that a flight arrives as late as it left.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    examples = arrival_delay_examples(*read_tables(spark, data_dir, *WEATHER_JOIN_TABLES))
+    examples = arrival_delay_examples(*warehouse.current_tables(data_dir, *WEATHER_JOIN_TABLES))
     model = save_model(warehouse, MODEL_NAME, train_arrival_delay(examples, cutoff))
     predicted = (F.col("departure_delay") + F.col("prediction")).alias("predicted_delay")
     estimates = model.transform(examples.where(F.col("flight_date") >= cutoff)).select(

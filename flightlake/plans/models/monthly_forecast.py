@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +12,13 @@ from flightlake.operators.staging import materialize
 from flightlake.plans.delay_stats.reports import current_stats
 from flightlake.plans.models.training import fit_logistic, probability, report_quality, save_model
 from flightlake.schemas import DELAY_STATS
-from flightlake.sources.inputs import read_table
 from flightlake.sources.warehouse import Warehouse
 
 MODEL_NAME = "monthly_delay_rate"
-INPUTS = ["carrier", "airport", "pairing", "season"]
+INPUTS = ["carrier", "airport", "season"]
+PAIRING = ["carrier", "airport"]
 SHRINKAGE = 50.0
+PRIOR_FLIGHTS = 300
 
 
 def monthly_examples(stats: DataFrame) -> DataFrame:
@@ -30,14 +32,13 @@ def monthly_examples(stats: DataFrame) -> DataFrame:
             "arr_flights",
             "arr_del15",
             ratio("arr_del15", "arr_flights").alias("actual_rate"),
-            F.concat_ws("@", "carrier", "airport").alias("pairing"),
             F.col("month").cast("string").alias("season"),
         )
     )
 
 
 def train_monthly_rate(months: DataFrame) -> PipelineModel:
-    """Fit the odds of a late arrival as a product of carrier, airport, pairing and calendar-month effects.
+    """Fit the odds of a late arrival as a product of carrier, airport and calendar-month effects.
 
     Months with the same inputs are pooled into a late and an on-time example, weighted by their flights.
     """
@@ -46,6 +47,19 @@ def train_monthly_rate(months: DataFrame) -> PipelineModel:
     return fit_logistic(outcomes, INPUTS, SHRINKAGE)
 
 
+def pairing_effects(model: PipelineModel, months: DataFrame) -> DataFrame:
+    """The log-odds ``effect`` that each carrier at each airport adds to the model, shrunk where flights are few.
+
+    Pairings grow with the data, so they are a table and not coefficients. An effect sets the pairing's own odds
+    against those that the model expects, after adding ``PRIOR_FLIGHTS`` flights that are late as often as expected.
+    """
+    flights = F.sum("arr_flights")
+    expected = F.sum(F.col("arr_flights") * probability()) / flights
+    shrunk = (F.sum("arr_del15") + PRIOR_FLIGHTS * expected) / (flights + PRIOR_FLIGHTS)
+    effect = F.log(ratio(shrunk * (1 - expected), expected * (1 - shrunk)))
+    return model.transform(months).groupBy(PAIRING).agg(effect.alias("effect"))
+
+
 def forecast_monthly_delay_rate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_year: int = 2025
 ) -> DataFrame:
@@ -54,11 +68,15 @@ def forecast_monthly_delay_rate(
     The quality report compares the error, weighted by flights, with that of always forecasting the past rate.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    months = materialize(monthly_examples(read_table(spark, data_dir, DELAY_STATS)))
+    months = materialize(monthly_examples(warehouse.current(DELAY_STATS, data_dir)))
     past = months.where(F.col("year") < first_year)
     model = save_model(warehouse, MODEL_NAME, train_monthly_rate(past))
-    forecasts = model.transform(months.where(F.col("year") >= first_year)).select(
-        "carrier", "airport", "year", "month", "arr_flights", "actual_rate", probability().alias("forecast_rate")
+    effects = warehouse.hand_over(f"models/{MODEL_NAME}_pairings", pairing_effects(model, past))
+    rate = 1 / (1 + F.exp(-vector_to_array("rawPrediction")[1] - F.coalesce("effect", F.lit(0.0))))
+    forecasts = (
+        model.transform(months.where(F.col("year") >= first_year))
+        .join(effects, PAIRING, "left")
+        .select(*PAIRING, "year", "month", "arr_flights", "actual_rate", rate.alias("forecast_rate"))
     )
 
     def weighted_error(forecast: Column) -> Column:

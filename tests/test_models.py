@@ -17,14 +17,23 @@ from flightlake.plans.models.late_arrival import (
     predict_late_arrival,
     score_late_arrival,
 )
-from flightlake.plans.models.selection import CANDIDATES
-from flightlake.plans.models.training import classifier_quality, load_model
+from flightlake.plans.models.monthly_forecast import forecast_monthly_delay_rate
+from flightlake.plans.models.selection import CANDIDATES, SELECTED_MODEL_NAME, select_delay_model
+from flightlake.plans.models.training import (
+    MAX_ITERATIONS,
+    FittingError,
+    classifier_quality,
+    fit_logistic,
+    load_model,
+    probability,
+    require_convergence,
+)
 from flightlake.schemas import AIRPORTS, DELAY_STATS, FLIGHTS, ROUTES, WEATHER_DOCS
 from flightlake.sources.inputs import read_tables
 from flightlake.streaming.flights import stream_late_risk_scores
 from tests.support.comparing import as_tuples, assert_same_rows, defined
 from tests.support.faults import stopped_while_writing
-from tests.support.tables import land, stored_rows, write_table
+from tests.support.tables import flight, land, stored_rows, write_inputs, write_table
 
 
 @pytest.fixture(scope="module")
@@ -103,10 +112,12 @@ def test_the_factors_share_the_prediction_and_the_strong_ones_matter(trained):
     assert (factors.auc_drop[["weather", "airline", "time_of_day"]] > 0.005).all()
 
 
-def test_the_candidate_with_the_least_loss_is_selected(trained):
+def test_the_candidate_with_the_least_loss_is_selected(trained, sample_dir):
     backtests = trained("select_delay_model")
     weeks = sorted(set(backtests.week_start))
-    assert len(backtests) == 3 * len(CANDIDATES) and set(np.diff(weeks)) == {timedelta(weeks=1)}
+    days = defined("flight_moments", sample_dir).to_pandas().dropna(subset=["flight_date", "arrival_delay"]).flight_date
+    assert weeks == sorted({day - timedelta(day.weekday()) for day in days})[1:]
+    assert len(backtests) == len(weeks) * len(CANDIDATES)
     losses = (backtests.log_loss * backtests.flights).groupby(backtests.model).sum()
     assert set(backtests[backtests.selected].model) == {losses.idxmin()} != {"schedule_only"}
 
@@ -143,3 +154,42 @@ def test_streamed_scores_equal_those_of_the_saved_model(spark, awkward_dir, data
     examples = late_arrival_examples(*read_tables(spark, awkward_dir, *EXAMPLE_TABLES))
     examples = examples.where(f"flight_date >= '{CUTOFF}'")
     assert_same_rows(streamed, score_late_arrival(load_model(warehouse, MODEL_NAME), examples).select(streamed.columns))
+
+
+def test_the_forecast_holds_its_own_with_over_100_000_pairings_and_reports_its_error(spark, data_dir, warehouse):
+    spark.range(2 * 120_000).selectExpr(
+        "id",
+        "int(2024 + id % 2) AS year",
+        "1 AS month",
+        "string(id div 2 % 300) AS carrier",
+        "string(id div 600) AS airport",
+        "2000 AS arr_flights",
+        "int(100 + pmod(xxhash64(id div 2), 600)) AS arr_del15",
+    ).write.parquet(f"{data_dir}/delay_stats.parquet")
+    forecast_monthly_delay_rate(spark, data_dir, warehouse.root)
+    report = spark.read.parquet(warehouse.folder("model_quality/monthly_delay_rate").latest().path).first()
+    assert report.months == 120_000 and report.mean_absolute_error < 0.2 * report.baseline_error
+
+
+def test_no_two_values_share_a_coefficient(spark):
+    examples = spark.range(20_000).selectExpr("string(id) AS code", "double(id % 2) AS label", "50D AS weight")
+    scored = fit_logistic(examples, ["code"], shrinkage=1.0).transform(examples)
+    assert scored.where((probability() > 0.9) != (scored.label == 1)).isEmpty()
+
+
+def test_a_fit_that_reaches_the_safety_limit_is_an_error():
+    require_convergence(MAX_ITERATIONS - 1)
+    with pytest.raises(FittingError, match="not converged"):
+        require_convergence(MAX_ITERATIONS)
+
+
+def test_the_selected_model_is_saved_and_can_score(spark, data_dir, warehouse):
+    def daily(number, hour, minutes_late):
+        start = f"2025-05-{number // 2 + 5:02d} {hour}"
+        return flight(number, f"{start}:00:00", f"{start}:10:00", landed=f"{start}:{10 + minutes_late}:00")
+
+    write_inputs(data_dir, flights=[daily(n, *((20, 30) if n % 2 else (10, 0))) for n in range(28)])
+    assert select_delay_model(spark, data_dir, warehouse.root).where("selected").count() == 1
+    examples = late_arrival_examples(*read_tables(spark, data_dir, *EXAMPLE_TABLES))
+    scores = score_late_arrival(load_model(warehouse, SELECTED_MODEL_NAME), examples)
+    assert scores.where("is_late = (late_probability > 0.5)").count() == 28

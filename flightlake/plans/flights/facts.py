@@ -57,6 +57,11 @@ def newest_versions(facts: DataFrame, *columns: str) -> DataFrame:
     return facts.where(all_present(FLIGHT_KEY)).groupBy(FLIGHT_KEY).agg(F.max("id").alias("id"), *newest)
 
 
+def newest_known(moment: str) -> Column:
+    """An aggregate over a flight's versions: the moment as the last delivered one that has it gives it."""
+    return F.max_by(moment, F.when(F.isnotnull(moment), F.col("id")))
+
+
 def route_ends(routes: DataFrame) -> DataFrame:
     return routes.select("id", "departure_airport", "arrival_airport").toDF("route_id", "origin", "destination")
 

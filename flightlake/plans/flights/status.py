@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions.times import wall_timestamp
 from flightlake.operators.relational import all_present
-from flightlake.plans.flights.facts import FLIGHT_KEY, MOMENTS, flight_facts
+from flightlake.plans.flights.facts import FLIGHT_KEY, MOMENTS, flight_facts, newest_known
 from flightlake.plans.summaries import update_summary
 from flightlake.schemas import DATE, FLIGHTS, LONG, STRING, WALL_CLOCK, Split, TableSchema
 from flightlake.sources.inputs import read_table
@@ -52,10 +52,6 @@ def current_status(versions: DataFrame) -> DataFrame:
 
     An advance notice that is delivered late therefore never erases an actual time.
     """
-
-    def newest_known(moment: str) -> Column:
-        return F.max_by(moment, F.when(F.isnotnull(moment), F.col("id")))
-
     return versions.groupBy(*FLIGHT_KEY).agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),

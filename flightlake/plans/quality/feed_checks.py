@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.numbers import ratio
 from flightlake.functions.times import DAY, HOUR, MINUTE, duration_seconds
+from flightlake.operators.relational import all_present
 from flightlake.operators.staging import evaluate_once
 from flightlake.plans.delay_stats.reports import current_stats
 from flightlake.plans.flights.facts import (
+    FLIGHT_KEY,
+    LATE_SECONDS,
     arrival_totals,
     flight_facts,
     late_share,
-    newest_versions,
+    newest_known,
     with_instants,
     with_route,
 )
@@ -43,8 +46,15 @@ def duration_conflicts(flights: DataFrame, routes: DataFrame, airports: DataFram
 
 
 def monthly_feed_totals(flights: DataFrame, routes: DataFrame) -> DataFrame:
-    """Arrival totals at the grain of the monthly statistics, from the newest version of each flight."""
-    newest = newest_versions(flight_facts(flights), "route_id", "arrival_delay_seconds", "is_late")
+    """Arrival totals at the grain of the monthly statistics, from each flight's newest plan and known arrival."""
+    delay = newest_known("real_arrival") - F.max_by("scheduled_arrival", "id")
+    newest = (
+        flight_facts(flights)
+        .where(all_present(FLIGHT_KEY))
+        .groupBy(FLIGHT_KEY)
+        .agg(F.max_by("route_id", "id").alias("route_id"), delay.alias("arrival_delay_seconds"))
+        .withColumn("is_late", F.col("arrival_delay_seconds") >= LATE_SECONDS)
+    )
     return (
         with_route(newest, routes)
         .where(F.isnotnull("destination"))
@@ -66,10 +76,12 @@ def check_flight_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_feed_with_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the feed's monthly late share per carrier and airport beside the published one.
 
-    The models use the published figures as a stand-in for past performance; this shows how far they agree.
+    The models use the published figures as a stand-in for past performance; this shows how far they agree. Both
+    shares are of the flights that arrived, so cancelled and diverted ones count in neither.
     """
     flights, routes, stats = read_tables(spark, data_dir, FLIGHTS, ROUTES, DELAY_STATS)
     month = list(DELAY_STATS.natural_key)
+    arrived = F.expr("bigint(arr_flights) - coalesce(arr_cancelled, 0) - coalesce(arr_diverted, 0)")
     return (
         monthly_feed_totals(flights, routes)
         .join(current_stats(stats), month, "left")
@@ -78,6 +90,6 @@ def compare_feed_with_statistics(spark: SparkSession, data_dir: str) -> DataFram
             "flights",
             late_share(),
             F.col("arr_flights").alias("published_flights"),
-            ratio("arr_del15", "arr_flights").alias("published_late_share"),
+            ratio("arr_del15", arrived).alias("published_late_share"),
         )
     )

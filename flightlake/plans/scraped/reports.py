@@ -6,32 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions.times import DAY, HOUR, MINUTE, clock_difference, clock_minutes, to_instant, wall_timestamp
-from flightlake.operators.relational import all_present
+from flightlake.operators.relational import all_present, dedupe_last
 from flightlake.operators.sliced_window import SlicedWindow
 from flightlake.operators.staging import materialize
-from flightlake.plans.flights.facts import LATE_MINUTES, airport_zones, flight_facts
+from flightlake.plans.flights.facts import FLIGHT_KEY, LATE_MINUTES, airport_zones, flight_facts
 from flightlake.plans.scraped.rows import (
     SCRAPED_FLIGHT,
     landing_clock,
     latest_scrapes,
+    scrape_order,
     tracker_number,
     with_flight_date,
     with_typed_columns,
 )
-from flightlake.schemas import AIRPORTS, FLIGHTS, HISTORY_PAGES
+from flightlake.schemas import AIRPORTS, DATE, FLIGHTS, HISTORY_PAGES, LONG, STRING, TableSchema
 from flightlake.sources.history_pages import parse_flight_history
 from flightlake.sources.inputs import read_table
+from flightlake.sources.warehouse import Warehouse
 
 AGREEMENT_MINUTES = 5
 
+# The scraped states after which nothing more happens to a flight.
+FINAL_STATES = ("landed", "canceled", "diverted")
+
+FLIGHT_OUTCOMES = TableSchema(
+    "flight_outcomes",
+    {
+        "airline": STRING,
+        "flight_number": STRING,
+        "flight_date": DATE,
+        "page_id": LONG,
+        "scraped_state": STRING,
+        "outcome": STRING,
+    },
+    key=tuple(FLIGHT_KEY),
+)
+
 
 def newest_feed_rows(flights: DataFrame) -> DataFrame:
-    """The ``flight_id`` and both arrival moments of the feed's newest row per tracker flight number and date."""
+    """The ``flight_id`` and both arrival moments of the feed's newest row per tracker flight number and date.
+
+    ``has_arrived`` tells whether any of the flight's rows has a real arrival.
+    """
     arrivals = (F.max_by(moment, "id").alias(moment) for moment in ("scheduled_arrival", "real_arrival"))
     return (
         flight_facts(flights)
         .groupBy(tracker_number().alias("flight_number"), "flight_date")
-        .agg(F.max("id").alias("flight_id"), *arrivals)
+        .agg(F.max("id").alias("flight_id"), *arrivals, (F.count("real_arrival") > 0).alias("has_arrived"))
     )
 
 
@@ -51,17 +72,18 @@ def reconcile(scrapes: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def recovered_arrivals(scrapes: DataFrame, flights: DataFrame) -> DataFrame:
-    """Real arrivals for the flights that lack one in the feed, from the tracker's landing clock.
+def recovered_arrivals(sightings: DataFrame, flights: DataFrame) -> DataFrame:
+    """Real arrivals for the flights of which no feed row has one, from the tracker's landing clock.
 
-    Only pages that state the same scheduled arrival as the feed are trusted to describe the same leg.
+    The latest landing counts among the pages that state the same scheduled arrival as the feed, since only those
+    are trusted to describe the same leg.
     """
-    same_schedule = F.pmod("scheduled_arrival", DAY) == clock_minutes("sta") * MINUTE
-    delay = F.col("arrival_delay")
+    delay, leg = F.col("arrival_delay"), [*SCRAPED_FLIGHT, "due"]
+    landings = with_typed_columns(sightings).where(delay.isNotNull()).withColumn("due", clock_minutes("sta") * MINUTE)
+    unreported = newest_feed_rows(flights).where(~F.col("has_arrived"))
     return (
-        with_typed_columns(scrapes)
-        .join(newest_feed_rows(flights).where(F.isnull("real_arrival")), SCRAPED_FLIGHT)
-        .where(same_schedule & delay.isNotNull())
+        dedupe_last(landings.select(*leg, "fetched_at", "page_id", "pos", "arrival_delay"), leg, scrape_order())
+        .join(unreported.withColumn("due", F.pmod("scheduled_arrival", DAY)), leg)
         .select(
             "flight_id",
             "page_id",
@@ -72,6 +94,27 @@ def recovered_arrivals(scrapes: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
+def flight_outcomes(flights: DataFrame, sightings: DataFrame) -> DataFrame:
+    """How each flight ended. A real arrival in the feed decides, then the latest scraped final state.
+
+    Missing real times alone never mean a cancellation, because advance notices have none either.
+    """
+    final = with_typed_columns(sightings).where(F.col("state").isin(*FINAL_STATES) & all_present(SCRAPED_FLIGHT))
+    final = final.select(*SCRAPED_FLIGHT, "fetched_at", "page_id", "pos", F.col("state").alias("scraped_state"))
+    scraped = dedupe_last(final, SCRAPED_FLIGHT, scrape_order()).withColumnRenamed("flight_number", "tracked_as")
+    departed = F.when(F.col("departures") > 0, "departed").otherwise("unknown")
+    return (
+        flight_facts(flights)
+        .where(all_present(FLIGHT_KEY))
+        .groupBy(FLIGHT_KEY)
+        .agg(F.count("real_departure").alias("departures"), F.count("real_arrival").alias("arrivals"))
+        .withColumn("tracked_as", tracker_number())
+        .join(scraped, ["tracked_as", "flight_date"], "left")
+        .withColumn("outcome", F.coalesce(F.when(F.col("arrivals") > 0, "landed"), "scraped_state", departed))
+        .select(FLIGHT_OUTCOMES.columns)
+    )
+
+
 def aircraft_legs(scrapes: DataFrame, airports: DataFrame) -> DataFrame:
     """The scraped flights with a registration and a scheduled ``departure``, in epoch seconds."""
     local_departure = F.unix_date("flight_date").cast("bigint") * DAY + clock_minutes("std") * MINUTE
@@ -141,7 +184,14 @@ def reconcile_scraped_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_missing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the flights whose arrival the feed never reported, using the landing times that were scraped."""
-    return recovered_arrivals(latest_scrapes(_sightings(spark, data_dir)), read_table(spark, data_dir, FLIGHTS))
+    return recovered_arrivals(_sightings(spark, data_dir), read_table(spark, data_dir, FLIGHTS))
+
+
+def resolve_flight_outcomes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store whether each flight landed, was cancelled or diverted, or is still open, asking the scrapes if need be."""
+    table = Warehouse(spark, warehouse_dir).table(FLIGHT_OUTCOMES)
+    table.replace(flight_outcomes(read_table(spark, data_dir, FLIGHTS), _sightings(spark, data_dir)))
+    return table.read()
 
 
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:

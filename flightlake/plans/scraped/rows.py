@@ -51,12 +51,17 @@ def with_typed_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def scrape_order() -> list[Column]:
+    """Sorts the sighting that counts last: that of the latest page, and on a page the topmost."""
+    return [F.col("fetched_at"), F.col("page_id"), -F.col("pos")]
+
+
 def latest_scrapes(sightings: DataFrame) -> DataFrame:
     """The most recently scraped row per flight and date, and how often and when the flight was seen."""
     return dedupe_last(
         sightings.where(F.isnotnull("flight_date")),
         SCRAPED_FLIGHT,
-        ["fetched_at", "page_id", -F.col("pos")],
+        scrape_order(),
         sightings=F.count("*"),
         first_seen=F.min("fetched_at"),
         last_seen=F.max("fetched_at"),

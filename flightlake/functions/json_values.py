@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from flightlake.functions import ColumnOrName
 
 _END_MARK = "flightlake:end-of-body"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# What Spark's JSON parser accepts at most: levels of nesting, and the characters of a text, a key and a number.
+MAX_DEPTH = 1000
+MAX_TEXT_LENGTH = 20_000_000
+MAX_KEY_LENGTH = 50_000
+MAX_NUMBER_LENGTH = 1000
 
 
 def parse_framed(text: ColumnOrName) -> Column:
@@ -30,6 +37,27 @@ def parse_framed(text: ColumnOrName) -> Column:
     return F.get(F.transform(F.array(parsed), if_whole), 0)
 
 
+def exceeds_parser_limits(text: ColumnOrName) -> Column:
+    """Whether a text has the balanced brackets of a JSON object, but is too deep or long for :func:`parse_framed`."""
+    skeleton = F.regexp_replace(text, _STRING, "")
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(state[1], depth))
+
+    def is_too_long(token: Column) -> Column:
+        return F.length(token) > F.when(token.endswith(":"), MAX_KEY_LENGTH).otherwise(MAX_TEXT_LENGTH)
+
+    def verdict(state: Column) -> Column:
+        strings = F.regexp_extract_all(text, F.lit(rf"{_STRING}(?:\s*+:)?"), 0)
+        too_long = F.exists(strings, is_too_long) | skeleton.rlike(rf"(?<![\d.])[\d.]{{{MAX_NUMBER_LENGTH + 1}}}")
+        return (state[0] == 0) & ((state[1] >= MAX_DEPTH) | too_long)
+
+    beyond = F.aggregate(F.regexp_extract_all(skeleton, F.lit(r"[\[\]{}]"), 0), F.lit([0, 0]), step, verdict)
+    looks_whole = (F.length(text) > MAX_NUMBER_LENGTH) & F.rlike(text, F.lit(r"(?s)^\s*\{.*\}\s*\z"))
+    return F.when(looks_whole, beyond).otherwise(False)
+
+
 @dataclass(frozen=True, eq=False)
 class Json:
     """A place in a variant column, such as ``Json("record")["Names.Name"]``.

@@ -11,6 +11,7 @@ from flightlake.operators.staging import materialize
 from flightlake.schemas import RESPONSES
 from flightlake.sources.inputs import read_table
 from flightlake.sources.master_pages import REQUEST_ORDER, RUN, audit_pages, unnest_pages
+from flightlake.sources.responses import BEYOND_LIMITS
 
 _REQUESTS_PER_SLICE = 10_000
 
@@ -18,10 +19,10 @@ _REQUESTS_PER_SLICE = 10_000
 def load_report(pages: DataFrame) -> DataFrame:
     """Records per audited page, with its run's running and final totals.
 
-    A run is complete if it reached a trustworthy last page and skipped none on the way.
+    A run is complete if it reached a trustworthy last page and lost none on the way.
     """
     outcome = F.col("outcome")
-    complete = F.bool_or((outcome == "last") & ~F.col("lone_link")) & ~F.bool_or(outcome == "skipped")
+    complete = F.bool_or((outcome == "last") & ~F.col("lone_link")) & ~F.bool_or(outcome.isin("skipped", BEYOND_LIMITS))
     runs = pages.groupBy(*RUN).agg(F.sum("records").alias("run_total"), complete.alias("run_complete"))
     in_request_order = SlicedWindow(RUN, REQUEST_ORDER, F.floor(F.col("seq") / _REQUESTS_PER_SLICE))
     counted = in_request_order.running_sum(pages, "running_total", F.col("records"))

@@ -6,20 +6,23 @@ Bodies may nest to any depth, which no fixed Spark expression can follow in a si
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+# A string, even an unfinished one, a bracket, or what lies between them.
+_PIECE = re.compile(r'(?s)"(?:[^"\\]++|\\.?)*+"?|[\[\]{}]|[^"\[\]{}]++')
 
 
 def count_paths(body: str) -> Counter[tuple[str, str]]:
     """How often each ``(path, type)`` occurs below the root; nothing unless the body is one JSON object."""
     counts: Counter[tuple[str, str]] = Counter()
     try:
-        root = json.loads(body, parse_int=float, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        root = _load(body)
+    except ValueError:
         return counts
     pending = list(root.items()) if isinstance(root, dict) else []
     while pending:
@@ -49,5 +52,37 @@ def profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch([pa.array(column) for column in (endpoints, printable, *others)], names)
 
 
+def _load(body: str) -> object:
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_reject_constant)
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        return _load_inside_out(body, decoder)
+
+
+def _load_inside_out(body: str, decoder: json.JSONDecoder) -> object:
+    """Decode each array or object on its own as it closes, with ``[n]`` standing in for the n-th one that closed."""
+    open_texts: list[list[str]] = [["["]]
+    closed: list[object] = []
+
+    def decode_level(text: str) -> object:
+        level = decoder.decode(text)
+        for place, value in level.items() if isinstance(level, dict) else enumerate(level):
+            if isinstance(value, list):
+                level[place] = closed[int(value[0])]
+        return level
+
+    for piece in _PIECE.findall(body):
+        if piece in "[{":
+            open_texts.append([])
+        open_texts[-1].append(piece)
+        if piece in "]}" and len(open_texts) > 1:
+            closed.append(decode_level("".join(open_texts.pop())))
+            open_texts[-1].append(f"[{len(closed) - 1}]")
+    [outermost] = open_texts
+    [root] = decode_level("".join(outermost) + "]")
+    return root
+
+
 def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")

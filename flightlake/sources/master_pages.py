@@ -12,7 +12,15 @@ from flightlake.functions.json_values import Json
 from flightlake.functions.urls import advance_offset, next_link, url_offset
 from flightlake.operators.skew import join_summary
 from flightlake.operators.staging import evaluate_once, materialize
-from flightlake.sources.responses import DOCUMENT, NOT_FOUND, OK, TOO_MANY_REQUESTS, with_document
+from flightlake.sources.responses import (
+    BEYOND_LIMITS,
+    DOCUMENT,
+    NOT_FOUND,
+    OK,
+    TOO_MANY_REQUESTS,
+    why_no_document,
+    with_document,
+)
 
 # How the collector pages: records per request, and how often it repeats a throttled request.
 PAGE_SIZE = 100
@@ -80,9 +88,10 @@ def audit_pages(
     ``outcome`` is ``page`` (records and a next link), ``retry`` (throttled, within the allowed retries) or
     ``skipped`` (not found) while the run goes on. It ends at ``last`` (records without a next link), ``empty``
     or ``failed``, and later responses are ``ignored``. Only ``page`` and ``last`` are ``accepted`` and have
-    ``records``. ``lone_link`` marks links sent as an object, which may have ended the run too early.
+    ``records``. ``lone_link`` marks links sent as an object, which may have ended the run too early. A page
+    that is ``beyond_parser_limits`` gives no records, but does not end its run.
     """
-    pages = materialize(_describe_pages(responses, endpoints))
+    pages = materialize(_describe_pages(responses, endpoints).distinct())
     status, position = F.col("status"), F.struct(*REQUEST_ORDER)
     outcome = (
         F.when(position > F.col("run_end"), "ignored")
@@ -114,20 +123,16 @@ def unnest_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS
 
     The record is a variant or, with ``as_text``, JSON cut from the body, in which keys keep their order.
     """
-    run_ends = materialize(_run_ends(_describe_pages(responses, endpoints), MAX_RETRIES))
-    in_time = (
-        _of_endpoints(responses, endpoints)
-        .where(F.col("status") == OK)
-        .join(run_ends, list(RUN), "left")
-        .where(F.isnull("run_end") | (F.struct(*REQUEST_ORDER) <= F.col("run_end")))
-        .dropDuplicates(["response_id"])
-    )
     listed = _by_endpoint(endpoints, lambda endpoint: _records(endpoint, endpoint.listing.cast, "variant"))
     texts = _by_endpoint(endpoints, lambda endpoint: _records(endpoint, endpoint.cast_text, "string"))
-    paired = F.arrays_zip(listed.alias("record"), (texts if as_text else F.array()).alias("text"))
+    texts = texts if as_text else F.array().cast("array<string>")
+    paired = F.arrays_zip(listed.alias("record"), texts.alias("text"))
+    pages = materialize(_describe_pages(responses, endpoints, pairs=paired))
     records = (
-        with_document(in_time)
-        .select(*RUN, *REQUEST_ORDER, "fetched_at", F.posexplode(paired).alias("pos", "pair"))
+        join_summary(pages.where(F.col("status") == OK), _run_ends(pages, MAX_RETRIES), RUN, "left")
+        .where(F.isnull("run_end") | (F.struct(*REQUEST_ORDER) <= F.col("run_end")))
+        .dropDuplicates(["response_id"])
+        .select(*RUN, *REQUEST_ORDER, "fetched_at", F.posexplode("pairs").alias("pos", "pair"))
         .select(*RUN, *REQUEST_ORDER, "fetched_at", "pos", "pair.*")
     )
     translated = F.col("endpoint").isin([endpoint.name for endpoint in endpoints if endpoint.translated])
@@ -180,8 +185,8 @@ def _member_objects(listing: Json) -> Column:
     return F.map_values(listing.cast("map<string,struct<>>"))
 
 
-def _describe_pages(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """Each response once, without its body, with the outcome that it has when looked at alone."""
+def _describe_pages(responses: DataFrame, endpoints: Sequence[Endpoint], **contents: Column) -> DataFrame:
+    """Each response with the outcome that it has when looked at alone, and only the given ``contents`` of its body."""
     pages = evaluate_once(
         with_document(_of_endpoints(responses, endpoints)),
         records=_by_endpoint(endpoints, _record_count),
@@ -193,18 +198,20 @@ def _describe_pages(responses: DataFrame, endpoints: Sequence[Endpoint]) -> Data
         .when(status == NOT_FOUND, "skipped")
         .when((status == OK) & has_records & F.isnotnull("next_link"), "page")
         .when((status == OK) & has_records, "last")
+        .when((status == OK) & (why_no_document() == BEYOND_LIMITS), BEYOND_LIMITS)
         .when(status == OK, "empty")
         .otherwise("failed")
     )
     described = evaluate_once(pages, next_link=next_link(Json("links")), lone_link=Json("links").is_object())
-    columns = [*RUN, *REQUEST_ORDER, "url", "status", "records", "next_link", "lone_link"]
-    return described.select(*columns, outcome.alias("outcome")).distinct()
+    columns = [*RUN, *REQUEST_ORDER, "url", "status", "fetched_at", "records", "next_link", "lone_link"]
+    return described.withColumns({"outcome": outcome, **contents}).select(*columns, "outcome", *contents)
 
 
 def _run_ends(pages: DataFrame, max_retries: int) -> DataFrame:
     """The request order of the response that ends each run, as ``run_end``."""
-    # With the limit on the rank, each task passes on only a URL's first few attempts.
-    attempt = F.row_number().over(Window.partitionBy(*RUN, "url").orderBy(*REQUEST_ORDER))
+    pages = pages.select(*RUN, *REQUEST_ORDER, "url", "status", "outcome")
+    # With the limit on the rank, each task passes on only a URL's first few attempts. Copies share a rank.
+    attempt = F.dense_rank().over(Window.partitionBy(*RUN, "url").orderBy(*REQUEST_ORDER))
     out_of_retries = (
         pages.where(F.col("status") == TOO_MANY_REQUESTS)
         .withColumn("attempt", attempt)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.json_values import Json, parse_framed
+from flightlake.functions.json_values import Json, exceeds_parser_limits, parse_framed
 from flightlake.operators.staging import evaluate_once, spread
 
 OK = 200
@@ -14,6 +14,8 @@ TOO_MANY_REQUESTS = 429
 
 DOCUMENT = Json.framed("document")
 
+UNREADABLE, BEYOND_LIMITS = "unreadable", "beyond_parser_limits"
+
 
 def successful(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where((F.col("endpoint") == endpoint) & (F.col("status") == OK))
@@ -27,3 +29,8 @@ def with_document(responses: DataFrame) -> DataFrame:
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return evaluate_once(spread(responses), document=parse_framed("body"))
+
+
+def why_no_document() -> Column:
+    """Tells a broken body from one that may be valid but exceeds the limits of Spark's parser; null for any other."""
+    return F.when(F.isnull("document"), F.when(exceeds_parser_limits("body"), BEYOND_LIMITS).otherwise(UNREADABLE))

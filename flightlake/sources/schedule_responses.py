@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.json_values import Json
 from flightlake.operators.staging import evaluate_once
-from flightlake.sources.responses import DOCUMENT, successful, with_document
+from flightlake.sources.responses import DOCUMENT, successful, why_no_document, with_document
 
 # Operating days, Monday first, of an entry that names none.
 EVERY_DAY = "1111111"
@@ -21,24 +21,23 @@ def parse_schedules(responses: DataFrame) -> DataFrame:
     """
     listing, entry = DOCUMENT["ScheduleResource.Schedule"], Json("entry")
     entries = F.when(listing.is_object(), F.array(listing.cast("variant"))).otherwise(listing.as_array())
-    unreadable = F.isnull("document")
-    exploded = with_document(successful(responses, "schedules")).select(
+    exploded = evaluate_once(with_document(successful(responses, "schedules")), fault=why_no_document()).select(
         "response_id",
         "fetched_at",
         "flight_date",
         F.col("origin").alias("departure_airport"),
         F.col("destination").alias("arrival_airport"),
-        unreadable.alias("unreadable"),
-        F.when(unreadable, F.col("body")).alias("body"),
+        "fault",
+        F.when(F.isnotnull("fault"), F.col("body")).alias("body"),
         F.posexplode_outer(entries).alias("pos", "entry"),
     )
     parsed = evaluate_once(
-        exploded.where(F.col("unreadable") | F.isnotnull("pos")),
+        exploded.where(F.isnotnull("fault") | F.isnotnull("pos")),
         flight_number=entry["Flight.MarketingCarrier.FlightNumber"].as_code(),
         airline_code=entry["Flight.MarketingCarrier.AirlineID"].as_code(),
     )
     rule = (
-        F.when(F.col("unreadable"), "unreadable:body")
+        F.when(F.isnotnull("fault"), F.concat("fault", F.lit(":body")))
         .when(~entry["Flight"].is_object(), "not_a_single_flight")
         .when(F.isnull("flight_number"), "missing:flight_number")
         .when(F.isnull("airline_code"), "missing:airline_code")
@@ -47,5 +46,5 @@ def parse_schedules(responses: DataFrame) -> DataFrame:
     return (
         parsed.withColumns({"operating_days": operating_days, "rule": rule})
         .withColumn("rejected_text", F.when(F.isnotnull("rule"), F.coalesce(F.to_json("entry"), "body")))
-        .drop("unreadable", "body", "entry")
+        .drop("fault", "body", "entry")
     )

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from flightlake.plans.master_data.sync import sync_airports
+from flightlake.plans.quality.json_shapes import count_paths
 from flightlake.plans.quality.response_profile import shape_profile
 from flightlake.schemas import AIRPORTS, CITIES, COUNTRIES, RESPONSES
 from flightlake.sources.master_pages import audit_pages, unnest_pages
@@ -140,3 +141,11 @@ def test_the_shape_profile_counts_every_value(results):
         for key, rows in grouped(values, "endpoint", "path", "json_type").items()
     ]
     assert_same_rows(results["response_shape_profile"], expected)
+
+
+@pytest.mark.parametrize("tail", ["", ",", "]", ' "', " {}"])
+def test_a_very_deep_body_is_profiled_exactly_if_it_is_valid(tail):
+    depth = 12_000
+    counts = count_paths('{"a": 1, "a":' + "[" * depth + '{"]\\"": [], "n": null}' + "]" * depth + "}" + tail)
+    assert len(counts) == (0 if tail else depth + 3)
+    assert counts["a" + "[]" * depth + '.]"', "array"] == (not tail)

@@ -24,7 +24,7 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 _SAMPLES_PER_RANGE = 16
 _MAX_RANGES = 2**17
 # The more text is tokenized at once, the fewer of its words are distinct.
-_TOKENIZED_BYTES = 6 * 2**20
+_TOKENIZED_BYTES = 3 * 2**20
 # A sequence's id is its range's number in the high bits, and in the low ones less than the range's bytes.
 _RANGE_SHIFT = 44
 

@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -64,8 +65,8 @@ def map_partitions(
     fields = _arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from (_batch(columns, fields) for columns in function(batches))
-        _release_memory()
+        with _frugal_memory():
+            yield from (_batch(columns, fields) for columns in function(batches))
 
     return rows.mapInArrow(apply, schema)
 
@@ -81,17 +82,18 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     fields = _arrow_schema(schema)
 
     def apply(group: pa.Table) -> pa.Table:
-        result = pa.table(_batch(function(group), fields))
-        if group.nbytes > BLOCK_BYTES:
-            _release_memory()
-        return result
+        with _frugal_memory() if group.nbytes > BLOCK_BYTES else nullcontext():
+            return pa.table(_batch(function(group), fields))
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
-def _release_memory() -> None:
-    """Workers outlive their tasks, and an idle one would otherwise keep all that it ever needed."""
+@contextmanager
+def _frugal_memory() -> Iterator[None]:
+    """Let Arrow and NumPy reuse each other's memory, and give it back afterwards, since workers outlive their tasks."""
     pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
     pa.system_memory_pool().release_unused()
 
 

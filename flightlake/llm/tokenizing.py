@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import operator
 import os
 import re
 from functools import lru_cache
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -17,8 +16,8 @@ from flightlake.llm import arrays
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_MAX_KNOWN_WORDS = 600_000
-_MAX_KNOWN_WORD_BYTES = 32
+_KNOWN = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
+_MAX_KNOWN_BYTES = 20 * 2**20
 _WORDS_PER_CALL = 512
 _SENTENCE_END = re.compile(r"[.!?…][\"'”’»)\]]*\Z")
 _CERTAIN_END = re.compile(r"[\n。！？]\Z")
@@ -58,7 +57,7 @@ class WordwiseTokenizer:
         self._may_end = np.array([_SENTENCE_END.search(text) is not None for text in spelled])
         self._ends = np.array([_CERTAIN_END.search(text) is not None for text in spelled])
         self._opens = np.array([text.startswith(" ") for text in spelled])
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the bounds of each text's."""
@@ -67,7 +66,7 @@ class WordwiseTokenizer:
         is_bound[_safe_breaks(data)] = is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound)
         words = arrays.strings_between(data, word_bounds).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._encode_words(words.dictionary)
         ids, bounds = arrays.string_bytes(encoded.take(words.indices))
         return ids.view(TOKEN_TYPE), bounds[np.searchsorted(word_bounds, text_bounds)] // TOKEN_TYPE.itemsize
 
@@ -78,26 +77,24 @@ class WordwiseTokenizer:
         ends[stops[self._opens[ids[stops + 1]]]] = True
         return ends
 
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
-        known = self._known
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        calls = (new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL))
+        self._known = pa.concat_batches([self._known, *map(self._encode_new, calls)])
+        encoded = self._known["ids"].take(places)
         # The words met first are the most frequent, so the latest make room.
-        while len(known) > _MAX_KNOWN_WORDS:
-            for _ in range(_MAX_KNOWN_WORDS // 4):
-                known.popitem()
-        encoded = np.fromiter(map(known.get, words), object, len(words))
-        missing = np.flatnonzero(np.fromiter(map(operator.not_, encoded), bool, len(words)))
-        for places in np.array_split(missing, len(missing) // _WORDS_PER_CALL + 1):
-            encoded[places] = self._encode_new(words[places].tolist())
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_new(self, words: list[bytes]) -> np.ndarray:
-        texts, sizes = list(map(bytes.decode, words)), np.fromiter(map(len, words), np.int64, len(words))
+        while self._known.nbytes > _MAX_KNOWN_BYTES:
+            self._known = self._known.slice(0, len(self._known) * 7 // 8)
+        return encoded
+
+    def _encode_new(self, words: pa.Array) -> pa.RecordBatch:
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         [found] = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, TOKEN_TYPE)
-        cuts = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), arrays.bounds_of(sizes))
-        encoded = arrays.strings_between(ids.view(np.uint8), cuts * TOKEN_TYPE.itemsize).to_numpy(zero_copy_only=False)
-        self._known.update(compress(zip(words, encoded), (sizes <= _MAX_KNOWN_WORD_BYTES).tolist()))
-        return encoded
+        cuts = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), arrays.string_bytes(words)[1])
+        return pa.record_batch([words, arrays.strings_between(ids.view(np.uint8), cuts * TOKEN_TYPE.itemsize)], _KNOWN)
 
 
 @lru_cache(maxsize=1)

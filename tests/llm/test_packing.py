@@ -38,7 +38,7 @@ def test_word_by_word_gives_the_ids_of_whole_texts(wordwise, texts):
 
 
 def test_forgetting_words_changes_no_id(wordwise, monkeypatch):
-    monkeypatch.setattr("flightlake.llm.tokenizing._MAX_KNOWN_WORDS", 40)
+    monkeypatch.setattr("flightlake.llm.tokenizing._MAX_KNOWN_BYTES", 1000)
     for text in (sentences(seed, 50) for seed in range(4)):
         assert wordwise.encode(pa.array([text]))[0].tolist() == plain.tokenizer().encode(text).ids
 

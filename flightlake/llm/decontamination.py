@@ -7,12 +7,12 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.llm.corpus import document_texts, lookup_table
+from flightlake.llm.corpus import document_texts, file_per_core, lookup_table
 from flightlake.operators.staging import materialize
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-_SELECTIVE_TERMS = 3
+_ZONE_WORDS = 32
 
 
 def build_postings(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def build_postings(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """``item_id`` and ``terms`` of each ``window`` consecutive words of an item, or of all its words if it has fewer."""
+    """``item_id`` and ``terms`` of each ``window`` consecutive words of an item, or of all if it has fewer."""
     items = benchmark.select("item_id", F.transform(_words(F.col("text").cast("string")), _term).alias("words"))
     items = materialize(items).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
@@ -43,21 +43,21 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     """Where phrases, given as a distinct ``phrase_id`` and its ``terms``, occur: ``doc_id``, ``start`` and ``exact``.
 
     Each posting of a phrase's rarest term implies a start. It is a match if every other term has a posting at most
-    ``slop`` words from where that start puts it, and exact if all are in their very places. The lists of the next
-    rarest terms are intersected first, so the long lists are joined only for the few documents that pass.
+    ``slop`` words from where that start puts it, and exact if all are in their very places. The list of the second
+    rarest term is intersected first, so the long lists are joined only for the few documents that pass.
     """
     slots = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     lists = postings.join(lookup_table(slots.select("term").distinct()), "term", "left_semi")
     frequencies = lookup_table(lists.groupBy("term").count())
     # A term without postings sorts first, so a phrase that cannot occur gets no candidate at all.
     rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
-    slots = materialize(slots.join(frequencies, "term", "left").withColumn("rarity", rarity).drop("count"))
+    slots = materialize(file_per_core(slots.join(frequencies, "term", "left").withColumn("rarity", rarity)))
 
     anchored = postings.join(lookup_table(slots.where("rarity = 1")), "term")
     starts = anchored.select("phrase_id", "length", "doc_id", (F.col("position") - F.col("offset")).alias("start"))
-    selective = slots.where(F.col("rarity") <= _SELECTIVE_TERMS)
-    short_lists = postings.join(lookup_table(selective.select("term").distinct()), "term", "left_semi")
-    starts = materialize(_intersect(starts, selective, short_lists, slop, F.least("length", F.lit(_SELECTIVE_TERMS))))
+    seconds = slots.where(F.col("rarity") == F.least("length", F.lit(2)))
+    short_lists = postings.join(lookup_table(seconds.select("term").distinct()), "term", "left_semi")
+    starts = materialize(file_per_core(_intersect(starts, seconds, short_lists, slop, F.lit(1))))
     suspects = postings.join(lookup_table(starts.select("doc_id").distinct()), "doc_id", "left_semi")
     return _intersect(starts, slots, suspects, slop, F.col("length"))
 
@@ -73,10 +73,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     if window < 1 or slop < 0:
         raise ValueError("A window has at least one word, and the slop is not negative.")
-    windows = benchmark_windows(benchmark, window).distinct()
-    phrases = materialize(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
+    windows = benchmark_windows(benchmark, window)
+    phrases = file_per_core(windows.select("terms").distinct())
+    phrases = materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
     postings = build_postings(docs, phrases.select(F.explode("terms").alias("term")).distinct())
-    matches = materialize(find_phrases(postings, phrases, slop))
+    matches = materialize(file_per_core(find_phrases(postings, phrases, slop)))
 
     covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position")
     hits = matches.where("exact").select("doc_id", covered).groupBy("doc_id")
@@ -104,11 +105,20 @@ def _term(word: Column | str) -> Column:
 
 
 def _intersect(starts: DataFrame, slots: DataFrame, lists: DataFrame, slop: int, needed: Column) -> DataFrame:
-    """The starts for which all ``needed`` slots have a posting. Keyed by position, even the commonest term spreads."""
-    expected = starts.join(lookup_table(slots.select("phrase_id", "offset", "term")), "phrase_id")
-    probes = expected.withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
-    probes = probes.withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-    met = probes.join(lists, ["doc_id", "position", "term"]).groupBy("phrase_id", "length", "doc_id", "start")
+    """The starts for which all ``needed`` slots have a posting.
+
+    Lists meet by document, term and a zone of positions, so that even the commonest term of a huge text spreads.
+    """
+    expected = F.col("start") + F.col("offset")
+    zones = F.sequence(F.floor((expected - slop) / _ZONE_WORDS), F.floor((expected + slop) / _ZONE_WORDS))
+    probes = starts.join(lookup_table(slots.select("phrase_id", "offset", "term")), "phrase_id")
+    met = (
+        probes.withColumn("zone", F.explode(zones))
+        .join(lists.withColumn("zone", F.floor(F.col("position") / _ZONE_WORDS)), ["doc_id", "term", "zone"])
+        .withColumn("shift", F.abs(F.col("position") - expected))
+        .where(F.col("shift") <= slop)
+        .groupBy("phrase_id", "length", "doc_id", "start")
+    )
     counted = met.agg(F.count_distinct("offset").alias("near"), F.count_if(F.col("shift") == 0).alias("in_place"))
     matched = counted.where(F.col("near") == needed)
     return matched.select("phrase_id", "length", "doc_id", "start", (F.col("in_place") == needed).alias("exact"))

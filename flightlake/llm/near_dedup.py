@@ -161,9 +161,33 @@ def _able_to_link(members: DataFrame, sets: DataFrame, jaccard: _Jaccard) -> Dat
     return members.join(overlaps, "doc_id").where(at_best)
 
 
+def _strips(shingles: str) -> Column:
+    return F.ceil(F.col(shingles) / TILE_SHINGLES)
+
+
+def _pooled_around_main(members: DataFrame) -> DataFrame:
+    """Make one bucket of all that have the same main component, wherever that ships fewer shingles.
+
+    A group of near copies is the main component of a bucket in every band, mostly with the same few outsiders.
+    """
+    documents = members.groupBy("main", "doc_id", "component", "size").agg(
+        F.count("*").alias("buckets"), F.sum(_strips("outside")).alias("trips")
+    )
+    pools = documents.groupBy("main").agg(
+        F.sum("size").alias("pooled_all"),
+        F.sum(F.when(F.col("component") != F.col("main"), F.col("size"))).alias("pooled_outside"),
+        F.sum(F.col("size") * F.col("trips")).alias("shipped_apart"),
+        F.sum("buckets").alias("matches"),
+    )
+    pays = F.col("pooled_all") * _strips("pooled_outside") <= F.col("shipped_apart")
+    pooled = {"signature": F.xxhash64("main", F.lit(0)), "all": F.col("pooled_all"), "outside": F.col("pooled_outside")}
+    chosen = {name: F.when(pays, value).otherwise(F.col(name)) for name, value in pooled.items()}
+    return join_counted(members, pools, "main").withColumns(chosen)
+
+
 def _links_in_tiles(members: DataFrame, sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Lay each bucket out as a grid with the outsiders along its rows and all members along its columns."""
-    rows, columns = F.ceil(F.col("outside") / TILE_SHINGLES), F.ceil(F.col("all") / TILE_SHINGLES)
+    members, rows, columns = _pooled_around_main(members), _strips("outside"), _strips("all")
     row, column = F.pmod(F.xxhash64("doc_id"), rows), F.pmod(F.xxhash64("doc_id"), columns)
     down = F.sequence(column, rows * columns - 1, columns)
     across = F.sequence(row * columns, (row + 1) * columns - 1)
@@ -176,6 +200,7 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, jaccard: _Jaccard) -> D
 
 def _link_tile(tile: pa.Table, jaccard: _Jaccard) -> Columns:
     """A forest of links that connects the tile's components as far as all its links would."""
+    tile = tile.sort_by("doc_id")
     lists = tile["shingles"].combine_chunks()
     sizes = lists.value_lengths().to_numpy().astype(np.int64)
     shingles, bounds = lists.flatten().dictionary_encode().indices.to_numpy(), arrays.bounds_of(sizes)

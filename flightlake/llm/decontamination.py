@@ -36,7 +36,8 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("item_id", F.transform(_words(F.col("text").cast("string")), _term).alias("words"))
     items = materialize(items).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    return items.select("item_id", F.explode(F.transform(firsts, lambda n: F.slice("words", n, window))).alias("terms"))
+    terms = F.slice("words", F.col("first"), window).alias("terms")
+    return items.withColumn("first", F.explode(firsts)).select("item_id", terms)
 
 
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:

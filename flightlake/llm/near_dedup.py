@@ -5,8 +5,8 @@ proven dissimilar, but a bucket's pairs are never listed:
 
 1. Documents with equal shingle sets are represented by one of them.
 2. Each document is compared with one leader of its buckets, which connects a group of any size in linear work.
-3. A document leaves a bucket if too few of its shingles occur outside its own component for any further link. This
-   empties the buckets that a common passage forms.
+3. Where much is still open, a document leaves its buckets if too few of its shingles occur outside its own component
+   for any further link. This empties the buckets that a common passage forms. Other leaders are then tried.
 4. What remains is compared in tiles of bounded size, between different components only.
 """
 
@@ -128,7 +128,7 @@ def _unsettled(members: DataFrame, attempt: int) -> tuple[DataFrame, float]:
     members = members.select("bucket", "doc_id", "size", "component")
     parts = members.groupBy("bucket", "component").agg(
         F.count("*").alias("members"),
-        F.sum("size").alias("shingles"),
+        F.sum(_tile_share()).alias("shingles"),
         F.min("size").alias("smallest"),
         F.bit_xor(F.xxhash64("doc_id")).alias("signature"),
         _leader("doc_id", attempt),
@@ -161,6 +161,11 @@ def _able_to_link(members: DataFrame, sets: DataFrame, jaccard: _Jaccard) -> Dat
     return members.join(overlaps, "doc_id").where(at_best)
 
 
+def _tile_share() -> Column:
+    """The shingles that a document counts for in a grid. It cannot be split, so it needs one strip at most."""
+    return F.least("size", F.lit(TILE_SHINGLES))
+
+
 def _strips(shingles: str) -> Column:
     return F.ceil(F.col(shingles) / TILE_SHINGLES)
 
@@ -174,9 +179,9 @@ def _pooled_around_main(members: DataFrame) -> DataFrame:
         F.count("*").alias("buckets"), F.sum(_strips("outside")).alias("trips")
     )
     pools = documents.groupBy("main").agg(
-        F.sum("size").alias("pooled_all"),
-        F.sum(F.when(F.col("component") != F.col("main"), F.col("size"))).alias("pooled_outside"),
-        F.sum(F.col("size") * F.col("trips")).alias("shipped_apart"),
+        F.sum(_tile_share()).alias("pooled_all"),
+        F.sum(F.when(F.col("component") != F.col("main"), _tile_share())).alias("pooled_outside"),
+        F.sum(_tile_share() * F.col("trips")).alias("shipped_apart"),
         F.sum("buckets").alias("matches"),
     )
     pays = F.col("pooled_all") * _strips("pooled_outside") <= F.col("shipped_apart")

@@ -330,7 +330,7 @@ CASES = {
         [(0, None)] * 12 + [(2, 429)],
     ),
     "route_weekly_frequency": (
-        {"responses": [schedule(1, "A", "B", "1", "2", "3", days="1000001"), schedule(2, "A", "B", "3", days="100000")]},
+        {"responses": [schedule(1, "A", "B", "1", "2", "3", days="1000001"), schedule(2, "A", "B", "3", days="1")]},
         "weekday services airlines",
         [(1, 2, 1), (7, 2, 1)],
     ),

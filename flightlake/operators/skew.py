@@ -1,4 +1,4 @@
-"""Joins that bring an aggregate back to the rows it came from, even if one key holds many of them."""
+"""Joins that share their work evenly between tasks, even if one key holds many of the rows."""
 
 from __future__ import annotations
 
@@ -24,27 +24,18 @@ def salted_join(
     dealt out by a hash of ``spread_by`` over as many salts as they need, and only that key's lookup row is
     repeated. Give the lookup the keys with nulls too: they match nothing, but would also pile up in one task.
     """
-    lookup, matches = materialize_measured(lookup, total=F.sum("matches"), most=F.max("matches"))
-    share = max((matches["total"] or 0) // (_SHARES_PER_TASK * task_count(rows.sparkSession)), MIN_HOT_ROWS)
-    if (matches["most"] or 0) <= share:
-        return rows.join(lookup.drop("matches"), list(keys), how)
-
-    # Each hot key has more than its share of the rows, so there are at most four per task.
-    key_hash = F.xxhash64(*keys)
-    hot_keys = (
-        lookup.where(F.col("matches") > share)
-        .groupBy(key_hash.alias("_hot_hash"))
-        .agg(F.ceil(F.max("matches") / share).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    lookup, hot_keys = _stage_counts(lookup, keys)
+    return _join_with_salts(rows, lookup.drop("matches"), keys, how, hot_keys, [spread_by])
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_hash"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_hash", "_salts")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
-    repeated = salted(lookup.drop("matches"), F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of a large table of distinct rows to one that may repeat keys or lack them.
+
+    This takes one more pass over the rows than :func:`salted_join`, to count their keys. In return it also deals out
+    a hot key that matches nothing, whose rows would otherwise be sorted by one task only to be left out.
+    """
+    _, hot_keys = _stage_counts(rows.groupBy(*keys).agg(F.count("*").alias("matches")), keys)
+    return _join_with_salts(rows, other, keys, how, hot_keys, rows.columns)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,3 +45,30 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     aggregate. Rebalancing the summary gives the join a shuffle of its own.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def _stage_counts(counted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Stage a table of keys and their ``matches``, and list the hot keys' hashes and salts if there are any."""
+    counted, matches = materialize_measured(counted, total=F.sum("matches"), most=F.max("matches"))
+    share = max((matches["total"] or 0) // (_SHARES_PER_TASK * task_count(counted.sparkSession)), MIN_HOT_ROWS)
+    if (matches["most"] or 0) <= share:
+        return counted, None
+    hot = counted.where(F.col("matches") > share).groupBy(F.xxhash64(*keys).alias("_hot_hash"))
+    return counted, hot.agg(F.ceil(F.max("matches") / share).alias("_salts"))
+
+
+def _join_with_salts(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot_keys: DataFrame | None, spread_by: list[str]
+) -> DataFrame:
+    if hot_keys is None:
+        return rows.join(other, list(keys), how)
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        # Each hot key has more than its share of the rows, so there are at most four per task.
+        marked = side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_hot_hash"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_hash", "_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.geo import position
 from flightlake.operators.relational import dedupe_first
-from flightlake.operators.skew import salted_join
+from flightlake.operators.skew import balanced_join, salted_join
 from flightlake.operators.spatial import neighbours_within
 from flightlake.operators.staging import materialize, temporary_stages
 from flightlake.operators.temporal import latest_as_of
@@ -80,7 +80,7 @@ def borrow_nearby_weather(
     neighbours = neighbours_within(places, radius_km).join(reporting, "neighbour", "left_semi")
     neighbours = materialize(neighbours.withColumnsRenamed({"code": "origin", "neighbour": "weather_airport"}))
     slots = materialize(flights.groupBy(slot).agg(F.count("*").alias("matches")))
-    candidates = slots.join(neighbours, "origin")
+    candidates = balanced_join(slots, neighbours, ["origin"])
     weather = weather_in_force(candidates, documents, "weather_airport", "departure_utc")
     covered = candidates.join(weather.where(F.isnotnull("doc_id")), ["weather_airport", "departure_utc"])
     found = ["weather_airport", "distance_km", "doc_id", "temperature", "visibility"]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlake.cli import find_jobs
-from flightlake.operators.skew import join_summary, salted_join
+from flightlake.operators.skew import balanced_join, join_summary, salted_join
 from flightlake.operators.staging import spread
 from flightlake.plans.flights.history import cluster_flight_history
 from flightlake.plans.schedules.requests import airport_pairs
@@ -45,8 +45,25 @@ def test_a_salted_join_shares_a_hot_key_between_tasks(spark, hot_key):
     assert largest_share(joined) < 0.25
 
 
+@pytest.mark.parametrize(("hot_key", "how"), [("7", "inner"), ("7", "left_semi"), ("-1", "left"), ("NULL", "left")])
+def test_a_balanced_join_shares_a_hot_key_that_the_other_side_repeats_or_lacks(spark, hot_key, how):
+    session = session_with(spark, NO_BROADCAST)
+    rows = session.range(240_000).selectExpr("id", f"IF(id % 2 = 0, {hot_key}, id % 999) AS key")
+    other = session.range(1800).selectExpr("id % 900 AS key", "id AS other_id")
+    joined, plain = balanced_join(rows, other, ["key"], how), rows.join(other, "key", how)
+    assert joined.exceptAll(plain).union(plain.exceptAll(joined)).isEmpty()
+    assert largest_share(joined) < 0.3 and largest_share(plain) > 1 / 3
+
+
 @pytest.mark.parametrize(
-    "job", ["build_delay_features", "connections_at_risk", "check_unique_keys", "weather_temperature_outliers"]
+    "job",
+    [
+        "build_delay_features",
+        "connections_at_risk",
+        "check_unique_keys",
+        "enrich_with_nearby_weather",
+        "weather_temperature_outliers",
+    ],
 )
 def test_results_are_the_same_with_salted_keys_and_without_broadcasts(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr("flightlake.operators.skew.MIN_HOT_ROWS", 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators.skew import salted_join
+from flightlake.operators.skew import balanced_join, salted_join
 from flightlake.operators.staging import materialize_measured, spread
 
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -59,7 +59,8 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
     """Join documents' rows to a table that has each ``key`` once, with its number of rows as ``matches``.
 
-    That table is broadcast if its measured size allows it. Otherwise the keys with many rows are salted.
+    That table is broadcast if its measured size allows it. Otherwise the keys with many rows are salted, so it must
+    not lack any of those; :func:`join_lookup` is for a table that may.
     """
     staged, is_small = _stage_and_weigh(counted)
     if is_small:
@@ -67,6 +68,15 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, staged, [key], spread_by="doc_id")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join distinct rows, many of which may share a ``key``, to a smaller table that may repeat keys or lack them.
+
+    That table is broadcast if its measured size allows it. Otherwise the rows' keys are counted, and hot ones salted.
+    """
+    staged, is_small = _stage_and_weigh(lookup)
+    return rows.join(F.broadcast(staged), key, how) if is_small else balanced_join(rows, staged, [key], how)
+
+
 def uniform_hash(*values: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random, but is the same whenever a task is run again."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2**52

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.llm.corpus import document_texts, file_per_core, lookup_table
+from flightlake.llm.corpus import document_texts, file_per_core, join_lookup, lookup_table
 from flightlake.operators.staging import materialize
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
@@ -26,8 +26,8 @@ def build_postings(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame
     words = document_texts(docs).select("doc_id", F.posexplode(closed).alias("position", "word"))
     postings = words.select(_term("word").alias("term"), "doc_id", "position")
     if terms is not None:
-        wanted = lookup_table(terms.select("term", F.lit(True).alias("wanted")))
-        postings = postings.join(wanted, "term", "left").where("wanted OR term IS NULL").drop("wanted")
+        wanted = terms.select("term", F.lit(True).alias("wanted"))
+        postings = join_lookup(postings, wanted, "term", "left").where("wanted OR term IS NULL").drop("wanted")
     return materialize(postings)
 
 
@@ -48,16 +48,15 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     rarest term is intersected first, so the long lists are joined only for the few documents that pass.
     """
     slots = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    lists = postings.join(lookup_table(slots.select("term").distinct()), "term", "left_semi")
-    frequencies = lookup_table(lists.groupBy("term").count())
+    frequencies = postings.groupBy("term").count().join(slots.select("term").distinct(), "term")
     # A term without postings sorts first, so a phrase that cannot occur gets no candidate at all.
     rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
-    slots = materialize(file_per_core(slots.join(frequencies, "term", "left").withColumn("rarity", rarity)))
+    slots = materialize(file_per_core(join_lookup(slots, frequencies, "term", "left").withColumn("rarity", rarity)))
 
-    anchored = postings.join(lookup_table(slots.where("rarity = 1")), "term")
+    anchored = join_lookup(postings, slots.where("rarity = 1"), "term")
     starts = anchored.select("phrase_id", "length", "doc_id", (F.col("position") - F.col("offset")).alias("start"))
     seconds = slots.where(F.col("rarity") == F.least("length", F.lit(2)))
-    short_lists = postings.join(lookup_table(seconds.select("term").distinct()), "term", "left_semi")
+    short_lists = join_lookup(postings, seconds.select("term").distinct(), "term", "left_semi")
     starts = materialize(file_per_core(_intersect(starts, seconds, short_lists, slop, F.lit(1))))
     suspects = postings.join(lookup_table(starts.select("doc_id").distinct()), "doc_id", "left_semi")
     return _intersect(starts, slots, suspects, slop, F.col("length"))
@@ -83,10 +82,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position")
     hits = matches.where("exact").select("doc_id", covered).groupBy("doc_id")
     hits = hits.agg(F.array_sort(F.collect_set("position")).alias("hits"))
-    sources = lookup_table(windows.join(phrases, "terms").select("phrase_id", "item_id"))
-    found = matches.select("doc_id", "phrase_id", "exact").distinct().join(sources, "phrase_id").groupBy("doc_id")
+    sources = windows.join(phrases, "terms").select("phrase_id", "item_id").distinct()
+    found = join_lookup(matches.select("doc_id", "phrase_id", "exact").distinct(), sources, "phrase_id")
     exact_items = F.collect_set(F.when(F.col("exact"), F.col("item_id")))
-    items = found.agg(
+    items = found.groupBy("doc_id").agg(
         F.array_sort(exact_items).alias("items"),
         F.array_sort(F.array_except(F.collect_set("item_id"), exact_items)).alias("near_items"),
     )
@@ -112,7 +111,7 @@ def _intersect(starts: DataFrame, slots: DataFrame, lists: DataFrame, slop: int,
     """
     expected = F.col("start") + F.col("offset")
     zones = F.sequence(F.floor((expected - slop) / _ZONE_WORDS), F.floor((expected + slop) / _ZONE_WORDS))
-    probes = starts.join(lookup_table(slots.select("phrase_id", "offset", "term")), "phrase_id")
+    probes = join_lookup(starts, slots.select("phrase_id", "offset", "term"), "phrase_id")
     met = (
         probes.withColumn("zone", F.explode(zones))
         .join(lists.withColumn("zone", F.floor(F.col("position") / _ZONE_WORDS)), ["doc_id", "term", "zone"])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from flightlake.llm import arrays
 from flightlake.llm.components import LINKS, link_components
-from flightlake.llm.corpus import document_texts, join_counted, lookup_table
+from flightlake.llm.corpus import document_texts, join_counted, join_lookup, lookup_table
 from flightlake.llm.sketching import band_keys, fast_sketches, shingle_sets
 from flightlake.llm.tasks import Columns, map_blocks, map_groups
 from flightlake.operators.staging import materialize, materialize_measured
@@ -134,7 +134,6 @@ def _unsettled(members: DataFrame, attempt: int) -> tuple[DataFrame, float]:
         _leader("doc_id", attempt),
     )
     buckets = parts.groupBy("bucket").agg(
-        F.sum("members").alias("matches"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
         F.max_by("component", F.struct("shingles", "component")).alias("main"),
         F.sum("shingles").alias("all"),
@@ -143,7 +142,7 @@ def _unsettled(members: DataFrame, attempt: int) -> tuple[DataFrame, float]:
         F.bit_xor("signature").alias("signature"),
         _leader("leader", attempt),
     )
-    mixed = join_counted(members, buckets.where("outsiders > 0"), "bucket")
+    mixed = join_lookup(members, buckets.where("outsiders > 0"), "bucket")
     mixed, work = materialize_measured(mixed, comparisons=F.avg("outsiders"))
     return mixed, work["comparisons"] or 0
 
@@ -152,10 +151,8 @@ def _able_to_link(members: DataFrame, sets: DataFrame, jaccard: _Jaccard) -> Dat
     """The members that have enough shingles in common with other components to link with one in their bucket."""
     owners = lookup_table(members.select("doc_id", "component").distinct())
     shingles = sets.join(owners, "doc_id").select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg(
-        (F.min("component") < F.max("component")).alias("is_common"), F.count("*").alias("matches")
-    )
-    common = join_counted(shingles, spread.where("is_common").drop("is_common"), "shingle")
+    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
+    common = join_lookup(shingles, spread.where("is_common").select("shingle"), "shingle")
     overlaps = lookup_table(common.groupBy("doc_id").agg(F.count("*").alias("overlap")))
     at_best = jaccard.is_reached(F.col("overlap"), F.col("size"), F.greatest("overlap", "smallest"))
     return members.join(overlaps, "doc_id").where(at_best)

@@ -172,7 +172,7 @@ def test_a_batch_makes_as_many_file_system_calls_after_many_writes_as_after_few(
         table.append_new(notes((table.last_id() + 1, day, "x")), f"batch{writes}")
         return sum(path.startswith(table.folder.path) for path in calls)
 
-    assert calls_after(10, date(2025, 7, 1)) == calls_after(200, date(2025, 7, 2))
+    assert calls_after(10, date(2025, 7, 1)) == calls_after(1000, date(2025, 7, 2))
 
 
 def test_an_iteration_keeps_only_its_latest_pass(spark):

@@ -20,12 +20,15 @@ def defined_names() -> set[str]:
     return set(_files())
 
 
-def sql_definition(name: str) -> str:
-    """A self-contained query over the input tables, which must be visible under their own names."""
+def sql_definition(name: str, **stand_ins: str) -> str:
+    """A self-contained query over the input tables, which must be visible under their own names.
+
+    ``stand_ins`` are statements that take the place of the files of the same names.
+    """
     statements: dict[str, str] = {}
 
     def add(needed: str) -> None:
-        text = _files()[needed].read_text(encoding="utf-8")
+        text = stand_ins.get(needed) or _files()[needed].read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
                 add(used)

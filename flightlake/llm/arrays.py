@@ -57,6 +57,11 @@ def strings_between(data: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.Arra
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def code_points(strings: pa.Array) -> np.ndarray:
+    """The code points of all the strings, one string after the other."""
+    return np.frombuffer(string_bytes(strings)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+
+
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Copies of byte ranges, which may overlap."""
     whole = data.tobytes()

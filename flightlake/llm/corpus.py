@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ def document_texts(docs: DataFrame, **more: Column) -> DataFrame:
     return spread(one_row_per_id(rows)).withColumn("text", F.coalesce(F.make_valid_utf8("text"), F.lit("")))
 
 
+def ascii_lower(word: Column | str) -> Column:
+    """``translate`` is slow but leaves other alphabets alone, so it is kept for the words that need it."""
+    is_ascii = F.octet_length(word) == F.length(word)
+    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
@@ -56,8 +64,8 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(staged) if is_small else staged
 
 
-def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
-    """Join documents' rows to a table that has each ``key`` once, with its number of rows as ``matches``.
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, spread_by: str = "doc_id") -> DataFrame:
+    """Join rows to a table that has each ``key`` once, with its number of rows as ``matches``.
 
     That table is broadcast if its measured size allows it. Otherwise the keys with many rows are salted, so it must
     not lack any of those; :func:`join_lookup` is for a table that may.
@@ -65,7 +73,7 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
     staged, is_small = _stage_and_weigh(counted)
     if is_small:
         return rows.join(F.broadcast(staged.drop("matches")), key)
-    return salted_join(rows, staged, [key], spread_by="doc_id")
+    return salted_join(rows, staged, [key], spread_by=spread_by)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

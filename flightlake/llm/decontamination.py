@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.llm.corpus import document_texts, file_per_core, join_lookup, lookup_table
+from flightlake.llm.corpus import ascii_lower, document_texts, file_per_core, join_lookup, lookup_table
 from flightlake.operators.staging import materialize
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
@@ -24,7 +22,7 @@ def build_postings(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame
     """
     closed = F.array_append(_words("text"), F.lit(None).cast("string"))
     words = document_texts(docs).select("doc_id", F.posexplode(closed).alias("position", "word"))
-    postings = words.select(_term("word").alias("term"), "doc_id", "position")
+    postings = words.select(ascii_lower("word").alias("term"), "doc_id", "position")
     if terms is not None:
         wanted = terms.select("term", F.lit(True).alias("wanted"))
         postings = join_lookup(postings, wanted, "term", "left").where("wanted OR term IS NULL").drop("wanted")
@@ -33,7 +31,7 @@ def build_postings(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """``item_id`` and ``terms`` of each ``window`` consecutive words of an item, or of all if it has fewer."""
-    items = benchmark.select("item_id", F.transform(_words(F.col("text").cast("string")), _term).alias("words"))
+    items = benchmark.select("item_id", F.transform(_words(F.col("text").cast("string")), ascii_lower).alias("words"))
     items = materialize(items).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     terms = F.slice("words", F.col("first"), window).alias("terms")
@@ -98,12 +96,6 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _term(word: Column | str) -> Column:
-    """``translate`` is slow but leaves other alphabets alone, so it is kept for the words that need it."""
-    is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
-
-
 def _intersect(starts: DataFrame, slots: DataFrame, lists: DataFrame, slop: int, needed: Column) -> DataFrame:
     """The starts for which all ``needed`` slots have a posting.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.llm.collocations import mine_collocations
 from flightlake.llm.corpus import document_texts, read_corpus_table
 from flightlake.llm.decontamination import find_contamination
 from flightlake.llm.importance import select_quality_documents
@@ -17,8 +18,10 @@ from flightlake.llm.near_dedup import find_near_duplicates
 from flightlake.llm.packing import pack_documents
 from flightlake.llm.secret_scan import EXAMPLE, KINDS, LIVE, RULES, scan_secrets
 from flightlake.llm.sharding import links_within_groups, shard_linked_documents
+from flightlake.llm.spelling import group_spelling_variants, word_occurrences
 from flightlake.llm.substring_dedup import remove_repeated_windows
 from flightlake.llm.suffix_dedup import remove_repeated_bytes
+from flightlake.llm.toxicity import score_toxicity, train_toxicity_model
 from flightlake.llm.vector_search import build_pivot_index, quantize, search_top_k
 from flightlake.operators.staging import materialize
 
@@ -46,9 +49,8 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model from which a quarter of the documents is held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    predicted = identify_languages(docs, train_language_model(docs.where(~_is_held_out())))
+    return predicted.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +129,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("hits") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recurring word of five or more letters, with the more frequent spelling that is one edit away, if any."""
+    return group_spelling_variants(word_occurrences(read_corpus_table(spark, data_dir, "documents")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words whose parts most rarely occur without each other."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model from which a quarter of the labels is held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels.where(~_is_held_out())))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flightlake.llm.arrays import changes
-from flightlake.session import hadoop_location, scratch_path
+from flightlake.session import hadoop_location, scratch_path, task_count
 
 # The arrays derived from a block are some tens of times its size.
 BLOCK_BYTES = 2 * 2**20
@@ -76,9 +76,13 @@ def map_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], s
     return map_partitions(rows, lambda batches: map(function, text_blocks(batches)), schema)
 
 
-def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """``applyInArrow`` for groups whose size the caller has bounded."""
+def map_groups(
+    rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str, tasks: int | None = None
+) -> DataFrame:
+    """``applyInArrow`` for groups whose size the caller has bounded, in at least that many ``tasks`` if given."""
     ship_library(rows.sparkSession)
+    if tasks is not None:
+        rows = rows.repartition(max(tasks, task_count(rows.sparkSession)), *keys)
     fields = _arrow_schema(schema)
 
     def apply(group: pa.Table) -> pa.Table:

@@ -164,3 +164,55 @@ def benchmark_overlap(corpus: Corpus, benchmark: list[tuple[int | None, str | No
         digest = sha256(",".join(sorted(items)))
         rows.append({"doc_id": doc_id, **counts, "items_sha256": digest, "contaminated": bool(hits)})
     return rows
+
+
+def one_edit_apart(word: str, other: str) -> bool:
+    short, long = sorted([word, other], key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long)) == 1
+    return len(long) == len(short) + 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+def spelling_groups(counts: dict[str, int]) -> list[dict]:
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: other for word, other in best.items() if counts[other] >= 2 * counts[word]}
+
+    def described(word: str) -> dict:
+        root = word
+        while root in forms:
+            root = forms[root]
+        numbers = {"n": counts[word], "n_near": len(near[word]), "form_n": counts.get(forms.get(word))}
+        return {"word": word, "form": forms.get(word), "root": root, **numbers}
+
+    return list(map(described, counts))
+
+
+def spelling_variants(corpus: Corpus) -> list[dict]:
+    counts = Counter(word for text in corpus.values() for word in re.findall("[a-zÀ-ÿ]{5,}", ascii_lower(text)))
+    return spelling_groups({word: count for word, count in counts.items() if count >= 3})
+
+
+def phrase_counts(texts: list[str | None], max_words: int = 4) -> Counter:
+    counts = Counter()
+    for text in texts:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text)):
+            found = re.findall(r"[^\x20\x09]+", piece)
+            for size in range(1, max_words + 1):
+                counts.update(tuple(found[at : at + size]) for at in range(len(found) - size + 1))
+    return counts
+
+
+def collocations(lang: str, texts: list[str | None], min_count: int = 30, top: int = 2000) -> list[dict]:
+    counts, rows = phrase_counts(texts), []
+    total = sum(count for phrase, count in counts.items() if len(phrase) == 1)
+    frequent = {" ".join(phrase): phrase for phrase, count in counts.items() if len(phrase) > 1 and count >= min_count}
+    for text, phrase in frequent.items():
+        longer = [counts[other] for wider, other in frequent.items() if wider != text and f" {text} " in f" {wider} "]
+        if 100 * max(longer, default=0) < 80 * counts[phrase]:
+            cuts = [(counts[phrase[:at]], counts[phrase[at:]]) for at in range(1, len(phrase))]
+            scores = [2_000_000 * counts[phrase] // sum(cut) for cut in cuts]
+            left, right = cuts[scores.index(min(scores))]
+            rows.append({"phrase": text, "a": counts[phrase], "l": left, "r": right, "n": total, "score": min(scores)})
+    rows.sort(key=lambda row: (-row["score"], -row["a"], row["phrase"].encode()))
+    return [{"lang": lang, "rank": rank, **row} for rank, row in enumerate(rows[:top], 1)]

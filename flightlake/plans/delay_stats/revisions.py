@@ -9,17 +9,25 @@ from flightlake.operators.constraints import conform
 from flightlake.operators.ids import assign_ids_in_order
 from flightlake.operators.relational import all_present, concat_batches, dedupe_last
 from flightlake.operators.staging import materialize
+from flightlake.plans.delay_stats.historical import (
+    CHANGE_FEED,
+    MONTHLY_HISTORY,
+    changes_since,
+    compare_with_earlier,
+    revise_historical_flights,
+    store_historical_flights,
+)
 from flightlake.plans.delay_stats.loads import (
     DELIVERY_ORDER,
     RECORD,
     TRACED_DELAY_STATS,
-    close_files,
-    revise_historical_flights,
-    store_historical_flights,
+    FileLedger,
+    quarantine_records,
 )
-from flightlake.schemas import DELAY_FILES, DELAY_STATS, HISTORICAL_FLIGHTS, LONG, TIMESTAMP
-from flightlake.sources.delay_csv import screen_records
+from flightlake.schemas import DELAY_FILES, DELAY_STATS, LONG, TIMESTAMP
+from flightlake.sources.delay_csv import CSV_COLUMNS, screen_records
 from flightlake.sources.inputs import read_table
+from flightlake.sources.periods import period_of, periods_of
 from flightlake.sources.warehouse import Warehouse
 
 _KEY = list(DELAY_STATS.natural_key)
@@ -29,54 +37,61 @@ _CANDIDATES = TRACED_DELAY_STATS.derive("delay_candidates", fetched_at=TIMESTAMP
 def newest_revisions(candidates: DataFrame) -> DataFrame:
     """One row per month, carrier and airport, with its number of ``versions`` and the ``action`` taken.
 
-    A file record beats a stored row, which has no ``fetched_at``, and takes over the stored row's id.
+    A file record beats a stored row, which has no ``fetched_at``, and takes over the stored row's id. ``is_stored``
+    says that the table already has this very row, and no other for its key.
     """
-    newest = dedupe_last(
-        candidates, _KEY, ["fetched_at", "id", *RECORD], versions=F.count("*"), stored_id=F.max("id")
-    )
-    action = F.when(F.isnull("stored_id"), "inserted").when(F.isnull("fetched_at"), "kept").otherwise("replaced")
-    return newest.withColumns({"action": action, "id": F.col("stored_id")}).drop("stored_id")
+    values = F.struct("file_id", *CSV_COLUMNS)
+    stored = F.struct(F.max("id").alias("id"), F.count("id").alias("rows"), F.max_by(values, "id").alias("values"))
+    newest = dedupe_last(candidates, _KEY, ["fetched_at", "id", *RECORD], versions=F.count("*"), stored=stored)
+    action = F.when(F.isnull("stored.id"), "inserted").when(F.isnull("fetched_at"), "kept").otherwise("replaced")
+    is_stored = (F.col("stored.rows") == 1) & values.eqNullSafe(F.col("stored.values"))
+    return newest.withColumns({"action": action, "is_stored": is_stored, "id": F.col("stored.id")}).drop("stored")
 
 
 def merge_delay_revisions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the delay files into the statistics, leaving only the newest row per month, carrier and airport.
 
-    Rows without a full key are quarantined. The table is replaced in one step, and the historical table follows it.
+    Rows without a full key are quarantined. The months that change are replaced in one step, and the historical
+    table, if it has been derived, follows them.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     stats, stored = warehouse.table(TRACED_DELAY_STATS), warehouse.current(TRACED_DELAY_STATS, data_dir)
-    files = read_table(spark, data_dir, DELAY_FILES)
+    files, ledger = read_table(spark, data_dir, DELAY_FILES), FileLedger(warehouse)
     records = materialize(screen_records(files))
     candidates = concat_batches(conform(records.where(F.isnull("rule")).drop("line", "rule"), _CANDIDATES), stored)
 
-    keyless = candidates.where(~all_present(_KEY)).withColumn("rule", F.lit("missing:key"))
-    warehouse.quarantine("delay_revisions", keyless, ["id", *RECORD])
+    keyless = candidates.where(~all_present(_KEY))
+    warehouse.quarantine("delay_revisions", keyless.withColumn("rule", F.lit("missing:key")), ["id", *RECORD])
+    quarantine_records(warehouse, records)
 
     merged = materialize(newest_revisions(candidates.where(all_present(_KEY))))
-    last_id = stats.last_id() if stats.exists() else stored.agg(F.max("id")).first()[0] or 0
-    inserted = assign_ids_in_order(merged.where(F.isnull("id")), DELIVERY_ORDER, last_id)
-    stats.replace(merged.where(F.isnotnull("id")).unionByName(inserted).select(TRACED_DELAY_STATS.columns))
-    close_files(warehouse, files, records)
-    revise_historical_flights(warehouse, stats.read())
+    rows, months, last_id = merged, None, stats.last_id()
+    if stats.exists():
+        months = periods_of(concat_batches(merged.where("NOT is_stored"), keyless.dropna(subset="id")), DELAY_STATS)
+        rows = merged.where(period_of(DELAY_STATS).isin(*months))
+    else:
+        last_id = stored.agg(F.max("id")).first()[0] or 0
+    inserted = assign_ids_in_order(rows.where(F.isnull("id")), DELIVERY_ORDER, last_id)
+    rows = rows.where(F.isnotnull("id")).unionByName(inserted).select(TRACED_DELAY_STATS.columns)
+    stats.replace(rows, months, notes=ledger.notes)
+    ledger.mark(ledger.unmarked(files), records)
+    revise_historical_flights(warehouse)
 
     measures = ["arr_flights", "arr_del15", "arr_cancelled", "arr_diverted", "arr_delay"]
     return merged.select(*_KEY, *measures, "versions", "action")
 
 
 def propagate_delay_revisions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the delay files, carry the revisions into the historical table, and list what that did to each row."""
+    """Merge the delay files, carry the revisions into the historical table, and list what that did to each row.
+
+    The list comes from the change feed, so a run that was stopped and restarted reports what an unbroken one would.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    history = warehouse.table(HISTORICAL_FLIGHTS)
-    if not history.exists():
+    history, feed = warehouse.table(MONTHLY_HISTORY), warehouse.table(CHANGE_FEED)
+    if (start := feed.note("unreported_after")) is None:
         store_historical_flights(warehouse, warehouse.current(DELAY_STATS, data_dir))
-    link, values = "bts_flight_history_id", ["delay_minutes", "is_delayed"]
-    old_values = [f"old_{name}" for name in values]
-    before = history.read().select(link, "id", *values).toDF(link, "old_id", *old_values)
+        feed.mark({"unreported_after": (start := history.note("revision", 0))})
     merge_delay_revisions(spark, data_dir, warehouse.root)
-    action = (
-        F.when(F.isnull("id"), "deleted")
-        .when(F.isnull("old_id"), "inserted")
-        .when(F.struct(*old_values) != F.struct(*values), "updated")
-        .otherwise("unchanged")
-    )
-    return before.join(history.read(), link, "full").select(link, action.alias("action"), *old_values, *values)
+    report = compare_with_earlier(history.read(), changes_since(warehouse, start))
+    feed.mark({"unreported_after": None})
+    return report

@@ -43,7 +43,8 @@ FLIGHT_STATUS = TableSchema(
 def flight_versions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """The feed rows that name a flight, shaped for ``flight_versions``. The others are quarantined."""
     has_key = all_present(FLIGHTS.natural_key)
-    warehouse.quarantine(FLIGHT_VERSIONS.name, feed.where(~has_key).withColumn("rule", F.lit("missing:key")), ["id"])
+    keyless = feed.where(~has_key).withColumn("rule", F.lit("missing:key"))
+    warehouse.quarantine(FLIGHT_VERSIONS.name, keyless, ["id"], F.col("departure_schedule_date"))
     return flight_facts(feed.where(has_key)).select(FLIGHT_VERSIONS.columns)
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.relational import concat_batches
-from flightlake.plans.delay_stats.loads import store_delay_files, store_historical_flights
-from flightlake.plans.enrichment.features import DELAY_FEATURES, store_delay_features
+from flightlake.plans.delay_stats.historical import store_historical_flights
+from flightlake.plans.delay_stats.loads import store_delay_files
+from flightlake.plans.enrichment.feature_upkeep import update_features
+from flightlake.plans.enrichment.features import DELAY_FEATURES
 from flightlake.plans.flights.history import store_flight_history
 from flightlake.plans.lifecycle.setup import ensure_tables
 from flightlake.plans.master_data.sync import LOADS, store_master_data
@@ -65,7 +67,7 @@ def refresh_all_tables(spark: SparkSession, data_dir: str, warehouse_dir: str |
         TRACED_WEATHER_DOCS: lambda label: store_weather(warehouse, landed(RESPONSES), label),
         SCRAPED_FLIGHTS: lambda label: store_scraped_flights(warehouse, landed(HISTORY_PAGES), label),
         FLIGHT_HISTORY: lambda label: store_flight_history(warehouse, data_dir, landed(FLIGHTS), label),
-        DELAY_FEATURES: lambda label: store_delay_features(warehouse, data_dir, stored(FLIGHT_HISTORY), label),
+        DELAY_FEATURES: lambda label: update_features(warehouse, data_dir, FLIGHT_HISTORY, label),
     }
 
     def master_data(label: str) -> DataFrame:
@@ -75,11 +77,9 @@ def refresh_all_tables(spark: SparkSession, data_dir: str, warehouse_dir: str |
         def step(label: str) -> DataFrame:
             # More input may have landed since a stopped attempt published its rows, so each attempt has a label of
             # its own. Loads skip what is stored, and the attempts' rows add up.
-            attempts = (f"{label}.{number}" for number in count(1))
-            published = list(takewhile(bool, map(warehouse.folder(schema.name).find, attempts)))
-            written = sum(version.notes["written"] for version in published)
-            if not published or schema is not DELAY_FEATURES:
-                written += loads[schema](f"{label}.{len(published) + 1}")
+            sizes = (warehouse.table(schema).rows_written(f"{label}.{number}") for number in count(1))
+            earlier = list(takewhile(lambda size: size is not None, sizes))
+            written = sum(earlier) + loads[schema](f"{label}.{len(earlier) + 1}")
             return spark.sql("SELECT ? AS table_name, ? AS rows_written", [schema.name, written])
 
         return step

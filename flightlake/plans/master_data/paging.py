@@ -10,8 +10,7 @@ from flightlake.operators.sliced_window import SlicedWindow
 from flightlake.operators.staging import materialize
 from flightlake.schemas import RESPONSES
 from flightlake.sources.inputs import read_table
-from flightlake.sources.master_pages import REQUEST_ORDER, RUN, audit_pages, unnest_pages
-from flightlake.sources.responses import BEYOND_LIMITS
+from flightlake.sources.master_pages import LOST, REQUEST_ORDER, RUN, audit_pages, unnest_pages
 
 _REQUESTS_PER_SLICE = 10_000
 
@@ -22,7 +21,7 @@ def load_report(pages: DataFrame) -> DataFrame:
     A run is complete if it reached a trustworthy last page and lost none on the way.
     """
     outcome = F.col("outcome")
-    complete = F.bool_or((outcome == "last") & ~F.col("lone_link")) & ~F.bool_or(outcome.isin("skipped", BEYOND_LIMITS))
+    complete = F.bool_or((outcome == "last") & ~F.col("lone_link")) & ~F.bool_or(outcome.isin(*LOST))
     runs = pages.groupBy(*RUN).agg(F.sum("records").alias("run_total"), complete.alias("run_complete"))
     in_request_order = SlicedWindow(RUN, REQUEST_ORDER, F.floor(F.col("seq") / _REQUESTS_PER_SLICE))
     counted = in_request_order.running_sum(pages, "running_total", F.col("records"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flightlake.operators.relational import dedupe_first
 from flightlake.operators.staging import materialize, temporary_stages
 from flightlake.plans.master_data import dimensions
+from flightlake.plans.master_data.page_store import PageStore
 from flightlake.plans.steps import run_steps
 from flightlake.schemas import (
     AIRCRAFTS,
@@ -28,9 +29,11 @@ from flightlake.schemas import (
     STRING,
     TableSchema,
 )
+from flightlake.session import concurrently
 from flightlake.sources import master_pages
+from flightlake.sources.increments import append_new
 from flightlake.sources.inputs import read_table
-from flightlake.sources.master_pages import ARRIVAL_ORDER, Endpoint, unnest_pages
+from flightlake.sources.master_pages import ARRIVAL_ORDER, Endpoint
 from flightlake.sources.warehouse import Warehouse
 
 SYNC_REPORT = TableSchema(
@@ -52,16 +55,21 @@ class MasterLoad:
     endpoint: Endpoint
     build: Callable[..., DataFrame]
 
-    def candidates(self, warehouse: Warehouse, data_dir: str, records: DataFrame) -> DataFrame:
-        """This table's records as checked rows, with its parent tables as they are now."""
+    def candidates(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
+        """The stored pages' records for this table as checked rows, with its parent tables as they are now."""
         parents = [warehouse.current(parent, data_dir) for parent in self.schema.parents.values()]
-        return materialize(self.build(records.where(F.col("endpoint") == self.endpoint.name), *parents))
+        return materialize(self.build(PageStore(warehouse).records([self.endpoint]), *parents))
 
     def store(self, warehouse: Warehouse, data_dir: str, candidates: DataFrame, label: str = "") -> int:
         """Quarantine the invalid candidates and append the new codes."""
-        warehouse.quarantine(self.schema.name, candidates.where(F.isnotnull("rule")), ["response_id", "pos"])
+        invalid = candidates.where(F.isnotnull("rule"))
         firsts = dedupe_first(candidates.where(F.isnull("rule")), self.schema.key, ARRIVAL_ORDER)
-        return warehouse.working_copy(self.schema, data_dir).append_new(firsts.select(self.schema.columns), label)
+        appended, _ = concurrently(
+            warehouse.spark,
+            lambda: append_new(warehouse.working_copy(self.schema, data_dir), firsts.select(self.schema.columns), label),
+            partial(warehouse.quarantine, self.schema.name, invalid, ["response_id", "pos"]),
+        )
+        return appended
 
 
 # Parents come before their children.
@@ -76,27 +84,27 @@ LOADS = {
 
 def sync_countries(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the countries that are not stored yet, and return them."""
-    return _sync_one(LOADS[COUNTRIES], Warehouse(spark, warehouse_dir), data_dir)
+    return _sync_one(Warehouse(spark, warehouse_dir), data_dir, COUNTRIES)
 
 
 def sync_cities(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the new cities that lie in a known country, and return them."""
-    return _sync_one(LOADS[CITIES], Warehouse(spark, warehouse_dir), data_dir)
+    return _sync_one(Warehouse(spark, warehouse_dir), data_dir, CITIES)
 
 
 def sync_airports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the new airports that lie in a known city and country, and return them."""
-    return _sync_one(LOADS[AIRPORTS], Warehouse(spark, warehouse_dir), data_dir)
+    return _sync_one(Warehouse(spark, warehouse_dir), data_dir, AIRPORTS)
 
 
 def sync_airlines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the airlines that are not stored yet, and return them."""
-    return _sync_one(LOADS[AIRLINES], Warehouse(spark, warehouse_dir), data_dir)
+    return _sync_one(Warehouse(spark, warehouse_dir), data_dir, AIRLINES)
 
 
 def sync_aircrafts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the aircraft types that are not stored yet, and return them."""
-    return _sync_one(LOADS[AIRCRAFTS], Warehouse(spark, warehouse_dir), data_dir)
+    return _sync_one(Warehouse(spark, warehouse_dir), data_dir, AIRCRAFTS)
 
 
 def sync_reference_data(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -111,15 +119,22 @@ def sync_reference_data(spark: SparkSession, data_dir: str, warehouse_dir: str |
 @temporary_stages()
 def store_master_data(warehouse: Warehouse, data_dir: str, label: str = "") -> DataFrame:
     """Run the five loads as resumable steps, and return their report."""
-    records = materialize(unnest_pages(read_table(warehouse.spark, data_dir, RESPONSES)))
-    steps = {schema.name: partial(_load_and_report, LOADS[schema], warehouse, data_dir, records) for schema in LOADS}
+    PageStore(warehouse).take_in(read_table(warehouse.spark, data_dir, RESPONSES))
+    steps = {schema.name: partial(_load_and_report, LOADS[schema], warehouse, data_dir) for schema in LOADS}
     return run_steps(warehouse.table(SYNC_REPORT), steps, label)
 
 
-def _load_and_report(
-    load: MasterLoad, warehouse: Warehouse, data_dir: str, records: DataFrame, label: str
-) -> DataFrame:
-    candidates = load.candidates(warehouse, data_dir, records)
+@temporary_stages()
+def store_new_codes(warehouse: Warehouse, data_dir: str, *schemas: TableSchema) -> None:
+    """Run the loads of some master tables. Only pages that the warehouse has not seen are parsed."""
+    loads = [LOADS[schema] for schema in schemas]
+    PageStore(warehouse).take_in(read_table(warehouse.spark, data_dir, RESPONSES), [load.endpoint for load in loads])
+    for load in loads:
+        load.store(warehouse, data_dir, load.candidates(warehouse, data_dir))
+
+
+def _load_and_report(load: MasterLoad, warehouse: Warehouse, data_dir: str, label: str) -> DataFrame:
+    candidates = load.candidates(warehouse, data_dir)
     appended = load.store(warehouse, data_dir, candidates, label)
     valid_code = F.when(F.isnull("rule"), F.col(load.schema.key[0]))
     return candidates.agg(
@@ -129,12 +144,10 @@ def _load_and_report(
         (F.count(valid_code) - F.count_distinct(valid_code)).alias("repeated"),
         (F.count_distinct(valid_code) - appended).alias("already_stored"),
         F.lit(appended).alias("appended"),
-        F.lit(warehouse.table(load.schema).read().count()).alias("total_rows"),
+        F.lit(warehouse.table(load.schema).count()).alias("total_rows"),
     )
 
 
-@temporary_stages()
-def _sync_one(load: MasterLoad, warehouse: Warehouse, data_dir: str) -> DataFrame:
-    records = unnest_pages(read_table(warehouse.spark, data_dir, RESPONSES), [load.endpoint])
-    load.store(warehouse, data_dir, load.candidates(warehouse, data_dir, records))
-    return warehouse.table(load.schema).written()
+def _sync_one(warehouse: Warehouse, data_dir: str, schema: TableSchema) -> DataFrame:
+    store_new_codes(warehouse, data_dir, schema)
+    return warehouse.table(schema).written()

@@ -14,7 +14,7 @@ from flightlake.operators.ids import assign_ids
 from flightlake.operators.relational import all_present, concat_batches
 from flightlake.operators.skew import salted_join
 from flightlake.operators.staging import materialize_measured
-from flightlake.plans.delay_stats.loads import historical_rows
+from flightlake.plans.delay_stats.historical import historical_rows
 from flightlake.plans.lifecycle.setup import STORED_TABLES
 from flightlake.schemas import DELAY_STATS, FLIGHT_HISTORY, FLIGHTS, HISTORICAL_FLIGHTS, TableSchema
 from flightlake.session import concurrently

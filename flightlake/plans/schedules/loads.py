@@ -10,7 +10,9 @@ from flightlake.operators.ids import assign_ids
 from flightlake.operators.relational import concat_batches
 from flightlake.operators.staging import materialize, temporary_stages
 from flightlake.schemas import AIRPORTS, INT, LONG, RESPONSES, ROUTES, STRING, TableSchema
+from flightlake.sources.increments import unstored
 from flightlake.sources.inputs import read_table
+from flightlake.sources.responses import successful
 from flightlake.sources.schedule_responses import parse_schedules
 from flightlake.sources.warehouse import Warehouse
 
@@ -38,9 +40,8 @@ def offered_flights(responses: DataFrame) -> DataFrame:
 def store_route_schedules(warehouse: Warehouse, responses: DataFrame, label: str = "") -> int:
     """Append the usable entries of the responses that have none stored yet, and quarantine the others."""
     table = warehouse.table(ROUTE_SCHEDULES)
-    if table.exists():
-        responses = responses.join(table.read(), "response_id", "left_anti")
-    entries = materialize(parse_schedules(responses).distinct())
+    new = unstored(table, successful(responses, "schedules"), ["response_id"])
+    entries = materialize(parse_schedules(new).distinct())
     warehouse.quarantine(ROUTE_SCHEDULES.name, entries.where(F.isnotnull("rule")), ROUTE_SCHEDULES.key)
     return table.append(entries.where(F.isnull("rule")).select(ROUTE_SCHEDULES.columns), label)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.functions.times import utc_date
 from flightlake.operators.relational import require_non_empty
 from flightlake.operators.staging import materialize, temporary_stages
 from flightlake.plans.flights.facts import flight_facts
@@ -12,6 +13,7 @@ from flightlake.plans.scraped.rows import latest_scrapes, tracker_number, with_f
 from flightlake.plans.summaries import update_summary
 from flightlake.schemas import BOOLEAN, DATE, FLIGHTS, HISTORY_PAGES, INT, LONG, STRING, TIMESTAMP, Split, TableSchema
 from flightlake.sources.history_pages import CELLS, extract_tables, flight_rows, has_all_cells, parse_flight_history
+from flightlake.sources.increments import append_new, unstored
 from flightlake.sources.inputs import read_table, read_tables
 from flightlake.sources.warehouse import Warehouse
 
@@ -70,8 +72,8 @@ def store_scraped_flights(warehouse: Warehouse, pages: DataFrame, label: str = "
     Pages listed there are not parsed again.
     """
     loaded_pages = warehouse.table(SCRAPED_PAGES)
-    tables = materialize(extract_tables(pages.join(loaded_pages.read(), "page_id", "left_anti")))
-    written = warehouse.table(SCRAPED_FLIGHTS).append_new(flight_rows(tables), label)
+    tables = materialize(extract_tables(unstored(loaded_pages, pages)))
+    written = append_new(warehouse.table(SCRAPED_FLIGHTS), flight_rows(tables), label)
     complete = F.array_size(F.filter("rows", has_all_cells))
     counts = tables.select(
         "page_id",
@@ -87,7 +89,7 @@ def dated_sightings(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """The pages' rows that have a readable date. The others are quarantined."""
     rows = materialize(with_flight_date(parse_flight_history(pages)))
     undated = rows.where(F.isnull("flight_date")).withColumn("rule", F.lit("unreadable:date_text"))
-    warehouse.quarantine(FLIGHT_SIGHTINGS.name, undated, FLIGHT_SIGHTINGS.key)
+    warehouse.quarantine(FLIGHT_SIGHTINGS.name, undated, FLIGHT_SIGHTINGS.key, utc_date("fetched_at"))
     return rows.where(F.isnotnull("flight_date"))
 
 

@@ -24,7 +24,7 @@ def run_steps(journal: Table, steps: Mapping[str, Step], label: str = "") -> Dat
     prefix = label or f"{journal.schema.name}.run{run}"
     labels = [f"{prefix}.{name}" for name in steps]
     for own_label, step in zip(labels, steps.values()):
-        if not journal.folder.find(own_label):
+        if journal.rows_written(own_label) is None:
             notes = {"finished_runs": run} if own_label == labels[-1] else None
             journal.append(step(own_label).withColumn("run", F.lit(run)), own_label, notes)
     return concat_batches(*map(journal.written, labels)).drop("run")

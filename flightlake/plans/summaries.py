@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from flightlake.sources.periods import periods_of
 from flightlake.sources.table import Table
 
 
@@ -17,6 +18,6 @@ def update_summary(
     Both tables must be split alike. Rows that ``details`` already has are ignored and the summary depends only
     on ``details``, so batches may overlap, come in any order or be replayed after a stop.
     """
-    periods = details.periods_of(batch)
+    periods = periods_of(batch, details.schema)
     details.append(batch.join(details.read(periods), list(details.schema.key), "left_anti"))
     summary.replace(summarise(details.read(periods)).select(summary.schema.columns), periods)

@@ -25,9 +25,9 @@ class Field:
 
 @dataclass(frozen=True)
 class Split:
-    """Stores a table in one folder per day or month of a date column, or of a timestamp column in UTC."""
+    """Stores a table in one folder per day or month of a date expression, or of a timestamp column in UTC."""
 
-    column: str
+    date: str
     period: Literal["day", "month"] = "day"
 
 
@@ -54,6 +54,12 @@ class TableSchema:
         """The key's column, if the key is one number."""
         return self.key[0] if [self.fields[name].type for name in self.key] == ["bigint"] else None
 
+    @property
+    def id_columns(self) -> list[str]:
+        """The numeric ids. Writes note their ranges, so that a lookup can pass over the writes of other ids."""
+        numbers = (name for name, field in self.fields.items() if field.type == "bigint")
+        return [name for name in numbers if name.rpartition("_")[2] == "id"]
+
     @property
     def parents(self) -> dict[str, TableSchema]:
         """The table that each foreign-key column points to."""
@@ -135,6 +141,14 @@ ROUTES = TableSchema(
     natural_key=("departure_airport", "arrival_airport"),
 )
 
+# Statistics are stored by month, the unit in which they are revised. Rows without a plausible month lie together.
+STATISTICS_YEARS = range(1980, 2100)
+BY_STATISTICS_MONTH = Split(
+    f"CASE WHEN year BETWEEN {STATISTICS_YEARS[0]} AND {STATISTICS_YEARS[-1]} AND month BETWEEN 1 AND 12 "
+    "THEN make_date(year, month, 1) END",
+    "month",
+)
+
 DELAY_STATS = TableSchema(
     "delay_stats",
     {
@@ -155,6 +169,7 @@ DELAY_STATS = TableSchema(
     },
     key=("id",),
     natural_key=("year", "month", "carrier", "airport"),
+    split=BY_STATISTICS_MONTH,
 )
 
 HISTORICAL_FLIGHTS = TableSchema(

@@ -35,7 +35,19 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Their results are the same in any other session."""
     builder = SparkSession.builder.appName("flightlake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if runs_in_one_process(spark):
+        # Without other machines, a job that lists a table's days only takes longer than listing them directly.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+    return spark
+
+
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, in which views can be named without touching those of the given one."""
+    session, settings = spark.newSession(), spark.conf.getAll
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -64,6 +76,13 @@ def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObj
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders in a folder; none if it does not exist."""
+    files, location = hadoop_location(spark, path)
+    listing = files.listStatus(location) if files.exists(location) else []
+    return sorted(status.getPath().getName() for status in listing if status.isDirectory())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext

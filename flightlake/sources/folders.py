@@ -1,138 +1,81 @@
 """Output folders whose contents appear all at once or not at all.
 
-Every write goes to a new subfolder and counts only once a numbered entry in ``_log`` names it. A stopped job
-therefore leaves nothing that readers see, no data is ever overwritten, and no step relies on renaming a folder,
-which object stores cannot do atomically. The latest write and any labelled one are found without a listing.
+Every write goes to a new subfolder and counts only once a small file names it. Two such files take turns, so a writer
+that stops halfway through one leaves the other intact. Nothing is renamed, which object stores cannot do atomically.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
-from typing import Any, Literal, NamedTuple
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from flightlake.session import hadoop_location
 
-Mode = Literal["append", "replace", "patch"]
+PUBLISHED = "_published"
+
 Notes = Mapping[str, Any]
 
-# What reading a file raises while it is absent or only partly written.
+# What reading a file raises while it is being written.
 _UNFINISHED = ("FileNotFoundException", "EOFException", "ChecksumException")
 
 
 class Version(NamedTuple):
-    """One finished write, with the notes of all writes up to it."""
+    """The latest finished write, with the notes of all writes up to it."""
 
     number: int
-    label: str
     path: str
     notes: Notes
 
 
 class VersionedFolder:
-    """A folder on any Hadoop file system with one subfolder per write. Of two writers at a time, one is refused."""
+    """A folder on any Hadoop file system with one subfolder per write. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
 
     def latest(self) -> Version | None:
-        return self.as_of(self._last_number())
-
-    def as_of(self, number: int) -> Version | None:
-        """The latest write with at most that number. A writer that stopped amid its entry has only used one up."""
-        for candidate in range(number, 0, -1):
-            if entry := self._read(f"{candidate:08d}"):
-                return Version(candidate, entry["label"], f"{self.path}/{entry['folder']}", entry["notes"])
-        return None
-
-    def versions(self) -> list[Version]:
-        """All finished writes, oldest first."""
-        found, version = [], self.latest()
-        while version:
-            found.append(version)
-            version = self.as_of(version.number - 1)
-        return found[::-1]
-
-    def find(self, label: str) -> Version | None:
-        version = self.as_of(self._read(f"labels/{label}") or 0)
-        return version if version and version.label == label else None
+        entries = [entry for entry in map(self._read, (0, 1)) if entry is not None]
+        if entries == [{}, {}]:
+            raise RuntimeError(f"Neither file in {self.path}/{PUBLISHED} can be read.")
+        versions = (Version(own["number"], f"{self.path}/{own['folder']}", own["notes"]) for own in entries if own)
+        return max(versions, default=None)
 
     @contextmanager
-    def new_version(self, mode: Mode = "replace", label: str = "", notes: Notes | None = None) -> Iterator[str]:
+    def new_version(self, notes: Notes | None = None) -> Iterator[str]:
         """Yield a path to write to, and publish it if the block ends without an error.
 
         ``notes`` are read only then, and replace earlier notes of the same names.
         """
-        if not re.fullmatch(r"(\w[\w.]*)?", label):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '.': {label!r}")
-        number = self._last_number() + 1
-        previous = self.as_of(number - 1)
-        folder = f"{number:08d}-{mode}-{label}-{uuid.uuid4().hex[:8]}"
+        previous = self.latest()
+        number, earlier_notes = (previous.number + 1, previous.notes) if previous else (1, {})
+        folder = f"write={number:08d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{folder}"
 
-        refusal = RuntimeError(f"Another job wrote to {self.path} in the meantime; run this one again.")
-        if self._exists(f"{number:08d}") or self.as_of(number - 1) != previous:
-            raise refusal
-        if label:
-            self._write(f"labels/{label}", number)
-        entry = {"folder": folder, "label": label, "notes": {**(previous.notes if previous else {}), **(notes or {})}}
-        if not self._claim(f"{number:08d}", entry):
-            raise refusal
-        self._write("latest", number)
-
-    def subfolders(self, path: str, prefix: str) -> list[str]:
-        """The rest of each name in a folder that starts with the prefix."""
-        files, location = hadoop_location(self._spark, path)
-        names = (status.getPath().getName() for status in files.listStatus(location))
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-
-    def _last_number(self) -> int:
-        # The file is only a hint, and lags if a writer stopped just before updating it.
-        number = self._read("latest") or 0
-        while self._exists(f"{number + 1:08d}"):
-            number += 1
-        return number
-
-    def _claim(self, name: str, entry: Notes) -> bool:
-        """Write an entry unless it exists. On a local disk, Hadoop checks and creates in two steps, but Java in one."""
-        files, location = hadoop_location(self._spark, f"{self.path}/_log/{name}")
-        is_local = files.getUri().getScheme() == "file"
-        if is_local and not (files.mkdirs(location.getParent()) and files.pathToFile(location).createNewFile()):
-            return False
-        try:
-            self._write(name, entry, overwrite=is_local)
-        except Py4JJavaError:
-            if is_local or not files.exists(location):
-                raise
-            return False
-        return True
-
-    def _exists(self, name: str) -> bool:
-        files, location = hadoop_location(self._spark, f"{self.path}/_log/{name}")
-        return files.exists(location)
+        if self.latest() != previous:
+            raise RuntimeError(f"Another job wrote to {self.path} in the meantime; run this one again.")
+        entry = {"number": number, "folder": folder, "notes": {**earlier_notes, **(notes or {})}}
+        files, location = hadoop_location(self._spark, f"{self.path}/{PUBLISHED}/{number % 2}.json")
+        with closing(files.create(location, True)) as stream:
+            stream.write(json.dumps(entry).encode())
 
-    def _read(self, name: str) -> Any:
-        files, location = hadoop_location(self._spark, f"{self.path}/_log/{name}")
+    def _read(self, turn: int) -> Notes | None:
+        """One of the two files: None if it is absent, and empty if it is unfinished."""
+        files, location = hadoop_location(self._spark, f"{self.path}/{PUBLISHED}/{turn}.json")
         if not files.exists(location):
             return None
         try:
             with closing(files.open(location)) as stream:
                 return json.loads(stream.readAllBytes())
         except ValueError:
-            return None
+            return {}
         except Py4JJavaError as error:
             if error.java_exception.getClass().getSimpleName() not in _UNFINISHED:
                 raise
-            return None
-
-    def _write(self, name: str, value: Any, overwrite: bool = True) -> None:
-        files, location = hadoop_location(self._spark, f"{self.path}/_log/{name}")
-        with closing(files.create(location, overwrite)) as stream:
-            stream.write(json.dumps(value).encode())
+            return {}

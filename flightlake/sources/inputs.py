@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StructType
 from flightlake.functions.numbers import nan_to_null
 from flightlake.schemas import FLIGHT_HISTORY, FLIGHTS, TableSchema
 from flightlake.session import hadoop_location
+from flightlake.sources.periods import periods_between
 from flightlake.sources.table import Table
 
 
@@ -29,7 +30,7 @@ def read_table(
     """
     loaded = Table(spark, data_dir, FLIGHT_HISTORY if schema is FLIGHTS else schema)
     if loaded.exists():
-        return loaded.read(days and loaded.periods(*days)).select(schema.columns)
+        return loaded.read(days and periods_between(loaded.periods(), *days)).select(schema.columns)
     return _without_nan(spark.read.schema(schema.ddl).parquet(f"{data_dir}/{schema.name}.parquet"))
 
 

@@ -2,29 +2,68 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flightlake.operators.constraints import ConstraintError
 from flightlake.sources.folders import VersionedFolder
 
+ROWS_PER_FILE = 2_000_000
+
+_RANK_BITS = 10
+_SAMPLE_ROWS = 20 * 2**_RANK_BITS
+_BOUND_CHARACTERS = 32
+
 
 def cluster_table(
-    rows: DataFrame, folder: VersionedFolder, sort_by: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: VersionedFolder,
+    cluster_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    unique: str = "id",
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Store a copy of a table for fast lookups, check that it is complete and return it.
+    """Store one copy of a table for fast lookups by several columns, check that it is complete and return it.
 
-    Filters on ``partition_by`` skip folders; filters on ``sort_by`` skip files, row groups and pages by their
-    statistics. End ``sort_by`` with a unique column, so that a hot value is shared between tasks.
+    Filters on ``partition_by`` skip folders. Within those, rows lie in Z-order of the text or integer columns
+    ``cluster_by``, so a filter on any one of them skips files, row groups and pages by their statistics. Ties are
+    ordered by the ``unique`` column, which shares a hot combination between tasks.
     """
-    order = [*partition_by, *sort_by]
+    expected, order = rows.count(), [*partition_by, "_z", unique]
+    sample = rows.where(F.pmod(F.xxhash64(unique), expected // _SAMPLE_ROWS + 1) == 0)
+    arranged = rows.withColumn("_z", z_value(sample.select(*cluster_by))).repartitionByRange(*order)
+    writer = arranged.sortWithinPartitions(*order).drop("_z").write.option("maxRecordsPerFile", rows_per_file)
     with folder.new_version() as path:
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(
-            path, partitionBy=list(partition_by)
-        )
+        writer.parquet(path, partitionBy=list(partition_by))
         stored = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-        expected, found = rows.count(), stored.count()
-        if found != expected:
+        if (found := stored.count()) != expected:
             raise ConstraintError(f"{folder.path} would hold {found} rows instead of {expected}")
     return stored
+
+
+def z_value(sample: DataFrame) -> Column:
+    """A row's place on a Z-shaped curve through up to six columns, of which ``sample`` has some thousand rows.
+
+    The curve interleaves the bits of each value's rank among the sample's quantiles rather than of the value itself,
+    so every column is cut evenly whatever its type and distribution. The sample decides only the order of rows.
+    """
+    columns, ranks = len(sample.columns), range(2**_RANK_BITS)
+    shortened = (F.left(own, F.lit(_BOUND_CHARACTERS)) if kind == "string" else own for own, kind in sample.dtypes)
+    drawn = sample.select(*shortened).toArrow()
+    spaced = _constant([sum((rank >> bit & 1) << bit * columns for bit in range(_RANK_BITS)) for rank in ranks], "long")
+
+    def spaced_rank(place: int) -> Column:
+        (name, kind), values = sample.dtypes[place], drawn[place].drop_null().sort().to_pylist() or [None]
+        bounds = _constant([values[rank * len(values) // len(ranks)] for rank in ranks], kind)
+        steps = F.lit([2**bit for bit in reversed(range(_RANK_BITS))])
+        found = F.aggregate(steps, F.lit(0), lambda at, by: F.when(F.col(name) > bounds[at + by], at + by).otherwise(at))
+        return F.shiftleft(spaced[found], columns - 1 - place)
+
+    return sum(map(spaced_rank, range(columns)))
+
+
+def _constant(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")

@@ -32,6 +32,9 @@ ARRIVAL_ORDER = ("run_id", *REQUEST_ORDER, "pos")
 
 RECORD = Json("record")
 
+# The outcomes of responses that leave a gap in their run without ending it.
+LOST = ("skipped", BEYOND_LIMITS)
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -103,7 +106,7 @@ def audit_pages(
         F.col("outcome") == "skipped", advance_offset("url", page_size)
     )
     return (
-        join_summary(pages, _run_ends(pages, max_retries), RUN, "left")
+        join_summary(pages, summarise_runs(pages, max_retries), RUN, "left")
         .withColumn("outcome", outcome)
         .select(
             *RUN,
@@ -123,30 +126,67 @@ def unnest_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS
 
     The record is a variant or, with ``as_text``, JSON cut from the body, in which keys keep their order.
     """
+    pages = materialize(parse_pages(responses, endpoints, as_text).dropDuplicates(["response_id"]))
+    records = accepted_records(pages, summarise_runs(pages).hint("rebalance"), endpoints)
+    if as_text:
+        records = records.withColumn("record", F.when(RECORD.is_object(), F.col("text")).otherwise(F.to_json("record")))
+    return records.drop("text")
+
+
+def parse_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS, as_text: bool = False) -> DataFrame:
+    """Each response with the outcome that it has when looked at alone, and its records as ``entries``."""
     listed = _by_endpoint(endpoints, lambda endpoint: _records(endpoint, endpoint.listing.cast, "variant"))
-    texts = _by_endpoint(endpoints, lambda endpoint: _records(endpoint, endpoint.cast_text, "string"))
-    texts = texts if as_text else F.array().cast("array<string>")
-    paired = F.arrays_zip(listed.alias("record"), texts.alias("text"))
-    pages = materialize(_describe_pages(responses, endpoints, pairs=paired))
+    texts = F.array().cast("array<string>")
+    if as_text:
+        texts = _by_endpoint(endpoints, lambda endpoint: _records(endpoint, endpoint.cast_text, "string"))
+    return _describe_pages(responses, endpoints, entries=F.arrays_zip(listed.alias("record"), texts.alias("text")))
+
+
+def summarise_runs(pages: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
+    """For each run of parsed pages that has ended, the request order of the response that ended it, as ``run_end``.
+
+    ``completed_at`` is when its last page was fetched, provided that this page is trustworthy and none was lost.
+    """
+    pages = pages.select(*RUN, *REQUEST_ORDER, "url", "status", "outcome", "lone_link", "fetched_at")
+    # With the limit on the rank, each task passes on only a URL's first few attempts. Copies share a rank.
+    attempt = F.dense_rank().over(Window.partitionBy(*RUN, "url").orderBy(*REQUEST_ORDER))
+    out_of_retries = (
+        pages.where(F.col("status") == TOO_MANY_REQUESTS)
+        .withColumn("attempt", attempt)
+        .where(F.col("attempt") == max_retries + 1)
+        .drop("attempt")
+    )
+    outcome, position = F.col("outcome"), F.struct(*REQUEST_ORDER)
+    ending, losing = F.when(~outcome.isin(*LOST), position), F.when(outcome.isin(*LOST), position)
+    finished_at = F.min_by(F.when((outcome == "last") & ~F.col("lone_link"), F.col("fetched_at")), ending)
+    completed_at = F.when(F.isnull(F.min(losing)) | (F.min(losing) > F.min(ending)), finished_at)
+    return (
+        pages.where(outcome.isin("last", "empty", "failed", *LOST))
+        .unionByName(out_of_retries)
+        .groupBy(*RUN)
+        .agg(F.min(ending).alias("run_end"), completed_at.alias("completed_at"))
+        .where(F.isnotnull("run_end"))
+    )
+
+
+def accepted_records(pages: DataFrame, runs: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
+    """The records of distinct parsed pages up to the ends of their ``runs``, each with its ``code`` and ``name``."""
     records = (
-        join_summary(pages.where(F.col("status") == OK), _run_ends(pages, MAX_RETRIES), RUN, "left")
+        pages.where(F.col("status") == OK)
+        .join(runs, list(RUN), "left")
         .where(F.isnull("run_end") | (F.struct(*REQUEST_ORDER) <= F.col("run_end")))
-        .dropDuplicates(["response_id"])
-        .select(*RUN, *REQUEST_ORDER, "fetched_at", F.posexplode("pairs").alias("pos", "pair"))
-        .select(*RUN, *REQUEST_ORDER, "fetched_at", "pos", "pair.*")
+        .select(*RUN, *REQUEST_ORDER, "fetched_at", F.posexplode("entries").alias("pos", "entry"))
+        .select(*RUN, *REQUEST_ORDER, "fetched_at", "pos", "entry.*")
     )
     translated = F.col("endpoint").isin([endpoint.name for endpoint in endpoints if endpoint.translated])
-    named = evaluate_once(
+    return evaluate_once(
         records,
         code=_by_endpoint(endpoints, lambda endpoint: RECORD[endpoint.code_field].as_code()),
         name=localized_name(RECORD["Names.Name"], translated),
     )
-    if as_text:
-        named = named.withColumn("record", F.when(RECORD.is_object(), F.col("text")).otherwise(F.to_json("record")))
-    return named.drop("text")
 
 
-def _of_endpoints(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+def of_endpoints(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     return responses.where(F.col("endpoint").isin([endpoint.name for endpoint in endpoints]))
 
 
@@ -188,7 +228,7 @@ def _member_objects(listing: Json) -> Column:
 def _describe_pages(responses: DataFrame, endpoints: Sequence[Endpoint], **contents: Column) -> DataFrame:
     """Each response with the outcome that it has when looked at alone, and only the given ``contents`` of its body."""
     pages = evaluate_once(
-        with_document(_of_endpoints(responses, endpoints)),
+        with_document(of_endpoints(responses, endpoints)),
         records=_by_endpoint(endpoints, _record_count),
         links=_by_endpoint(endpoints, lambda endpoint: endpoint.links.cast("variant")),
     )
@@ -205,22 +245,3 @@ def _describe_pages(responses: DataFrame, endpoints: Sequence[Endpoint], **conte
     described = evaluate_once(pages, next_link=next_link(Json("links")), lone_link=Json("links").is_object())
     columns = [*RUN, *REQUEST_ORDER, "url", "status", "fetched_at", "records", "next_link", "lone_link"]
     return described.withColumns({"outcome": outcome, **contents}).select(*columns, "outcome", *contents)
-
-
-def _run_ends(pages: DataFrame, max_retries: int) -> DataFrame:
-    """The request order of the response that ends each run, as ``run_end``."""
-    pages = pages.select(*RUN, *REQUEST_ORDER, "url", "status", "outcome")
-    # With the limit on the rank, each task passes on only a URL's first few attempts. Copies share a rank.
-    attempt = F.dense_rank().over(Window.partitionBy(*RUN, "url").orderBy(*REQUEST_ORDER))
-    out_of_retries = (
-        pages.where(F.col("status") == TOO_MANY_REQUESTS)
-        .withColumn("attempt", attempt)
-        .where(F.col("attempt") == max_retries + 1)
-        .drop("attempt")
-    )
-    return (
-        pages.where(F.col("outcome").isin("last", "empty", "failed"))
-        .unionByName(out_of_retries)
-        .groupBy(*RUN)
-        .agg(F.min(F.struct(*REQUEST_ORDER)).alias("run_end"))
-    )

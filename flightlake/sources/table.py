@@ -4,122 +4,104 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
-from functools import cache
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.functions.times import utc_date
 from flightlake.operators.constraints import conform
 from flightlake.schemas import TableSchema
-from flightlake.sources.folders import Mode, Notes, VersionedFolder
+from flightlake.session import subfolders
+from flightlake.sources.folders import Notes, VersionedFolder
+from flightlake.sources.periods import UNDATED, Periods, period_of
 
 log = logging.getLogger(__name__)
 
-# Spark's folder name for rows whose partition value is null.
-UNDATED = "__HIVE_DEFAULT_PARTITION__"
-
-Periods = Collection[str]
 Check = Callable[[DataFrame], None]
 
 
-class Table:
-    """A Parquet table in a :class:`VersionedFolder`. Writes return and log the number of rows written.
+class Part(NamedTuple):
+    """The folder that one write gave a period, with that write's least and greatest value of each id column."""
+
+    write: str
+    period: str
+    ranges: dict[str, list[int]]
 
-    A write with a ``label`` happens at most once, which makes replaying a batch harmless. A split table can be
-    read and replaced by *period*: the ISO date on which a day or month starts, or :data:`UNDATED`.
 
-    Each write notes which write last touched each period, so reading a period visits only that period's writes.
+class Table:
+    """A Parquet table: the list of its parts, which each write publishes anew. Writes return their number of rows.
+
+    A write with a ``label`` happens at most once, which makes replaying a batch harmless. Labels have the form
+    ``writer.run`` or ``writer.run.step``, and only those of each writer's latest run are remembered.
+    The folders that this object writes are added to ``made``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: TableSchema):
+    def __init__(self, spark: SparkSession, root: str, schema: TableSchema, made: set[str] | None = None):
         self.spark = spark
         self.folder = VersionedFolder(spark, f"{root}/{schema.name}")
         self.schema = schema
+        self.made = set() if made is None else made
 
     def exists(self) -> bool:
         return self.folder.latest() is not None
 
-    def create(self, rows: DataFrame | None = None, notes: Notes | None = None) -> Table:
-        """Create the table, empty or with ``rows``, unless it exists."""
+    def create(self, notes: Notes | None = None) -> Table:
+        """Create the table without rows, unless it exists."""
         if not self.exists():
-            self.append(self._scan([]) if rows is None else rows, notes=notes)
+            self.mark({"parts": [], **(notes or {})})
         return self
 
+    def mark(self, notes: Notes) -> None:
+        """Leave notes without changing a row."""
+        with self.folder.new_version(notes):
+            pass
+
     def note(self, name: str, default: Any = None) -> Any:
         """What the latest write to leave a note of that name said."""
         latest = self.folder.latest()
         return latest.notes.get(name, default) if latest else default
 
-    def paths(self, periods: Periods | None = None, after: int = 0) -> list[str]:
-        """The folders that hold the current rows, or those that the writes with a number above ``after`` added."""
-
-        @cache
-        def heads_before(number: int) -> dict[str, str]:
-            version = self.folder.as_of(number - 1)
-            return version.notes["heads"] if version else {}
-
-        found = []
-        for period, name in sorted(self.note("heads", {}).items()):
-            while name and (periods is None or period in periods):
-                number, mode, _ = name.split("-", 2)
-                if int(number) <= after:
-                    break
-                found.append(self._part(f"{self.folder.path}/{name}", period))
-                name = mode == "append" and heads_before(int(number)).get(period)
-        return found
-
-    def obsolete_paths(self) -> list[str]:
-        """The finished writes of which no row is current. They can be deleted once nobody reads them any more."""
-        current = {path.partition("/period=")[0] for path in self.paths()}
-        return [version.path for version in self.folder.versions()[:-1] if version.path not in current]
-
-    def read(self, periods: Periods | None = None, after: int = 0) -> DataFrame:
-        """The rows in :meth:`paths` as they are now; later writes do not change the result."""
-        return self._scan(self.paths(periods, after))
-
-    def written(self, label: str = "") -> DataFrame:
-        """The rows of the write with that label, or of the latest write."""
-        return self._scan_version((self.folder.find(label) if label else self.folder.latest()).path)
+    def last_id(self) -> int:
+        """The greatest id that the table has ever held or reserved, after which new ones start."""
+        return self.note("last_id") or 0
 
     def count(self) -> int:
         """The number of rows, which needs no scan unless single periods have been replaced."""
         noted = self.note("rows", 0)
         return self.read().count() if noted is None else noted
 
-    def last_id(self) -> int:
-        """The greatest id that the table has ever held or reserved, after which new ones start."""
-        return self.note("last_id") or 0
+    def parts(self, periods: Periods | None = None) -> list[Part]:
+        return [Part(**part) for part in self.note("parts", []) if periods is None or part["period"] in periods]
 
-    def periods(self, first: date = date.min, last: date = date.max) -> set[str]:
-        """The periods that have rows and start from ``first`` to ``last``, and any that is no plain date."""
-        stored = set(self.note("heads", {}))
-        dated = {period for period in stored if str(date.min) <= period <= str(date.max)}
-        return {period for period in dated if str(first) <= period <= str(last)} | (stored - dated)
-
-    def period(self) -> Column:
-        """The period that a row belongs to."""
-        split = self.schema.split
-        day = utc_date(split.column) if self.schema.fields[split.column].type == "timestamp" else split.column
-        start = F.trunc(day, "month") if split.period == "month" else F.to_date(day)
-        return F.coalesce(start.cast("string"), F.lit(UNDATED))
-
-    def periods_of(self, rows: DataFrame) -> set[str] | None:
-        """The periods that the rows fall into, at most one per calendar day; None if the table is not split."""
-        if not self.schema.split:
-            return None
-        return {period for (period,) in rows.select(self.period()).distinct().collect()}
+    def periods(self) -> set[str]:
+        return {part.period for part in self.parts()}
 
-    def append(self, rows: DataFrame, label: str = "", notes: Notes | None = None) -> int:
-        return self._write(rows, "append", label, notes=notes)
+    def path_of(self, part: Part) -> str:
+        return f"{self.folder.path}/{part.write}/period={part.period}"
+
+    def scan(self, parts: Sequence[Part]) -> DataFrame:
+        if parts:
+            return self.spark.read.schema(self.schema.ddl).parquet(*map(self.path_of, parts))
+        nulls = (f"CAST(NULL AS {field.type}) AS `{name}`" for name, field in self.schema.fields.items())
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+    def read(self, periods: Periods | None = None) -> DataFrame:
+        """The rows as they are now; later writes do not change the result."""
+        return self.scan(self.parts(periods))
 
-    def append_new(self, rows: DataFrame, label: str = "", notes: Notes | None = None) -> int:
-        """Append the rows whose key is not stored yet, looking only at the periods that they fall into."""
-        if self.exists():
-            rows = rows.join(self.read(self.periods_of(rows)), list(self.schema.key), "left_anti")
-        return self.append(rows, label, notes)
+    def written(self, label: str = "") -> DataFrame:
+        """The rows of the write with that label, or of the latest write."""
+        if label:
+            return self.scan([Part(**part) for part in self.note("labels")[label]["parts"]])
+        latest = self.folder.latest().path
+        return self.scan([part for part in self.parts() if latest.endswith(part.write)])
+
+    def rows_written(self, label: str) -> int | None:
+        """The size of the write with that label; None if there was none."""
+        return self.note("labels", {}).get(label, {}).get("rows")
+
+    def append(self, rows: DataFrame, label: str = "", notes: Notes | None = None) -> int:
+        return self.replace(rows, (), label, notes=notes)
 
     def replace(
         self,
@@ -129,66 +111,54 @@ class Table:
         check: Check | None = None,
         notes: Notes | None = None,
     ) -> int:
-        """Replace the whole table, or only ``periods``. If ``check`` rejects the new rows, the old ones stay."""
-        return self._write(rows, "replace" if periods is None else "patch", label, periods or (), check, notes)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> int:
-        """Store the rows in place of those with the same key, rewriting only the periods they fall into."""
-        periods = self.periods_of(rows)
-        others = self.read(periods).join(rows, list(self.schema.key), "left_anti")
-        return self.replace(others.unionByName(rows), periods, label)
+        """Put the rows in place of the whole table, or only of ``periods``. If ``check`` rejects them, nothing changes."""
+        rows = conform(rows, self.schema)
+        if self.schema.split:
+            # Rebalancing gives a quiet period one file and shares a busy one between tasks.
+            rows = rows.withColumn("period", period_of(self.schema)).hint("rebalance", "period")
+        return self.exchange(self.parts(periods), rows, label, check, notes)
 
-    def _write(
+    def exchange(
         self,
+        old: Collection[Part],
         rows: DataFrame,
-        mode: Mode,
-        label: str,
-        periods: Periods = (),
+        label: str = "",
         check: Check | None = None,
         notes: Notes | None = None,
     ) -> int:
-        if label and (done := self.folder.find(label)):
-            return done.notes["written"]
-        rows = conform(rows, self.schema)
-        if self.schema.split:
-            # Rebalancing gives a quiet period one file and shares a busy one between tasks.
-            rows = rows.withColumn("period", self.period()).hint("rebalance", "period")
-        observation, notes = Observation(), dict(notes or {})
-        greatest_id = F.max(self.schema.serial or F.lit(None).cast("bigint")).alias("greatest_id")
-        writer = rows.observe(observation, F.count("*").alias("rows"), greatest_id).write
-        with self.folder.new_version(mode, label, notes) as path:
-            writer.parquet(path, partitionBy="period" if self.schema.split else None)
+        """Write the rows as they are arranged, by their ``period`` if they have one, in place of the ``old`` parts."""
+        if label and (done := self.rows_written(label)) is not None:
+            return done
+        observation, state, superseded = Observation(), {}, set(map(self.path_of, old))
+        ranges = (F.array_compact(F.array(F.min(name), F.max(name))).alias(name) for name in self.schema.id_columns)
+        writer = rows.observe(observation, F.count("*").alias("rows"), *ranges).write
+        with self.folder.new_version(state) as path:
+            if "period" in rows.columns:
+                writer.parquet(path, partitionBy="period")
+            else:
+                writer.parquet(f"{path}/period={UNDATED}")
+            written, ranges = observation.get["rows"], {own: observation.get[own] for own in self.schema.id_columns}
+            names = subfolders(self.spark, path) if written else []
+            new = [Part(path.rpartition("/")[2], name.removeprefix("period="), ranges) for name in names]
             if check:
-                check(self._scan_version(path))
-            notes.update(self._contents_after(path, mode, periods, **observation.get) | notes)
-        log.info("%s: wrote %d rows to %s", self.schema.name, notes["written"], path)
-        return notes["written"]
-
-    def _contents_after(
-        self, path: str, mode: Mode, replaced: Periods, rows: int, greatest_id: int | None
-    ) -> dict[str, Any]:
-        latest = self.folder.latest()
-        before = latest.notes if latest else {"heads": {}, "rows": 0, "last_id": None}
-        heads = {} if mode == "replace" else {p: name for p, name in before["heads"].items() if p not in replaced}
-        added_to = {"append": before["rows"], "replace": 0, "patch": None}[mode]
+                check(self.scan(new))
+            kept = [part for part in self.parts() if self.path_of(part) not in superseded]
+            state.update(self._state_after(kept, new, written, label), **(notes or {}))
+        self.made.update(map(self.path_of, new))
+        log.info("%s: wrote %d rows to %s", self.schema.name, written, path)
+        return written
+
+    def _state_after(self, kept: list[Part], new: list[Part], written: int, label: str) -> Notes:
+        before = latest.notes if (latest := self.folder.latest()) else {}
+        labels, run = before.get("labels", {}), label.split(".")[:2]
+        if label:
+            labels = {own: it for own, it in labels.items() if own.split(".")[0] != run[0] or own.split(".")[:2] == run}
+            labels[label] = {"rows": written, "parts": [part._asdict() for part in new]}
+        kept_rows = 0 if not kept else before["rows"] if len(kept) == len(before["parts"]) else None
+        ids = {before.get("last_id"), *(new[0].ranges.get(self.schema.serial, ()) if new else ())}
         return {
-            "heads": heads | dict.fromkeys(self._periods_in(path) if rows else (), path.rpartition("/")[2]),
-            "written": rows,
-            "rows": None if added_to is None else added_to + rows,
-            "last_id": max({greatest_id, before["last_id"]} - {None}, default=None),
+            "parts": [part._asdict() for part in kept + new],
+            "labels": labels,
+            "rows": None if kept_rows is None else kept_rows + written,
+            "last_id": max(ids - {None}, default=None),
         }
-
-    def _periods_in(self, version_path: str) -> list[str]:
-        return self.folder.subfolders(version_path, "period=") if self.schema.split else [UNDATED]
-
-    def _part(self, version_path: str, period: str) -> str:
-        return f"{version_path}/period={period}" if self.schema.split else version_path
-
-    def _scan_version(self, version_path: str) -> DataFrame:
-        return self._scan([self._part(version_path, period) for period in self._periods_in(version_path)])
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(self.schema.ddl).parquet(*paths)
-        nulls = (f"CAST(NULL AS {field.type}) AS `{name}`" for name, field in self.schema.fields.items())
-        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")

@@ -6,51 +6,59 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.constraints import ConstraintError
-from flightlake.schemas import STRING, TableSchema
+from flightlake.schemas import DATE, LONG, STRING, Split, TableSchema
 from flightlake.session import scratch_path
 from flightlake.sources.folders import VersionedFolder
+from flightlake.sources.increments import append_new
 from flightlake.sources.inputs import has_table, read_table
+from flightlake.sources.periods import periods_between
 from flightlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# The label of the write that copies an input table into the warehouse.
-SEED = "seed"
+# A quarantined row, with the day and the id of what it came from. Its ``source_id`` is 0 if that has no id.
+_QUARANTINE = TableSchema(
+    "quarantine",
+    {"row_key": STRING, "rule": STRING, "record": STRING, "source_id": LONG, "day": DATE},
+    key=("source_id", "row_key", "rule"),
+)
 
 
 class Warehouse:
     """A root folder for tables, quarantines, exports and stream checkpoints.
 
     Without a ``root`` it is a new folder in the cluster's shared folder, which suits a trial run.
+    ``made`` has, per table, the folders that were written through this object.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_path(spark, "warehouse")
+        self.made: dict[str, set[str]] = {}
 
     def folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{name}")
 
     def table(self, schema: TableSchema) -> Table:
-        return Table(self.spark, self.root, schema)
+        return Table(self.spark, self.root, schema, self.made.setdefault(schema.name, set()))
 
     def working_copy(self, schema: TableSchema, data_dir: str) -> Table:
         """The warehouse's copy of an input table, made or completed on first use. The input is never changed."""
         table = self.table(schema)
         if not table.exists():
-            table.append(read_table(self.spark, data_dir, schema), SEED)
+            table.append(read_table(self.spark, data_dir, schema))
         elif (reserved := table.note("reserved")) is not None and self._has_input(schema, data_dir):
             stored = read_table(self.spark, data_dir, schema)
-            if table.count() and not stored.where(F.col(schema.serial) > reserved).isEmpty():
+            if table.parts() and not stored.where(F.col(schema.serial) > reserved).isEmpty():
                 raise ConstraintError(
                     f"{schema.name} in {data_dir} has ids above {reserved}, from where {self.root} has numbered "
                     "rows of its own. Load both into a new warehouse."
                 )
-            table.append(stored, SEED, {"reserved": None})
+            table.append(stored, notes={"reserved": None})
         return table
 
     def continuation(self, schema: TableSchema, data_dir: str) -> Table:
@@ -74,21 +82,30 @@ class Warehouse:
         if not self.table(schema).exists():
             return read_table(self.spark, data_dir, schema, days)
         table = self.working_copy(schema, data_dir)
-        return table.read(days and table.periods(*days))
+        return table.read(days and periods_between(table.periods(), *days))
 
     def current_tables(self, data_dir: str, *schemas: TableSchema) -> list[DataFrame]:
         return [self.current(schema, data_dir) for schema in schemas]
 
     def quarantined(self, load: str) -> Table:
         """What a load has set aside: each row's key, the rule it broke and the row itself as JSON."""
-        fields = {"row_key": STRING, "rule": STRING, "record": STRING}
-        return self.table(TableSchema(f"quarantine/{load}", fields, key=("row_key", "rule")))
-
-    def quarantine(self, load: str, rejected: DataFrame, identity: Sequence[str]) -> int:
-        """Set aside rows that have a ``rule`` column, unless they have been set aside before."""
-        record = F.to_json(F.struct(*(name for name in rejected.columns if name != "rule")))
-        entries = rejected.select(F.concat_ws("/", *identity).alias("row_key"), "rule", record.alias("record"))
-        return self.quarantined(load).append_new(entries)
+        return self.table(_QUARANTINE.derive(f"quarantine/{load}", Split("day")))
+
+    def quarantine(self, load: str, rejected: DataFrame, identity: Sequence[str], day: Column | None = None) -> int:
+        """Set aside rows that have a ``rule`` column, unless they have been set aside before.
+
+        Earlier entries are looked for only on the rows' ``day`` and near the first id in ``identity``, so both must
+        be the same whenever a row is delivered.
+        """
+        ids = (name for name in identity if (name, "bigint") in rejected.dtypes)
+        entries = rejected.select(
+            F.concat_ws("/", *identity).alias("row_key"),
+            "rule",
+            F.to_json(F.struct(*(name for name in rejected.columns if name != "rule"))).alias("record"),
+            F.coalesce(*ids, F.lit(0).cast("bigint")).alias("source_id"),
+            F.lit(day).cast("date").alias("day"),
+        )
+        return append_new(self.quarantined(load), entries)
 
     def hand_over(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish rows as a plain Parquet folder for another program, and return them as stored."""

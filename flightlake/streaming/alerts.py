@@ -15,6 +15,7 @@ from flightlake.functions.times import HOUR, add_minutes, time_slot
 from flightlake.operators.staging import materialize
 from flightlake.plans.enrichment.weather_impact import LOW_VISIBILITY_METRES
 from flightlake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, WEATHER_DOCS, Split, TableSchema
+from flightlake.sources.periods import period_of
 from flightlake.sources.table import Table
 from flightlake.sources.warehouse import Warehouse
 from flightlake.sources.weather_responses import VALID_MINUTES
@@ -74,14 +75,14 @@ def update_alerts(alerts: Table, reports: DataFrame, label: str) -> None:
     Each write notes from when to when each day's alerts last, so no other day is opened.
     """
     new = materialize(_pooled(reports.withColumn("pool", time_slot("alert_start", HOUR))))
-    stored_spans, new_spans = alerts.note("spans", {}), _spans(alerts, new)
+    stored_spans, new_spans = alerts.note("spans", {}), _spans(new)
     days = set(new_spans) | {
         day
         for day, (start, end) in stored_spans.items()
         if any(start <= last and first <= end for first, last in new_spans.values())
     }
     merged = materialize(merge_overlapping(alerts.read(days).unionByName(new)))
-    spans = {day: span for day, span in stored_spans.items() if day not in days} | _spans(alerts, merged)
+    spans = {day: span for day, span in stored_spans.items() if day not in days} | _spans(merged)
     alerts.replace(merged, days, label, notes={"spans": spans})
 
 
@@ -99,9 +100,9 @@ def stream_severe_weather_alerts(
     return alerts.read()
 
 
-def _spans(table: Table, alerts: DataFrame) -> dict[str, list[int]]:
-    spans = alerts.groupBy(table.period()).agg(F.min(F.unix_seconds("alert_start")), F.max(F.unix_seconds("alert_end")))
-    return {day: span for day, *span in spans.collect()}
+def _spans(alerts: DataFrame) -> dict[str, list[int]]:
+    extent = F.min(F.unix_seconds("alert_start")), F.max(F.unix_seconds("alert_end"))
+    return {day: span for day, *span in alerts.groupBy(period_of(WEATHER_ALERTS)).agg(*extent).collect()}
 
 
 def _pooled(alerts: DataFrame) -> DataFrame:

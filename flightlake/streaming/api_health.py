@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.staging import materialize
 from flightlake.schemas import INT, LONG, RESPONSES, STRING, TIMESTAMP, Split, TableSchema
+from flightlake.sources.increments import append_new
+from flightlake.sources.periods import periods_of
 from flightlake.sources.responses import NOT_FOUND, OK, TOO_MANY_REQUESTS
 from flightlake.sources.warehouse import Warehouse
 from flightlake.streaming.runner import FILES_PER_BATCH, StreamJob
@@ -50,9 +52,9 @@ def window_counts(requests: DataFrame) -> DataFrame:
 def update_api_health(warehouse: Warehouse, responses: DataFrame, label: str) -> None:
     """Record the responses not seen before, and add exactly those to the windows that they fall into."""
     seen, health = warehouse.table(API_REQUESTS), warehouse.table(API_HEALTH)
-    seen.append_new(responses.distinct(), label)
+    append_new(seen, responses.distinct(), label)
     added = materialize(window_counts(seen.written(label)))
-    months = health.periods_of(added)
+    months = periods_of(added, API_HEALTH)
     combined = health.read(months).unionByName(added).groupBy(*API_HEALTH.key)
     health.replace(combined.agg(*(F.sum(name).alias(name) for name in _COUNTS)), months, label)
 

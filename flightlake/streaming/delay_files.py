@@ -7,12 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.plans.delay_stats.loads import (
-    LOADED_FILES,
-    TRACED_DELAY_STATS,
-    append_historical_rows,
-    store_delay_files,
-)
+from flightlake.plans.delay_stats.historical import store_historical_flights
+from flightlake.plans.delay_stats.loads import LOADED_FILES, TRACED_DELAY_STATS, store_delay_files
 from flightlake.schemas import DELAY_FILES, HISTORICAL_FLIGHTS
 from flightlake.sources.warehouse import Warehouse
 from flightlake.streaming.runner import FILES_PER_BATCH, StreamJob
@@ -21,8 +17,7 @@ from flightlake.streaming.runner import FILES_PER_BATCH, StreamJob
 def load_and_derive(warehouse: Warehouse, files: DataFrame, label: str) -> None:
     """Append the files' statistics, then historical rows for exactly those, read back with their stored ids."""
     store_delay_files(warehouse, files, label)
-    new_stats = warehouse.table(TRACED_DELAY_STATS).written(label)
-    append_historical_rows(warehouse.table(HISTORICAL_FLIGHTS), new_stats, label)
+    store_historical_flights(warehouse, warehouse.table(TRACED_DELAY_STATS).written(label), label)
 
 
 def file_report(warehouse: Warehouse) -> DataFrame:

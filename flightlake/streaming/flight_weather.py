@@ -2,58 +2,30 @@
 
 Spark's stream-stream join can neither pick the latest match nor revise a row that it has emitted. Both sides
 are therefore stored by UTC day, and each batch joins anew the days of flights that it can have changed.
-
-A flight's weather is either of its own day or the *closing* document, the airport's last, of an earlier day. Those
-are kept apart, so a day of flights reads one day of documents however long some of them stay valid.
 """
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.functions.times import utc_date
-from flightlake.operators.relational import concat_batches, dedupe_last
+from flightlake.operators.relational import concat_batches
 from flightlake.operators.staging import materialize
+from flightlake.plans.enrichment.closings import affected_spans, closings_table, update_closings
 from flightlake.plans.enrichment.weather_join import ENRICHED_FLIGHTS, departures, enrich_with_weather
-from flightlake.schemas import AIRPORTS, DATE, FLIGHTS, ROUTES, WEATHER_DOCS, Split
-from flightlake.sources.table import UNDATED, Table
+from flightlake.schemas import AIRPORTS, FLIGHTS, ROUTES, WEATHER_DOCS, Split
+from flightlake.sources.periods import UNDATED, periods_between, periods_of
 from flightlake.sources.warehouse import Warehouse
 from flightlake.streaming.runner import FILES_PER_BATCH, StreamJob
 from flightlake.streaming.weather import placed_documents
 
 FLIGHT_WEATHER = ENRICHED_FLIGHTS.derive("flight_weather", Split("departure_utc"))
 SEEN_WEATHER = WEATHER_DOCS.derive("flight_weather_documents", Split("timestamp"))
-# Per airport and day, the closing document and the last day on which any of that day's documents is valid.
-CLOSING_WEATHER = WEATHER_DOCS.derive("flight_weather_closings", Split("day", "month"), day=DATE, reach=DATE)
+CLOSING_WEATHER = closings_table("flight_weather_closings")
 
 _FLIGHT_COLUMNS = ["id", "origin", "departure_utc"]
-_AIRPORT_DAY = ["airport", "day"]
-
-
-def closing_documents(documents: DataFrame) -> DataFrame:
-    """Reduce documents with a ``day`` and a ``reach`` to rows of :data:`CLOSING_WEATHER`."""
-    closing = dedupe_last(documents, _AIRPORT_DAY, ["timestamp", "doc_id"], furthest=F.max("reach"))
-    return closing.withColumn("reach", F.col("furthest")).select(CLOSING_WEATHER.columns)
-
-
-def affected_spans(closings: DataFrame, changed: DataFrame) -> DataFrame:
-    """For each ``changed`` airport and ``day``, the ``last_day`` whose flights the change can affect.
-
-    A document bears on flights while it is valid, and also while one that it hides is, but never beyond the
-    airport's next day with a document.
-    """
-    marked = closings.join(changed.select(*_AIRPORT_DAY, F.lit(True).alias("is_changed")), _AIRPORT_DAY, "left")
-    in_time = Window.partitionBy("airport").orderBy("day")
-    marked = marked.withColumns(
-        {"next_day": F.lead("day").over(in_time), "stretch": F.count_if(F.isnull("is_changed")).over(in_time)}
-    )
-    hidden_reach = F.max("reach").over(Window.partitionBy("airport", "stretch").orderBy("day"))
-    last_day = F.least("next_day", F.greatest("day", hidden_reach))
-    return marked.withColumn("last_day", last_day).where("is_changed").select(*_AIRPORT_DAY, "last_day")
 
 
 def update_flight_weather(warehouse: Warehouse, arrivals: DataFrame, label: str) -> None:
@@ -64,13 +36,11 @@ def update_flight_weather(warehouse: Warehouse, arrivals: DataFrame, label: str)
     documents = arrivals.where(F.isnotnull("doc_id")).select(WEATHER_DOCS.columns)
 
     seen.append(documents, label)
-    dated = documents.withColumns({"day": utc_date("timestamp"), "reach": utc_date("valid_until")})
-    changed = materialize(closing_documents(dated))
-    months = closings.periods_of(changed)
-    closings.replace(closing_documents(closings.read(months).unionByName(changed)), months, label)
-    closing = closings.read()
+    changed, closing = update_closings(closings, documents, label), closings.read()
 
-    days = _days_within(enriched, affected_spans(closing, changed)) | enriched.periods_of(flights)
+    days = periods_of(flights, FLIGHT_WEATHER)
+    if stored_days := enriched.periods() - {UNDATED}:
+        days = days.union(*(periods_between(stored_days, *span) for span in affected_spans(closing, changed)))
     earlier_flights = enriched.read(days).select(_FLIGHT_COLUMNS).join(flights, "id", "left_anti")
     weather = seen.read(days).unionByName(closing.select(WEATHER_DOCS.columns))
     enriched.replace(enrich_with_weather(earlier_flights.unionByName(flights), weather), days, label)
@@ -89,12 +59,3 @@ def stream_flight_weather(
     arrivals = concat_batches(flights.select(_FLIGHT_COLUMNS), placed_documents(job.follow(WEATHER_DOCS)))
     job.run(arrivals, partial(update_flight_weather, job.warehouse))
     return job.warehouse.table(FLIGHT_WEATHER).read().drop("origin", "conditions")
-
-
-def _days_within(table: Table, spans: DataFrame) -> set[str]:
-    stored = table.periods() - {UNDATED}
-    if not stored:
-        return stored
-    last_day = F.least(F.max("last_day"), F.lit(date.max)).cast("string")
-    per_day = spans.groupBy(F.col("day").cast("string")).agg(last_day).collect()
-    return {day for day in stored if any(first <= day <= last for first, last in per_day)}

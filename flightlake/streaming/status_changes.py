@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,12 @@ def status_changes(sightings: DataFrame) -> DataFrame:
     )
 
 
+def log_status_changes(warehouse: Warehouse, pages: DataFrame, _label: str = "") -> None:
+    """Add the pages' sightings, and compute the log anew for their flights' days. Pages may come again."""
+    sightings, status_log = warehouse.table(FLIGHT_SIGHTINGS), warehouse.table(STATUS_LOG)
+    update_summary(sightings, dated_sightings(warehouse, pages), status_log, status_changes)
+
+
 def stream_flight_status_changes(
     spark: SparkSession,
     data_dir: str,
@@ -51,10 +59,5 @@ def stream_flight_status_changes(
 ) -> DataFrame:
     """Keep a log of status changes per flight; a late page takes its place in time and corrects the log."""
     job = StreamJob(STATUS_LOG.name, Warehouse(spark, warehouse_dir), data_dir, files_per_batch, interval)
-    sightings, status_log = job.warehouse.table(FLIGHT_SIGHTINGS), job.warehouse.table(STATUS_LOG)
-
-    def log_changes(pages: DataFrame, _label: str) -> None:
-        update_summary(sightings, dated_sightings(job.warehouse, pages), status_log, status_changes)
-
-    job.run(job.follow(HISTORY_PAGES), log_changes)
-    return status_log.read()
+    job.run(job.follow(HISTORY_PAGES), partial(log_status_changes, job.warehouse))
+    return job.warehouse.table(STATUS_LOG).read()

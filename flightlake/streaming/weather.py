@@ -23,6 +23,8 @@ from flightlake.schemas import (
     Split,
     TableSchema,
 )
+from flightlake.sources.increments import upsert
+from flightlake.sources.periods import periods_of
 from flightlake.sources.responses import successful
 from flightlake.sources.table import Table
 from flightlake.sources.warehouse import Warehouse
@@ -95,7 +97,7 @@ def merge_hours(hours: DataFrame) -> DataFrame:
 def update_hourly_weather(table: Table, documents: DataFrame, label: str) -> None:
     """Add a batch to the days that it touches. The table is the only state, so none builds up in the stream."""
     new = materialize(hourly_weather(documents))
-    days = table.periods_of(new)
+    days = periods_of(new, HOURLY_WEATHER)
     table.replace(merge_hours(table.read(days).unionByName(new)), days, label)
 
 
@@ -125,7 +127,7 @@ def stream_latest_weather(
     job = StreamJob(LATEST_WEATHER.name, Warehouse(spark, warehouse_dir), data_dir, files_per_batch, interval)
     table, updates = job.warehouse.table(LATEST_WEATHER), latest_weather(job.follow(WEATHER_DOCS))
     # Every action on a batch would update the state store again, so the changed rows are staged once.
-    job.run(updates, lambda changed, label: table.upsert(materialize(changed), label), output_mode="update")
+    job.run(updates, lambda changed, label: upsert(table, materialize(changed), label), output_mode="update")
     return table.read()
 
 

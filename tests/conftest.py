@@ -26,9 +26,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # An unusual zone shows up any code that relies on the session being in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
-        # On tiny tables, compiling code and listing folders take longer than the work itself.
+        # On tiny tables, compiling code takes longer than the work itself.
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.sources.folders import VersionedFolder
-from flightlake.sources.table import Table
+from flightlake.sources.table import Part, Table
 from flightlake.sources.warehouse import Warehouse
 
 _new_version = VersionedFolder.new_version
 # The folders at which a job is to stop, and whether it still publishes its write there.
 _stops: dict[str, bool] = {}
+# For whole warehouses, a function that says the same for each write.
+_deciders: dict[str, Callable[[str], bool | None]] = {}
 
 
 @contextmanager
-def stoppable_version(folder: VersionedFolder, *arguments: str) -> Iterator[str]:
+def stoppable_version(folder: VersionedFolder, *arguments: object) -> Iterator[str]:
     """Stands in for ``VersionedFolder.new_version`` throughout the tests."""
     published = _stops.get(folder.path)
+    for root, decide in list(_deciders.items()):
+        published = decide(folder.path) if folder.path.startswith(root) else published
     with _new_version(folder, *arguments) as path:
         yield path
         if published is False:
@@ -41,21 +45,43 @@ def stopped_while_writing(warehouse: Warehouse, table_name: str, published: bool
         del _stops[path]
 
 
+def restarted_at_each_table(warehouse: Warehouse, job: Callable[[], DataFrame], *table_names: str) -> DataFrame:
+    """Run a job until it ends. It is stopped twice per table, before and after it publishes its first write there."""
+    pending = {warehouse.folder(name).path: [True, False] for name in table_names}
+    _deciders[warehouse.root] = lambda path: pending[path].pop() if pending.get(path) else None
+    try:
+        while any(pending.values()):
+            with pytest.raises(Exception, match="stopped by the test"):
+                job()
+    finally:
+        del _deciders[warehouse.root]
+    return job()
+
+
 @contextmanager
-def opened_periods(warehouse: Warehouse, table_name: str) -> Iterator[set[str]]:
-    """Collect the periods that the block scans of a split table, or the writes that it scans of another."""
-    opened, scan, root = set(), Table._scan, warehouse.folder(table_name).path
+def opened_parts(warehouse: Warehouse, table_name: str = "") -> Iterator[list[Part]]:
+    """Collect the parts that the block scans of a table, or of any table."""
+    opened, scan = [], Table.scan
 
-    def watched(table: Table, paths: list[str]) -> DataFrame:
-        if table.folder.path == root:
-            opened.update(path.rpartition("/")[2].removeprefix("period=") for path in paths)
-        return scan(table, paths)
+    def watched(table: Table, parts: list[Part]) -> DataFrame:
+        if table.folder.path == warehouse.folder(table_name or table.schema.name).path:
+            opened.extend(parts)
+        return scan(table, parts)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_scan", watched)
+        patch.setattr(Table, "scan", watched)
         yield opened
 
 
+@contextmanager
+def opened_periods(warehouse: Warehouse, table_name: str) -> Iterator[set[str]]:
+    """The periods that the block has scanned of a table, once it has ended."""
+    periods = set()
+    with opened_parts(warehouse, table_name) as parts:
+        yield periods
+    periods.update(part.period for part in parts)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session of its own, so that the settings do not reach other tests."""
     session = spark.newSession()

@@ -3,10 +3,8 @@
 from datetime import date, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from flightlake.plans.flights.history import cluster_flight_history
 from flightlake.plans.quality.weather_checks import validate_weather_documents
 from tests.support.comparing import as_tuples
 from tests.support.job_results import JOBS
@@ -428,14 +426,6 @@ def test_valid_and_invalid_documents_are_stored_apart(spark, data_dir, warehouse
     assert as_tuples(spark.read.parquet(str(valid)), "doc_id") == [(1,)]
 
 
-def test_the_second_layouts_hold_every_row_in_lookup_order(spark, data_dir, warehouse):
-    flights = [leg(n, marketing_carrier_airline_id=code) for n, code in enumerate("CAB")]
-    write_inputs(data_dir, flights=flights, routes=[route(n, "A", code) for n, code in enumerate("CAB")])
-    cluster_flight_history(spark, data_dir, warehouse.root)
-    for layout in ("flights_by_fleet", "routes_by_destination"):
-        assert pq.read_table(warehouse.folder(layout).latest().path)["id"].to_pylist() == [1, 2, 0]
-
-
 def test_the_audit_counts_and_lists_the_rows_that_break_a_key(spark, data_dir, warehouse):
     countries = [{"code": code} for code in ("X", "X", "X", "", None)]
     cities = [{"city_code": str(n), "country_code": code} for n, code in enumerate(["X", "x", "x", "", None])]

@@ -6,6 +6,7 @@ import pytest
 
 from flightlake.cli import find_jobs
 from flightlake.plans.delay_stats.loads import TRACED_DELAY_STATS
+from flightlake.plans.master_data.sync import LOADS
 from flightlake.schemas import (
     AIRPORTS,
     DELAY_FILES,
@@ -36,12 +37,13 @@ STREAMS = {
     "stream_delay_files": ([DELAY_FILES], "historical_flights"),
     "stream_flight_status_changes": ([HISTORY_PAGES], "flight_status_log"),
     "stream_api_health": ([RESPONSES], "api_health"),
+    "stream_withdrawn_codes": ([RESPONSES], "code_register"),
 }
 
 
 def run_in_two_batches_with_two_stops(spark, name, source_dir, landing_dir):
     job, (followed, last_table), warehouse = find_jobs()[name], STREAMS[name], Warehouse(spark)
-    for schema in (ROUTES, AIRPORTS):
+    for schema in (ROUTES, *LOADS):
         write_table(landing_dir, schema, stored_rows(source_dir, schema))
 
     def land_half(half):
@@ -101,10 +103,10 @@ def test_a_late_document_revises_only_the_days_that_it_bears_on(spark, data_dir,
         return as_tuples(stream_flight_weather(spark, data_dir, warehouse.root), "id", "doc_id")
 
     assert documents_after(1, "AAA", "2025-05-01", "2025-05-20") == [(10, 1), (15, 1), (25, None)]
-    unaffected = warehouse.table(FLIGHT_WEATHER).paths(["2025-05-10", "2025-05-25"])
+    unaffected = warehouse.table(FLIGHT_WEATHER).parts(["2025-05-10", "2025-05-25"])
     # This one expires at once, but from then on it hides the long-lived one.
     assert documents_after(2, "AAA", "2025-05-12 10:00", "2025-05-12 10:01") == [(10, 1), (15, None), (25, None)]
-    assert warehouse.table(FLIGHT_WEATHER).paths(["2025-05-10", "2025-05-25"]) == unaffected
+    assert warehouse.table(FLIGHT_WEATHER).parts(["2025-05-10", "2025-05-25"]) == unaffected
 
 
 def test_a_stream_with_an_interval_keeps_picking_up_files(spark, data_dir, warehouse, pool):
@@ -112,7 +114,7 @@ def test_a_stream_with_an_interval_keeps_picking_up_files(spark, data_dir, wareh
 
     def wait_for_batches(count):
         deadline = time.monotonic() + 120
-        while len(latest.folder.versions()) < count:
+        while not latest.exists() or latest.folder.latest().number < count:
             assert not running.done() and time.monotonic() < deadline
             time.sleep(0.1)
 

@@ -1,7 +1,6 @@
 """Tables, layouts and the database sink."""
 
 import json
-import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,12 +12,12 @@ from flightlake import session
 from flightlake.operators.staging import Passes, materialize, temporary_stages
 from flightlake.plans.weather.upkeep import WEATHER_HISTORY, compact_weather_history, export_weather_documents
 from flightlake.schemas import DATE, LONG, STRING, WEATHER_DOCS, Split, TableSchema
-from flightlake.sources import folders
 from flightlake.sources.database import embedded_database_url
-from flightlake.sources.table import UNDATED
+from flightlake.sources.increments import append_new, unstored, upsert
+from flightlake.sources.periods import UNDATED
 from flightlake.sources.warehouse import Warehouse
 from tests.support.comparing import as_tuples
-from tests.support.faults import stopped_while_writing
+from tests.support.faults import opened_parts, stopped_while_writing
 from tests.support.tables import document, write_table
 
 NOTES = TableSchema("notes", {"id": LONG, "day": DATE, "text": STRING}, key=("id",), split=Split("day"))
@@ -33,14 +32,15 @@ def notes(spark):
 
 @pytest.fixture
 def table(warehouse, notes):
-    return warehouse.table(NOTES).create(notes(*FIRST_NOTES))
+    warehouse.table(NOTES).append(notes(*FIRST_NOTES))
+    return warehouse.table(NOTES)
 
 
 def test_a_stopped_write_leaves_no_trace(warehouse, table, notes):
     with stopped_while_writing(warehouse, "notes"):
         table.append(notes((4, MONDAY, "lost")))
     assert as_tuples(table.read()) == FIRST_NOTES
-    assert table.append_new(notes((1, MONDAY, "again"), (3, None, "again"), (4, MONDAY, "d"))) == 1
+    assert append_new(table, notes((1, MONDAY, "again"), (3, None, "again"), (4, MONDAY, "d"))) == 1
     assert as_tuples(table.read()) == [*FIRST_NOTES, (4, MONDAY, "d")]
 
 
@@ -51,10 +51,10 @@ def test_a_labelled_write_happens_once(table, notes):
 
 
 def test_an_upsert_rewrites_only_its_periods_and_spares_earlier_readers(table, notes):
-    before, other_paths = table.read(), table.paths([str(TUESDAY), UNDATED])
-    table.upsert(notes((1, MONDAY, "new"), (4, MONDAY, "d")))
+    before, other_parts = table.read(), table.parts([str(TUESDAY), UNDATED])
+    upsert(table, notes((1, MONDAY, "new"), (4, MONDAY, "d")))
     assert as_tuples(table.read(), "id", "text") == [(1, "new"), (2, "b"), (3, "c"), (4, "d")]
-    assert table.paths([str(TUESDAY), UNDATED]) == other_paths
+    assert table.parts([str(TUESDAY), UNDATED]) == other_parts
     assert as_tuples(before) == FIRST_NOTES
 
 
@@ -63,16 +63,19 @@ def test_a_period_can_be_replaced_by_nothing(table, notes):
     assert as_tuples(table.read(), "id") == [(2,)]
 
 
-def test_obsolete_writes_can_be_deleted(table, notes):
-    table.replace(notes((5, MONDAY, "soon replaced")), [str(MONDAY)])
-    replaced = table.folder.latest().path
-    table.replace(notes(), [str(MONDAY)])
-    emptying = table.folder.latest().path
-    table.append(notes((6, TUESDAY, "f")))
-    assert table.obsolete_paths() == [replaced, emptying]
-    shutil.rmtree(replaced)
-    shutil.rmtree(emptying)
-    assert as_tuples(table.read(), "id") == [(2,), (3,), (6,)]
+def test_only_the_labels_of_each_writers_latest_run_are_remembered(table, notes):
+    for label in ("stream.batch1", "job.run1.first", "stream.batch2", "job.run1.second"):
+        table.append(notes(), label)
+    assert table.note("labels").keys() == {"stream.batch2", "job.run1.first", "job.run1.second"}
+
+
+def test_a_lookup_opens_only_the_writes_that_can_hold_its_ids(warehouse, table, notes):
+    for first in (10, 20, 30):
+        table.append(notes((first, MONDAY, "x"), (first + 5, MONDAY, "x")))
+    with opened_parts(warehouse, "notes") as opened:
+        new = unstored(table, notes((10, MONDAY, "again"), (12, MONDAY, "late"), (40, MONDAY, "new"), (20, TUESDAY, "")))
+    assert as_tuples(new, "id") == [(12,), (20,), (40,)]
+    assert [part.ranges["id"] for part in opened] == [[10, 15]]
 
 
 def test_only_the_copies_staged_inside_a_block_are_removed(spark):
@@ -97,7 +100,7 @@ def test_the_slower_of_two_writers_is_refused(warehouse):
     folder = warehouse.folder("shared")
     with pytest.raises(RuntimeError, match="Another job"), folder.new_version(), folder.new_version():
         pass
-    assert len(folder.versions()) == 1
+    assert folder.latest().number == 1
 
 
 def test_a_trial_warehouse_lies_in_the_shared_folder(spark):
@@ -116,13 +119,13 @@ def test_compacting_one_day_leaves_the_other_days_untouched(spark, data_dir, war
     documents = [document(1, "AAA", "2025-06-02 23:59:59.999999", None), document(2, "AAA", "2025-06-03", None)]
     write_table(data_dir, WEATHER_DOCS, documents)
     compact_weather_history(spark, data_dir, warehouse.root)
-    tuesday = warehouse.table(WEATHER_HISTORY).paths([str(TUESDAY)])
+    tuesday = warehouse.table(WEATHER_HISTORY).parts([str(TUESDAY)])
 
     write_table(data_dir, WEATHER_DOCS, documents + [row | {"doc_id": row["doc_id"] + 10} for row in documents])
     compacted = compact_weather_history(spark, data_dir, warehouse.root, day=MONDAY)
 
     assert as_tuples(compacted, "doc_id", "copies") == [(1, 2), (2, 1)]
-    assert warehouse.table(WEATHER_HISTORY).paths([str(TUESDAY)]) == tuesday
+    assert warehouse.table(WEATHER_HISTORY).parts([str(TUESDAY)]) == tuesday
 
 
 def test_exported_documents_are_nested_and_spell_out_nulls(spark, data_dir, warehouse):
@@ -138,41 +141,13 @@ def test_exported_documents_are_nested_and_spell_out_nulls(spark, data_dir, ware
     }
 
 
-def test_two_writers_that_both_pass_the_last_check_cannot_both_publish(warehouse, monkeypatch):
-    slow, fast = warehouse.folder("shared"), warehouse.folder("shared")
-    claim = slow._claim
-
-    def overtaken(*arguments):
-        with fast.new_version("replace", "fast"):
-            pass
-        return claim(*arguments)
-
-    monkeypatch.setattr(slow, "_claim", overtaken)
-    with pytest.raises(RuntimeError, match="Another job"), slow.new_version("replace", "slow"):
-        pass
-    assert [version.label for version in fast.versions()] == ["fast"] and not fast.find("slow")
-
-
-def test_a_writer_that_stopped_amid_its_log_entry_blocks_nobody(table, notes):
-    Path(table.folder.path, "_log", "00000002").touch()
-    assert as_tuples(table.read()) == FIRST_NOTES
-    table.append(notes((4, MONDAY, "d")))
-    assert as_tuples(table.read()) == [*FIRST_NOTES, (4, MONDAY, "d")]
-
-
-def test_a_batch_makes_as_many_file_system_calls_after_many_writes_as_after_few(table, notes, monkeypatch):
-    calls, locate = [], folders.hadoop_location
-    monkeypatch.setattr(folders, "hadoop_location", lambda spark, path: calls.append(path) or locate(spark, path))
-
-    def calls_after(writes, day):
-        for _ in range(writes):
-            with table.folder.new_version("append"):
-                pass
-        calls.clear()
-        table.append_new(notes((table.last_id() + 1, day, "x")), f"batch{writes}")
-        return sum(path.startswith(table.folder.path) for path in calls)
-
-    assert calls_after(10, date(2025, 7, 1)) == calls_after(1000, date(2025, 7, 2))
+def test_a_writer_that_stops_amid_publishing_harms_and_blocks_nobody(table, notes):
+    for number in (4, 5):
+        rows, unfinished = as_tuples(table.read()), f"{(table.folder.latest().number + 1) % 2}.json"
+        Path(table.folder.path, "_published", unfinished).write_text('{"number": 9')
+        assert as_tuples(table.read()) == rows
+        table.append(notes((number, MONDAY, "d")))
+        assert as_tuples(table.read()) == [*rows, (number, MONDAY, "d")]
 
 
 def test_an_iteration_keeps_only_its_latest_pass(spark):

@@ -1,8 +1,7 @@
 """Mines phrases whose words belong together, from exact n-gram counts held in counting quotient filters.
 
-Texts are read once and staged in shards, each as a dictionary of its own and a sequence of codes. Only the dictionaries
-are joined to the vocabulary, so a word travels once per shard however frequent it is, and the vocabulary need not fit
-anywhere. Each shard then counts its n-grams into filters, which are cut into ranges and merged across shards.
+Each shard of the corpus counts its n-grams of word ids into filters, which are cut into ranges and merged across
+shards. Pairs are counted first, because a longer phrase can be frequent only if all its pairs are.
 
 A filter is cut into a bounded number of slices. A corpus that needs more ranges is merged in several levels, each of
 which narrows the ranges and pools more shards, so slices stay large and tasks small at any size.
@@ -18,37 +17,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.llm import arrays
-from flightlake.llm.corpus import document_texts, file_per_core, join_lookup, lookup_table
-from flightlake.llm.quotient_filter import (
-    MAX_ID_BITS,
-    MAX_WORDS,
-    MIN_ID_BITS,
-    SLICES,
-    Counts,
-    FilterShape,
-    KeySpace,
-    tally,
-)
-from flightlake.llm.tasks import Columns, map_groups, map_partitions, text_blocks
-from flightlake.operators.ids import assign_ids
+from flightlake.llm.corpus import file_per_core, join_lookup, lookup_joiner
+from flightlake.llm.quotient_filter import MAX_WORDS, MIN_ID_BITS, SLICES, Counts, FilterShape, KeySpace, tally
+from flightlake.llm.tasks import Columns, map_groups, map_partitions
+from flightlake.llm.word_streams import gather_streams, number_words
 from flightlake.operators.relational import concat_batches
 from flightlake.operators.staging import materialize, materialize_measured
 
-UNDETERMINED = "und"
-
-# What separates words, and what also ends a piece of text, across which no phrase reaches.
-WORD_GAPS = b" \t"
-PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-
-_SHARDS = "shard long, place int, lang string, word string, count long, codes binary"
 _FILTERS = f"words int, pool long, {SLICES}"
-_CHUNK_BYTES = 2**13
-_GROUPS_PER_TASK = 4
+_TEXT_BYTES_PER_WORD = 6
+_RANGES_PER_TASK = 2
+# The frequent pairs are broadcast as bare quotients, in 16 MB. A rare pair that shares one only causes more counting.
+_MARK_BITS = 27
 
 
 @dataclass(frozen=True)
@@ -63,10 +48,10 @@ class MergeLevel:
     def shape(self, words: int) -> FilterShape:
         return FilterShape.fitting(KeySpace(words, self.id_bits), self.keys_per_filter, self.range_bits)
 
-    def slices(self, counted: Counts, words: int, source: int) -> pa.Table:
+    def slices(self, counted: Counts, words: int, source: int) -> Columns:
         columns = self.shape(words).encode(counted)
         rows = len(columns["range"])
-        return pa.table({"words": np.full(rows, words), "pool": np.full(rows, source % self.pools), **columns})
+        return {"words": np.full(rows, words), "pool": np.full(rows, source % self.pools), **columns}
 
 
 def mine_collocations(
@@ -105,74 +90,77 @@ def count_phrases(
     """
     if not 2 <= max_words <= MAX_WORDS:
         raise ValueError(f"A phrase has 2 to {MAX_WORDS} words.")
-    texts = document_texts(docs, lang=F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)))
-    encoded = map_partitions(texts, partial(_encode_shards, shard_bytes=shard_bytes), _SHARDS)
-    is_entry = F.isnotnull("word")
-    shards, corpus = materialize_measured(
-        encoded, words=F.sum(F.when(is_entry, F.col("count"))), shards=F.count_if(is_entry & (F.col("place") == 0))
-    )
-    entries = shards.where(is_entry).drop("codes")
-    words = materialize(entries.groupBy("lang", "word").agg(F.sum("count").alias("count")))
-
-    # A phrase is no more frequent than any of its words, so the rare words need no ids.
-    numbered = assign_ids(words.where(F.col("count") >= min_count), ["lang", "word"])
-    vocabulary, size = materialize_measured(file_per_core(numbered), words=F.count("*"))
-    id_bits = max(size["words"].bit_length(), MIN_ID_BITS)
-    if id_bits > MAX_ID_BITS:
-        raise ValueError(f"Over 2**{MAX_ID_BITS} words occur {min_count} times; raise min_count.")
-    translations = entries.join(lookup_table(vocabulary.drop("count")), ["lang", "word"]).select("shard", "place", "id")
-    coded = concat_batches(shards.where(~is_entry).drop("lang", "word"), translations)
-
-    levels = plan_levels(id_bits, corpus["words"] or 0, corpus["shards"], shard_bytes // 6, fan_out_bits)
-    count_shard = partial(_count_shard, max_words=max_words, level=levels[0])
-    filters = map_groups(coded, ["shard"], count_shard, _FILTERS, tasks=corpus["shards"] // _GROUPS_PER_TASK)
-    merge = partial(map_groups, keys=["words", "range", "pool"], tasks=2 ** levels[-1].range_bits // _GROUPS_PER_TASK)
-    for level, following in pairwise(levels):
-        filters = merge(filters, function=partial(_pass_on, level=level, following=following), schema=_FILTERS)
-    read_out = partial(_frequent_phrases, level=levels[-1], min_count=min_count)
-    phrases = merge(filters, function=read_out, schema="ids array<long>, count long")
-
-    known = concat_batches(vocabulary.select(F.array("id").alias("ids"), "count", "lang", "word"), phrases)
-    return materialize(file_per_core(known)), words.groupBy("lang").agg(F.sum("count").alias("n"))
+    corpus, shard_words = number_words(docs, min_count, shard_bytes), shard_bytes // _TEXT_BYTES_PER_WORD + 1
+    levels = plan_levels(max(corpus.last_id.bit_length(), MIN_ID_BITS), corpus.words, shard_words, fan_out_bits)
+
+    def frequent(sizes: range, marks: Broadcast | None = None) -> DataFrame:
+        count = partial(_count_shards, sizes=sizes, marks=marks, level=levels[0], shard_words=shard_words)
+        filters, tasks = map_partitions(corpus.streams, count, _FILTERS), 2 ** levels[-1].range_bits // _RANGES_PER_TASK
+        merge = partial(map_groups, keys=["words", "range", "pool"], tasks=tasks)
+        for level, following in pairwise(levels):
+            filters = merge(filters, function=partial(_pass_on, level=level, following=following), schema=_FILTERS)
+        read_out = partial(_frequent_phrases, level=levels[-1], min_count=min_count)
+        phrases = merge(filters, function=read_out, schema="ids array<long>, count long, mark int")
+        return materialize(file_per_core(phrases))
+
+    pairs = frequent(range(2, 3))
+    known = [corpus.vocabulary.select(F.array("id").alias("ids"), "count", "lang", "word"), pairs]
+    if max_words > 2:
+        known.append(frequent(range(3, max_words + 1), docs.sparkSession.sparkContext.broadcast(_bit_vector(pairs))))
+    return concat_batches(*known).drop("mark"), corpus.totals
 
 
 def score_phrases(known: DataFrame, absorbed_percent: int) -> DataFrame:
     """``lang``, ``phrase``, ``a``, ``l``, ``r`` and ``score`` for the counted phrases that no longer one absorbs."""
-    size, phrases = F.size("whole"), known.where(F.isnull("word")).selectExpr("ids AS whole", "count AS a")
-    parts = (
-        phrases.withColumn("length", F.explode(F.sequence(F.lit(1), size - 1)))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), size - F.col("length"))))
-        .withColumn("ids", F.slice("whole", F.col("start") + 1, "length"))
+    phrases = known.where(F.isnull("word")).selectExpr("ids", "count AS a")
+    words = known.where(F.isnotnull("word")).selectExpr("ids[0] AS id", "struct(lang, word, count) AS entry")
+    spelt, entries, look_up = phrases, [f"entry{n}" for n in range(MAX_WORDS)], lookup_joiner(words, "id", "left")
+    for place, name in enumerate(entries):
+        spelt = look_up(spelt.withColumn("id", F.get("ids", place))).withColumnRenamed("entry", name)
+    spelt = spelt.withColumn("entries", F.array_compact(F.array(*entries))).selectExpr(
+        "ids", "a", "entries[0].lang AS lang", "array_join(entries.word, ' ') AS phrase", "entries.count AS singles"
     )
-    longest = parts.where(F.col("length") > 1).groupBy(F.col("ids").alias("whole")).agg(F.max("a").alias("longer_a"))
-
-    def in_order(wanted: Column, value: str) -> Column:
-        return F.array_sort(F.collect_list(F.when(wanted, F.struct("start", "length", value))))[value]
 
     def exact(count: Column) -> Column:
         return count.cast("decimal(20, 0)")
 
     def cut(left: Column, place: Column) -> Column:
-        right = F.col("rights")[place]
+        right = F.coalesce(F.get("rights", place), F.element_at("singles", -1))
         score = F.call_function("div", exact(F.col("a")) * 2_000_000, exact(left) + exact(right))
         return F.struct(score.alias("score"), place.alias("place"), left.alias("l"), right.alias("r"))
 
-    described = join_lookup(parts, known, "ids").groupBy("whole").agg(
-        F.max("a").alias("a"),
-        F.max("lang").alias("lang"),
-        F.array_join(in_order(F.col("length") == 1, "word"), " ").alias("phrase"),
-        in_order(F.col("start") == 0, "count").alias("lefts"),
-        in_order(F.col("start") + F.col("length") == size, "count").alias("rights"),
-    )
+    lefts = F.concat(F.slice("singles", 1, 1), F.coalesce("lefts", F.array()))
     is_absorbed = exact(F.col("longer_a")) * 100 >= exact(F.col("a")) * absorbed_percent
     return (
-        described.join(longest, "whole", "left")
+        spelt.join(_nested_counts(phrases), "ids", "left")
         .where(F.isnull("longer_a") | ~is_absorbed)
-        .withColumn("weakest", F.array_min(F.transform("lefts", cut)))
+        .withColumn("weakest", F.array_min(F.transform(lefts, cut)))
         .select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
     )
 
 
+def _nested_counts(phrases: DataFrame) -> DataFrame:
+    """The counts of the phrases within each phrase, and the greatest count ``longer_a`` of one around it.
+
+    ``lefts`` and ``rights`` are the counts of the shorter phrases that it starts and ends with, in the order of cuts.
+    """
+    size, start, length = F.size("whole"), F.col("start"), F.col("length")
+    parts = (
+        phrases.toDF("whole", "longer_a")
+        .where(size > 2)
+        .withColumn("length", F.explode(F.sequence(F.lit(2), size - 1)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - length)))
+        .withColumn("ids", F.slice("whole", start + 1, length))
+    )
+
+    def counts(wanted: Column) -> Column:
+        return F.array_sort(F.collect_list(F.when(wanted, F.struct(start, length, "a"))))["a"]
+
+    within = join_lookup(parts, phrases, "ids").groupBy(F.col("whole").alias("ids"))
+    within = within.agg(counts(start == 0).alias("lefts"), counts(start + length == size).alias("rights"))
+    return within.join(parts.groupBy("ids").agg(F.max("longer_a").alias("longer_a")), "ids", "full")
+
+
 def _best_per_language(scored: DataFrame, top: int) -> DataFrame:
     """Rank in heats and then among their winners, so that no task sorts all phrases of a language."""
     scored, size = materialize_measured(scored, phrases=F.count("*"))
@@ -183,82 +171,48 @@ def _best_per_language(scored: DataFrame, top: int) -> DataFrame:
     return scored
 
 
-def plan_levels(id_bits: int, words: int, shards: int, words_per_task: int, fan_out_bits: int) -> list[MergeLevel]:
-    final_bits = max((words // max(words_per_task, 1)).bit_length(), 1)
-    count, levels, sources = -(-final_bits // fan_out_bits), [], max(shards, 1)
+def plan_levels(id_bits: int, words: int, shard_words: int, fan_out_bits: int) -> list[MergeLevel]:
+    """The fewest merges that end with ranges of at most ``shard_words`` keys, for a corpus of that many ``words``."""
+    final_bits = max((words // shard_words).bit_length(), 1)
+    count, levels, keys = -(-final_bits // fan_out_bits), [], min(words, shard_words)
     for number in range(1, count + 1):
         range_bits = final_bits * number // count
-        levels.append(MergeLevel(id_bits, words // sources, range_bits, pools=2 ** (final_bits - range_bits)))
-        sources = levels[-1].pools
+        levels.append(MergeLevel(id_bits, keys, range_bits, pools=2 ** (final_bits - range_bits)))
+        keys = words // levels[-1].pools
     return levels
 
 
-def _split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of all texts, whether each starts a piece, and how many each text has."""
-    data, bounds = arrays.string_bytes(pc.ascii_lower(texts))
-    kinds = np.zeros(256, np.uint8)
-    kinds[list(WORD_GAPS)], kinds[list(PIECE_ENDS)] = 1, 2
-    kinds = kinds[data]
-    in_word = kinds == 0
-    continues = np.concatenate([[False], in_word[:-1] & in_word[1:], [False]])[: len(data) + 1]
-    continues[bounds] = False
-    starts, lasts = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:])
-    first_words, opens = np.searchsorted(starts, bounds), np.zeros(len(starts) + 1, bool)
-    opens[first_words] = opens[np.searchsorted(starts, np.flatnonzero(kinds == 2))] = True
-    return arrays.strings_between(data[in_word], arrays.bounds_of(lasts - starts + 1)), opens[:-1], np.diff(first_words)
+def _marks(space: KeySpace, heads: np.ndarray) -> np.ndarray:
+    return (heads >> np.uint64(space.head_bits - _MARK_BITS)).astype(np.int32)
 
 
-def _encode_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[Columns]:
-    """Per shard, a row for each entry of its dictionary, and its compressed codes in rows of a few kilobytes.
+def _bit_vector(pairs: DataFrame) -> np.ndarray:
+    cells = pairs.groupBy(F.expr("mark div 64")).agg(F.expr("bit_or(shiftleft(1L, mark % 64))")).toArrow()
+    vector = np.zeros(2**_MARK_BITS // 64, "<i8")
+    vector[cells[0].to_numpy()] = cells[1].to_numpy()
+    return vector.view(np.uint8)
 
-    A code is twice the entry's place, plus one if the word starts a piece. Frequent words get small places.
-    """
-    for block in text_blocks(batches, shard_bytes):
-        words, opens, sizes = _split_pieces(block["text"])
-        if not len(words):
-            continue
-        words, languages = words.dictionary_encode(), block["lang"].dictionary_encode()
-        spoken = np.repeat(languages.indices.to_numpy().astype(np.int64), sizes)
-        entries = pa.array(spoken * len(words.dictionary) + words.indices.to_numpy()).dictionary_encode()
-        counts = np.bincount(entries.indices.to_numpy())
-        order = np.argsort(-counts, kind="stable")
-        language_of, word_of = np.divmod(entries.dictionary.to_numpy()[order], len(words.dictionary))
-        names = {"lang": languages.dictionary.take(language_of), "word": words.dictionary.take(word_of)}
-        yield _shard_rows(block, count=counts[order], **names)
-
-        codes = np.argsort(order).astype("<u4")[entries.indices.to_numpy()] << np.uint32(1) | opens
-        packed = pa.Codec("zstd", 1).compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes())
-        chunks = arrays.strings_between(packed, np.append(np.arange(0, len(packed), _CHUNK_BYTES), len(packed)))
-        yield _shard_rows(block, count=np.full(len(chunks), len(codes)), codes=chunks)
-
-
-def _shard_rows(block: pa.RecordBatch, count: np.ndarray, **given: pa.Array) -> Columns:
-    rows = {"shard": pa.repeat(block["doc_id"][0], len(count)), "place": np.arange(len(count)), "count": count}
-    return rows | dict.fromkeys(["lang", "word", "codes"], pa.nulls(len(count))) | given
-
-
-def _count_shard(shard: pa.Table, max_words: int, level: MergeLevel) -> Columns:
-    chunks, translations = shard.filter(shard["id"].is_null()).sort_by("place"), shard.filter(shard["id"].is_valid())
-    packed, _ = arrays.string_bytes(chunks["codes"].combine_chunks())
-    planes = np.frombuffer(pa.Codec("zstd").decompress(packed, 4 * chunks["count"][0].as_py()), np.uint8)
-    codes = planes.reshape(4, -1).T.copy().view("<u4").ravel()
-    dictionary = np.zeros(codes.max() // 2 + 1, np.uint32)
-    dictionary[translations["place"].to_numpy()] = translations["id"].to_numpy()
-    ids = dictionary[codes >> 1]
-
-    extends = np.append((ids > 0) & (codes & 1 == 0), False)
-    starts, filters = np.flatnonzero(ids), []
-    source = int(arrays.mix(shard["shard"][:1].to_numpy().view(np.uint64))[0])
-    for words in range(2, max_words + 1):
-        starts = starts[extends[starts + words - 1]]
-        keys = level.shape(words).space.keys([ids[offset:][starts] for offset in range(words)])
-        filters.append(level.slices(tally(*keys), words, source))
-    return _columns(pa.concat_tables(filters))
+
+def _count_shards(
+    batches: Iterator[pa.RecordBatch], sizes: range, marks: Broadcast | None, level: MergeLevel, shard_words: int
+) -> Iterator[Columns]:
+    pair_space = level.shape(2).space
+    for ids in gather_streams(batches, shard_words):
+        starts = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        if marks:
+            own = _marks(pair_space, pair_space.keys([ids[starts], ids[1:][starts]])[0])
+            starts = starts[marks.value[own >> 3] >> (own & 7) & 1 > 0]
+        starts_pair = np.zeros(len(ids), bool)
+        starts_pair[starts] = True
+        for words in sizes:
+            starts = starts[starts_pair[starts + words - 2]]
+            keys = level.shape(words).space.keys([ids[offset:][starts] for offset in range(words)])
+            yield level.slices(tally(*keys), words, source=xxhash.xxh3_64_intdigest(ids))
 
 
 def _pass_on(slices: pa.Table, level: MergeLevel, following: MergeLevel) -> Columns:
     words = slices["words"][0].as_py()
-    return _columns(following.slices(level.shape(words).merge(slices), words, slices["pool"][0].as_py()))
+    return following.slices(level.shape(words).merge(slices), words, slices["pool"][0].as_py())
 
 
 def _frequent_phrases(slices: pa.Table, level: MergeLevel, min_count: int) -> Columns:
@@ -267,8 +221,4 @@ def _frequent_phrases(slices: pa.Table, level: MergeLevel, min_count: int) -> Co
     frequent = counts >= min_count
     ids = shape.space.ids(heads[frequent], tails[frequent]).astype(np.int64)
     lists = pa.LargeListArray.from_arrays(np.arange(len(ids) + 1) * shape.space.words, ids.ravel())
-    return {"ids": lists, "count": counts[frequent]}
-
-
-def _columns(table: pa.Table) -> Columns:
-    return {name: table[name].combine_chunks() for name in table.column_names}
+    return {"ids": lists, "count": counts[frequent], "mark": _marks(shape.space, heads[frequent])}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +82,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
     That table is broadcast if its measured size allows it. Otherwise the rows' keys are counted, and hot ones salted.
     """
+    return lookup_joiner(lookup, key, how)(rows)
+
+
+def lookup_joiner(lookup: DataFrame, key: str, how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+    """:func:`join_lookup` for several joins to one table, which is staged only once."""
     staged, is_small = _stage_and_weigh(lookup)
-    return rows.join(F.broadcast(staged), key, how) if is_small else balanced_join(rows, staged, [key], how)
+    if is_small:
+        return lambda rows: rows.join(F.broadcast(staged), key, how)
+    return lambda rows: balanced_join(rows, staged, [key], how)
 
 
 def uniform_hash(*values: Column | str) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from flightlake.llm import arrays
 from flightlake.llm.tasks import Columns
 
 MAX_WORDS = 4
-MIN_ID_BITS, MAX_ID_BITS = 16, 32
+MIN_ID_BITS = 16
 
 SLICES = "range long, occupied binary, slots binary"
 
@@ -112,10 +113,13 @@ class FilterShape:
     range_bits: int
 
     @classmethod
+    @cache
     def fitting(cls, space: KeySpace, keys: int, range_bits: int) -> FilterShape:
-        """A shape with about one quotient per key, if the whole key space holds that many ``keys``."""
-        quotient_bits = min(max(keys.bit_length(), range_bits + 3), space.head_bits - _DIGIT_BITS)
-        return cls(space, quotient_bits, min(range_bits, quotient_bits - 3))
+        """The shape that takes the fewest bytes if the whole key space holds that many ``keys``."""
+        most_bits = space.head_bits - _DIGIT_BITS
+        range_bits = min(range_bits, most_bits - 3)
+        shapes = (cls(space, bits, range_bits) for bits in range(range_bits + 3, most_bits + 1))
+        return min(shapes, key=lambda shape: 2**shape.quotient_bits // 8 + keys * len(shape._slot_bytes))
 
     def encode(self, counted: Counts) -> Columns:
         """The filter of these counts as :data:`SLICES`, one for each range that has keys."""

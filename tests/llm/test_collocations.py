@@ -56,7 +56,7 @@ def test_a_filter_is_compact_and_even_although_all_its_ngrams_are_alike():
 def test_slices_stay_large_and_tasks_small_at_any_size(terabytes):
     per_shard = 2**23 // 6
     words = int(terabytes * 2**40 / 6)
-    for level in plan_levels(24, words, words // per_shard, per_shard, fan_out_bits=12):
+    for level in plan_levels(24, words, per_shard, fan_out_bits=12):
         assert level.keys_per_filter / 2**level.range_bits > 100
         assert words / 2**level.range_bits / level.pools <= per_shard
 

@@ -46,7 +46,8 @@ def separate_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, in which views can be named without touching those of the given one."""
     session, settings = spark.newSession(), spark.conf.getAll
     for name, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
     return session
 
 

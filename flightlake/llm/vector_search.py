@@ -3,6 +3,9 @@
 The index is that of Jagadish et al., "iDistance" (2005): vectors are sorted by their nearest pivot and their
 distance from it, so consecutive rows form an annulus around the pivot. The triangle inequality bounds how close a
 query can come to an annulus, and with the annulus's greatest norm, how high a score it can hold.
+
+Vectors hold whole numbers as doubles. Scores are exact: a product that doubles could round is taken in integers of any
+width, and only a returned score has to fit a long.
 """
 
 from __future__ import annotations
@@ -18,24 +21,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlake.functions import as_column
 from flightlake.llm import arrays
 from flightlake.llm.corpus import file_per_core, lookup_table, one_row_per_id, uniform_hash
 from flightlake.llm.tasks import Columns, map_partitions
 from flightlake.operators.staging import materialize, materialize_measured
 
-# With squared norms up to this, no inner product overflows a long.
-MAX_SQUARED_NORM = 2.0**62
-
 _MAX_PIVOTS = 1024
 _MAX_CELLS = 2**20
 _PIVOT_PASSES = 8
 _ANNULUS_ROWS = 256
 _MATRIX_ENTRIES = 2**20
+# A task holds a tile of the index and a block of queries, with about this many components each.
+_TASK_COMPONENTS = 2**22
 # Bounds are computed in floating point and widened by this share of the squared norms involved.
 _ROUNDING_MARGIN = 1e-6
-_NO_SCORE = np.iinfo(np.int64).min + 1
-_ROUTES = "query_id long, query array<long>, block long, floor long, cells array<long>"
-_SCORES = "query_id long, vec_id long, score long"
+# Scores beyond a long are carried as this, with their sign.
+_OVERFLOW = 2**64
+_ROUTES = "query_id long, query array<double>, block long, floor double, tiles array<long>"
+_SCORES = "query_id long, vec_id long, score decimal(20, 0)"
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,6 @@ class Annuli:
 
     def reach(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each query and annulus, the highest possible score, and how far the annulus is from the query's own."""
-        queries = queries.astype(float)
         own, centres = _squared_norms(queries)[:, None], _squared_norms(self.pivots)[self.pivot]
         products = (queries @ self.pivots.T)[:, self.pivot]
         distances = np.sqrt(np.maximum(own + centres - 2 * products, 0))
@@ -61,25 +64,30 @@ class Annuli:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The stored ``rows``, in cells of consecutive annuli, and the broadcast ids and :class:`Annuli` of the cells."""
+    """The stored ``rows`` in tiles of consecutive cells, and broadcast, each cell's tile and its :class:`Annuli`."""
 
     rows: DataFrame
     cells: Broadcast
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component, or null if one is null, not finite, or too large for a long."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**63), F.transform(scaled, lambda x: F.floor(x)))
+    """``floor(scale * x)`` for each component, or null if one is null or not finite."""
+
+    def floored(x: Column) -> Column:
+        return F.when(F.abs(x * scale) < 2.0**52, F.floor(x * scale).cast("double")).otherwise(x * scale)
+
+    doubles = as_column(vector).cast("array<double>")
+    return F.when(F.forall(doubles, lambda x: F.abs(x) < math.inf), F.transform(doubles, floored))
 
 
 def build_pivot_index(vectors: DataFrame, sample_rows: int = 20_000, cell_rows: int = 8192) -> PivotIndex:
-    """Index every ``vec_id`` with its integer ``vector``.
+    """Index every ``vec_id`` with its ``vector`` of whole numbers.
 
     Pivots are k-means centres of about ``sample_rows`` vectors; they decide how much a search can skip, never what
-    it finds. A task holds one cell, of ``cell_rows`` vectors or of more where that would make over 2**20 cells.
-    Vectors that are null, hold a null or exceed ``MAX_SQUARED_NORM`` take no part, and short ones are padded with
-    zeros. Rows with a null id are left out, and rows that repeat an id count once.
+    it finds. Queries are routed by cells, of ``cell_rows`` vectors or of more where that would make over 2**20 cells.
+    Vectors that are null or hold a null take no part, and short ones are padded with zeros. A component that a double
+    cannot hold exactly, or that exceeds 1e100, is an error. Rows with a null id are left out, and rows that repeat an
+    id count once.
     """
     context = vectors.sparkSession.sparkContext
     usable, shape = materialize_measured(_usable(vectors), rows=F.count("*"), width=F.max(F.size("vector")))
@@ -89,60 +97,73 @@ def build_pivot_index(vectors: DataFrame, sample_rows: int = 20_000, cell_rows:
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in _slices(batches, len(pivots.value)):
-            points = _matrix(block["vector"], pivots.value.shape[1]).astype(float)
+            points = _matrix(block["vector"], pivots.value.shape[1])
             nearest = _nearest(points, pivots.value)
             radii = np.sqrt(_squared_norms(points - pivots.value[nearest]))
             keys = {"pivot": nearest, "radius": radii, "squared_norm": _squared_norms(points)}
             yield {"vec_id": block["vec_id"], "vector": block["vector"], **keys}
 
-    schema = "vec_id long, vector array<long>, pivot long, radius double, squared_norm double"
+    schema = "vec_id long, vector array<double>, pivot long, radius double, squared_norm double"
     key = ["pivot", "radius", "vec_id"]
-    ordered = map_partitions(usable, locate, schema).repartitionByRange(*key).sortWithinPartitions(*key)
-    numbered = ordered.withColumn("cell", F.monotonically_increasing_id())
+    tiles = max(shape["rows"] * pivots.value.shape[1] // _TASK_COMPONENTS + 1, context.defaultParallelism)
+    ordered = map_partitions(usable, locate, schema).repartitionByRange(tiles, *key).sortWithinPartitions(*key)
+    numbered = ordered.withColumns({"tile": F.spark_partition_id(), "cell": F.monotonically_increasing_id()})
     cell = F.expr(f"cell div {max(cell_rows, shape['rows'] // _MAX_CELLS)} * {_MAX_PIVOTS} + pivot")
-    rows = materialize(numbered.withColumn("cell", cell))
-    cells = rows.groupBy("cell", "pivot").agg(F.min("radius"), F.max("radius"), F.max("squared_norm"))
-    ids, *extents = (column.to_numpy() for column in cells.toArrow().sort_by("cell").columns)
-    return PivotIndex(rows, context.broadcast((ids, Annuli(pivots.value, *extents))))
+    rows = materialize(numbered.withColumns({"tile": F.col("tile").cast("long"), "cell": cell}))
+    cells = rows.groupBy("cell", "tile", "pivot").agg(F.min("radius"), F.max("radius"), F.max("squared_norm"))
+    _, owners, *extents = (column.to_numpy() for column in cells.toArrow().sort_by("cell").columns)
+    return PivotIndex(rows, context.broadcast((owners, Annuli(pivots.value, *extents))))
 
 
 def search_top_k(
-    index: PivotIndex, queries: DataFrame, k: int = 5, exclude_self: bool = True, block_rows: int = 4096
+    index: PivotIndex, queries: DataFrame, k: int = 5, exclude_self: bool = True, block_rows: int | None = None
 ) -> DataFrame:
     """The ``k`` greatest inner products for each ``vec_id`` and ``vector`` of ``queries``, or all if there are fewer.
 
-    Each query first searches the cell in which it would lie. It then visits only the cells that could match its k-th
-    score, and in them only such annuli. A task compares a cell with about ``block_rows`` queries at most.
+    Each query first searches the tile in which it would lie. It then travels once to each tile with a cell that could
+    match its k-th score, and there raises that floor from annulus to annulus. A task takes about ``block_rows``
+    queries, by default as many as a full tile has vectors.
 
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, with ties going to the smaller ``vec_id``.
-    ``exclude_self`` passes over the row with the query's own id. Untidy queries are treated like untidy vectors.
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, with ties going to the smaller ``vec_id``. It is
+    an error if one of these scores does not fit a long. ``exclude_self`` passes over the row with the query's own id.
+    Untidy queries are treated like untidy vectors.
     """
     if k < 1:
         raise ValueError("At least one result per query must be asked for.")
+    block_rows = block_rows or _TASK_COMPONENTS // index.cells.value[1].pivots.shape[1] + 1
     queries, size = materialize_measured(_usable(queries).toDF("query_id", "query"), rows=F.count("*"))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), size["rows"] // block_rows + 1))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    scan = partial(_scan_cell, cells=index.cells, k=k, exclude_self=exclude_self)
+    scan = partial(_scan_tile, cells=index.cells, k=k, exclude_self=exclude_self)
 
     def visit(visitors: DataFrame, at_home: bool) -> DataFrame:
         route = partial(_route, cells=index.cells, at_home=at_home)
         routed = map_partitions(file_per_core(visitors), route, _ROUTES)
-        visits = materialize(routed).withColumn("cell", F.explode("cells")).drop("cells")
-        blocks = lookup_table(visits.select("cell", "block").distinct())
-        both = index.rows.join(blocks, "cell").groupBy("cell", "block").cogroup(visits.groupBy("cell", "block"))
-        return both.applyInArrow(lambda cell, guests: scan(cell, guests), _SCORES)
-
-    nearby = materialize(file_per_core(visit(queries.withColumn("floor", F.lit(_NO_SCORE)), at_home=True)))
-    floors = nearby.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    floored = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
-    ranked = nearby.union(visit(floored, at_home=False)).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        visits = materialize(routed).withColumn("tile", F.explode("tiles")).drop("tiles")
+        blocks = lookup_table(visits.select("tile", "block").distinct())
+        both = index.rows.join(blocks, "tile").groupBy("tile", "block").cogroup(visits.groupBy("tile", "block"))
+        return both.applyInArrow(lambda tile, guests: scan(tile, guests), _SCORES)
+
+    nearby = materialize(file_per_core(visit(queries.withColumn("floor", F.lit(-math.inf)), at_home=True)))
+    # A double may round a large score up, so the floor lies a little lower.
+    least = F.min("score").cast("double")
+    floor = F.when((F.count("*") == k) & (least > -float(_OVERFLOW)), least - F.abs(least) * 2.0**-50)
+    floored = queries.join(nearby.groupBy("query_id").agg(floor.alias("floor")), "query_id", "left")
+    floored = floored.withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
+    ranked = nearby.union(visit(floored, at_home=False)).withColumn("rank", rank).where(F.col("rank") <= k)
+    too_large = F.raise_error(F.format_string("The score of %d and %d overflows a long.", "query_id", "vec_id"))
+    score = F.coalesce(F.col("score").try_cast("long"), too_large)
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return one_row_per_id(rows, "vec_id", "vector").where(squared_norm <= MAX_SQUARED_NORM)
+    def checked(x: Column) -> Column:
+        is_exact = x.between(-1e100, 1e100) & x.try_cast("long").eqNullSafe(x.cast("double").try_cast("long"))
+        unfit = F.raise_error(F.concat(F.lit("This component cannot be searched exactly: "), x.cast("string")))
+        return F.when(x.isNull() | is_exact, x.cast("double")).otherwise(unfit)
+
+    rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "vector"), "vec_id", "vector")
+    return rows.where(F.forall("vector", F.isnotnull)).withColumn("vector", F.transform("vector", checked))
 
 
 def _slices(batches: Iterable[pa.RecordBatch], columns: int) -> Iterator[pa.RecordBatch]:
@@ -154,7 +175,7 @@ def _slices(batches: Iterable[pa.RecordBatch], columns: int) -> Iterator[pa.Reco
 def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     """The vectors as rows of that width. Components beyond it would only ever meet zeros."""
     lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=width)), np.int64)
+    matrix = np.zeros((len(lists), lengths.max(initial=width)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
     return matrix[:, :width]
 
@@ -168,7 +189,7 @@ def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    points = np.unique(sample, axis=0).astype(float) if len(sample) else np.zeros((1, sample.shape[1]))
+    points = np.unique(sample, axis=0) if len(sample) else np.zeros((1, sample.shape[1]))
     pivots = np.random.default_rng(0).permutation(points)[:count]
     for _ in range(_PIVOT_PASSES):
         nearest = _nearest(points, pivots)
@@ -177,42 +198,55 @@ def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def _route(batches: Iterator[pa.RecordBatch], cells: Broadcast, at_home: bool) -> Iterator[Columns]:
-    """List for each query its own cell, or else every other cell whose bound reaches the query's floor."""
-    ids, annuli = cells.value
-    for block in _slices(batches if len(ids) else (), len(ids)):
+    """List for each query its own tile, or else every other tile with a cell whose bound reaches the query's floor."""
+    owners, annuli = cells.value
+    firsts = np.flatnonzero(arrays.changes(owners))
+    tiles = owners[firsts]
+    for block in _slices(batches if len(owners) else (), len(owners)):
         bounds, remoteness = annuli.reach(_matrix(block["query"], annuli.pivots.shape[1]))
-        is_home = np.arange(len(ids)) == remoteness.argmin(axis=1)[:, None]
-        visits = is_home if at_home else (bounds >= block["floor"].to_numpy()[:, None]) & ~is_home
-        lists = pa.LargeListArray.from_arrays(arrays.bounds_of(visits.sum(axis=1)), ids[np.nonzero(visits)[1]])
-        yield {**dict(zip(block.column_names, block.columns)), "cells": lists}
-
-
-def _scan_cell(cell: pa.Table, guests: pa.Table, cells: Broadcast, k: int, exclude_self: bool) -> pa.Table:
-    """Each query's best ``k`` rows of the cell among those that reach its floor."""
-    cell, pivots = cell.sort_by("radius"), cells.value[1].pivots
-    vec_ids, radii, norms = (cell[name].to_numpy() for name in ("vec_id", "radius", "squared_norm"))
-    query_ids, floors = guests["query_id"].to_numpy(), guests["floor"].to_numpy().copy()
-    points = _matrix(cell["vector"].combine_chunks(), pivots.shape[1])
-    queries = _matrix(guests["query"].combine_chunks(), pivots.shape[1])
-    # Doubles multiply much faster, and exactly as long as every sum stays below 2**53.
-    if max(norms.max(), _squared_norms(queries).max()) < 2.0**52:
-        points, queries = points.astype(float), queries.astype(float)
-
-    firsts = np.arange(0, len(cell), _ANNULUS_ROWS)
+        is_home = tiles == owners[remoteness.argmin(axis=1), None]
+        in_reach = np.maximum.reduceat(bounds, firsts, axis=1) >= block["floor"].to_numpy()[:, None]
+        visits = is_home if at_home else in_reach & ~is_home
+        lists = pa.LargeListArray.from_arrays(arrays.bounds_of(visits.sum(axis=1)), tiles[np.nonzero(visits)[1]])
+        yield {**dict(zip(block.column_names, block.columns)), "tiles": lists}
+
+
+def _scan_tile(tile: pa.Table, guests: pa.Table, cells: Broadcast, k: int, exclude_self: bool) -> pa.Table:
+    """Each query's best ``k`` rows of the tile among those that reach its floor."""
+    tile, pivots = tile.sort_by([("pivot", "ascending"), ("radius", "ascending")]), cells.value[1].pivots
+    vec_ids, pivot, radii, norms = (tile[name].to_numpy() for name in ("vec_id", "pivot", "radius", "squared_norm"))
+    points = _matrix(tile["vector"].combine_chunks(), pivots.shape[1])
+    firsts = np.flatnonzero(arrays.changes(pivot, np.arange(len(tile)) // _ANNULUS_ROWS))
     extents = radii[firsts], np.maximum.reduceat(radii, firsts), np.maximum.reduceat(norms, firsts)
-    bounds, _ = Annuli(pivots[[cell["pivot"][0].as_py()]], np.zeros_like(firsts), *extents).reach(queries)
-    best = np.empty((3, 0), np.int64)
-    for annulus in np.argsort(-bounds.mean(axis=0)):
-        active = np.flatnonzero(bounds[:, annulus] >= floors)
-        rows = slice(firsts[annulus], firsts[annulus] + _ANNULUS_ROWS)
-        scores = (queries[active] @ points[rows].T).astype(np.int64)
-        contends = scores >= floors[active, None]
-        if exclude_self:
-            contends &= query_ids[active, None] != vec_ids[rows]
-        asking, found = np.nonzero(contends)
-        best = np.hstack([best, [active[asking], vec_ids[rows][found], scores[contends]]])
-        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
-        places = arrays.ranges(0, np.bincount(best[0]))
-        floors[best[0, places == k - 1]] = best[2, places == k - 1]
-        best = best[:, places < k]
-    return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
+    annuli, ends = Annuli(pivots, pivot[firsts], *extents), np.append(firsts[1:], len(tile))
+
+    def search(block: pa.RecordBatch) -> pa.Table:
+        query_ids, queries = block["query_id"].to_numpy(), _matrix(block["query"], pivots.shape[1])
+        own_norms, (bounds, _) = _squared_norms(queries), annuli.reach(queries)
+        # Doubles are exact as long as every sum stays below 2**53. Beyond that, scores are Python integers.
+        is_wide = np.sqrt(own_norms)[:, None] * np.sqrt(annuli.squared_norm) >= 2.0**52
+        floors = block["floor"].to_numpy().astype(object if is_wide.any() else float)
+        asking, found, best = np.empty(0, int), np.empty(0, np.int64), floors[:0]
+        for annulus in np.argsort(-bounds.mean(axis=0)):
+            active, rows = np.flatnonzero(bounds[:, annulus] >= floors), slice(firsts[annulus], ends[annulus])
+            scores = (queries[active] @ points[rows].T).astype(floors.dtype, copy=False)
+            if (wide := is_wide[active, annulus]).any():
+                products = _integers(queries[active[wide]]) @ _integers(points[rows]).T
+                scores[wide] = np.clip(products, -_OVERFLOW, _OVERFLOW)
+            contends = scores >= floors[active, None]
+            if exclude_self:
+                contends &= query_ids[active, None] != vec_ids[rows]
+            queried, matched = np.nonzero(contends)
+            asking, found = np.append(asking, active[queried]), np.append(found, vec_ids[rows][matched])
+            best = np.append(best, scores[contends])
+            order, places = np.lexsort((found, -best, asking)), arrays.ranges(0, np.bincount(asking))
+            floors[asking[order[places == k - 1]]] = best[order[places == k - 1]]
+            asking, found, best = (values[order[places < k]] for values in (asking, found, best))
+        exact = pa.array(_integers(best).tolist(), pa.decimal128(20, 0))
+        return pa.table({"query_id": query_ids[asking], "vec_id": found, "score": exact})
+
+    return pa.concat_tables(map(search, _slices(guests.to_batches(), _ANNULUS_ROWS)))
+
+
+def _integers(values: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(values)

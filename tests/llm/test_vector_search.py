@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from flightlake.llm.queries import nearest_vectors
 from flightlake.llm.vector_search import build_pivot_index, search_top_k
 from tests.llm import plain
+from tests.llm.corpora import stored, write_tables
 from tests.support.comparing import as_tuples, assert_same_rows
 
 
@@ -55,5 +57,17 @@ def test_the_bounds_rule_out_most_cells_of_clustered_vectors(spark):
 def test_outside_queries_get_all_rows_if_there_are_few(spark):
     index = build_pivot_index(vector_frame(spark, {1: [1, 0], 2: [0, -2], 3: [2**40, 0]}))
     found = search_top_k(index, vector_frame(spark, {1: [3, 1, 8]}), exclude_self=False)
-    assert as_tuples(found) == [(1, 1, 1, 3), (1, 2, 2, -2)]
+    assert as_tuples(found) == [(1, 1, 3, 3 * 2**40), (1, 2, 1, 3), (1, 3, 2, -2)]
     assert search_top_k(build_pivot_index(vector_frame(spark, {})), vector_frame(spark, {1: [1]})).isEmpty()
+
+
+def test_huge_vectors_take_part_and_only_returned_scores_must_fit_a_long(spark, data_dir):
+    # With the query 50, the products of 2 cancel exactly, and those of 3 overflow but are not among the best five.
+    huge = {50: [1e7, 1e7, 1.0], 1: [1e7, 0.0, 0.0], 2: [1e30, -1e30, 3e7], 3: [-3e38, -3e38, 0.0]}
+    write_tables(data_dir, embeddings=(huge | {vec_id: [1.0, 1.0, vec_id] for vec_id in (0, 4, 5, 6)}).items())
+    expected = plain.nearest_vectors(dict(stored(data_dir, "embeddings", "vec_id", "embedding")))
+    assert_same_rows(nearest_vectors(spark, data_dir), expected)
+
+    write_tables(data_dir, embeddings=huge.items())
+    with pytest.raises(Exception, match="The score of 50 and 3 overflows"):
+        nearest_vectors(spark, data_dir).collect()

@@ -59,7 +59,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of nearly equal bytes, with equal texts drawn into the same shard."""
+    """Each document's place in 16 shards of nearly equal bytes, with equal texts drawn into the same shard.
+
+    A null text is an empty one, with size 1 and checksum 0.
+    """
     described = materialize(
         document_texts(read_corpus_table(spark, data_dir, "documents")).select(
             "doc_id",

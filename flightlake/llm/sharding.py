@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.llm.corpus import file_per_core, join_counted, lookup_table, one_row_per_id
+from flightlake.operators.relational import concat_batches
 from flightlake.operators.staging import materialize, materialize_measured
 
 MAX_SHARDS = 1024
 LINKS_PER_SALT = 1000
 
 _CELLS_PER_SHARD = 1024
+_OVERFILL = 0.02
 _GAIN_LEVELS = 8
 _MOVE_CELLS = 2**16
 
@@ -38,9 +40,11 @@ def links_within_groups(rows: DataFrame, key: str) -> DataFrame:
 def shard_linked_documents(docs: DataFrame, links: DataFrame, shards: int = 16, slack: float = 0.02) -> DataFrame:
     """Assign documents, given as ``doc_id`` and ``size``, to shards so that few ``(source, target)`` links are cut.
 
-    Linked documents start evenly spread. In each pass they ask for the shard with most of their neighbours, and get
-    it, by order of gain, as long as it stays within ``1 + slack`` times the mean size. A group too large for that is
-    split. The passes end when two in a row cut no fewer links. Documents without links then level the shards.
+    Each document first takes the label of its least neighbour, and the labels are dealt to the shards, largest first.
+    A label that would overfill its shard by over 2% is given up. In each further pass, linked documents ask for the
+    shard with most of their neighbours, and get it, by order of gain, as long as it stays within ``1 + slack`` times
+    the mean size. The passes end when two in a row cut no fewer links. Small documents without links then level the
+    shards. A very long document keeps its first place, and has a shard to itself if it exceeds the mean.
 
     Returns ``doc_id``, ``size``, ``shard`` and ``slot``, which counts from 0 within the shard in a shuffled order.
     A null size is 0. Rows with a null id are left out, and rows that repeat an id count once, with their greatest
@@ -49,34 +53,55 @@ def shard_linked_documents(docs: DataFrame, links: DataFrame, shards: int = 16,
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"There can be 1 to {MAX_SHARDS} shards.")
     sized = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"))
-    cell = F.pmod(F.xxhash64("doc_id"), _CELLS_PER_SHARD * shards).cast("int")
     ends = links.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("doc_id", "other"))
     ends = materialize(file_per_core(ends.where("doc_id != other").distinct()))
-    degrees = lookup_table(ends.groupBy("doc_id").agg(F.count("*").alias("degree")))
-    nodes = one_row_per_id(sized, content="size").join(degrees, "doc_id", "left").withColumn("cell", cell)
+    degrees = lookup_table(ends.groupBy("doc_id").agg(F.count("*").alias("degree"), F.min("other").alias("least")))
+    cells = _CELLS_PER_SHARD * shards
+    hashed = {
+        "cell": F.pmod(F.xxhash64("doc_id"), cells).cast("int"),
+        "label": (F.pmod(F.xxhash64(F.least("doc_id", "least"), F.lit("label")), cells) + cells).cast("int"),
+    }
+    nodes = one_row_per_id(sized, content="size").join(degrees, "doc_id", "left").withColumns(hashed).drop("least")
     nodes, totals = materialize_measured(nodes, size=F.sum("size"))
 
-    linked, loads = _level(nodes.where("degree IS NOT NULL"), np.zeros(shards, np.int64))
-    capacity = math.ceil((totals["size"] or 0) / shards * (1 + slack))
-    linked, loads = _propagate(linked, _salted_edges(ends, degrees), loads, capacity)
-    unlinked, _ = _level(nodes.where("degree IS NULL"), loads)
-    return _with_slots(linked.unionByName(unlinked))
+    mean = (totals["size"] or 0) / shards
+    is_filler = F.isnull("degree") & (F.col("size") <= mean * _OVERFILL / 2)
+    placed, loads = _deal_labels(nodes, shards, mean * (1 + _OVERFILL)).where(~is_filler), np.zeros(shards, np.int64)
+    for shard, size in placed.groupBy("shard").sum("size").collect():
+        loads[shard] = size
+    edges, capacity = _salted_edges(ends, degrees), math.ceil(mean * (1 + slack))
+    linked, loads = _propagate(placed.where(F.isnotnull("degree")), edges, loads, capacity)
+    filler, _ = _level(nodes.where(is_filler), "cell", loads)
+    return _with_slots(concat_batches(linked, placed.where(F.isnull("degree")), filler))
 
 
 def _entry(values: Sequence[int], index: Column | str) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(list(values))), "array<bigint>"), index)
 
 
-def _level(nodes: DataFrame, loads: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Give each cell of documents, the largest first, to the shard that is smallest so far."""
-    heap = sorted((int(load), shard) for shard, load in enumerate(loads))
-    chosen, loads = [0] * (_CELLS_PER_SHARD * len(loads)), loads.copy()
-    cells = nodes.groupBy("cell").agg(F.sum("size").alias("size")).toArrow()
-    for cell, size in zip(*cells.sort_by([("size", "descending"), ("cell", "ascending")]).to_pydict().values()):
-        load, shard = heap[0]
-        heapq.heapreplace(heap, (load + size, shard))
-        chosen[cell], loads[shard] = shard, load + size
-    return nodes.withColumn("shard", _entry(chosen, "cell").cast("int")), loads
+def _deal_labels(nodes: DataFrame, shards: int, limit: float) -> DataFrame:
+    """Place all documents by their ``label``, but by their own ``cell`` if the label would fill a shard too far."""
+    given_up = np.zeros(2 * _CELLS_PER_SHARD * shards, int)
+    while True:
+        label = F.when(_entry(given_up.tolist(), "label") == 1, F.col("cell")).otherwise(F.col("label"))
+        placed, misfits = _level(nodes.withColumn("label", label), "label", np.zeros(shards, np.int64), limit)
+        if not misfits:
+            return placed
+        given_up[misfits] = 1
+
+
+def _level(nodes: DataFrame, key: str, loads: np.ndarray, limit: float = math.inf) -> tuple[DataFrame, list[int]]:
+    """Give each cell or label, the largest first, to the smallest shard, and list the labels that do not fit there."""
+    heap, cells = sorted((int(load), shard) for shard, load in enumerate(loads)), _CELLS_PER_SHARD * len(loads)
+    chosen, misfits = [0] * 2 * cells, []
+    sizes = nodes.groupBy(key).agg(F.sum("size").alias("size")).toArrow()
+    for cell, size in zip(*sizes.sort_by([("size", "descending"), (key, "ascending")]).to_pydict().values()):
+        load, chosen[cell] = heap[0]
+        if cell >= cells and load + size > limit:
+            misfits.append(cell)
+        else:
+            heapq.heapreplace(heap, (load + size, chosen[cell]))
+    return nodes.withColumn("shard", _entry(chosen, key).cast("int")), misfits
 
 
 def _salts() -> Column:

@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pytest
 
 from flightlake.llm.sharding import grant_moves, links_within_groups, shard_linked_documents
 from tests.support.comparing import as_tuples
@@ -37,6 +39,32 @@ def test_a_group_of_a_third_of_the_rows_fills_one_shard_and_overloads_none(spark
     assert all(shards[node] == shards[node + 1] for node in range(1000, 1400, 2))
 
 
+@pytest.mark.parametrize(
+    ("groups", "copies", "others"), [(1500, 2, [15_001]), (400, 50, []), (80, 50, [100] * 4000)], ids=["long", "full", "half"]
+)
+def test_shards_are_even_and_groups_whole_whenever_both_is_possible(spark, groups, copies, others):
+    links = [(node, node % groups) for node in range(groups, groups * copies)]
+    shards, loads = shard(spark, enumerate([100] * groups * copies + others), links, slack=0.001)
+    assert list(loads.values()) == pytest.approx([loads.total() / 16] * 16, rel=0.02)
+    assert all(shards[one] == shards[other] for one, other in links)
+
+
+def test_even_shards_come_before_whole_groups(spark):
+    links = [(node, node % 6) for node in range(6, 1200)]
+    shards, loads = shard(spark, enumerate([100] * 1200), links, shards=4)
+    assert list(loads.values()) == pytest.approx([30_000] * 4, rel=0.06) and max(loads.values()) <= 30_600
+    assert sum(len({shards[node] for node in range(group, 1200, 6)}) == 1 for group in range(6)) >= 4
+
+
+def test_two_joined_cliques_are_cut_where_trying_every_split_cuts_them(spark):
+    # The link from 0 to 9 starts 9 among the wrong clique.
+    links = [*combinations(range(0, 10, 2), 2), *combinations(range(1, 10, 2), 2), (0, 9), (4, 7)]
+    splits = (half for size in (4, 5) for half in combinations(range(10), size))
+    least_cut = min(sum((one in half) != (other in half) for one, other in links) for half in splits)
+    shards, _ = shard(spark, enumerate([1] * 10), links, shards=2, slack=0.2)
+    assert sum(shards[one] != shards[other] for one, other in links) == least_cut
+
+
 def test_untidy_links_and_sizes_do_no_harm(spark):
     sizes = [(1, 5), (1, 2), (2, None), (None, 9), (3, 5), (4, 0)]
     links = [(1, 2), (2, 1), (1, 2), (3, 3), (3, None), (None, None), (4, 99)]

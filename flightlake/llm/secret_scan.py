@@ -41,11 +41,14 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 # Any other long token that mixes digits and both cases. It is reported only if ownership shows it to be live.
-OPAQUE = Rule("opaque", r"[A-Za-z0-9+_-]{24,}")
+OPAQUE = Rule("opaque", r"[A-Za-z0-9+/_-]{24,}={0,2}")
 KINDS = [rule.kind for rule in (*RULES, OPAQUE)]
 
 _PLACEHOLDER_WORDS = re.compile(r"(?i)example|changeme|placeholder|your[_-]|xxxx")
 _LEAST_BITS_PER_CHARACTER = 2.0
+# Random base 64 falls apart into pieces of under two characters on average, and a path into words and numbers.
+_PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+_LEAST_PATH_PIECE = 3.0
 _CANDIDATES = (
     "doc_id long, kind string, start long, value_start long, end long, fingerprint binary, is_random boolean, "
     "owner long, repository long"
@@ -127,10 +130,29 @@ def _looks_random(value: str) -> bool:
     return entropy >= _LEAST_BITS_PER_CHARACTER and not _PLACEHOLDER_WORDS.search(value)
 
 
+def _is_path(match: re.Match) -> bool:
+    """Whether a token with a slash continues a URL or file name, or is made of words and numbers."""
+    if "/" not in match[0]:
+        return False
+    pieces, before = _PIECE.findall(match[0]), match.string[max(match.start() - 1, 0) : match.start()]
+    return before in (".", "~", "%") or sum(map(len, pieces)) >= _LEAST_PATH_PIECE * len(pieces)
+
+
+def _occurrences(rule: Rule, text: str) -> Iterator[re.Match]:
+    """A rule's matches. A path is no opaque token, but each of its steps may be one."""
+    pattern = re.compile(rule.pattern, re.ASCII)
+    for match in pattern.finditer(text):
+        if rule is OPAQUE and _is_path(match):
+            steps = re.compile("[^/]+").finditer(text, *match.span())
+            yield from filter(None, (pattern.fullmatch(text, *step.span()) for step in steps))
+        else:
+            yield match
+
+
 def _matches(text: str, rules: list[Rule]) -> Iterator[tuple[str, int, int, int, bytes, bool]]:
     covered = bytearray(len(text))
     for rule in rules:
-        for match in re.finditer(rule.pattern, text, re.ASCII):
+        for match in _occurrences(rule, text):
             (start, end), value = match.span(), match[match.re.groups]
             if rule is OPAQUE:
                 is_mixed = value not in (value.lower(), value.upper()) and any(map(str.isdigit, value))

@@ -12,18 +12,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.llm import arrays
 from flightlake.llm.corpus import document_texts, uniform_hash
 from flightlake.llm.tasks import Columns, map_blocks
+from flightlake.operators.staging import materialize_measured
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+# An entry takes up to 24 bytes of the broadcast model.
+MAX_ENTRIES = 20_000_000
 
-# The log10 frequency assumed in a language that lacks a feature which another language has.
-_UNSEEN = -7.0
+# The frequency of a feature in a language that lacks it, which is also added to the frequency in those that have it.
+_UNSEEN = 1e-7
 _WHOLE_WORD = 0
 
 
@@ -59,13 +62,11 @@ class LanguageModel:
         return gains
 
 
-def train_language_model(
-    docs: DataFrame, docs_per_language: int = 5000, longest_ngram: int = 5, max_entries: int = 2_000_000
-) -> LanguageModel:
+def train_language_model(docs: DataFrame, docs_per_language: int = 5000, longest_ngram: int = 5) -> LanguageModel:
     """Learn from the whole ``text`` of documents with a ``lang``, about ``docs_per_language`` of each at most.
 
-    Each language keeps equally many of its most frequent words and n-grams of each length, ``max_entries`` in all,
-    which bounds the size of the model. Documents with a null language teach nothing.
+    The model keeps every word and n-gram of those documents, and it is an error if that makes it too large to
+    broadcast. Documents with a null language teach nothing.
     """
     labelled = document_texts(docs, lang=F.col("lang").cast("string")).where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
@@ -82,18 +83,14 @@ def train_language_model(
     count_features = partial(_count_features, longest_ngram=longest_ngram)
     counts = map_blocks(words, count_features, "language int, size int, feature long, count long")
     counts = counts.groupBy("language", "size", "feature").agg(F.sum("count").alias("count"))
-
-    table = Window.partitionBy("language", "size")
-    ranked = counts.withColumns(
-        {
-            "gain": F.log10(F.col("count") / F.sum("count").over(table)) - _UNSEEN,
-            "rank": F.row_number().over(table.orderBy(F.desc("count"), "feature")),
-        }
-    )
-    per_table = max_entries // (max(len(languages), 1) * (longest_ngram + 1))
-    kept = ranked.where((F.col("rank") <= per_table) & (F.col("gain") > 0)).select("feature", "language", "gain")
-    entries = kept.toArrow().sort_by([("feature", "ascending"), ("language", "ascending")])
-    features, entry_languages, gains = (column.to_numpy() for column in entries.columns)
+    counts, model = materialize_measured(counts, entries=F.count("*"))
+    if model["entries"] > MAX_ENTRIES:
+        raise ValueError(f"A model of {model['entries']} entries is too large to broadcast; lower docs_per_language.")
+
+    entries = counts.toArrow().sort_by([("feature", "ascending"), ("language", "ascending")])
+    entry_languages, sizes, features, seen = (column.to_numpy() for column in entries.columns)
+    tables = entry_languages * (longest_ngram + 1) + sizes
+    gains = np.log10(1 + seen / np.bincount(tables, seen)[tables] / _UNSEEN).astype(np.float32)
     firsts = np.flatnonzero(arrays.changes(features))
     bounds = np.append(firsts, len(features))
     return LanguageModel(languages, longest_ngram, pd.Index(features[firsts]), bounds, entry_languages, gains)
@@ -125,7 +122,7 @@ def _features(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         return np.arange(len(words)), arrays.hash_strings(words).view(np.int64)
     nothing, space = pa.array(["", " "], words.type)
     padded = pc.binary_join_element_wise(nothing, words, nothing, space) if size > 1 else words
-    characters = np.frombuffer(arrays.string_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    characters = arrays.code_points(padded)
     starts, owners = arrays.window_starts(pc.utf8_length(padded).to_numpy(), size)
     return owners, arrays.window_hashes(characters.astype(np.uint64), size)[starts].view(np.int64)
 

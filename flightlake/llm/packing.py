@@ -53,6 +53,7 @@ def pack_documents(
 
     The corpus is divided into stretches of consecutive documents with up to about ``stretch_bytes`` of text. Within
     each, the cuts are those with the least sum of padding and ``costs``; of equally good cuts the later is taken.
+    Padding is counted up to ``sequence_length`` for every sequence, also for one whose length is a power of two.
     ``tokenizer_file`` is a byte-level BPE for the ``tokenizers`` library, by default ``byte_bpe_50k.json`` in the
     folder that ``TOKENIZER_DIR`` names. Only the machine that starts the job needs it.
 

@@ -10,7 +10,10 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
+from statistics import fmean
 
+import xxhash
 from tokenizers import Tokenizer
 
 Corpus = dict[int, str | None]
@@ -216,3 +219,53 @@ def collocations(lang: str, texts: list[str | None], min_count: int = 30, top: i
             rows.append({"phrase": text, "a": counts[phrase], "l": left, "r": right, "n": total, "score": min(scores)})
     rows.sort(key=lambda row: (-row["score"], -row["a"], row["phrase"].encode()))
     return [{"lang": lang, "rank": rank, **row} for rank, row in enumerate(rows[:top], 1)]
+
+
+def importance_weights(corpus: Corpus, targets: list[int], slots: int = 2**16) -> dict[int, float]:
+    def of_pair(first: int, second: int) -> int:
+        # The constants of the SplitMix64 generator.
+        value = ((2 * 0x9E3779B97F4A7C15 + first) * 0x9E3779B97F4A7C15 + second) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def features(text: str | None) -> list[int]:
+        tokens = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^\x00-\x200-9A-Za-z\x80-\xff]+", (text or "").encode())
+        hashes = [1 if token == before else xxhash.xxh3_64_intdigest(token) for before, token in pairwise([b"", *tokens])]
+        return [value % slots for value in (*hashes, *map(of_pair, hashes, hashes[1:]))]
+
+    raw, target = (Counter(slot for doc_id in ids for slot in features(corpus[doc_id])) for ids in (corpus, targets))
+    share = target.total() / raw.total()
+
+    def log_ratio(slot: int) -> float:
+        expected = raw[slot] * share
+        surplus = target[slot] - expected
+        return math.log1p(math.copysign(max(abs(surplus) - 2 * expected**0.5, 0), surplus) / (expected + 20))
+
+    return {doc_id: sum(map(log_ratio, features(text))) for doc_id, text in corpus.items()}
+
+
+def languages(training: dict[str, str], corpus: Corpus) -> list[tuple[int, str, float]]:
+    def letter_words(text: str | None) -> list[str]:
+        return re.findall(r"[^\W\d_]+", (text or "").lower())
+
+    def features(word: str, size: int) -> list[str]:
+        padded = f" {word} " if size > 1 else word
+        return [padded[at : at + size] for at in range(len(padded) - size + 1)] if size else [word]
+
+    @cache
+    def counts(lang: str, size: int) -> Counter:
+        return Counter(own for word in letter_words(training[lang]) for own in features(word, size))
+
+    def gain(word: str, lang: str) -> float:
+        for size in (0, 5, 4, 3, 2, 1):
+            if known := [own for own in features(word, size) if any(own in counts(other, size) for other in training)]:
+                return fmean(math.log10(1 + 1e7 * counts(lang, size)[own] / counts(lang, size).total()) for own in known)
+        return 0.0
+
+    def judged(found: list[str]) -> tuple[str, float]:
+        sums = {lang: sum(gain(word, lang) for word in found) / len(found) ** 0.5 for lang in training}
+        return max(sums, key=sums.get), 10 ** max(sums.values()) / sum(10**own for own in sums.values())
+
+    texts = {doc_id: letter_words(text) for doc_id, text in corpus.items()}
+    return [(doc_id, *(judged(found) if found else ("und", 0.0))) for doc_id, found in texts.items()]

@@ -5,9 +5,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from flightlake.llm.corpus import read_corpus_table
+from flightlake.llm.corpus import read_corpus_table, uniform_hash
 from flightlake.llm.importance import gumbel_top_k, select_quality_documents
 from flightlake.llm.language_id import identify_languages, train_language_model
+from tests.llm import plain
 from tests.llm.corpora import documents, frame, prose
 from tests.support.comparing import as_tuples
 
@@ -20,6 +21,18 @@ def test_resampling_keeps_good_and_rejects_bad_documents_whose_labels_it_never_s
     assert kept[1] >= 0.98 and kept[0] <= 0.1
 
 
+def test_weights_and_the_selection_match_their_plain_statement(spark):
+    corpus = {seed: prose(seed, 150, "ta ri, mo é" if seed % 3 else "ta $$ ri ri") for seed in range(60)} | {60: None}
+    labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(30)]
+    found = select_quality_documents(documents(spark, corpus), frame(spark, "labels", labels), size=25)
+    rows = as_tuples(found.select("doc_id", "log_weight", "kept", uniform_hash("doc_id", F.lit(0))))
+    weights = plain.importance_weights(corpus, [doc_id for doc_id, good in labels if good])
+    assert {doc_id: weight for doc_id, weight, _, _ in rows} == pytest.approx(weights)
+    keys = {doc_id: weights[doc_id] - math.log(-math.log(draw)) for doc_id, _, _, draw in rows}
+    assert {doc_id for doc_id, _, kept, _ in rows if kept} == set(sorted(keys, key=keys.get)[-25:])
+    assert min(weights.values()) < -10 < 10 < max(weights.values())
+
+
 def test_the_label_sample_and_the_size_can_be_chosen(spark, sample_dir):
     docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     chosen = select_quality_documents(docs, labels, size=300, max_labels=100).where("kept")
@@ -68,8 +81,20 @@ def test_the_end_of_a_long_text_counts_and_the_other_columns_do_not(spark, model
     assert as_tuples(identify_languages(frame(spark, "documents", rows), model), "lang_pred") == [("t",)]
 
 
-def test_the_model_keeps_within_its_size(spark, sample_dir):
+def test_languages_and_scores_match_their_plain_statement(spark):
+    syllables = {"k": "ka ki ku tö", "t": "ta ti tu tö ka", "s": "sa si su"}
+    rows = [(seed, prose(seed, 25, syllables[lang]), lang) for seed, lang in enumerate("kkktts")]
+    mixed = " ".join(syllables.values()) + " Zé, x1 ."
+    corpus = {seed: prose(seed, seed % 7, mixed) for seed in range(100, 200)}
+    found = identify_languages(documents(spark, corpus), train_language_model(frame(spark, "documents", rows)))
+    expected = plain.languages({lang: " ".join(row[1] for row in rows if row[2] == lang) for lang in "kts"}, corpus)
+    assert as_tuples(found) == [(doc_id, lang, pytest.approx(score, abs=1e-4)) for doc_id, lang, score in expected]
+
+
+def test_only_the_sample_bounds_the_model_and_one_too_large_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("flightlake.llm.language_id.MAX_ENTRIES", 100_000)
     docs = read_corpus_table(spark, sample_dir, "documents")
-    small = train_language_model(docs, docs_per_language=20, max_entries=2400)
-    assert len(small.entry_gains) <= 2400
+    small = train_language_model(docs, docs_per_language=20)
     assert identify_languages(docs, small).join(docs, "doc_id").where("lang = lang_pred").count() >= 0.97 * docs.count()
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        train_language_model(docs)

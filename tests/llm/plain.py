@@ -231,7 +231,7 @@ def importance_weights(corpus: Corpus, targets: list[int], slots: int = 2**16) -
 
     def features(text: str | None) -> list[int]:
         tokens = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^\x00-\x200-9A-Za-z\x80-\xff]+", (text or "").encode())
-        hashes = [1 if token == before else xxhash.xxh3_64_intdigest(token) for before, token in pairwise([b"", *tokens])]
+        hashes = [1 if own == before else xxhash.xxh3_64_intdigest(own) for before, own in pairwise([b"", *tokens])]
         return [value % slots for value in (*hashes, *map(of_pair, hashes, hashes[1:]))]
 
     raw, target = (Counter(slot for doc_id in ids for slot in features(corpus[doc_id])) for ids in (corpus, targets))
@@ -260,7 +260,8 @@ def languages(training: dict[str, str], corpus: Corpus) -> list[tuple[int, str,
     def gain(word: str, lang: str) -> float:
         for size in (0, 5, 4, 3, 2, 1):
             if known := [own for own in features(word, size) if any(own in counts(other, size) for other in training)]:
-                return fmean(math.log10(1 + 1e7 * counts(lang, size)[own] / counts(lang, size).total()) for own in known)
+                seen = counts(lang, size)
+                return fmean(math.log10(1 + 1e7 * seen[own] / seen.total()) for own in known)
         return 0.0
 
     def judged(found: list[str]) -> tuple[str, float]:

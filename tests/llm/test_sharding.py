@@ -40,7 +40,9 @@ def test_a_group_of_a_third_of_the_rows_fills_one_shard_and_overloads_none(spark
 
 
 @pytest.mark.parametrize(
-    ("groups", "copies", "others"), [(1500, 2, [15_001]), (400, 50, []), (80, 50, [100] * 4000)], ids=["long", "full", "half"]
+    ("groups", "copies", "others"),
+    [(1500, 2, [15_001]), (400, 50, []), (80, 50, [100] * 4000)],
+    ids=["a very long text", "only groups", "half in groups"],
 )
 def test_shards_are_even_and_groups_whole_whenever_both_is_possible(spark, groups, copies, others):
     links = [(node, node % groups) for node in range(groups, groups * copies)]

@@ -9,6 +9,7 @@ from flightlake.functions.text import is_filled
 from flightlake.operators.relational import dedupe_first, dedupe_last, filter_known_keys
 from flightlake.operators.staging import materialize, temporary_stages
 from flightlake.plans.master_data.dimensions import build_airports
+from flightlake.plans.master_data.page_store import PageStore
 from flightlake.schemas import AIRPORTS, CITIES, COUNTRIES, INT, LONG, RESPONSES, STRING, TIMESTAMP, TableSchema
 from flightlake.sources.inputs import read_table, read_tables
 from flightlake.sources.master_pages import AIRPORT_PAGES, ARRIVAL_ORDER, RECORD, unnest_pages
@@ -33,9 +34,9 @@ AIRPORT_HISTORY = TableSchema(
 )
 
 
-def airport_sightings(responses: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
+def airport_sightings(records: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
     """Each run's first valid record of each airport."""
-    candidates = build_airports(unnest_pages(responses, [AIRPORT_PAGES]), cities, countries)
+    candidates = build_airports(records, cities, countries)
     return dedupe_first(candidates.where(F.isnull("rule")), ["run_id", "iata_code"], ARRIVAL_ORDER)
 
 
@@ -104,5 +105,6 @@ def airport_change_history(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 
 def _sightings(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    responses = read_table(warehouse.spark, data_dir, RESPONSES)
-    return airport_sightings(responses, warehouse.current(CITIES, data_dir), warehouse.current(COUNTRIES, data_dir))
+    store = PageStore(warehouse)
+    store.take_in(read_table(warehouse.spark, data_dir, RESPONSES), [AIRPORT_PAGES])
+    return airport_sightings(store.records([AIRPORT_PAGES]), *warehouse.current_tables(data_dir, CITIES, COUNTRIES))

@@ -62,11 +62,11 @@ class MasterLoad:
 
     def store(self, warehouse: Warehouse, data_dir: str, candidates: DataFrame, label: str = "") -> int:
         """Quarantine the invalid candidates and append the new codes."""
-        invalid = candidates.where(F.isnotnull("rule"))
-        firsts = dedupe_first(candidates.where(F.isnull("rule")), self.schema.key, ARRIVAL_ORDER)
+        valid, invalid = candidates.where(F.isnull("rule")), candidates.where(F.isnotnull("rule"))
+        firsts = dedupe_first(valid, self.schema.key, ARRIVAL_ORDER).select(self.schema.columns)
         appended, _ = concurrently(
             warehouse.spark,
-            lambda: append_new(warehouse.working_copy(self.schema, data_dir), firsts.select(self.schema.columns), label),
+            lambda: append_new(warehouse.working_copy(self.schema, data_dir), firsts, label),
             partial(warehouse.quarantine, self.schema.name, invalid, ["response_id", "pos"]),
         )
         return appended

@@ -49,7 +49,8 @@ def feature_drift(counts: DataFrame) -> DataFrame:
     known = F.sum(F.when(F.isnotnull("number") | F.isnotnull("text"), count)).alias("known")
     sides = materialize(counts.groupBy(_SIDE).agg(F.sum(count).alias("flights"), known))
     sides = sides.withColumn("null_share", (F.col("flights") - F.zeroifnull("known")) / F.col("flights"))
-    baseline = sides.where(is_baseline).selectExpr("feature", "null_share AS baseline_null_share", "known AS base_known")
+    baseline = sides.where(is_baseline).select("feature", "null_share", "known")
+    baseline = baseline.toDF("feature", "baseline_null_share", "base_known")
     weeks = sides.where(~is_baseline).join(baseline, "feature", "left")
 
     # Both distances are settled at values that the week has, so the baseline is never repeated per week.

@@ -58,8 +58,11 @@ def z_value(sample: DataFrame) -> Column:
     def spaced_rank(place: int) -> Column:
         (name, kind), values = sample.dtypes[place], drawn[place].drop_null().sort().to_pylist() or [None]
         bounds = _constant([values[rank * len(values) // len(ranks)] for rank in ranks], kind)
-        steps = F.lit([2**bit for bit in reversed(range(_RANK_BITS))])
-        found = F.aggregate(steps, F.lit(0), lambda at, by: F.when(F.col(name) > bounds[at + by], at + by).otherwise(at))
+
+        def bisect(rank: Column, step: Column) -> Column:
+            return F.when(F.col(name) > bounds[rank + step], rank + step).otherwise(rank)
+
+        found = F.aggregate(F.lit([2**bit for bit in reversed(range(_RANK_BITS))]), F.lit(0), bisect)
         return F.shiftleft(spaced[found], columns - 1 - place)
 
     return sum(map(spaced_rank, range(columns)))

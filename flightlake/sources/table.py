@@ -111,7 +111,7 @@ class Table:
         check: Check | None = None,
         notes: Notes | None = None,
     ) -> int:
-        """Put the rows in place of the whole table, or only of ``periods``. If ``check`` rejects them, nothing changes."""
+        """Put the rows in place of the whole table, or only of ``periods``, unless ``check`` rejects them."""
         rows = conform(rows, self.schema)
         if self.schema.split:
             # Rebalancing gives a quiet period one file and shares a busy one between tasks.

@@ -19,6 +19,7 @@ from flightlake.operators.staging import materialize, materialize_measured, temp
 from flightlake.plans.master_data.page_store import PageStore
 from flightlake.plans.master_data.sync import LOADS
 from flightlake.schemas import BOOLEAN, LONG, RESPONSES, STRING, TIMESTAMP, Field, TableSchema
+from flightlake.sources.increments import parts_after
 from flightlake.sources.master_pages import ENDPOINTS, RUN, accepted_records, of_endpoints, summarise_runs
 from flightlake.sources.table import Table
 from flightlake.sources.warehouse import Warehouse
@@ -40,6 +41,8 @@ CODE_REGISTER = TableSchema(
     key=("endpoint", "code"),
 )
 
+# The stream has pages of its own, so that it never writes a table at the same time as a sync.
+_STORE = "listed"
 _CODE = list(CODE_REGISTER.key)
 _LISTING = [*_CODE, "run_id"]
 
@@ -102,12 +105,12 @@ def update_register(register: Table, store: PageStore, stored_codes: DataFrame)
     register.replace(with_missed_runs(codes, runs), notes={"intakes": store.intakes()})
 
 
-def register_pages(warehouse: Warehouse, stored_codes: DataFrame, responses: DataFrame | None, _label: str = "") -> None:
-    """Take in a batch of responses, if any, and bring the register up to date. A batch may come again."""
-    store = PageStore(warehouse, "listed")
-    if responses is not None:
-        store.take_in(responses)
-    update_register(warehouse.table(CODE_REGISTER), store, stored_codes)
+def register_pages(warehouse: Warehouse, stored_codes: DataFrame, responses: DataFrame, _label: str = "") -> None:
+    """Take in a batch of responses, which may come again, and bring the register up to date if it lacks any page."""
+    store, register = PageStore(warehouse, _STORE), warehouse.table(CODE_REGISTER)
+    store.take_in(responses)
+    if parts_after(store.pages, "intake_id", register.note("intakes", 0)):
+        update_register(register, store, stored_codes)
 
 
 def stream_withdrawn_codes(
@@ -127,10 +130,10 @@ def stream_withdrawn_codes(
         job.warehouse.current(schema, data_dir).select(F.lit(load.endpoint.name), *schema.key).toDF(*_CODE)
         for schema, load in LOADS.items()
     )
-    register = job.warehouse.table(CODE_REGISTER)
-    handle = partial(register_pages, job.warehouse, require_non_empty(concat_batches(*codes), ["code"]))
-    job.run(of_endpoints(job.follow(RESPONSES), ENDPOINTS), handle)
+    register, stored_codes = job.warehouse.table(CODE_REGISTER), require_non_empty(concat_batches(*codes), ["code"])
+    job.run(of_endpoints(job.follow(RESPONSES), ENDPOINTS), partial(register_pages, job.warehouse, stored_codes))
     if not register.made:
+        # No page has landed, but the master tables may have codes that the register lacks.
         with temporary_stages():
-            handle(None)
+            update_register(register, PageStore(job.warehouse, _STORE), stored_codes)
     return register.read().drop("later_runs")

@@ -17,8 +17,8 @@ from tests.support.tables import flight, frame, statistic, write_inputs
 
 
 def test_a_plain_session_sees_the_current_rows_of_all_nine_tables(spark, data_dir, warehouse):
-    feed = [flight(1, "2025-05-28 10:00:00"), flight(2)]
-    write_inputs(data_dir, airlines=[{"airline_code": "ZZ"}], delay_stats=[statistic(1), statistic(2, 13)], flights=feed)
+    feed, stats = [flight(1, "2025-05-28 10:00:00"), flight(2)], [statistic(1), statistic(2, 13)]
+    write_inputs(data_dir, airlines=[{"airline_code": "ZZ"}], delay_stats=stats, flights=feed)
     tables = ensure_tables(warehouse, data_dir)
     published = [table.folder.latest() for table in tables.values()]
     for _ in range(2):

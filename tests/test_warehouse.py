@@ -73,7 +73,7 @@ def test_a_lookup_opens_only_the_writes_that_can_hold_its_ids(warehouse, table,
     for first in (10, 20, 30):
         table.append(notes((first, MONDAY, "x"), (first + 5, MONDAY, "x")))
     with opened_parts(warehouse, "notes") as opened:
-        new = unstored(table, notes((10, MONDAY, "again"), (12, MONDAY, "late"), (40, MONDAY, "new"), (20, TUESDAY, "")))
+        new = unstored(table, notes((10, MONDAY, "y"), (12, MONDAY, "y"), (40, MONDAY, "y"), (20, TUESDAY, "y")))
     assert as_tuples(new, "id") == [(12,), (20,), (40,)]
     assert [part.ranges["id"] for part in opened] == [[10, 15]]
 

@@ -31,10 +31,11 @@ _VECTOR_SIZE = 8
 _UNITS = 8
 _WINDOWS_AT_ONCE = 512
 _DOCUMENTS_PER_STEP = 32
-_NETWORK_RATE, _VECTOR_RATE = 0.005, 0.2
+_NETWORK_RATE, _VECTOR_RATE = 0.005, 0.15
 _FAINTEST_GRADIENT = 0.01
 _HIDDEN_WORDS = 0.25
 _LEAST_SIGHTINGS = 4
+_STARTING_SCALE = 3.0
 _SAMPLE_BLOCK_BYTES = 2**18
 # What a sampled document costs besides its text, so that empty texts too are bounded in number.
 _DOCUMENT_BYTES = 128
@@ -246,7 +247,7 @@ def _starting_model(network: recurrent.Weights, words: pa.Array, counts: np.ndar
     seen, expected = sightings.toxic, (sightings.clean + 1) * (counts[1].sum() + 1) / (counts[0].sum() + 1)
     vectors = np.zeros((len(sightings) + 1, _VECTOR_SIZE), np.float32)
     # Both counts are moved towards each other by their standard errors.
-    vectors[:-1, 0] = np.log((seen - seen**0.5 + 1) / (expected + expected**0.5 + 1)).clip(lower=0)
+    vectors[:-1, 0] = _STARTING_SCALE * np.log((seen - seen**0.5 + 1) / (expected + expected**0.5 + 1)).clip(lower=0)
     return ToxicityModel(network, sightings.index, vectors)
 
 

@@ -1,75 +1,64 @@
 """Carries runs of overlapping windows to their buckets, and the repeats found there back to their documents.
 
 A run is one string that holds consecutive windows of a document. Tables of runs have ``doc_id``, ``start``,
-``length`` (both in the unit that windows are made of), possibly further integers, and last the ``text``.
+``length`` (both in the unit that windows are made of), possibly further integers, and last the ``text``. A run that is
+already known to be a repeat is *settled*, and travels on without its text.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm.arrays import bounds_of, changes, string_bytes, strings_between
+from flightlake.llm import parcels
+from flightlake.llm.arrays import changes, mix
 from flightlake.llm.corpus import file_per_core
-from flightlake.llm.tasks import Columns, map_groups, map_partitions
+from flightlake.llm.parcels import Batches, Dealt, Route, texts_of
+from flightlake.llm.tasks import Columns
 from flightlake.operators.staging import materialize
 from flightlake.session import task_count
 
 SPAN_LIST = "array<struct<start: long, end: long>>"
 
-_PARCELS = "bucket long, runs long, numbers binary, texts binary"
 _SPANS = "doc_id long, start long, end long"
-_OUTBOX_BYTES = 16 * 2**20
+_SETTLED_PER_PARCEL = 256
 # Longer than any text, so that positions of many documents can be laid on one axis.
 _DOCUMENT_STRIDE = 2**32
 
 
-def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> int:
-    return max(math.ceil(total_bytes / bucket_bytes), task_count(spark))
+def plan_route(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> Route:
+    return Route.to(max(math.ceil(total_bytes / bucket_bytes), task_count(spark)))
 
 
 def exchange(
     texts: DataFrame,
-    send: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
-    judge: Callable[[pa.Table], Columns],
+    route: Route,
+    names: Sequence[str],
+    send: Callable[[Batches], Iterable[Dealt]],
+    split: Callable[[Iterator[pa.Table], int], Iterable[Dealt]],
+    judge: Callable[[pa.Table, int], Columns],
 ) -> DataFrame:
-    """Add to each text the ``spans`` that ``judge`` finds in the buckets to which ``send`` has addressed parcels."""
+    """Add to each text the ``spans`` that ``judge`` finds in the buckets of :func:`parcels.map_buckets`."""
     # Which runs meet in an outbox depends on the order of rows, and a task that is run again must send the same.
-    parcels = map_partitions(texts.sortWithinPartitions("doc_id"), send, _PARCELS)
-    spans = map_groups(parcels, ["bucket"], judge, _SPANS)
+    spans = parcels.map_buckets(texts.sortWithinPartitions("doc_id"), route, names, send, split, judge, _SPANS)
     lists = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    return texts.join(materialize(file_per_core(lists)), "doc_id", "left")
+    lists = materialize(file_per_core(lists))
+    if (tasks := route.tasks(texts.sparkSession)) > task_count(texts.sparkSession):
+        texts, lists = texts.repartition(tasks, "doc_id"), lists.repartition(tasks, "doc_id")
+    return texts.join(lists, "doc_id", "left")
 
 
 def outboxes(tables: Iterable[pa.Table], within_document: bool) -> Iterator[tuple[pa.Table, pa.Table]]:
-    """Gather runs until they will compress well even when dealt to the buckets, and :func:`set_copies_aside`."""
-    waiting: list[pa.Table] = []
-
-    def emptied() -> tuple[pa.Table, pa.Table]:
-        gathered = pa.concat_tables(waiting).combine_chunks()
-        waiting.clear()
-        return set_copies_aside(gathered, within_document)
-
-    size = 0
-    for table in filter(len, tables):
-        waiting.append(table)
-        if (size := size + table.nbytes) >= _OUTBOX_BYTES:
-            size = 0
-            yield emptied()
-    if waiting:
-        yield emptied()
-
-
-def texts_of(runs: pa.Table) -> pa.Array:
-    """The ``text`` column as one array, without a copy if it is one already."""
-    column = runs["text"]
-    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+    """Gather runs into :func:`parcels.outboxes`, and :func:`set_copies_aside` in each."""
+    return map(partial(set_copies_aside, within_document=within_document), parcels.outboxes(tables))
 
 
 def earliest(classes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -83,7 +72,7 @@ def earliest(classes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np
 
 
 def set_copies_aside(runs: pa.Table, within_document: bool) -> tuple[pa.Table, pa.Table]:
-    """Split into the runs still to be judged, and those that equal an earlier run and so are repeats throughout.
+    """Split into the runs still to be judged, and the repeats: those that are settled or equal an earlier run.
 
     Done before the shuffle, this leaves one run per outbox of a passage, however often it was copied.
     """
@@ -91,50 +80,19 @@ def set_copies_aside(runs: pa.Table, within_document: bool) -> tuple[pa.Table, p
     classes = texts_of(runs).dictionary_encode().indices.to_numpy()
     first = earliest(classes, doc_ids, runs["start"].to_numpy())
     is_copy = first != np.arange(len(runs)) if within_document else doc_ids[first] != doc_ids
+    is_copy |= pc.binary_length(texts_of(runs)).to_numpy() == 0
     return runs.filter(~is_copy), runs.filter(is_copy)
 
 
-def pack(runs: pa.Table, buckets: np.ndarray) -> Columns:
-    """One compressed row for each bucket that gets any of the runs."""
-    order = np.argsort(buckets, kind="stable")
-    runs, buckets = runs.take(order), buckets[order]
-    data, bounds = string_bytes(texts_of(runs))
-    numbers = np.stack([*(column.to_numpy() for column in runs.columns[:-1]), np.diff(bounds)], axis=1, dtype="<i8")
-    firsts = np.flatnonzero(is_first := changes(buckets))
-    # Steps between ids, and bytes of equal significance side by side, are mostly runs of zeros.
-    numbers[:, 0] = np.where(is_first, numbers[:, 0], np.diff(numbers[:, 0], prepend=0))
-    parts, codec = list(pairwise([*firsts, len(runs)])), pa.Codec("zstd", 3)
-    return {
-        "bucket": buckets[firsts],
-        "runs": [end - first for first, end in parts],
-        "numbers": [codec.compress(numbers[a:b].view(np.uint8).T.tobytes(), asbytes=True) for a, b in parts],
-        "texts": [codec.compress(data[bounds[a] : bounds[b]], asbytes=True) for a, b in parts],
-    }
-
-
-def pack_settled(copies: pa.Table, buckets: int) -> Columns:
-    """Send known repeats along as runs without text, evenly over the buckets, which only pass them on."""
+def settled(copies: pa.Table, targets: int) -> Dealt:
+    """Deal known repeats, as runs without text, evenly to that many depots or buckets, which only pass them on."""
     spans = merge_spans(whole_spans(copies))
     count = len(spans["doc_id"])
     columns = dict.fromkeys(copies.column_names, np.zeros(count, np.int64))
     columns.update(doc_id=spans["doc_id"], start=spans["start"], length=spans["end"] - spans["start"])
     columns.update(text=pa.repeat(pa.scalar(b"", pa.large_binary()), count))
-    return pack(pa.table(columns), (spans["doc_id"][:1] + np.arange(count)) % buckets)
-
-
-def unpack(parcels: pa.Table, names: Sequence[str]) -> tuple[pa.Table, pa.Table]:
-    """The runs to be judged in a bucket's parcels, and the settled ones. ``names`` are their integer columns."""
-    codec, width, numbers, texts = pa.Codec("zstd"), 8 * (len(names) + 1), [], bytearray()
-    for count, packed_numbers, packed_texts in zip(parcels["runs"].to_pylist(), parcels["numbers"], parcels["texts"]):
-        planes = np.frombuffer(codec.decompress(packed_numbers.as_buffer(), count * width), np.uint8)
-        part = planes.reshape(width, count).T.copy().view("<i8")
-        part[:, 0] = np.cumsum(part[:, 0])
-        numbers.append(part)
-        texts += codec.decompress(packed_texts.as_buffer(), part[:, -1].sum(), asbytes=True)
-    *columns, sizes = np.concatenate(numbers).T
-    runs, has_text = pa.table(columns, names=list(names)), sizes > 0
-    text = strings_between(np.frombuffer(texts, np.uint8), bounds_of(sizes[has_text]))
-    return runs.filter(has_text).append_column("text", text), runs.filter(~has_text)
+    first = mix(spans["doc_id"][:1].astype(np.uint64)) % np.uint64(targets)
+    return pa.table(columns), (first.astype(np.int64) + np.arange(count) // _SETTLED_PER_PARCEL) % targets
 
 
 def whole_spans(runs: pa.Table) -> Columns:

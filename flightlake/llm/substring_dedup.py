@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from flightlake.llm import arrays, runs
 from flightlake.llm.corpus import document_texts, text_bytes, uniform_hash
+from flightlake.llm.parcels import Batches, Dealt, Route, texts_of
 from flightlake.llm.tasks import Columns, map_blocks, text_blocks
 
+_NUMBERS = ("doc_id", "start", "length", "key")
 _MINIMISER_WORDS = 3
 _TEXT_BYTES_PER_RUN = 40
 # A minimiser is hot if it would fill a quarter of a bucket; the sample is sized to meet such a one this often.
@@ -45,10 +47,10 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13, bucket_bytes: int
         raise ValueError("A window has at least one word.")
     spark, texts = docs.sparkSession, document_texts(docs)
     total = text_bytes(texts)
-    buckets = runs.bucket_count(spark, total, bucket_bytes)
-    hot = spark.sparkContext.broadcast(_hot_minimisers(texts, window, total / buckets))
-    send = partial(_send, window=window, buckets=buckets, hot=hot)
-    judged = runs.exchange(texts, send, partial(_repeats_in_bucket, window=window))
+    route = runs.plan_route(spark, total, bucket_bytes)
+    hot = spark.sparkContext.broadcast(_hot_minimisers(texts, window, total / route.buckets))
+    send = partial(_send, window=window, route=route, hot=hot)
+    judged = runs.exchange(texts, route, _NUMBERS, send, _split, lambda bucket, _: _repeats_in_bucket(bucket, window))
     schema = f"doc_id long, n_words long, n_removed long, removed {runs.SPAN_LIST}, kept string"
     return map_blocks(judged, _cut_words, schema)
 
@@ -88,27 +90,34 @@ def _super_kmers(block: pa.RecordBatch, window: int, hot: np.ndarray) -> pa.Tabl
     data, bounds = arrays.string_bytes(pc.binary_join_element_wise(words, nothing, space))
     return pa.table(
         {
-            "key": keys[firsts],
             "doc_id": block["doc_id"].to_numpy()[rows],
             "start": starts - arrays.bounds_of(counts)[rows],
             "length": lengths,
+            "key": keys[firsts],
             "text": arrays.substrings(data, bounds[starts], bounds[starts + lengths]),
         }
     )
 
 
-def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int, hot: Broadcast) -> Iterator[Columns]:
+def _send(batches: Batches, window: int, route: Route, hot: Broadcast) -> Iterator[Dealt]:
+    """Deal runs to the depots. Of the ``key``, only the number of the bucket within the depot travels along."""
     tables = (_super_kmers(block, window, hot.value) for block in text_blocks(batches))
     for pending, copies in runs.outboxes(tables, within_document=False):
-        targets = (arrays.mix(pending["key"].to_numpy()) % np.uint64(buckets)).astype(np.int64)
-        yield runs.pack(pending.drop_columns("key"), targets)
-        yield runs.pack_settled(copies.drop_columns("key"), buckets)
+        buckets = (arrays.mix(pending["key"].to_numpy()) % np.uint64(route.buckets)).astype(np.int64)
+        depots, own = np.divmod(buckets, route.buckets_per_depot)
+        yield pending.set_column(_NUMBERS.index("key"), "key", pa.array(own)), depots
+        yield runs.settled(copies, route.depots)
+
+
+def _split(tables: Iterator[pa.Table], buckets: int) -> Iterator[Dealt]:
+    for pending, copies in runs.outboxes(tables, within_document=False):
+        yield pending, pending["key"].to_numpy()
+        yield runs.settled(copies, buckets)
 
 
-def _repeats_in_bucket(parcels: pa.Table, window: int) -> Columns:
-    pending, settled = runs.unpack(parcels, ["doc_id", "start", "length"])
-    pending, copies = runs.set_copies_aside(pending, within_document=False)
-    data, _ = arrays.string_bytes(runs.texts_of(pending))
+def _repeats_in_bucket(bucket: pa.Table, window: int) -> Columns:
+    pending, copies = runs.set_copies_aside(bucket, within_document=False)
+    data, _ = arrays.string_bytes(texts_of(pending))
     words = arrays.strings_between(data, np.concatenate([[0], np.flatnonzero(data == ord(" ")) + 1]))
     codes = words.dictionary_encode().indices.to_numpy()
     lengths = pending["length"].to_numpy()
@@ -120,7 +129,7 @@ def _repeats_in_bucket(parcels: pa.Table, window: int) -> Columns:
     positions = pending["start"].to_numpy()[rows] + starts - arrays.bounds_of(lengths)[rows]
     later = doc_ids != doc_ids[runs.earliest(classes, doc_ids, positions)]
     found = {"doc_id": doc_ids[later], "start": positions[later], "end": positions[later] + window}
-    return runs.merge_spans(found, runs.whole_spans(copies), runs.whole_spans(settled))
+    return runs.merge_spans(found, runs.whole_spans(copies))
 
 
 def _equal_windows(codes: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,10 +5,14 @@ lowest, so equal windows have their anchors at the same place. Only suffixes at
 bytes that its windows cover. Windows are ordered by the leading bytes of their anchor's suffix, then by their own
 bytes, then by their place in the corpus, and sampled windows cut that order into even buckets. A string that fills a
 third of the corpus therefore spreads over a third of the buckets, and each compares with the end of the one before.
+
+A large corpus is cut twice, so that no process needs all splitters: into one range per depot by a sample of the corpus,
+and within each depot into buckets by a sample of what arrives there.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,12 +28,16 @@ from pyspark.sql import functions as F
 from flightlake.llm import arrays, runs
 from flightlake.llm.corpus import document_texts, text_bytes
 from flightlake.llm.multikey_sort import eight_byte_view, multikey_quicksort
+from flightlake.llm.parcels import Batches, Dealt, texts_of
 from flightlake.llm.tasks import Columns, map_blocks
+from flightlake.operators.staging import materialize, temporary_stages
 
 LEADING_BYTES = 16
 
+_NUMBERS = ("doc_id", "start", "length", "anchor")
 _SAMPLES_PER_BUCKET = 64
-_MAX_SAMPLES = 2**20
+# How many sampled windows one process sorts, in some 70 MB.
+_SAMPLES_AT_ONCE = 2**19
 _SLICE_BYTES = 2**17
 _WINDOWS_AT_ONCE = 2**17
 
@@ -56,7 +64,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_bytes: int
 
     Earlier means in a document with a smaller id, or further up in the same one, where the two may overlap. Strings
     never cross documents and are judged on the input, not on what is left. A bucket gets the suffixes of about
-    ``bucket_bytes`` of text, or more where that would take over 2**20 splitters.
+    ``bucket_bytes`` of text, or more where that would take over 2**25 buckets (128 TB by default).
 
     Returns, for every document, ``doc_id``, ``n_bytes``, ``n_removed``, the maximal ``removed`` spans and the
     ``kept`` bytes, which are binary because a span can end inside a character. A null or empty text, like any
@@ -66,16 +74,19 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_bytes: int
         raise ValueError(f"Repeats must be at least {LEADING_BYTES} bytes long.")
     spark, texts = docs.sparkSession, document_texts(docs)
     total = text_bytes(texts)
-    splitters = sample_splitters(texts, length, total, runs.bucket_count(spark, total, bucket_bytes))
-    shared = spark.sparkContext.broadcast(splitters)
-    judged = runs.exchange(texts, partial(_send, splitters=shared), partial(_repeats_in_bucket, splitters=shared))
+    route = runs.plan_route(spark, total, bucket_bytes)
+    shared = spark.sparkContext.broadcast(sample_splitters(texts, length, total, route.depots))
+    send, judge = partial(_send, splitters=shared), partial(_repeats_in_bucket, splitters=shared)
+    judged = runs.exchange(texts, route, _NUMBERS, send, partial(_split, length=length), judge)
     schema = f"doc_id long, n_bytes long, n_removed long, removed {runs.SPAN_LIST}, kept binary"
     return map_blocks(judged, _cut_bytes, schema)
 
 
+@temporary_stages()
 def sample_splitters(texts: DataFrame, length: int, total_bytes: int, buckets: int) -> Splitters:
     """Choose splitters among windows that are drawn evenly from all positions of the corpus."""
-    stride = total_bytes // min(buckets * _SAMPLES_PER_BUCKET, _MAX_SAMPLES) + 1
+    samples = buckets * _SAMPLES_PER_BUCKET
+    stride = total_bytes // samples + 1
 
     def draw(block: pa.RecordBatch) -> Columns:
         data, bounds = arrays.string_bytes(block["text"])
@@ -90,12 +101,25 @@ def sample_splitters(texts: DataFrame, length: int, total_bytes: int, buckets: i
 
     drawn = texts.withColumn("first", F.pmod(F.xxhash64("doc_id"), stride))
     drawn = drawn.where(F.col("first") + length <= F.octet_length("text"))
-    sample = map_blocks(drawn, draw, "key binary").toArrow().sort_by("key")["key"].combine_chunks()
-    picks = np.unique(np.arange(1, buckets) * len(sample) // buckets)[: len(sample)]
-    keys, _ = arrays.string_bytes(sample.take(picks))
+    thinned = _thinned(map_blocks(drawn, draw, "key binary"), math.ceil(samples / _SAMPLES_AT_ONCE))
+    sample = thinned.toArrow().sort_by("key")["key"].combine_chunks()
+    keys, _ = arrays.string_bytes(sample.take(_quantile_ranks(len(sample), buckets)))
     return Splitters(keys.reshape(-1, LEADING_BYTES + length + 16).copy(), length)
 
 
+def _thinned(sample: DataFrame, step: int) -> DataFrame:
+    """Every ``step``-th key in sorted order. These cut as evenly as the whole sample, which a smaller one would not."""
+    if step == 1:
+        return sample
+    ordered = materialize(sample).repartitionByRange(step, "key").sortWithinPartitions("key")
+    return ordered.where(F.monotonically_increasing_id() % step == 0)
+
+
+def _quantile_ranks(count: int, parts: int) -> np.ndarray:
+    """The distinct ranks that cut ``count`` sorted values into that many even parts, or into fewer if they are few."""
+    return np.unique(np.arange(1, parts) * count // parts)[:count]
+
+
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     """For each window, the first position in it whose leading bytes lie inside it and have the least hash."""
     numbers = eight_byte_view(data)[: len(data) - 7].astype(np.uint64)
@@ -140,51 +164,74 @@ def _anchored_runs(batch: pa.RecordBatch, length: int) -> Iterator[pa.Table]:
         )
 
 
-def _send(batches: Iterator[pa.RecordBatch], splitters: Broadcast) -> Iterator[Columns]:
+def _send(batches: Batches, splitters: Broadcast) -> Iterator[Dealt]:
     cuts: Splitters = splitters.value
     tables = (table for batch in batches for table in _anchored_runs(batch, cuts.length))
     for pending, copies in runs.outboxes(tables, within_document=True):
-        yield runs.pack_settled(copies, len(cuts.keys) + 1)
-        data, bounds = arrays.string_bytes(runs.texts_of(pending))
-        leading = sliding_window_view(data, LEADING_BYTES)[bounds[:-1] + pending["anchor"].to_numpy()]
-        buckets = cuts.buckets_of(leading)
-        in_one_bucket = buckets == cuts.buckets_of(leading, "right")
-        yield runs.pack(pending.filter(in_one_bucket), buckets[in_one_bucket])
-        for straddling in pending.filter(~in_one_bucket).to_batches(_WINDOWS_AT_ONCE // cuts.length + 1):
-            if len(straddling):
-                yield _send_singly(straddling, cuts)
-
-
-def _send_singly(straddling: pa.RecordBatch, cuts: Splitters) -> Columns:
-    """Take apart runs whose leading bytes are a splitter's, since their windows can lie on both sides of it."""
-    data, bounds = arrays.string_bytes(straddling["text"])
-    positions, rows = arrays.window_starts(np.diff(bounds), cuts.length)
-    offsets, windows = positions - bounds[rows], sliding_window_view(data, cuts.length)[positions]
+        yield runs.settled(copies, len(cuts.keys) + 1)
+        yield from _deal(pending, cuts)
+
+
+def _split(tables: Iterator[pa.Table], buckets: int, length: int) -> Iterator[Dealt]:
+    """Cut a depot's range by splitters from its first runs.
+
+    Each splitter also goes to the bucket after its own, where the windows that equal it are then found to come later.
+    """
+    cuts = None
+    for pending, copies in runs.outboxes(tables, within_document=True):
+        yield runs.settled(copies, buckets)
+        if not len(pending):
+            continue
+        if cuts is None:
+            drawn = np.arange(0, len(pending), len(pending) // (buckets * _SAMPLES_PER_BUCKET) + 1)
+            windows, keys = _single_windows(pending, drawn, np.zeros_like(drawn), length)
+            picks = np.argsort(keys.view(f"S{keys.shape[1]}").ravel())[_quantile_ranks(len(keys), buckets)]
+            cuts = Splitters(keys[picks], length)
+            yield windows.take(picks), np.arange(len(picks)) + 1
+        yield from _deal(pending, cuts)
+
+
+def _deal(pending: pa.Table, cuts: Splitters) -> Iterator[Dealt]:
+    """Runs whose leading bytes are a splitter's are taken apart, since their windows can lie on both sides of it."""
+    data, bounds = arrays.string_bytes(texts_of(pending))
+    leading = sliding_window_view(data, LEADING_BYTES)[bounds[:-1] + pending["anchor"].to_numpy()]
+    buckets = cuts.buckets_of(leading)
+    in_one_bucket = buckets == cuts.buckets_of(leading, "right")
+    yield pending.filter(in_one_bucket), buckets[in_one_bucket]
+    straddling, at_once = np.flatnonzero(~in_one_bucket), _WINDOWS_AT_ONCE // cuts.length + 1
+    for first in range(0, len(straddling), at_once):
+        rows = straddling[first : first + at_once]
+        counts = bounds[rows + 1] - bounds[rows] - cuts.length + 1
+        windows, keys = _single_windows(pending, np.repeat(rows, counts), arrays.ranges(0, counts), cuts.length)
+        yield windows, cuts.buckets_of(keys)
+
+
+def _single_windows(table: pa.Table, rows: np.ndarray, offsets: np.ndarray, length: int) -> tuple[pa.Table, np.ndarray]:
+    """The windows at these offsets into these runs, each as a run of its own, and their sort keys."""
+    data, bounds = arrays.string_bytes(texts_of(table))
+    windows = sliding_window_view(data, length)[bounds[rows] + offsets]
     singles = {
-        "doc_id": straddling["doc_id"].to_numpy()[rows],
-        "start": straddling["start"].to_numpy()[rows] + offsets,
-        "length": np.full(len(rows), cuts.length),
-        "anchor": straddling["anchor"].to_numpy()[rows] - offsets,
-        "text": arrays.strings_between(windows.ravel(), cuts.length * np.arange(len(rows) + 1)),
+        "doc_id": table["doc_id"].to_numpy()[rows],
+        "start": table["start"].to_numpy()[rows] + offsets,
+        "length": np.full(len(rows), length),
+        "anchor": table["anchor"].to_numpy()[rows] - offsets,
+        "text": arrays.strings_between(windows.ravel(), length * np.arange(len(rows) + 1)),
     }
-    keys = _sort_keys(windows, singles["anchor"], singles["doc_id"], singles["start"])
-    return runs.pack(pa.table(singles), cuts.buckets_of(keys))
+    return pa.table(singles), _sort_keys(windows, singles["anchor"], singles["doc_id"], singles["start"])
 
 
-def _repeats_in_bucket(parcels: pa.Table, splitters: Broadcast) -> Columns:
+def _repeats_in_bucket(bucket: pa.Table, depot: int, splitters: Broadcast) -> Columns:
     cuts: Splitters = splitters.value
-    pending, settled = runs.unpack(parcels, ["doc_id", "start", "length", "anchor"])
-    pending, copies = runs.set_copies_aside(pending, within_document=True)
-    # The previous bucket ends with its splitter, so any equal window here comes later in the corpus.
-    boundary = pa.scalar(cuts.window_before(parcels["bucket"][0].as_py()), pa.large_binary())
+    pending, copies = runs.set_copies_aside(bucket, within_document=True)
+    # The previous depot ends with its splitter, so any equal window here comes later in the corpus.
+    boundary = pa.scalar(cuts.window_before(depot), pa.large_binary())
     continued = pending.filter(pc.equal(pending["text"], boundary))
-    known = (runs.whole_spans(table) for table in (settled, copies, continued))
-    return runs.merge_spans(*known, *_repeated_windows(pending, cuts.length))
+    return runs.merge_spans(*map(runs.whole_spans, (copies, continued)), *_repeated_windows(pending, cuts.length))
 
 
 def _repeated_windows(pending: pa.Table, length: int) -> Iterator[Columns]:
     """Sort the anchors' suffixes, and then the suffixes at those windows that end within a shared prefix."""
-    data, bounds = arrays.string_bytes(runs.texts_of(pending))
+    data, bounds = arrays.string_bytes(texts_of(pending))
     view = eight_byte_view(data)
     doc_ids, starts, anchors = (pending[name].to_numpy() for name in ("doc_id", "start", "anchor"))
     _, shared = multikey_quicksort(view, bounds[:-1] + anchors, bounds[1:])

@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from flightlake.llm import arrays, runs, substring_dedup, suffix_dedup
+from flightlake.llm import arrays, parcels, runs, substring_dedup, suffix_dedup
 from flightlake.llm.corpus import document_texts
 from flightlake.llm.multikey_sort import eight_byte_view, multikey_quicksort
+from flightlake.llm.parcels import Route
 from flightlake.llm.substring_dedup import remove_repeated_windows
 from flightlake.llm.suffix_dedup import remove_repeated_bytes, sample_splitters
 from tests.llm import plain
@@ -30,10 +31,19 @@ def with_common_passage(count):
     return {doc_id: f"{prose(doc_id, 14)} {prose(-10**6, 22)} {prose(doc_id + count, 14)}" for doc_id in range(count)}
 
 
+@pytest.fixture(params=["direct", "relayed and split"])
+def route(request, monkeypatch):
+    """Also give a small corpus the route of a very large one."""
+    if request.param != "direct":
+        for name, value in {"USUAL_DEPOTS": 1, "MAX_BUCKETS_PER_DEPOT": 5, "MAX_FAN_OUT": 3}.items():
+            monkeypatch.setattr(parcels, name, value)
+        monkeypatch.setattr(suffix_dedup, "_SAMPLES_AT_ONCE", 200)
+
+
 def bucket_loads(send, corpus):
     loads = Counter()
-    for parcels in send(iter(table("documents", corpus.items()).to_batches())):
-        loads.update(dict(zip(parcels["bucket"].tolist(), parcels["runs"])))
+    for _, targets in send(iter(table("documents", corpus.items()).to_batches())):
+        loads.update(targets.tolist())
     return loads
 
 
@@ -59,7 +69,7 @@ def test_a_repeat_one_byte_short_stays_and_none_spans_two_documents(spark):
     [(coin_tosses(["a ", "b "], 60, 200), 13), (coin_tosses("abc  ", 40, 60), 1), (with_common_passage(600), 13)],
     ids=["two words", "single words", "common passage"],
 )
-def test_word_windows_are_judged_exactly_across_many_buckets(spark, corpus, window):
+def test_word_windows_are_judged_exactly_across_many_buckets(spark, route, corpus, window):
     cleaned = remove_repeated_windows(documents(spark, corpus), window, bucket_bytes=1000)
     found = [(*counts, plain.sha256(" ".join(plain.words_of(kept)))) for *counts, _, kept in as_tuples(cleaned)]
     assert found == [tuple(row.values()) for row in plain.repeated_word_windows(corpus, window)]
@@ -76,7 +86,7 @@ def test_word_windows_are_judged_exactly_across_many_buckets(spark, corpus, wind
     ],
     ids=["zero bytes", "periodic", "two letters", "common passage", "one string over many buckets"],
 )
-def test_byte_strings_are_judged_exactly_across_many_buckets(spark, corpus, length):
+def test_byte_strings_are_judged_exactly_across_many_buckets(spark, route, corpus, length):
     cleaned = remove_repeated_bytes(documents(spark, corpus), length, bucket_bytes=300)
     found = as_tuples(cleaned.selectExpr("doc_id", "n_bytes", "n_removed", "size(removed)", "sha2(kept, 256)"))
     assert found == [tuple(row.values()) for row in plain.repeated_byte_strings(corpus, length)]
@@ -88,7 +98,7 @@ def test_a_passage_in_every_document_overloads_no_minimiser_bucket(spark):
 
     def busiest(known):
         shared = SimpleNamespace(value=known)
-        loads = bucket_loads(lambda batches: substring_dedup._send(batches, 13, buckets, shared), corpus)
+        loads = bucket_loads(lambda batches: substring_dedup._send(batches, 13, Route(buckets), shared), corpus)
         return max(loads.values()) / loads.total()
 
     assert busiest(hot) < 2 / buckets < 5 / buckets < busiest(hot[:0])
@@ -102,6 +112,25 @@ def test_a_passage_in_every_document_overloads_no_suffix_bucket(spark):
     assert len(loads) == buckets and max(loads.values()) < 1.5 * size / buckets
 
 
+def test_ranges_stay_even_when_only_two_samples_of_each_are_collected(spark, monkeypatch):
+    corpus, depots = {doc_id: random.Random(doc_id).randbytes(500).hex() for doc_id in range(2000)}, 50
+    monkeypatch.setattr(suffix_dedup, "_SAMPLES_AT_ONCE", 2 * depots)
+    shared = SimpleNamespace(value=sample_splitters(document_texts(documents(spark, corpus)), 100, 2 * 10**6, depots))
+    loads = bucket_loads(lambda batches: suffix_dedup._send(batches, shared), corpus)
+    assert len(loads) == depots and max(loads.values()) < 2 * loads.total() / depots
+
+
+def test_a_depot_cuts_its_suffixes_into_even_buckets():
+    corpus, buckets = {doc_id: random.Random(doc_id).randbytes(500).hex() for doc_id in range(2000)}, 64
+
+    def split(batches):
+        tables = (own for batch in batches for own in suffix_dedup._anchored_runs(batch, 100))
+        return suffix_dedup._split(tables, buckets, 100)
+
+    loads = bucket_loads(split, corpus)
+    assert sorted(loads) == list(range(buckets)) and max(loads.values()) < 1.5 * loads.total() / buckets
+
+
 @given(st.lists(st.text("\0a\x7f", max_size=20).map(str.encode), max_size=30))
 def test_multikey_quicksort_ranks_like_a_plain_sort(strings):
     bounds = arrays.bounds_of([len(string) for string in strings])

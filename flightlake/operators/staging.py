@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 from urllib.parse import unquote
 
@@ -48,6 +48,12 @@ class Passes:
         self._previous = path
         return stored, observation.get if measures else {}
 
+    def advance(self, step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+        """Stage the result of a step as the next state, and remove whatever the step staged along the way."""
+        outside = copy_context()
+        with temporary_stages():
+            return outside.run(self.materialize, step(*arguments))[0]
+
 
 @contextmanager
 def temporary_stages() -> Iterator[None]:

@@ -156,3 +156,17 @@ def test_an_iteration_keeps_only_its_latest_pass(spark):
     files = [Path(urlparse(file).path) for file in first.inputFiles()]
     second, _ = passes.materialize(first.selectExpr("id + 1 AS id"))
     assert as_tuples(second) == [(1,), (2,), (3,)] and not any(file.exists() for file in files)
+
+
+def test_a_chain_of_steps_leaves_only_its_input_and_its_last_result(spark):
+    files = []
+
+    def step(rows):
+        helper = materialize(rows.selectExpr("id + 1 AS id"))
+        files.extend(Path(urlparse(own.inputFiles()[0]).path) for own in (rows, helper))
+        return helper
+
+    passes = Passes()
+    last = passes.advance(step, passes.advance(step, materialize(spark.range(3))))
+    assert as_tuples(last) == [(2,), (3,), (4,)]
+    assert [file.exists() for file in files] == [True, False, False, False]

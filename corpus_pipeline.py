@@ -16,8 +16,7 @@ from flightlake.llm.importance import select_quality_documents
 from flightlake.llm.near_dedup import find_near_duplicates
 from flightlake.llm.packing import pack_documents
 from flightlake.llm.secret_scan import EXAMPLE, mask_secrets, scan_secrets
-from flightlake.operators.staging import temporary_stages
-from flightlake.session import scratch_path
+from flightlake.operators.staging import Passes
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,13 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with temporary_stages():
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read by the next.
+
+    A result is removed once the next is written, so at most two Parquet copies of the corpus exist at a time.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Passes()
+    for _, stage in STAGES:
+        docs = results.advance(stage, spark, docs, sf_dir)
     return docs
 
 

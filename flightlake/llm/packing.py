@@ -18,11 +18,13 @@ from flightlake.llm import arrays
 from flightlake.llm.corpus import document_texts, uniform_hash
 from flightlake.llm.tasks import Columns, map_groups, text_blocks
 from flightlake.llm.tokenizing import TOKEN_TYPE, tokenizer_for
+from flightlake.session import task_count
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 _SAMPLES_PER_RANGE = 16
 _MAX_RANGES = 2**17
+_BYTES_PER_TASK = 64 * 2**20
 # The more text is tokenized at once, the fewer of its words are distinct.
 _TOKENIZED_BYTES = 3 * 2**20
 # A sequence's id is its range's number in the high bits, and in the low ones less than the range's bytes.
@@ -107,7 +109,10 @@ def cheapest_cuts(positions: list[int], penalties: list[int], length: int) -> li
 
 
 def _with_id_ranges(texts: DataFrame, range_bytes: float) -> DataFrame:
-    """Number ranges of ids with about equally much text. Unlike Spark's own ranges, they depend only on the rows."""
+    """Number ranges of ids with about equally much text. Unlike Spark's own ranges, they depend only on the rows.
+
+    The ranges are dealt to as many tasks as the size of the corpus calls for.
+    """
     total = texts.agg(F.sum("size")).first()[0] or 0
     bytes_per_sample = max(range_bytes, total / _MAX_RANGES) / _SAMPLES_PER_RANGE
     sample = texts.where(uniform_hash("doc_id") * bytes_per_sample < F.col("size")).select("doc_id", "size")
@@ -119,7 +124,8 @@ def _with_id_ranges(texts: DataFrame, range_bytes: float) -> DataFrame:
     def range_of(doc_ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(firsts.value, doc_ids.to_numpy(), "right"))
 
-    return texts.withColumn("range", range_of("doc_id"))
+    tasks = max(min(total // _BYTES_PER_TASK + 1, _MAX_RANGES), task_count(texts.sparkSession))
+    return texts.withColumn("range", range_of("doc_id")).repartition(tasks, "range")
 
 
 def _pack_stretch(stretch: pa.Table, definition: Broadcast, length: int, end_id: int, costs: CutCosts) -> Columns:

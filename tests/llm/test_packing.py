@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from flightlake.llm import packing
 from flightlake.llm.packing import CutCosts, assemble_sequences, cheapest_cuts, pack_documents
 from flightlake.llm.tokenizing import WordwiseTokenizer
 from tests.llm import plain
@@ -95,3 +96,12 @@ def test_assembled_sequences_decode_to_the_documents(spark):
         assert offsets[0] == 0 and ids[count:] == [7] * (128 - count)
         tokens += ids[:count]
     assert plain.tokenizer().decode(tokens, skip_special_tokens=False).split("<|endoftext|>") == [*corpus.values(), ""]
+
+
+def test_more_text_gets_more_tasks_and_the_same_pieces(spark, monkeypatch):
+    corpus = {doc_id: sentences(doc_id, 5) for doc_id in range(200)}
+    usual = pack_documents(documents(spark, corpus), stretch_bytes=2000)
+    monkeypatch.setattr(packing, "_BYTES_PER_TASK", sum(map(len, corpus.values())) // 100)
+    finer = pack_documents(documents(spark, corpus), stretch_bytes=2000)
+    assert finer.rdd.getNumPartitions() >= 100
+    assert as_tuples(finer) == as_tuples(usual)

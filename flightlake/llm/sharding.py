@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from flightlake.llm.corpus import file_per_core, join_counted, lookup_table, one_row_per_id
 from flightlake.operators.relational import concat_batches
-from flightlake.operators.staging import materialize, materialize_measured
+from flightlake.operators.staging import Passes, materialize, materialize_measured
 
 MAX_SHARDS = 1024
 LINKS_PER_SALT = 1000
 
 _CELLS_PER_SHARD = 1024
 _OVERFILL = 0.02
+_IDLE_PASSES = 2
 _GAIN_LEVELS = 8
 _MOVE_CELLS = 2**16
 
@@ -116,12 +117,13 @@ def _salted_edges(ends: DataFrame, degrees: DataFrame) -> DataFrame:
 
 def _propagate(nodes: DataFrame, edges: DataFrame, loads: np.ndarray, capacity: int) -> tuple[DataFrame, np.ndarray]:
     best, least_cut, idle = (nodes, loads), math.inf, 0
-    for number in itertools.count():
+    # Only the latest passes can hold the best placement, so each takes the place of one before those.
+    for number, passes in enumerate(itertools.cycle(Passes() for _ in range(_IDLE_PASSES + 1))):
         wishes = file_per_core(_wishes(nodes, edges, len(loads), number))
-        wishes, sums = materialize_measured(wishes, cut=F.sum("cut"))
-        cut = sums["cut"] or 0
+        wishes, sums = passes.materialize(wishes, cut=F.sum("cut"))
+        nodes, cut = wishes.select(nodes.columns), sums["cut"] or 0
         best, least_cut, idle = ((nodes, loads), cut, 0) if cut < least_cut else (best, least_cut, idle + 1)
-        if not cut or idle == 2:
+        if not cut or idle == _IDLE_PASSES:
             return best
         flows = wishes.where("priority IS NOT NULL").groupBy("wanted", "priority").agg(F.sum("size").alias("size"))
         ordered = flows.toArrow().sort_by([("priority", "descending")])

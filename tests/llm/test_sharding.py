@@ -1,5 +1,6 @@
 """Balanced label propagation."""
 
+import os
 import random
 from collections import Counter
 from itertools import combinations
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 
 from flightlake.llm.sharding import grant_moves, links_within_groups, shard_linked_documents
+from flightlake.operators import staging
 from tests.support.comparing import as_tuples
 
 
@@ -21,13 +23,26 @@ def shard(spark, sizes, links, **options):
     return {doc_id: number for doc_id, _, number, _ in placed}, loads
 
 
-def test_communities_gather_although_every_document_is_linked_and_no_shard_has_room(spark):
+@pytest.fixture
+def staged_passes(monkeypatch):
+    paths, stage = [], staging._stage
+
+    def recording(rows, path):
+        paths.extend([path] * ("wanted" in rows.columns))
+        return stage(rows, path)
+
+    monkeypatch.setattr(staging, "_stage", recording)
+    return paths
+
+
+def test_communities_gather_although_every_document_is_linked_and_no_shard_has_room(spark, staged_passes):
     chance = random.Random(0)
     links = [(node, node // 20 * 20 + chance.randrange(20)) for node in range(800) for _ in range(6)]
     shards, loads = shard(spark, [(node, 10) for node in range(800)], links, shards=4, slack=0.05)
     assert max(loads.values()) <= 1.05 * 2000
     # A random assignment cuts three links in four.
     assert sum(shards[one] != shards[other] for one, other in links) < 0.15 * len(links)
+    assert len(staged_passes) > 3 and list(filter(os.path.exists, staged_passes)) == staged_passes[-3:]
 
 
 def test_a_group_of_a_third_of_the_rows_fills_one_shard_and_overloads_none(spark, monkeypatch):

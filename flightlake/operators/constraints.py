@@ -14,7 +14,7 @@ from flightlake.functions.numbers import is_number, to_int
 from flightlake.functions.text import is_filled
 from flightlake.functions.times import is_time_of_day
 from flightlake.operators.relational import all_present, concat_batches
-from flightlake.operators.skew import salted_join
+from flightlake.operators.skew import join_dimension, salted_join
 from flightlake.schemas import TableSchema
 
 Tables = Mapping[TableSchema, DataFrame]
@@ -141,8 +141,7 @@ def _match_parents(rows: DataFrame, schema: TableSchema, parents: Tables) -> tup
     rules = []
     for column, parent in schema.parents.items():
         match = f"_parent_of_{column}"
-        known = parents[parent].select(*parent.key).toDF(match)
-        rows = rows.join(known, F.col(column) == F.col(match), "left")
+        rows = join_dimension(rows, parents[parent].select(*parent.key, F.lit(True)).toDF(column, match), column)
         rules.append(_Rule(column, "unknown", F.isnotnull(column) & F.isnull(match)))
     return rows, rules
 

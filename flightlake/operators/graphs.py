@@ -7,17 +7,19 @@ of them run until nothing changes: there is no limit on the length of a path.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.operators.skew import join_summary
+from flightlake.operators.skew import fan_out_joiner, join_summary
 from flightlake.operators.staging import Passes, materialize, materialize_measured
 from flightlake.session import task_count
 
+_Joiner = Callable[[DataFrame], DataFrame]
+
 _HOPS_PER_PASS = 4
 _EDGES_PER_TASK = 500
 _RANK_STEPS_PER_PASS = 6
@@ -30,30 +32,35 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the same three columns, with no negative length. Only paths that improved in the previous hop
     are extended. Paths stay partitioned by source, so while the edges are small enough for Spark to broadcast,
-    the hops of a pass need no shuffle. Once few paths still improve, they are extended by whole known paths
-    instead of single edges, which crosses a long chain in a logarithmic number of passes.
+    the hops of a pass need no shuffle; beyond that, several tasks share the edges of a hub. Once few paths still
+    improve, they are extended by whole known paths instead of single edges, which crosses a long chain in a
+    logarithmic number of passes.
     """
     edges, sizes = materialize_measured(edges, edges=F.count("*"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     paths = nodes.withColumns({"target": F.col("source"), "length": F.lit(0.0), "improved": F.lit(True)})
-    spark, first_hop, passes = edges.sparkSession, edges, Passes()
+    spark, passes = edges.sparkSession, Passes()
+    first_hop = by_edge = _onward_by(edges)
     tasks = max(spark.sparkContext.defaultParallelism, min(sizes["edges"] // _EDGES_PER_TASK, task_count(spark)))
     while True:
         paths = paths.repartition(tasks, "source")
-        for onward in [first_hop] + [edges] * (_HOPS_PER_PASS - 1):
+        for onward in [first_hop] + [by_edge] * (_HOPS_PER_PASS - 1):
             paths = _extend(paths, onward)
         paths, progress = passes.materialize(paths, improved=F.count_if("improved"))
         if not progress["improved"]:
             return paths.drop("improved")
-        first_hop = paths if progress["improved"] <= sizes["edges"] else edges
+        first_hop = _onward_by(paths) if progress["improved"] <= sizes["edges"] else by_edge
+
+
+def _onward_by(links: DataFrame) -> _Joiner:
+    steps = links.selectExpr("source AS target", "true AS moves", "target AS reached", "length AS step")
+    return fan_out_joiner(steps, ["target", "moves"], "left")
 
 
-def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
-    steps = onward.selectExpr("source AS target", "true AS moves", "target AS reached", "length AS step")
+def _extend(paths: DataFrame, onward: _Joiner) -> DataFrame:
     stay_or_move = "explode(IF(improved, array(false, true), array(false))) AS moves"
     return (
-        paths.selectExpr("source", "target", "length", stay_or_move)
-        .join(steps, ["target", "moves"], "left")
+        onward(paths.selectExpr("source", "target", "length", stay_or_move))
         .groupBy("source", F.coalesce("reached", "target").alias("target"))
         .agg(F.expr("min(length + coalesce(step, 0)) AS length"), F.expr("min(IF(moves, NULL, length)) AS before"))
         .withColumn("improved", F.isnull("before") | (F.col("length") < F.col("before") - _LENGTH_TOLERANCE))
@@ -114,9 +121,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     # A link without a share from each node to itself keeps the node listed and carries its previous value.
     links = materialize(moves.unionByName(nodes.selectExpr("node", "node AS target"), allowMissingColumns=True))
     state = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits0"))
-    last_change, extrapolating, passes = math.inf, True, Passes()
+    follow_links, last_change, extrapolating, passes = fan_out_joiner(links, ["node"]), math.inf, True, Passes()
     while True:
-        steps, sums = _rank_pass(state, links, passes)
+        steps, sums = _rank_pass(state, follow_links, passes)
         if not sums["total"] or sums["change"] <= tolerance * (1 - damping) * sums["total"]:
             score = F.col(f"visits{_RANK_STEPS_PER_PASS}") / sums["total"]
             return nodes.join(steps, "node").select("node", "out_weight", score.alias("score"))
@@ -126,13 +133,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         state, last_change = steps.select("node", start.alias("visits0")), sums["change"]
 
 
-def _rank_pass(state: DataFrame, links: DataFrame, passes: Passes) -> tuple[DataFrame, dict[str, Any]]:
+def _rank_pass(state: DataFrame, follow_links: _Joiner, passes: Passes) -> tuple[DataFrame, dict[str, Any]]:
     """Take steps from ``visits0``, keeping each as a column, and measure how much they change."""
     changes = []
     for step in range(_RANK_STEPS_PER_PASS):
         carried = (f"max(IF(share IS NULL, visits{n}, NULL)) AS visits{n}" for n in range(step + 1))
         inflow = f"1 + coalesce(sum(visits{step} * share), 0) AS visits{step + 1}"
-        state = state.join(links, "node").groupBy(F.expr("target AS node")).agg(*map(F.expr, (*carried, inflow)))
+        state = follow_links(state).groupBy(F.expr("target AS node")).agg(*map(F.expr, (*carried, inflow)))
         changes.append(f"(visits{step + 1} - visits{step})")
     return passes.materialize(
         state,

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.operators.sizes import UNKNOWN_BYTES, fits_broadcast, source_bytes
 from flightlake.operators.staging import materialize_measured
 from flightlake.session import task_count
 
 # A key is hot if it has more rows than this, and more than a quarter of a task's even share.
 MIN_HOT_ROWS = 10_000
 _SHARES_PER_TASK = 4
+# All copies of a dimension together may be as large as this part of the table that is joined to it.
+COPIES_BUDGET = 0.25
 
 
 def salted_join(
@@ -38,6 +41,43 @@ def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: s
     return _join_with_salts(rows, other, keys, how, hot_keys, rows.columns)
 
 
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Left-join a large table to a smaller one, without a pass over the rows to find their hot keys.
+
+    This is a plain join while Spark can broadcast the dimension. A larger one is repeated under several salts, over
+    which all rows are dealt by their ``id``, or by all their columns if they have none. A task then gets of one key,
+    null included, about four times the dimension's size at most, or else an even share. A stream's batches, and
+    tables of unknown size, are joined plainly.
+    """
+    salts = 1 if rows.isStreaming or fits_broadcast(dimension) else _affordable_copies(rows, dimension)
+    if salts < 2:
+        return rows.join(dimension, key, "left")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*(["id"] if "id" in rows.columns else rows.columns)), salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
+def fan_out_joiner(links: DataFrame, keys: Sequence[str], how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+    """Prepare inner or left joins of other tables to distinct ``links``, of which a hub may have very many.
+
+    Links that Spark can broadcast need nothing more. Others are counted once for all the joins: a hub's links are
+    dealt out over salts, and a row that meets them is repeated for each. A left join may thus give such a row without
+    a match besides its matches. The keys must be of the same types on both sides.
+    """
+    hubs, mirrored = None, {"inner": "inner", "left": "right"}[how]
+    if not fits_broadcast(links):
+        _, hubs = _stage_counts(links.groupBy(*keys).agg(F.count("*").alias("matches")), keys)
+    if hubs is None:
+        return lambda rows: rows.join(links, list(keys), how)
+
+    def join(rows: DataFrame) -> DataFrame:
+        if rows.select(*keys).dtypes != links.select(*keys).dtypes:
+            raise TypeError(f"The types of {', '.join(keys)} differ between the sides, and so would their hashes.")
+        return _join_with_salts(links, rows, keys, mirrored, hubs, links.columns)
+
+    return join
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate over the same keys in such a way that adaptive execution can split hot keys.
 
@@ -47,6 +87,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def _affordable_copies(rows: DataFrame, dimension: DataFrame) -> int:
+    largest = max((size for size in source_bytes(rows) if size < UNKNOWN_BYTES), default=0)
+    return min(int(COPIES_BUDGET * largest / max(sum(source_bytes(dimension)), 1)), task_count(rows.sparkSession))
+
+
 def _stage_counts(counted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Stage a table of keys and their ``matches``, and list the hot keys' hashes and salts if there are any."""
     counted, matches = materialize_measured(counted, total=F.sum("matches"), most=F.max("matches"))

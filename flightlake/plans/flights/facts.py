@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.numbers import ratio
 from flightlake.functions.times import MINUTE, known_zone, to_instant, wall_seconds
 from flightlake.operators.relational import all_present
+from flightlake.operators.skew import join_dimension
 
 # The delay from which a flight counts as late, as in the monthly statistics.
 LATE_MINUTES = 15
@@ -68,7 +69,7 @@ def route_ends(routes: DataFrame) -> DataFrame:
 
 def with_route(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """Add the ``origin`` and ``destination`` of each row's ``route_id``; null if there is no such route."""
-    return rows.join(route_ends(routes), "route_id", "left")
+    return join_dimension(rows, route_ends(routes), "route_id")
 
 
 def airport_zones(airports: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def with_instants(facts: DataFrame, routes: DataFrame, airports: DataFrame, *mom
     # Routes and zones are joined one after the other: Spark knows the size of each, but not that of their join.
     zones, zoned = airport_zones(airports), with_route(facts, routes)
     for end in sorted(set(local_to.values())):
-        zoned = zoned.join(zones.toDF(end, f"{end}_zone"), end, "left")
+        zoned = join_dimension(zoned, zones.toDF(end, f"{end}_zone"), end)
     return zoned.withColumns({f"{moment}_utc": to_instant(moment, f"{end}_zone") for moment, end in local_to.items()})
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions import ColumnOrName, as_column
 from flightlake.functions.times import DAY
 from flightlake.operators.relational import concat_batches
+from flightlake.operators.skew import fan_out_joiner
 from flightlake.operators.staging import Passes, evaluate_once, materialize
 from flightlake.plans.flights.facts import flight_facts, with_instants
 from flightlake.plans.flights.traffic import SHORTEST_CONNECTION
@@ -59,7 +62,7 @@ def earliest_arrivals(legs: DataFrame, hub: str | None) -> DataFrame:
 
     Each pass continues only the journeys that the pass before improved, until none improves.
     """
-    boards, passes = materialize(departure_boards(legs)), Passes()
+    with_boards, passes = fan_out_joiner(materialize(departure_boards(legs)), ["origin", "day"]), Passes()
     best = (
         legs.where(F.col("origin") == hub)
         .groupBy(_day("departure").alias("start_day"), "destination")
@@ -69,7 +72,7 @@ def earliest_arrivals(legs: DataFrame, hub: str | None) -> DataFrame:
         best, progress = passes.materialize(best, improved=F.count_if("improved"))
         if not progress["improved"]:
             break
-        best = _take_one_more_leg(best, boards)
+        best = _take_one_more_leg(best, with_boards)
     return best.where(F.col("destination") != hub).select(
         F.date_from_unix_date(F.col("start_day").cast("int")).alias("start_date"),
         F.col("destination").alias("airport"),
@@ -84,13 +87,13 @@ def earliest_arrival_from_hub(spark: SparkSession, data_dir: str, hub: str | Non
     return earliest_arrivals(legs, busiest_origin(legs) if hub is None else hub)
 
 
-def _take_one_more_leg(best: DataFrame, boards: DataFrame) -> DataFrame:
+def _take_one_more_leg(best: DataFrame, with_boards: Callable[[DataFrame], DataFrame]) -> DataFrame:
     ready = _ready("arrival")
     travellers = best.where("improved").select(
         "start_day", F.col("destination").alias("origin"), ready.alias("ready"), _day(ready).alias("day")
     )
     continued = (
-        travellers.join(boards, ["origin", "day"])
+        with_boards(travellers)
         .where(F.col("departure") >= F.col("ready"))
         .select("start_day", "destination", "arrival")
     )

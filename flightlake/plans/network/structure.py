@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.graphs import connected_components, page_rank, shortest_paths
-from flightlake.operators.skew import join_summary
+from flightlake.operators.skew import fan_out_joiner, join_summary
 from flightlake.plans.flights.facts import flight_facts, route_ends
 from flightlake.plans.schedules.loads import with_direct_km
 from flightlake.schemas import AIRPORTS, FLIGHTS, ROUTES
@@ -23,9 +23,8 @@ def fewest_legs(routes: DataFrame) -> DataFrame:
     legs = route_links(routes).select("source", "target").distinct()
     paths = shortest_paths(legs.withColumn("length", F.lit(1.0)))
     needed = paths.toDF("origin", "destination", "legs")
-    via_stop = legs.toDF("origin", "stop").join(
-        paths.selectExpr("source AS stop", "target AS destination", "length + 1 AS legs"), "stop"
-    )
+    with_first_legs = fan_out_joiner(legs.toDF("origin", "stop"), ["stop"])
+    via_stop = with_first_legs(paths.selectExpr("source AS stop", "target AS destination", "length + 1 AS legs"))
     return (
         via_stop.join(needed, needed.columns, "left_semi")
         .groupBy("origin", "destination", F.col("legs").cast("int").alias("legs"))

@@ -23,13 +23,16 @@ from flightlake.llm.arrays import changes, mix
 from flightlake.llm.corpus import file_per_core
 from flightlake.llm.parcels import Batches, Dealt, Route, texts_of
 from flightlake.llm.tasks import Columns
-from flightlake.operators.staging import materialize
+from flightlake.operators.relational import concat_batches
+from flightlake.operators.staging import materialize, materialize_measured
 from flightlake.session import task_count
 
 SPAN_LIST = "array<struct<start: long, end: long>>"
 
 _SPANS = "doc_id long, start long, end long"
 _SETTLED_PER_PARCEL = 256
+# The filter of documents with spans is broadcast as at most this many rows of 64 bits, which is 12 MB.
+_FILTER_WORDS = 2**19
 # Longer than any text, so that positions of many documents can be laid on one axis.
 _DOCUMENT_STRIDE = 2**32
 
@@ -50,10 +53,31 @@ def exchange(
     # Which runs meet in an outbox depends on the order of rows, and a task that is run again must send the same.
     spans = parcels.map_buckets(texts.sortWithinPartitions("doc_id"), route, names, send, split, judge, _SPANS)
     lists = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    lists = materialize(file_per_core(lists))
-    if (tasks := route.tasks(texts.sparkSession)) > task_count(texts.sparkSession):
-        texts, lists = texts.repartition(tasks, "doc_id"), lists.repartition(tasks, "doc_id")
-    return texts.join(lists, "doc_id", "left")
+    return attach_spans(texts, lists, route.tasks(texts.sparkSession))
+
+
+def attach_spans(texts: DataFrame, lists: DataFrame, tasks: int) -> DataFrame:
+    """Left-join the texts to their ``spans`` in at least that many tasks, but shuffle only those that may have some.
+
+    Each listed id sets one bit of a filter of fixed size. A text whose bit is clear has no spans and stays where it is
+    read. With more ids than bits the filter would spare too few texts to pay for their second scan, and is left out.
+    """
+    lists, listed = materialize_measured(file_per_core(lists), ids=F.count("*"))
+
+    def joined(some: DataFrame) -> DataFrame:
+        if tasks <= task_count(texts.sparkSession):
+            return some.join(lists, "doc_id", "left")
+        return some.repartition(tasks, "doc_id").join(lists.repartition(tasks, "doc_id"), "doc_id", "left")
+
+    if listed["ids"] > 64 * _FILTER_WORDS:
+        return joined(texts)
+    word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), _FILTER_WORDS)
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    words = materialize(file_per_core(lists.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))))
+    probed = texts.withColumn("word", word).join(F.broadcast(words), "word", "left")
+    is_clear = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0
+    spared, suspects = (probed.where(own).select(texts.columns) for own in (is_clear, ~is_clear))
+    return concat_batches(joined(suspects), spared)
 
 
 def outboxes(tables: Iterable[pa.Table], within_document: bool) -> Iterator[tuple[pa.Table, pa.Table]]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flightlake.llm.decontamination import build_postings
 from flightlake.llm.near_dedup import find_near_duplicates
 from flightlake.llm.queries import benchmark_overlap
+from flightlake.llm.runs import attach_spans
 from tests.llm import plain
 from tests.llm.corpora import documents, edited, prose, write_tables
 from tests.support.comparing import as_tuples, assert_same_rows
@@ -44,3 +45,22 @@ def test_near_copies_are_grouped_beside_documents_that_only_share_a_passage(shuf
     found = find_near_duplicates(documents(shuffling, copies | quoting))
     expected = [(doc_id, 0 if doc_id in copies else doc_id) for doc_id in range(140)]
     assert as_tuples(found, "doc_id", "component_id") == expected
+
+
+@pytest.mark.parametrize(
+    ("filter_words", "least_moved", "most_moved"),
+    [(2**19, 500, 505), (16, 900, 1300), (1, 2000, 2000)],
+    ids=["roomy filter", "crowded filter", "no filter"],
+)
+@pytest.mark.parametrize("tasks", [1, 20])
+def test_only_texts_that_may_have_spans_are_shuffled(
+    shuffling, monkeypatch, filter_words, least_moved, most_moved, tasks
+):
+    monkeypatch.setattr("flightlake.llm.runs._FILTER_WORDS", filter_words)
+    texts = shuffling.range(-1000, 1000, 1, 1).selectExpr("id AS doc_id", "string(id) AS text")
+    lists = texts.where("doc_id % 4 = 0").selectExpr("doc_id", "array(doc_id) AS spans")
+    attached = attach_spans(texts, lists, tasks).rdd.glom().collect()
+    expected = [(doc_id, str(doc_id), None if doc_id % 4 else [doc_id]) for doc_id in range(-1000, 1000)]
+    assert sorted(tuple(row) for rows in attached for row in rows) == expected
+    moved = sum(len(rows) for rows in attached if any(row.spans for row in rows))
+    assert least_moved <= moved <= most_moved

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +51,12 @@ def flight_versions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return flight_facts(feed.where(has_key)).select(FLIGHT_VERSIONS.columns)
 
 
-def current_status(versions: DataFrame) -> DataFrame:
+def current_status(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each flight's plan from its newest version, and each real time from the newest version that has one.
 
     An advance notice that is delivered late therefore never erases an actual time.
     """
-    return versions.groupBy(*FLIGHT_KEY).agg(
+    return versions.groupBy(*within, *FLIGHT_KEY).agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
         F.count("*").alias("versions"),
@@ -66,7 +69,8 @@ def current_status(versions: DataFrame) -> DataFrame:
 def merge_flight_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge any part of the feed into ``flight_status``, rewriting only the days that it touches."""
     versions = flight_versions(warehouse, batch)
-    update_summary(warehouse.table(FLIGHT_VERSIONS), versions, warehouse.table(FLIGHT_STATUS), current_status)
+    details, status = warehouse.table(FLIGHT_VERSIONS), warehouse.table(FLIGHT_STATUS)
+    update_summary(details, versions, status, partial(current_status, within=["_share"]), gathered=True)
 
 
 def upsert_flight_status(

@@ -6,18 +6,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from flightlake.sources.periods import periods_of
+from flightlake.sources.increments import append_to_periods
+from flightlake.sources.periods import gather_periods
 from flightlake.sources.table import Table
 
 
 def update_summary(
-    details: Table, batch: DataFrame, summary: Table, summarise: Callable[[DataFrame], DataFrame]
+    details: Table,
+    batch: DataFrame,
+    summary: Table,
+    summarise: Callable[[DataFrame], DataFrame],
+    gathered: bool = False,
 ) -> None:
     """Add a batch to ``details`` and compute ``summary`` anew for the periods that the batch touches.
 
     Both tables must be split alike. Rows that ``details`` already has are ignored and the summary depends only
     on ``details``, so batches may overlap, come in any order or be replayed after a stop.
+
+    With ``gathered``, one shuffle serves both the summary and its write. ``summarise`` must then group by the
+    summary's key and the ``_share`` of :func:`gather_periods`.
     """
-    periods = periods_of(batch, details.schema)
-    details.append(batch.join(details.read(periods), list(details.schema.key), "left_anti"))
-    summary.replace(summarise(details.read(periods)).select(summary.schema.columns), periods)
+    periods = append_to_periods(details, batch)
+    rows = details.read(periods)
+    if gathered:
+        rows = gather_periods(rows, details.schema, summary.schema.key)
+    summary.replace(summarise(rows).select(summary.schema.columns), periods, gathered=gathered)

@@ -61,6 +61,22 @@ def append_new(table: Table, rows: DataFrame, label: str = "", notes: Notes | No
     return table.append(unstored(table, rows), label, notes)
 
 
+def append_to_periods(table: Table, batch: DataFrame) -> set[str]:
+    """Append the rows whose key is in none of the periods that the batch touches, and return those periods.
+
+    Parts of other ranges of ids are left out, so a batch of only new ids is not joined to anything.
+    """
+    key = list(table.schema.key)
+    ends = batch.groupBy(period_of(table.schema)).agg(F.min(key[0]), F.max(key[0])).collect()
+    periods = {period for period, _, _ in ends}
+    parts, ids = table.parts(periods), [end for _, *own in ends for end in own if end is not None]
+    if ids and key[0] in table.schema.id_columns:
+        first, last = min(ids), max(ids)
+        parts = [part for part in parts if _overlaps(part, key[0], first, last)]
+    table.append(batch.join(table.scan(parts), key, "left_anti") if parts else batch)
+    return periods
+
+
 def upsert(table: Table, rows: DataFrame, label: str = "", notes: Notes | None = None) -> int:
     """Store the rows in place of those with the same key, rewriting only the periods they fall into."""
     periods = periods_of(rows, table.schema)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+import math
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,8 @@ from flightlake.schemas import TIMESTAMP, TableSchema
 # Spark's folder name for rows whose partition value is null. A table that is not split has only this period.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+ROWS_PER_SHARE = 1_000_000
+
 Periods = Collection[str]
 
 
@@ -32,6 +36,21 @@ def periods_of(rows: DataFrame, schema: TableSchema) -> set[str]:
     return {period for (period,) in rows.select(period_of(schema)).distinct().collect()}
 
 
+def gather_periods(rows: DataFrame, schema: TableSchema, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that a quiet period lies in one task, and a busy one is shared between tasks by its ``keys``.
+
+    An aggregate that also groups by the added ``_share`` needs no further shuffle, and neither does writing its result.
+    """
+    sizes = dict(rows.groupBy(period_of(schema)).count().collect())
+    shares = {period: math.ceil(size / ROWS_PER_SHARE) for period, size in sizes.items()}
+    busy = F.from_json(F.lit(json.dumps({period: own for period, own in shares.items() if own > 1})), "map<string,int>")
+    number = F.pmod(F.xxhash64(*keys), F.coalesce(F.try_element_at(busy, period_of(schema)), F.lit(1)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # Shares go to tasks by their hash, so it takes several tasks per full share to keep them from meeting.
+    tasks = min(sum(shares.values()), cores) + 4 * sum(sizes.values()) // ROWS_PER_SHARE
+    return rows.withColumn("_share", F.hash(period_of(schema), number)).repartition(max(tasks, 1), "_share")
+
+
 def start_of(period: str) -> date | None:
     """The date on which a period starts, unless it is undated or beyond the years 1 to 9999."""
     return date.fromisoformat(period) if str(date.min) <= period <= str(date.max) else None

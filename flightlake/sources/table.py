@@ -110,12 +110,17 @@ class Table:
         label: str = "",
         check: Check | None = None,
         notes: Notes | None = None,
+        gathered: bool = False,
     ) -> int:
-        """Put the rows in place of the whole table, or only of ``periods``, unless ``check`` rejects them."""
+        """Put the rows in place of the whole table, or only of ``periods``, unless ``check`` rejects them.
+
+        Rows that are already ``gathered`` by period are not shuffled again.
+        """
         rows = conform(rows, self.schema)
         if self.schema.split:
+            rows = rows.withColumn("period", period_of(self.schema))
             # Rebalancing gives a quiet period one file and shares a busy one between tasks.
-            rows = rows.withColumn("period", period_of(self.schema)).hint("rebalance", "period")
+            rows = rows if gathered else rows.hint("rebalance", "period")
         return self.exchange(self.parts(periods), rows, label, check, notes)
 
     def exchange(

@@ -14,6 +14,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Have a narrow table joined by hash even if it is too large to broadcast, so that the other side is not sorted."""
+    return lookup if fits_broadcast(lookup) else lookup.hint("shuffle_hash")
+
+
 def source_bytes(rows: DataFrame) -> list[int]:
     """The stored size of each source that the rows are computed from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

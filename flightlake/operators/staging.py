@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.operators.sizes import hashed
 from flightlake.session import hadoop_location, scratch_path
 
 _SMALL_BYTES_PER_CORE = 16 * 2**20
@@ -31,6 +32,17 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return Passes().materialize(rows, **measures)
 
 
+def materialize_distinct(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, with one row per ``key``. This is for large rows, which ``dropDuplicates`` would sort.
+
+    The copies are found among the keys alone, and the rows only stream past their list.
+    """
+    staged = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    places = staged.groupBy(F.col(key).alias("_key")).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    is_copy = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_place") > F.col("_first"))
+    return staged.join(hashed(materialize(places.where("_rows > 1"))), is_copy, "left_anti").drop("_place")
+
+
 class Passes:
     """Stages the successive states of an iteration, and removes each once the next is written."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.operators.skew import join_summary
-from flightlake.operators.staging import materialize
+from flightlake.operators.staging import materialize, materialize_distinct, temporary_stages
 from flightlake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, Field, TableSchema
 from flightlake.sources.increments import parts_after, rows_after, stored_near, unstored, upsert
 from flightlake.sources.master_pages import (
@@ -64,8 +64,9 @@ class PageStore:
         """Parse and store the endpoints' new responses, judge the runs that they reopen, and return their number."""
         intake, judged = self.intakes() + 1, self.runs.note("intakes", 0)
         new = parse_pages(unstored(self.pages, of_endpoints(responses, endpoints)), endpoints)
-        new = new.dropDuplicates(["response_id"]).withColumn("intake_id", F.lit(intake))
-        parsed = self.pages.append(new, notes={"intakes": intake})
+        with temporary_stages():
+            new = materialize_distinct(new, "response_id").withColumn("intake_id", F.lit(intake))
+            parsed = self.pages.append(new, notes={"intakes": intake})
         if parts_after(self.pages, "intake_id", judged):
             upsert(self.runs, summarise_runs(self.reopened_since(judged)), notes={"intakes": intake})
         return parsed

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.json_values import Json
 from flightlake.functions.urls import advance_offset, next_link, url_offset
+from flightlake.operators.sizes import hashed
 from flightlake.operators.skew import join_summary
-from flightlake.operators.staging import evaluate_once, materialize
+from flightlake.operators.staging import evaluate_once, materialize, materialize_distinct
 from flightlake.sources.responses import (
     BEYOND_LIMITS,
     DOCUMENT,
@@ -126,8 +127,8 @@ def unnest_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS
 
     The record is a variant or, with ``as_text``, JSON cut from the body, in which keys keep their order.
     """
-    pages = materialize(parse_pages(responses, endpoints, as_text).dropDuplicates(["response_id"]))
-    records = accepted_records(pages, summarise_runs(pages).hint("rebalance"), endpoints)
+    pages = materialize_distinct(parse_pages(responses, endpoints, as_text), "response_id")
+    records = accepted_records(pages, materialize(summarise_runs(pages)), endpoints)
     if as_text:
         records = records.withColumn("record", F.when(RECORD.is_object(), F.col("text")).otherwise(F.to_json("record")))
     return records.drop("text")
@@ -173,7 +174,7 @@ def accepted_records(pages: DataFrame, runs: DataFrame, endpoints: Sequence[Endp
     """The records of distinct parsed pages up to the ends of their ``runs``, each with its ``code`` and ``name``."""
     records = (
         pages.where(F.col("status") == OK)
-        .join(runs, list(RUN), "left")
+        .join(hashed(runs), list(RUN), "left")
         .where(F.isnull("run_end") | (F.struct(*REQUEST_ORDER) <= F.col("run_end")))
         .select(*RUN, *REQUEST_ORDER, "fetched_at", F.posexplode("entries").alias("pos", "entry"))
         .select(*RUN, *REQUEST_ORDER, "fetched_at", "pos", "entry.*")

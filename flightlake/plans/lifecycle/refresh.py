@@ -18,6 +18,7 @@ from flightlake.plans.lifecycle.setup import ensure_tables
 from flightlake.plans.master_data.sync import LOADS, store_master_data
 from flightlake.plans.schedules.loads import ROUTE_SCHEDULES, store_route_schedules, store_routes
 from flightlake.plans.scraped.loads import SCRAPED_FLIGHTS, store_scraped_flights
+from flightlake.plans.sizing import sized_by
 from flightlake.plans.steps import Step, run_steps
 from flightlake.plans.weather.ingest import TRACED_WEATHER_DOCS, store_weather
 from flightlake.schemas import (
@@ -42,6 +43,7 @@ REFRESH_LOG = TableSchema(
 )
 
 
+@sized_by(FLIGHTS, TRACED_WEATHER_DOCS, RESPONSES, HISTORY_PAGES)
 def refresh_all_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run every load in dependency order and return the final size of each table.
 

@@ -14,6 +14,7 @@ from flightlake.plans.enrichment.weather_join import WEATHER_JOIN_TABLES, enrich
 from flightlake.plans.flights.facts import flight_facts, with_instants
 from flightlake.plans.models.late_arrival import CUTOFF
 from flightlake.plans.models.training import clamp, fit_linear, report_quality, save_model
+from flightlake.plans.sizing import sized_by
 from flightlake.sources.warehouse import Warehouse
 
 MODEL_NAME = "arrival_delay"
@@ -54,6 +55,7 @@ def train_arrival_delay(examples: DataFrame, cutoff: date) -> PipelineModel:
     return fit_linear(training.withColumns({"label": label, "weight": F.lit(1.0)}), INPUTS, SHRINKAGE)
 
 
+@sized_by(*WEATHER_JOIN_TABLES)
 def predict_arrival_delay(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from flightlake.operators.sliced_window import SlicedWindow
 from flightlake.operators.staging import materialize, temporary_stages
 from flightlake.plans.enrichment.features import DELAY_FEATURES, FEATURE_INPUTS, delay_features
 from flightlake.plans.models.late_arrival import CUTOFF
+from flightlake.plans.sizing import sized_by
 from flightlake.schemas import FLIGHTS
 from flightlake.sources.inputs import read_table
 from flightlake.sources.warehouse import Warehouse
@@ -69,6 +70,7 @@ def feature_drift(counts: DataFrame) -> DataFrame:
     )
 
 
+@sized_by(FLIGHTS, *FEATURE_INPUTS)
 def monitor_feature_drift(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:

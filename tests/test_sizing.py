@@ -2,6 +2,7 @@
 
 from flightlake.plans.enrichment.feature_upkeep import update_delay_features
 from flightlake.plans.enrichment.features import DAILY_FEATURES
+from flightlake.plans.models.arrival_delay import predict_arrival_delay
 from flightlake.plans.sizing import sized_session
 from tests.support.tables import flight, write_inputs
 
@@ -25,3 +26,11 @@ def test_features_of_one_service_are_stored_side_by_side(spark, data_dir, wareho
     )
     update_delay_features(spark, data_dir, warehouse.root)
     assert [row.airline_name for row in warehouse.table(DAILY_FEATURES).read().collect()] == list("AAABBB")
+
+
+def test_arrival_estimates_are_computed_in_tasks_sized_by_the_tables(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("flightlake.plans.sizing._stored_bytes", lambda _, path: path.startswith(data_dir) * 2**23)
+    write_inputs(data_dir, flights=[flight(1, "2025-05-01 10:00:00", left="2025-05-01 10:20:00")])
+    estimates = predict_arrival_delay(spark, data_dir)
+    assert int(estimates.sparkSession.conf.get(PARTITIONS)) > int(spark.conf.get(PARTITIONS))
+    assert [(row.id, round(row.predicted_delay)) for row in estimates.collect()] == [(1, 20)]

@@ -12,7 +12,14 @@ from flightlake.plans.flights.facts import flight_facts
 from flightlake.plans.scraped.rows import latest_scrapes, tracker_number, with_flight_date
 from flightlake.plans.summaries import update_summary
 from flightlake.schemas import BOOLEAN, DATE, FLIGHTS, HISTORY_PAGES, INT, LONG, STRING, TIMESTAMP, Split, TableSchema
-from flightlake.sources.history_pages import CELLS, extract_tables, flight_rows, has_all_cells, parse_flight_history
+from flightlake.sources.history_pages import (
+    CELLS,
+    extract_tables,
+    flight_rows,
+    has_all_cells,
+    materialize_scan,
+    parse_flight_history,
+)
 from flightlake.sources.increments import append_new, unstored
 from flightlake.sources.inputs import read_table, read_tables
 from flightlake.sources.warehouse import Warehouse
@@ -72,7 +79,7 @@ def store_scraped_flights(warehouse: Warehouse, pages: DataFrame, label: str = "
     Pages listed there are not parsed again.
     """
     loaded_pages = warehouse.table(SCRAPED_PAGES)
-    tables = materialize(extract_tables(unstored(loaded_pages, pages)))
+    tables = materialize_scan(extract_tables(unstored(loaded_pages, pages)))
     written = append_new(warehouse.table(SCRAPED_FLIGHTS), flight_rows(tables), label)
     complete = F.array_size(F.filter("rows", has_all_cells))
     counts = tables.select(

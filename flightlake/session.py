@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -31,6 +32,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Their results are the same in any other session."""
@@ -51,6 +54,26 @@ def separate_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+@contextmanager
+def arrow_batches_within(spark: SparkSession, largest_bytes: int) -> Iterator[None]:
+    """Have the actions in a block send rows to Python in batches of about that size at most. Rows are never cut.
+
+    A session with a lower limit keeps it; any other gets its own back when the block ends.
+    """
+    own = spark.conf.get(_ARROW_BATCH_BYTES, None)
+    if own and spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(own) <= largest_bytes:
+        yield
+        return
+    spark.conf.set(_ARROW_BATCH_BYTES, largest_bytes)
+    try:
+        yield
+    finally:
+        if own:
+            spark.conf.set(_ARROW_BATCH_BYTES, own)
+        else:
+            spark.conf.unset(_ARROW_BATCH_BYTES)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

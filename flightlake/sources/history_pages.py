@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.text import paren_code, strip_text
-from flightlake.operators.staging import spread
+from flightlake.operators.staging import materialize, spread
+from flightlake.session import arrow_batches_within
 from flightlake.sources import html_table
 
 # The scanner travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(html_table)
 
+# How much markup a Python worker is given at once.
+SCAN_BATCH_BYTES = 2**20
+
 # The cell, counted from 0, that holds each column.
 CELLS = {
     "date_text": 2,
@@ -66,3 +70,13 @@ def flight_rows(tables: DataFrame) -> DataFrame:
 def parse_flight_history(pages: DataFrame) -> DataFrame:
     """The flight rows of all pages."""
     return flight_rows(extract_tables(pages))
+
+
+def materialize_scan(scanned: DataFrame) -> DataFrame:
+    """Stage rows that come from :func:`extract_tables`, giving the scanner only a few pages at a time.
+
+    Spark would send up to 10,000 pages or 64 MB at once, which take a multiple of that in every Python worker.
+    It reads its limit when an action runs, so a lazy result cannot carry a lower one.
+    """
+    with arrow_batches_within(scanned.sparkSession, SCAN_BATCH_BYTES):
+        return materialize(scanned)

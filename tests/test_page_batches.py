@@ -1,10 +1,36 @@
-"""The page scanner hands its cells on in small batches, however many pages it is given at once."""
+"""The page scanner takes its pages and hands its cells on in small batches, however many pages a task has."""
 
 import pyarrow as pa
+import pytest
 
+from flightlake.plans.lifecycle.refresh import refresh_all_tables
+from flightlake.plans.scraped.loads import load_scraped_flights
 from flightlake.schemas import HISTORY_PAGES
+from flightlake.session import arrow_batches_within
 from flightlake.sources.html_table import add_history_rows, history_rows
-from tests.support.tables import arrow_table, page
+from tests.support.comparing import as_tuples
+from tests.support.faults import session_with
+from tests.support.tables import arrow_table, page, write_inputs
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture
+def long_pages(spark, monkeypatch):
+    """Made-up pages, 4 MB of them for each core, and a scanner that fails if it is given half of that at once."""
+
+    def small(batch):
+        if batch.nbytes > 2 * 10**6:
+            raise MemoryError(f"The scanner was given {batch.nbytes} bytes at once.")
+        return batch
+
+    monkeypatch.setattr(
+        "flightlake.sources.html_table.add_history_rows", lambda batches: add_history_rows(map(small, batches))
+    )
+    landed = page(1, "ZZ1", "12:00", "Landed 12:20")
+    landed["html"] = " " * 100_000 + landed["html"]
+    numbers = range(40 * spark.sparkContext.defaultParallelism)
+    return [landed | {"page_id": number, "flight_number": f"ZZ{number}"} for number in numbers]
 
 
 def test_a_large_batch_of_pages_is_handed_on_in_small_ones():
@@ -16,3 +42,24 @@ def test_a_large_batch_of_pages_is_handed_on_in_small_ones():
     whole = pa.Table.from_batches(scanned)
     assert whole["page_id"].to_pylist() == list(range(1000))
     assert whole["rows"].to_pylist() == [history_rows(own["html"] or "") for own in pages]
+
+
+@pytest.mark.parametrize(("own", "inside"), [(None, "2048"), ("8m", "2048"), ("1k", "1k")])
+def test_a_session_keeps_its_own_batch_size_even_after_an_error(spark, own, inside):
+    session = session_with(spark, {BATCH_BYTES: own} if own else {})
+    with pytest.raises(InterruptedError), arrow_batches_within(session, 2048):
+        assert session.conf.get(BATCH_BYTES) == inside
+        raise InterruptedError
+    assert session.conf.get(BATCH_BYTES, None) == own
+
+
+def test_a_page_that_is_larger_than_a_batch_is_scanned_whole(spark, data_dir):
+    pages = [page(number, "ZZ1", "12:00", f"Landed 12:0{number}") for number in range(3)]
+    pages[1]["html"] = " " * 3 * 2**20 + pages[1]["html"]
+    loaded = load_scraped_flights(spark, write_inputs(data_dir, history_pages=pages))
+    assert as_tuples(loaded, "page_id", "status") == [(number, f"Landed 12:0{number}") for number in range(3)]
+
+
+def test_a_refresh_gives_the_scanner_few_pages_at_a_time(spark, data_dir, long_pages):
+    sizes = dict(as_tuples(refresh_all_tables(spark, write_inputs(data_dir, history_pages=long_pages))))
+    assert sizes["scraped_flights"] == len(long_pages)

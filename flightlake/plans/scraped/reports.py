@@ -20,7 +20,7 @@ from flightlake.plans.scraped.rows import (
     with_typed_columns,
 )
 from flightlake.schemas import AIRPORTS, DATE, FLIGHTS, HISTORY_PAGES, LONG, STRING, TableSchema
-from flightlake.sources.history_pages import parse_flight_history
+from flightlake.sources.history_pages import materialize_scan, parse_flight_history
 from flightlake.sources.inputs import read_table
 from flightlake.sources.warehouse import Warehouse
 
@@ -201,4 +201,4 @@ def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_flight_date(parse_flight_history(read_table(spark, data_dir, HISTORY_PAGES)))
+    return materialize_scan(with_flight_date(parse_flight_history(read_table(spark, data_dir, HISTORY_PAGES))))

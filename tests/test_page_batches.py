@@ -5,12 +5,13 @@ import pytest
 
 from flightlake.plans.lifecycle.refresh import refresh_all_tables
 from flightlake.plans.scraped.loads import load_scraped_flights
+from flightlake.plans.scraped.reports import recover_missing_arrivals
 from flightlake.schemas import HISTORY_PAGES
 from flightlake.session import arrow_batches_within
 from flightlake.sources.html_table import add_history_rows, history_rows
 from tests.support.comparing import as_tuples
 from tests.support.faults import session_with
-from tests.support.tables import arrow_table, page, write_inputs
+from tests.support.tables import arrow_table, flight, page, write_inputs
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -63,3 +64,10 @@ def test_a_page_that_is_larger_than_a_batch_is_scanned_whole(spark, data_dir):
 def test_a_refresh_gives_the_scanner_few_pages_at_a_time(spark, data_dir, long_pages):
     sizes = dict(as_tuples(refresh_all_tables(spark, write_inputs(data_dir, history_pages=long_pages))))
     assert sizes["scraped_flights"] == len(long_pages)
+
+
+def test_a_report_gives_the_scanner_few_pages_at_a_time(spark, data_dir, long_pages):
+    numbers = range(len(long_pages))
+    feed = [flight(number, "2025-05-28 10:00:00", "2025-05-28 12:00:00") for number in numbers]
+    recovered = recover_missing_arrivals(spark, write_inputs(data_dir, history_pages=long_pages, flights=feed))
+    assert sorted(as_tuples(recovered, "flight_id", "arrival_delay")) == [(number, 20) for number in numbers]

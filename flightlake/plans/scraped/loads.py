@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.times import utc_date
 from flightlake.operators.relational import require_non_empty
-from flightlake.operators.staging import materialize, temporary_stages
+from flightlake.operators.staging import temporary_stages
 from flightlake.plans.flights.facts import flight_facts
 from flightlake.plans.scraped.rows import latest_scrapes, tracker_number, with_flight_date
 from flightlake.plans.summaries import update_summary
@@ -94,7 +94,7 @@ def store_scraped_flights(warehouse: Warehouse, pages: DataFrame, label: str = "
 
 def dated_sightings(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """The pages' rows that have a readable date. The others are quarantined."""
-    rows = materialize(with_flight_date(parse_flight_history(pages)))
+    rows = materialize_scan(with_flight_date(parse_flight_history(pages)))
     undated = rows.where(F.isnull("flight_date")).withColumn("rule", F.lit("unreadable:date_text"))
     warehouse.quarantine(FLIGHT_SIGHTINGS.name, undated, FLIGHT_SIGHTINGS.key, utc_date("fetched_at"))
     return rows.where(F.isnotnull("flight_date"))

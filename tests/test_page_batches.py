@@ -9,6 +9,7 @@ from flightlake.plans.scraped.reports import recover_missing_arrivals
 from flightlake.schemas import HISTORY_PAGES
 from flightlake.session import arrow_batches_within
 from flightlake.sources.html_table import add_history_rows, history_rows
+from flightlake.streaming.status_changes import stream_flight_status_changes
 from tests.support.comparing import as_tuples
 from tests.support.faults import session_with
 from tests.support.tables import arrow_table, flight, page, write_inputs
@@ -71,3 +72,8 @@ def test_a_report_gives_the_scanner_few_pages_at_a_time(spark, data_dir, long_pa
     feed = [flight(number, "2025-05-28 10:00:00", "2025-05-28 12:00:00") for number in numbers]
     recovered = recover_missing_arrivals(spark, write_inputs(data_dir, history_pages=long_pages, flights=feed))
     assert sorted(as_tuples(recovered, "flight_id", "arrival_delay")) == [(number, 20) for number in numbers]
+
+
+def test_a_stream_gives_the_scanner_few_pages_at_a_time(spark, data_dir, long_pages):
+    log = stream_flight_status_changes(spark, write_inputs(data_dir, history_pages=long_pages))
+    assert sorted(as_tuples(log, "page_id", "status")) == [(own["page_id"], "Landed 12:20") for own in long_pages]
